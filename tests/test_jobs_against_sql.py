@@ -1,0 +1,11 @@
+"""Every job whose result plain SQL can state, compared with that statement run by DuckDB."""
+
+import pytest
+
+from quotewell.jobs.catalog import all_jobs, has_sql, sql_of
+from tests.compare import assert_same_table, run_sql
+
+
+@pytest.mark.parametrize("name", [name for name in all_jobs() if has_sql(name)])
+def test_job_returns_what_its_sql_states(spark, data_dir, name):
+    assert_same_table(all_jobs()[name](spark, data_dir), run_sql(data_dir, sql_of(name)))
