@@ -1,19 +1,20 @@
 """As-of lookups: the price in force at a moment, or the first one from that moment on.
 
-Prices and the rows that ask for them are put on one time line, ordered within time slices, and each
-price is carried to the rows behind it. Every slice is also handed the nearest price outside it, so a
-lookup reaches back through outages of any length. The work is linear in both inputs; no pairs are formed.
+Prices and the rows that ask for them are put on one time line, and a range window over each time slice
+finds the matches. A slice is also lent the prices that its lookups reach in other slices, and the nearest
+one beyond those, so a lookup sees through outages of any length. No pairs of rows are ever formed.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotewell.functions.times import period_no, shifted
-from quotewell.operators.slices import COIN, SLICE, slice_width
+from quotewell.functions.times import MICROSECOND, micros
+from quotewell.operators.joins import join_summary
+from quotewell.operators.slices import COIN, SLICE, Series, Slicing
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,10 @@ class Lookup:
     offset: timedelta = timedelta(0)
     forward: bool = False
 
+    def __post_init__(self) -> None:
+        if not self.name.isidentifier():
+            raise ValueError(f"{self.name!r} cannot be part of a column name")
+
     @property
     def ts(self) -> str:
         return f"{self.name}_ts"
@@ -36,82 +41,108 @@ class Lookup:
         return f"{self.name}_price"
 
 
-def with_prices(
-    rows: DataFrame, prices: DataFrame, lookups: Sequence[Lookup], at: str = "ts", keys: Sequence[str] = COIN
-) -> DataFrame:
-    """Answer all `lookups` for each of `rows` in one shuffle.
+PREVIOUS = Lookup("previous", -MICROSECOND)
+
+
+def with_lookups(prices: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """Answer `lookups` for every price row from the other rows of its coin."""
+    return series_with_lookups(prices, lookups).rows.drop(SLICE)
 
-    Both inputs hold each key and time once. Use `asof_join` for rows that can pile up on one moment.
-    """
-    moved = [(shifted("ts", -lookup.offset), F.col("price_usd")) for lookup in lookups]
-    line = rows.withColumn("_at", F.col(at)).unionByName(
-        prices.select(*keys, _marks(moved)), allowMissingColumns=True
-    )
-    line = line.withColumn(SLICE, period_no("_at", slice_width(line, keys, "_at")))
-
-    found = {}
-    for number, lookup in enumerate(lookups):
-        behind = (
-            Window.partitionBy(*keys, SLICE)
-            .orderBy(_travel(lookup, "_at"), F.asc_nulls_last("_lookup"))
-            .rowsBetween(Window.unboundedPreceding, 0)
-        )
-        time, price = _nearest(lookup, _time_of_mark(number), F.col("_price"))
-        found |= {lookup.ts: shifted(time.over(behind), lookup.offset), lookup.price: price.over(behind)}
-    return (
-        line.unionByName(_marks_from_other_slices(line, lookups, keys), allowMissingColumns=True)
-        .withColumns(found)
-        .where("_lookup IS NULL")
-        .select(*rows.columns, *found)
-    )
+
+def series_with_lookups(prices: DataFrame, lookups: Sequence[Lookup]) -> Series:
+    """Like `with_lookups`, but still in slices, so that a further window needs no new shuffle."""
+    line = prices.withColumnsRenamed({"ts": "_ts", "price_usd": "_price"})
+    line = line.selectExpr("*", "true AS _asks", "true AS _quotes")
+    answered = _answer(line, lookups, Slicing.measure(prices))
+    return Series(answered.withColumnsRenamed({"_ts": "ts", "_price": "price_usd"}), COIN, ["ts"])
 
 
 def asof_join(
-    rows: DataFrame, prices: DataFrame, lookup: Lookup, at: str = "ts", keys: Sequence[str] = COIN
+    calls: DataFrame, prices: DataFrame, lookups: Sequence[Lookup], at: str = "ts", keys: Sequence[str] = COIN
 ) -> DataFrame:
-    """Answer `lookup` for each of `rows`. A moment is looked up once, however many rows share it."""
-    moments = rows.select(*keys, at).dropna().distinct()
-    return rows.join(with_prices(moments, prices, [lookup], at, keys), [*keys, at], "left")
-
-
-def _marks_from_other_slices(line: DataFrame, lookups: Sequence[Lookup], keys: Sequence[str]) -> DataFrame:
-    """For each slice in which something is asked, the nearest price of each lookup outside the slice."""
-    summary, carried = [], []
-    for number, lookup in enumerate(lookups):
-        time, price = _nearest(lookup, _time_of_mark(number), F.col("_price"))
-        summary += [time.alias(lookup.ts), price.alias(lookup.price)]
-        behind = (
-            Window.partitionBy(*keys).orderBy(_travel(lookup, SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-        )
-        time, price = _nearest(lookup, F.col(lookup.ts), F.col(lookup.price))
-        carried += [time.over(behind).alias(lookup.ts), price.over(behind).alias(lookup.price)]
+    """Answer `lookups` for each of `calls`, from its time `at` and the prices that share its `keys`.
+
+    The time must not be null. If calls pile up on single moments, each moment is looked up only once.
+    """
+    quotes = prices.selectExpr(*keys, "ts AS _ts", "price_usd AS _price", "false AS _asks", "true AS _quotes")
+
+    def line_of(rows: DataFrame) -> DataFrame:
+        asking = rows.selectExpr("*", f"{at} AS _ts", "true AS _asks", "false AS _quotes")
+        return asking.unionByName(quotes, allowMissingColumns=True)
+
+    line = line_of(calls)
+    slicing = Slicing.measure(line, keys, "_ts")
+    if slicing.fits:
+        return _answer(line, lookups, slicing).drop("_ts", "_price", SLICE)
+    per_moment = _answer(line_of(calls.select(*keys, at).distinct()), lookups, slicing)
+    return join_summary(calls, per_moment.drop("_ts", "_price", SLICE), [*keys, at], "left")
+
+
+def _answer(line: DataFrame, lookups: Sequence[Lookup], slicing: Slicing) -> DataFrame:
+    """The rows of `line` that ask, with their matches among the rows that quote a `_price`."""
+    sized = line.withColumn("_bits", slicing.bits_of_row())
+    offsets = sorted({0, *(micros(lookup.offset) for lookup in lookups)})
+    own, reached = _slice_at(0), [_slice_at(-offset) for offset in offsets]
+    is_lent = f"_quotes AND {reached[0]} != {reached[-1]}"
+    slices = f"if({is_lent}, array_distinct(array({', '.join(reached)})), array({own}))"
     return (
-        line.groupBy(*keys, SLICE)
-        .agg(F.bool_or(F.isnull("_lookup")).alias("_asked"), *summary)
-        .select(*keys, SLICE, "_asked", *carried)
-        .where("_asked")
-        .select(*keys, SLICE, _marks([(F.col(lookup.ts), F.col(lookup.price)) for lookup in lookups]))
-        .where("_at IS NOT NULL")
+        sized.selectExpr("*", f"explode({slices}) AS {SLICE}")
+        .withColumn("_asks", F.expr(f"_asks AND {SLICE} = {own}"))
+        .drop("_bits")
+        .unionByName(_nearest_beyond_reach(sized, lookups, slicing.keys, reached), allowMissingColumns=True)
+        .transform(_with_matches, lookups, [*slicing.keys, SLICE])
+        .where("_asks")
+        .drop("_asks", "_quotes")
     )
 
 
-def _marks(places: Sequence[tuple[Column, Column]]) -> Column:
-    """One row on the time line per lookup, given its time and price."""
-    marks = [
-        F.struct(F.lit(number).alias("_lookup"), time.alias("_at"), price.alias("_price"))
-        for number, (time, price) in enumerate(places)
-    ]
-    return F.inline(F.array(*marks))
-
-
-def _time_of_mark(number: int) -> Column:
-    return F.when(F.col("_lookup") == number, F.col("_at"))
-
+def _nearest_beyond_reach(
+    line: DataFrame, lookups: Sequence[Lookup], keys: Sequence[str], reached: Sequence[str]
+) -> DataFrame:
+    """For each slice in which rows ask, the prices that its lookups find from just outside its borders.
 
-def _travel(lookup: Lookup, column: str) -> Column:
-    """The order in which a price meets the rows that it answers."""
-    return F.desc(column) if lookup.forward else F.asc(column)
+    Such a price is the first or last of a stretch of rows that are lent to the same slices. So the search
+    runs over the ends of those stretches alone, of which a series has a few per slice.
+    """
+    stretches = line.groupBy(*keys, "_bits", F.expr(f"{_slice_at(0)} AS {SLICE}"), F.expr(" + ".join(reached))).agg(
+        F.expr("bool_or(_asks) AS _asks"),
+        *(F.expr(f"{end}(if(_quotes, _ts, NULL)) AS _{end}_ts") for end in ("min", "max")),
+        *(F.expr(f"{end}_by(_price, if(_quotes, _ts, NULL)) AS _{end}_price") for end in ("min", "max")),
+    )
+    ends_and_borders = f"""stack(4,
+        _min_ts, _min_price, true,
+        _max_ts, _max_price, true,
+        if(_asks, timestamp_micros(shiftleft({SLICE}, _bits) - 1), NULL), NULL, false,
+        if(_asks, timestamp_micros(shiftleft({SLICE} + 1, _bits)), NULL), NULL, false
+    ) AS (_ts, _price, _quotes)"""
+    matches = ", ".join(f"{lookup.ts}, {lookup.price}" for lookup in lookups)
+    return (
+        stretches.selectExpr(*keys, SLICE, ends_and_borders)
+        .where("_ts IS NOT NULL")
+        .transform(_with_matches, lookups, keys)
+        .where("NOT _quotes")
+        .selectExpr(*keys, SLICE, f"stack({len(lookups)}, {matches}) AS (_ts, _price)", "true AS _quotes")
+        .where("_ts IS NOT NULL")
+    )
 
 
-def _nearest(lookup: Lookup, time: Column, price: Column) -> tuple[Column, Column]:
-    return (F.min(time), F.min_by(price, time)) if lookup.forward else (F.max(time), F.max_by(price, time))
+def _with_matches(line: DataFrame, lookups: Sequence[Lookup], partition: Sequence[str]) -> DataFrame:
+    """Frames that only grow take linear time, so a forward lookup runs against the clock."""
+    within = f"PARTITION BY {', '.join(partition)}" if partition else ""
+    matches = []
+    for lookup in lookups:
+        nearest, order, sign = ("min", "DESC", -1) if lookup.forward else ("max", "ASC", 1)
+        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {sign * micros(lookup.offset)} FOLLOWING"
+        window = f"OVER ({within} ORDER BY _at {order} {frame})"
+        matches += [
+            f"timestamp_micros({nearest}(_quoted_at) {window}) AS {lookup.ts}",
+            f"{nearest}_by(_price, _quoted_at) {window} AS {lookup.price}",
+        ]
+    others = [name for name in line.columns if name != "_ts"]
+    counted = line.selectExpr(*others, "unix_micros(_ts) AS _at", "if(_quotes, unix_micros(_ts), NULL) AS _quoted_at")
+    return counted.selectExpr(*others, "timestamp_micros(_at) AS _ts", *matches)
+
+
+def _slice_at(shift: int) -> str:
+    """The slice that holds a row's time moved by `shift` microseconds."""
+    return f"shiftright(unix_micros(_ts) + {shift}, _bits)"

@@ -6,28 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotewell.operators.slices import COIN
-from quotewell.settings import BROADCAST_BYTES
+from quotewell.settings import BROADCAST_BYTES, TASK_ROWS
 from quotewell.workspace import checkpointed
 
-_SALTS = 64
+# A key that is not among this many most frequent ones has too small a share of the rows to hold up a join.
+_HOT_KEYS = 100_000
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str] = COIN, how: str = "inner"
-) -> DataFrame:
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = COIN, how: str = "inner") -> DataFrame:
     """Join each of `rows` with the row of `summary` for its key.
 
     The summary is computed first and measured. If it is small it is broadcast, and `rows` are not
-    shuffled at all. Otherwise both sides are salted, which spreads each key over many tasks.
+    shuffled at all. Otherwise both sides are shuffled, with the frequent keys spread over several tasks.
     """
     summary = checkpointed(summary)
     if _measured_bytes(summary) <= BROADCAST_BYTES.of(rows.sparkSession):
         return rows.join(F.broadcast(summary), list(keys), how)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
-    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return _salted_join(rows, summary, keys, how)
 
 
 def _measured_bytes(rows: DataFrame) -> int:
     """The size of `rows` as JSON, which counts long strings in full and errs on the large side."""
-    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+
+
+def _salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Give each key as many salts as its rows need tasks, and copy its summary row to every one of them."""
+    key_hash = F.xxhash64(*keys).alias("_key")
+    hot = checkpointed(
+        rows.groupBy(key_hash)
+        .agg(F.ceil(F.count("*") / TASK_ROWS.of(rows.sparkSession)).alias("_n_salts"))
+        .where("_n_salts > 1")
+        .orderBy(F.desc("_n_salts"), "_key")
+        .limit(_HOT_KEYS)
+    )
+    left, right = (side.select("*", key_hash).join(F.broadcast(hot), "_key", "left") for side in (rows, summary))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    spread = left.select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), n_salts).alias("_salt"))
+    copies = right.select(*summary.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt"))
+    return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotewell.functions.times import floor_div
@@ -40,7 +40,7 @@ def _many_newest_points(prices: DataFrame, limit: int) -> DataFrame:
 
 
 def newest_points_as_of(
-    calls: DataFrame, rows: DataFrame, at: str, limit: str, keys: Sequence[str] = COIN, ties: Sequence[str] = ()
+    calls: DataFrame, rows: DataFrame, at: str, limit: str, keys: Sequence[str] = COIN, ties: Sequence[Column] = ()
 ) -> DataFrame:
     """For each call, the newest rows of its series with `ts` at or before the call's time.
 
@@ -57,7 +57,7 @@ def newest_points_as_of(
         moments.withColumn("_is_call", F.lit(True)), allowMissingColumns=True
     )
     numbered = with_running(
-        Series.by_time(line, keys, ["ts", "_is_call", *ties]), _no=(F.sum, (~F.col("_is_call")).cast("long"))
+        Series.by_time(line, keys, ties=["_is_call", *ties]), _no=(F.sum, (~F.col("_is_call")).cast("long"))
     )
     pages = (
         numbered.where("NOT _is_call")

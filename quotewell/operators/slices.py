@@ -4,28 +4,112 @@ A window partitioned by coin sends a busy coin's whole history to one task. The
 package partition by (series, slice) instead, and pass only a small summary per slice along the series.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import timedelta
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotewell.functions.times import DAY, HOUR, MINUTE, SECOND, floor_div, period_no
-from quotewell.settings import SLICE_ROWS, SLICE_SECONDS
+from quotewell.functions.times import floor_div
+from quotewell.settings import TASK_ROWS
 from quotewell.workspace import checkpointed
 
 SLICE = "_slice"
 COIN = ("coin_name",)
 
-# Slice widths to try. Each divides a day, and the last holds at most a million distinct instants.
-_WIDTHS = (6 * HOUR, HOUR, 10 * MINUTE, MINUTE, 10 * SECOND, SECOND)
+# A time slice is 2^bits microseconds wide: at least a second, at first 19 hours, at most 36 years.
+_FEWEST_BITS, _FIRST_BITS, _MOST_BITS = 20, 36, 50
+
+# An overfull slice is narrowed at least 16-fold, which keeps the number of counting passes low.
+_LEAST_CUT_BITS = 4
+
+# How many of the busiest series get a width of their own.
+_BUSY_SERIES = 16
 
 # Unique positions, such as log offsets, that make up one slice.
 _POSITIONS = 2**16
 
-# An input below this many bytes per allowed slice row is no larger than one scan task's share.
-_BYTES_PER_ROW = 32
+
+@dataclass(frozen=True)
+class Slicing:
+    """How wide the time slices of each series are: narrow for busy series and wide for quiet ones.
+
+    `busy` maps the hashes of the busiest keys to their bits, and `bits` holds for all others. `fits` is
+    false only if a single second of one series has more rows than a task should take.
+    """
+
+    keys: Sequence[str]
+    bits: int = _FIRST_BITS
+    busy: Mapping[int, int] = field(default_factory=dict)
+    fits: bool = True
+
+    @classmethod
+    def measure(cls, rows: DataFrame, keys: Sequence[str] = COIN, time: str = "ts") -> "Slicing":
+        """Count the rows per slice and scale the widths, again and again while a slice is overfull."""
+        spark = rows.sparkSession
+        limit, slicing = TASK_ROWS.of(spark), cls(keys)
+        while True:
+            counts = slicing._densest(rows, time)
+            if not counts:
+                return slicing
+            overall, *densest = counts
+            share = min(limit, overall.n_rows / (4 * spark.sparkContext.defaultParallelism))
+            wanted = {row.series: _rescaled(row.bits, row.fullest, share, limit) for row in densest}
+            others = wanted[densest[-1].series]
+            busy = {series: bits for series, bits in wanted.items() if bits < others}
+            slicing = cls(keys, others, busy, fits=overall.fullest <= limit)
+            if overall.divisible <= limit:
+                return slicing
+
+    @property
+    def narrowest(self) -> int:
+        """The least width of any series, in microseconds."""
+        return 2 ** min(self.busy.values(), default=self.bits)
+
+    def at_most(self, microseconds: int) -> "Slicing":
+        most = microseconds.bit_length() - 1
+        busy = {series: bits for series, bits in self.busy.items() if bits < most}
+        return Slicing(self.keys, min(self.bits, most), busy, self.fits)
+
+    def bits_of_row(self) -> Column:
+        if not self.busy:
+            return F.lit(self.bits)
+        entries = ", ".join(f"{series}, {bits}" for series, bits in self.busy.items())
+        return F.expr(f"coalesce(try_element_at(map({entries}), {self._series}), {self.bits})")
+
+    def number(self, time: str) -> Column:
+        """The slice that holds each row's `time`."""
+        return F.call_function("shiftright", F.unix_micros(time), self.bits_of_row())
+
+    @property
+    def _series(self) -> str:
+        return f"hash({', '.join(self.keys) or 0})"
+
+    def _densest(self, rows: DataFrame, time: str) -> list[Row]:
+        """A row of figures over all series, then one for each of the densest; nothing without rows."""
+        return (
+            rows.groupBy(F.expr(self._series).alias("series"), self.bits_of_row().alias("bits"), self.number(time))
+            .count()
+            .rollup("series")
+            .agg(
+                F.expr("sum(count) AS n_rows"),
+                F.expr("max(count) AS fullest"),
+                F.expr(f"max(if(bits > {_FEWEST_BITS}, count, 0)) AS divisible"),
+                F.expr("max(count / power(2, bits)) AS density"),
+                F.expr("max(bits) AS bits"),
+            )
+            .orderBy(F.desc("density"), F.asc_nulls_first("series"))
+            .take(_BUSY_SERIES + 2)
+        )
+
+
+def _rescaled(bits: int, fullest: int, share: float, limit: int) -> int:
+    """The bits at which a slice that now has `fullest` rows would have about `share`."""
+    change = math.floor(math.log2(max(share, 1) / fullest))
+    if fullest > limit:
+        change = min(change, -_LEAST_CUT_BITS)
+    return min(max(bits + change, _FEWEST_BITS), _MOST_BITS)
 
 
 @dataclass(frozen=True)
@@ -34,22 +118,26 @@ class Series:
 
     rows: DataFrame
     keys: Sequence[str]
-    order: Sequence[str]
+    order: Sequence[str | Column]
 
     @classmethod
-    def by_time(cls, rows: DataFrame, keys: Sequence[str] = COIN, order: Sequence[str] = ("ts",)) -> "Series":
-        """Slice on the first order column, a timestamp that few rows of one series share."""
-        width = slice_width(rows, keys, order[0])
-        return cls(rows.withColumn(SLICE, period_no(order[0], width)), keys, order)
+    def by_time(
+        cls, rows: DataFrame, keys: Sequence[str] = COIN, time: str = "ts", ties: Sequence[str | Column] = ()
+    ) -> "Series":
+        """Slice on a timestamp. If too many rows share one, the slices also cut through its `ties`."""
+        slicing = Slicing.measure(rows, keys, time)
+        if ties and not slicing.fits:
+            return cls.by_range(rows, keys, [time, *ties])
+        return cls(rows.withColumn(SLICE, slicing.number(time)), keys, [time, *ties])
 
     @classmethod
     def by_position(cls, rows: DataFrame, keys: Sequence[str], position: str) -> "Series":
         """Slice on a whole number that is unique within a series."""
-        size = min(_POSITIONS, SLICE_ROWS.of(rows.sparkSession))
+        size = min(_POSITIONS, TASK_ROWS.of(rows.sparkSession))
         return cls(rows.withColumn(SLICE, floor_div(F.col(position), size)), keys, [position])
 
     @classmethod
-    def by_range(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
+    def by_range(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> "Series":
         """Slice on any sortable columns. The borders are sampled, so a checkpoint pins them down."""
         ranged = rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
         return cls(checkpointed(ranged), keys, order)
@@ -62,29 +150,3 @@ class Series:
     def across_slices(self) -> WindowSpec:
         """A whole series. Only for frames that have been reduced to a few rows per slice."""
         return Window.partitionBy(*self.keys).orderBy(*self.order)
-
-
-def slice_width(rows: DataFrame, keys: Sequence[str] = COIN, time: str = "ts") -> timedelta:
-    """The widest time slice in which no series holds more rows than one task should order."""
-    spark = rows.sparkSession
-    if fixed := SLICE_SECONDS.of(spark) * SECOND:
-        if fixed < SECOND or DAY % fixed:
-            raise ValueError(f"{SLICE_SECONDS.key} must divide a day")
-        return fixed
-    limit = SLICE_ROWS.of(spark)
-    width = _WIDTHS[0]
-    if _estimated_bytes(rows) <= limit * _BYTES_PER_ROW:
-        return width
-    while width > _WIDTHS[-1]:
-        sizes = rows.groupBy(*keys, period_no(time, width)).count()
-        fullest = sizes.agg(F.max("count")).first()[0] or 0
-        if fullest <= limit:
-            break
-        if_spread_evenly = width * (limit / fullest)
-        width = next((narrower for narrower in _WIDTHS if narrower <= if_spread_evenly), _WIDTHS[-1])
-    return width
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that `explain("cost")` shows; huge where Spark knows nothing about the source."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

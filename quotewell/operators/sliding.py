@@ -7,13 +7,13 @@ tail of the slice in which the window starts, and the whole slices between the t
 
 from collections.abc import Sequence
 from datetime import timedelta
-from math import gcd
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotewell.functions.times import floor_div, micros
-from quotewell.operators.slices import COIN, SLICE, slice_width
+from quotewell.operators.slices import COIN, SLICE, Slicing
 
 
 def with_trailing_range(prices: DataFrame, span: timedelta) -> DataFrame:
@@ -21,14 +21,13 @@ def with_trailing_range(prices: DataFrame, span: timedelta) -> DataFrame:
     length = micros(span)
     if length <= 0:
         raise ValueError(f"the span must be positive, but is {span}")
-    width = gcd(length, micros(slice_width(prices)))
+    n_slices = next(n for n in count(-(-length // Slicing.measure(prices).narrowest)) if length % n == 0)
     rows = prices.select(*COIN, F.unix_micros("ts").alias("_at"), "price_usd", F.lit(1).alias("_weight"))
-    slice_no = floor_div(F.col("_at"), width)
+    slice_no = floor_div(F.col("_at"), length // n_slices)
     line = _with_expiries(rows, "_at", length).withColumn(SLICE, slice_no)
-    between = _slices_between(rows.withColumn(SLICE, slice_no), length // width)
-    ranged = _head_and_tail(
-        line.unionByName(between, allowMissingColumns=True), SLICE, "_at", ("price_usd", "price_usd"), reach=0
-    )
+    if n_slices > 1:
+        line = line.unionByName(_slices_between(rows.withColumn(SLICE, slice_no), n_slices), allowMissingColumns=True)
+    ranged = _head_and_tail(line, SLICE, "_at", ("price_usd", "price_usd"), reach=0)
     return ranged.where("NOT _expiry AND _at IS NOT NULL").select(
         *COIN, F.timestamp_micros("_at").alias("ts"), "price_usd", "high", "low", "n_quotes"
     )

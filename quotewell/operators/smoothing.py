@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotewell.functions.times import micros, micros_between, period_no
-from quotewell.operators.slices import COIN, SLICE, slice_width
+from quotewell.functions.times import micros, micros_between
+from quotewell.operators.slices import COIN, SLICE, Slicing
 
 # Weights within a slice are scaled by up to 2 to this power, far inside the range of a double.
 _HALF_LIVES_PER_SLICE = 128
@@ -50,7 +50,7 @@ def with_decayed_averages(prices: DataFrame, half_lives: Mapping[str, timedelta]
     """
     if min(half_lives.values()) <= timedelta(0):
         raise ValueError("half-lives must be positive")
-    width = min(slice_width(prices), _HALF_LIVES_PER_SLICE * min(half_lives.values()))
+    slicing = Slicing.measure(prices).at_most(_HALF_LIVES_PER_SLICE * micros(min(half_lives.values())))
     in_slice = Window.partitionBy(*COIN, SLICE).orderBy("ts")
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
     price, age = F.col("price_usd"), F.col("_age")
@@ -60,7 +60,7 @@ def with_decayed_averages(prices: DataFrame, half_lives: Mapping[str, timedelta]
         return F.sum(added / _left(age, half_life)).over(so_far) * _left(age, half_life)
 
     local = (
-        prices.withColumn(SLICE, period_no("ts", width))
+        prices.withColumn(SLICE, slicing.number("ts"))
         .withColumns(
             {
                 "_pause": micros_between(F.lag("ts").over(in_slice), "ts"),

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotewell.functions.prices import finite_or_null, percent_change
-from quotewell.functions.times import DAY, HOUR, MICROSECOND, period_start, seconds_between, shifted
-from quotewell.operators.asof import Lookup, with_prices
+from quotewell.functions.times import DAY, HOUR, micros, period_start, seconds_between, shifted
+from quotewell.operators.asof import Lookup, asof_join, with_lookups
 from quotewell.operators.grids import with_ticks
 from quotewell.operators.joins import join_summary
 from quotewell.workspace import checkpointed
@@ -46,7 +46,7 @@ def analysis(
     """
     if coins is not None:
         prices = prices.where(F.col("coin_name").isin(list(coins)))
-    return _anchored(prices, horizons, max_age).select("coin_name", "latest_ts", *_figures(horizons))
+    return anchored(prices, horizons, max_age).select("coin_name", "latest_ts", *figures(horizons))
 
 
 def requested_analysis(prices: DataFrame, coins: Sequence[str], horizons: Horizons = HORIZONS) -> DataFrame:
@@ -66,7 +66,7 @@ def answer_columns(horizons: Horizons = HORIZONS) -> list[Column | str]:
 
 def anchor_prices(prices: DataFrame, horizons: Horizons = HORIZONS) -> DataFrame:
     """Each coin's `current_price` beside the `price_<horizon>` of each anchor."""
-    return _anchored(prices, horizons).select(
+    return anchored(prices, horizons).select(
         "coin_name",
         finite_or_null(F.col("price_usd")).alias("current_price"),
         *(finite_or_null(F.col(f"anchor_{label}_price")).alias(f"price_{label}") for label in horizons),
@@ -85,30 +85,25 @@ def anchor_rows(prices: DataFrame, horizons: Horizons = HORIZONS) -> DataFrame:
         for label, lookup in zip(horizons, anchor_lookups(horizons))
     ]
     return (
-        _anchored(prices, horizons)
+        anchored(prices, horizons)
         .select("coin_name", F.inline(F.array(*per_horizon)))
         .where("anchor_ts IS NOT NULL")
         .withColumn("age_seconds", seconds_between("anchor_ts", "target_ts"))
     )
 
 
-def trailing_changes(prices: DataFrame, horizons: Horizons = HORIZONS, rows: DataFrame | None = None) -> DataFrame:
-    """The analysis at every price row, or only at the given `rows` of `prices`."""
-    anchored = with_prices(prices if rows is None else rows, prices, anchor_lookups(horizons))
-    return anchored.select("coin_name", "ts", *_figures(horizons))
+def trailing_changes(prices: DataFrame, horizons: Horizons = HORIZONS) -> DataFrame:
+    """The analysis as it stood at every price row."""
+    return with_lookups(prices, anchor_lookups(horizons)).select("coin_name", "ts", *figures(horizons))
 
 
 def analysis_as_of(calls: DataFrame, prices: DataFrame, at: str, horizons: Horizons = HORIZONS) -> DataFrame:
-    """Add to each call the analysis of its `coin_name` from the rows at or before its time `at`.
-
-    Many calls see the same newest row, so anchors are looked up once per row seen, not once per call.
-    """
-    moments = calls.select("coin_name", at).dropna().distinct()
-    seen = checkpointed(with_prices(moments, prices, [Lookup("latest")], at))
-    newest = seen.dropna(subset="latest_ts").select("coin_name", "latest_ts", F.col("latest_price").alias("price_usd"))
-    answers = _anchored_at(newest.distinct(), prices, horizons).select("coin_name", "latest_ts", *_figures(horizons))
-    per_moment = seen.drop("latest_price").join(answers, ["coin_name", "latest_ts"])
-    return calls.join(per_moment, ["coin_name", at], "left")
+    """Add to each call the analysis of its `coin_name` from the rows at or before its time `at`."""
+    seen = checkpointed(asof_join(calls, prices, [Lookup("latest")], at))
+    # A call that sees no row has no anchors either, so it may as well look for them from its own time.
+    newest = seen.selectExpr("*", f"coalesce(latest_ts, {at}) AS measured_from", "latest_price AS price_usd")
+    answers = asof_join(newest, prices, anchor_lookups(horizons), "measured_from")
+    return answers.select(*calls.columns, "latest_ts", *figures(horizons))
 
 
 def analysis_ticks(prices: DataFrame, step: timedelta = HOUR, horizons: Horizons = HORIZONS) -> DataFrame:
@@ -132,33 +127,28 @@ def changes_from_anchors(horizons: Horizons) -> list[Column]:
     ]
 
 
-def _figures(horizons: Horizons) -> list[Column]:
+def figures(horizons: Horizons) -> list[Column]:
+    """The `current_price` and the changes of such rows."""
     return [finite_or_null(F.col("price_usd")).alias("current_price"), *changes_from_anchors(horizons)]
 
 
-def _anchored(prices: DataFrame, horizons: Horizons, max_age: timedelta | None = None) -> DataFrame:
-    """Each coin's newest row with its anchors. Two scans with partial aggregates; no price row is shuffled."""
+def anchored(
+    prices: DataFrame, horizons: Horizons, max_age: timedelta | None = None, latest: DataFrame | None = None
+) -> DataFrame:
+    """Each coin's `latest_ts` and `price_usd` with its anchors. No price row is shuffled, only aggregates.
+
+    One scan finds the newest times, unless `latest` already holds them, and a second one the anchors.
+    """
     picks = []
     for lookup in anchor_lookups(horizons):
-        target = shifted("latest_ts", lookup.offset)
-        eligible = F.col("ts") <= target if max_age is None else F.col("ts").between(shifted(target, -max_age), target)
-        time = F.when(eligible, F.col("ts"))
-        picks += [F.max(time).alias(lookup.ts), F.max_by("price_usd", time).alias(lookup.price)]
+        age = f"unix_micros(latest_ts) + {micros(lookup.offset)} - unix_micros(ts)"
+        eligible = f"{age} >= 0" if max_age is None else f"{age} BETWEEN 0 AND {micros(max_age)}"
+        picks += [
+            F.expr(f"max(ts) FILTER (WHERE {eligible}) AS {lookup.ts}"),
+            F.expr(f"max_by(price_usd, ts) FILTER (WHERE {eligible}) AS {lookup.price}"),
+        ]
     return (
-        join_summary(prices, newest_rows(prices).drop("price_usd"))
+        join_summary(prices, newest_rows(prices).drop("price_usd") if latest is None else latest)
         .groupBy("coin_name", "latest_ts")
         .agg(F.max_by("price_usd", "ts").alias("price_usd"), *picks)
     )
-
-
-def _anchored_at(newest: DataFrame, prices: DataFrame, horizons: Horizons) -> DataFrame:
-    """The anchors of some rows. They are far fewer than the prices, so they are the side copied per horizon."""
-    lookups = anchor_lookups(horizons)
-    targets = F.posexplode(F.array(*(shifted("latest_ts", lookup.offset) for lookup in lookups)))
-    found = with_prices(newest.select("*", targets.alias("no", "target")), prices, [Lookup("anchor")], "target")
-    return found.groupBy(*newest.columns).agg(
-        *(
-            F.max(F.when(F.col("no") == number, F.col("anchor_price"))).alias(lookup.price)
-            for number, lookup in enumerate(lookups)
-        )
-    )

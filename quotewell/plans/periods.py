@@ -26,8 +26,7 @@ from quotewell.functions.times import (
     start_of_period,
     utc_date,
 )
-from quotewell.operators.sequences import with_previous
-from quotewell.operators.slices import Series
+from quotewell.operators.asof import PREVIOUS, with_lookups
 
 RESOLUTIONS = {"5m": 5 * MINUTE, "1h": HOUR, "1d": DAY}
 
@@ -92,14 +91,14 @@ def time_weighted_means(prices: DataFrame) -> DataFrame:
         .groupBy("coin_name", utc_date(midnight).alias("price_date"))
         .agg(
             (F.sum(held) / micros(SECOND)).alias("covered_seconds"),
-            (F.sum(held * F.col("previous_price_usd")) / F.sum(held)).alias("mean_price"),
+            (F.sum(held * F.col("previous_price")) / F.sum(held)).alias("mean_price"),
         )
     )
 
 
 def realized_volatility(prices: DataFrame) -> DataFrame:
     """Per coin and day, the root of the summed squares of its quote-to-quote log moves."""
-    move = F.log(F.col("price_usd") / F.col("previous_price_usd"))
+    move = F.log(F.col("price_usd") / F.col("previous_price"))
     return (
         _steps(prices)
         .groupBy("coin_name", utc_date("ts").alias("price_date"))
@@ -113,4 +112,4 @@ def realized_volatility(prices: DataFrame) -> DataFrame:
 
 def _steps(prices: DataFrame) -> DataFrame:
     """Every usable row but a coin's first, beside the row before it."""
-    return with_previous(Series.by_time(usable_rows(prices)), "ts", "price_usd").where("previous_ts IS NOT NULL")
+    return with_lookups(usable_rows(prices), [PREVIOUS]).where("previous_ts IS NOT NULL")

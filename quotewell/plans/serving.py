@@ -44,13 +44,7 @@ def history_answers(requests: DataFrame, prices: DataFrame) -> DataFrame:
 def latest_answers(requests: DataFrame, prices: DataFrame, count: int = LATEST_ROWS) -> DataFrame:
     """The newest rows over all coins for each `latest` call. Equal times go by name."""
     calls = calls_to(requests, "latest").select("request_id", "requested_at", F.lit(count).alias("n_wanted"))
-    # Of the coins that share an instant only the first few can ever be returned.
-    eligible = (
-        prices.withColumn("place", F.row_number().over(Window.partitionBy("ts").orderBy("coin_name")))
-        .where(F.col("place") <= count)
-        .withColumn("place", -F.col("place"))
-    )
-    points = newest_points_as_of(calls, eligible, "requested_at", "n_wanted", keys=[], ties=["place"])
+    points = newest_points_as_of(calls, prices, "requested_at", "n_wanted", keys=[], ties=[F.desc("coin_name")])
     return points.where("point_no IS NOT NULL").select(
         "request_id", (F.col("n_points") - F.col("point_no") + 1).alias("row_no"), "ts", "coin_name", "price_usd"
     )
@@ -109,7 +103,7 @@ def session_charts(
         .select("session_id", "zone", "coin_name", F.timestamp_micros(push_time).alias("ts"))
     )
     pushed_price = F.when(F.isnull("seen_ts"), 0.0).otherwise(F.col("seen_price"))
-    pushed = asof_join(pushes, prices, Lookup("seen")).select(
+    pushed = asof_join(pushes, prices, [Lookup("seen")]).select(
         "session_id", "zone", F.lit("push").alias("origin"), "ts", pushed_price.alias("price_usd")
     )
     return loaded.unionByName(pushed).select(

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from quotewell.functions.prices import usable_rows
 from quotewell.functions.times import HOUR, floor_div, period_no, period_start, seconds_between, utc_date
-from quotewell.operators.sequences import with_previous
-from quotewell.operators.slices import Series
+from quotewell.operators.asof import PREVIOUS, with_lookups
 from quotewell.plans.analysis import trailing_changes
 
 HOURLY_SUMMARIES = "hour_start timestamp, n_rows bigint, coins binary"
@@ -31,7 +30,7 @@ def change_quantiles(prices: DataFrame) -> DataFrame:
 
 def poll_interval_quantiles(prices: DataFrame) -> DataFrame:
     """Per day, the median and upper tail of the seconds between a coin's neighbouring rows."""
-    steps = with_previous(Series.by_time(prices.select("coin_name", "ts")), "ts").where("previous_ts IS NOT NULL")
+    steps = with_lookups(prices, [PREVIOUS]).where("previous_ts IS NOT NULL")
     return steps.groupBy(utc_date("ts").alias("price_date")).agg(
         F.count("*").alias("n_intervals"), *_quantiles(seconds_between("previous_ts", "ts"), p50=0.5, p90=0.9, p99=0.99)
     )

@@ -16,11 +16,8 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The most rows of one series that a single task is asked to order.
-SLICE_ROWS = Setting("spark.quotewell.sliceRows", 4_000_000)
-
-# A fixed width for time slices, which must divide a day. At 0 the width is measured from the data.
-SLICE_SECONDS = Setting("spark.quotewell.sliceSeconds", 0)
+# The most rows of one key that a single task is asked to order or join.
+TASK_ROWS = Setting("spark.quotewell.taskRows", 2_000_000)
 
 # The largest measured size at which one side of a join is sent to every executor.
 BROADCAST_BYTES = Setting("spark.quotewell.broadcastBytes", 64 * 2**20)

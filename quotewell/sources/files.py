@@ -1,27 +1,54 @@
 """The few file operations that Spark's readers and writers do not cover, on any Hadoop file system."""
 
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 _TABLE_MARKER = "_quotewell_table"
+_COMPLETE_MARKER = "_complete"
 _TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
 
 
+class NewFolder:
+    """A folder with a fresh name that this object makes. It is the only kind that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "") -> None:
+        self.spark = spark
+        self.path = f"{parent}/{prefix}{uuid.uuid4().hex}"
+        make_folder(spark, self.path)
+
+    def mark_complete(self) -> None:
+        make_folder(self.spark, f"{self.path}/{_COMPLETE_MARKER}")
+
+    def remove(self) -> None:
+        system, location = _resolve(self.spark, self.path)
+        system.delete(location, True)
+
+
+def last_complete(spark: SparkSession, parent: str) -> str | None:
+    """The greatest name in `parent` of a folder that was marked as complete."""
+    names = reversed(children(spark, parent))
+    return next((name for name in names if exists(spark, f"{parent}/{name}/{_COMPLETE_MARKER}")), None)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    system, location = _resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.isFile(location)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
+    """The sorted names in a folder; none if it does not exist."""
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
@@ -30,30 +57,23 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _resolve(spark, path)
-    system.mkdirs(location)
+    if not system.mkdirs(location):
+        raise OSError(f"could not make the folder {path}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file. It appears whole or not at all."""
     system, location = _resolve(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
     _, draft = _resolve(spark, f"{location.getParent().toString()}/_{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
-
-
-@contextmanager
-def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a folder with a fresh name and remove it when the block succeeds. After an error it stays."""
-    path = f"{parent}/{uuid.uuid4().hex}"
-    system, location = _resolve(spark, path)
-    system.mkdirs(location)
-    yield path
-    system.delete(location, True)
+    if not system.rename(draft, location):
+        raise OSError(f"could not write {path}")
 
 
 def claim_table(spark: SparkSession, path: str) -> None:
@@ -69,8 +89,10 @@ def claim_table(spark: SparkSession, path: str) -> None:
     make_folder(spark, marker)
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str], replace: bool = False) -> None:
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False) -> None:
     """Append `rows` to a table, or with `replace` put them in place of the partitions that they fall into."""
+    if replace and not partition_by:
+        raise ValueError("only partitions can be replaced, never a whole table")
     writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     settings = rows.sparkSession.conf
     encoding = settings.get(_TIMESTAMP_ENCODING)
@@ -83,5 +105,5 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str], repla
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,8 +1,8 @@
-"""A plain Parquet table that streams can insert into and update, and that never holds a key twice.
+"""A Parquet table of events that streams can insert into and update, and that never holds a key twice.
 
-Every row records the load that brought its key, a load being one micro-batch of one stream. A table with
-a time column has one folder per UTC day and load; one without has a few hash buckets. New keys are
-appended. An update rewrites only the folders that hold the changed keys.
+The table has one folder per UTC day and load, a load being one micro-batch of one stream. New keys are
+appended under the load that brings them, and an update rewrites only the folders that hold changed keys.
+A removed row stays behind, flagged as `is_removed`, until its folder is next rewritten.
 
 Writing a load again has no further effect, wherever its first attempt stopped. A table takes one writer
 at a time, and a reader that runs into a folder being rewritten has to try again.
@@ -10,8 +10,6 @@ at a time, and a reader that runs into a folder being rewritten has to try again
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,38 +23,31 @@ from quotewell.workspace import checkpointed
 # Given the stored and the incoming values of a key as structs, the values to keep.
 Resolve = Callable[[Column, Column], Column]
 
-_BUCKETS = 4
+_PARTITIONS = ("day", "load_id")
+_FOLDER = "concat(day, '/', load_id)"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows of `schema`, unique by `key`. `time` names a timestamp that is fixed per key, if there is one."""
+    """Rows of `schema`, unique by `key`. `time` names a timestamp that is fixed per key."""
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
-    time: str | None = None
+    time: str = "ts"
 
     def read(self, span: Span | None = None) -> DataFrame:
-        """All rows, or at least those inside `span`."""
-        return self._scan(span).select(*self._columns)
+        """All rows, or only those inside `span`."""
+        return self._scan(span).selectExpr(*self._columns)
 
     def read_added(self, load_id: str, span: Span | None = None) -> DataFrame:
         """The rows whose keys the given load brought."""
-        return self._scan(span).where(F.col("load_id") == load_id).select(*self._columns)
-
-    def read_without(self, load_id: str, span: Span | None = None) -> DataFrame:
-        """The rows of all other loads, which is what an unfinished load found when it first ran."""
-        return self._scan(span).where(F.col("load_id") != load_id).select(*self._columns)
+        return self._scan(span, load_id).selectExpr(*self._columns)
 
     def has_finished(self, load_id: str) -> bool:
         return files.exists(self.spark, f"{self.path}/_finished/{load_id}")
 
-    def is_empty(self, span: Span | None = None) -> bool:
-        """True if nothing was ever written, or nothing on the days of `span`."""
-        return not self._folders(span)
-
     def insert(self, rows: DataFrame, load_id: str, span: Span | None = None) -> None:
         """Add those of `rows` whose key the table lacks. No file is ever replaced, so streams can read along.
 
@@ -65,8 +56,9 @@ class KeyedTable:
         if self.has_finished(load_id):
             return
         files.claim_table(self.spark, self.path)
-        new = rows.alias("new").join(self._scan(span).alias("old"), self._same_key(), "anti")
-        self._write(self._placed(new, F.lit(load_id)), self.path)
+        if self._folders(span):
+            rows = rows.alias("new").join(self._scan(span).alias("old"), self._same_key(), "anti")
+        self._write(self._placed(rows, F.lit(load_id), F.lit(False)))
         self._finish(load_id)
 
     def upsert(
@@ -80,16 +72,13 @@ class KeyedTable:
         """Insert new keys and settle stored ones by `resolve`. Rows that meet `remove` delete their key."""
         if self.has_finished(load_id):
             return
-        files.claim_table(self.spark, self.path)
-        rows = rows.select(*self._columns, F.lit(remove).alias("_gone"))
-        if stage := self._complete_stage(load_id):
-            self._publish(stage, load_id)
-        elif self.is_empty(span):
-            self._write(self._placed(rows.where("NOT _gone"), F.lit(load_id)), self.path)
-            self._finish(load_id)
+        if stage := files.last_complete(self.spark, self._stages(load_id)):
+            self._publish(f"{self._stages(load_id)}/{stage}", load_id)
+        elif self._folders(span):
+            changes = self._changes(rows.withColumn("_gone", F.lit(remove)), self._scan(span), load_id, resolve)
+            self._apply(checkpointed(changes), load_id, span)
         else:
-            stored = self._scan(span)
-            self._apply(checkpointed(self._changes(rows, stored, load_id, resolve)), stored, load_id)
+            self.insert(rows.where(~F.lit(remove)), load_id, span)
 
     def _changes(self, rows: DataFrame, stored: DataFrame, load_id: str, resolve: Resolve) -> DataFrame:
         """The rows that differ from what is stored, each placed in the folder that holds or gets its key."""
@@ -102,81 +91,64 @@ class KeyedTable:
             F.when(home.isNull(), ~gone).otherwise((home != load_id) & (gone | ~old.eqNullSafe(F.col("_values"))))
         )
         flat = changed.select(*(f"new.{name}" for name in self.key), "_values.*", gone, home.alias("_home"))
-        return self._placed(flat, F.coalesce("_home", F.lit(load_id)), "_gone")
-
-    def _apply(self, changes: DataFrame, stored: DataFrame, load_id: str) -> None:
-        updates = F.bool_or(F.col("load_id") != load_id)
-        touched = dict(changes.groupBy(self._folder_name()).agg(updates).collect())
-        if not any(touched.values()):
-            if touched:
-                self._write(changes.drop("_gone"), self.path)
+        return self._placed(flat, F.coalesce("_home", F.lit(load_id)), gone)
+
+    def _apply(self, changes: DataFrame, load_id: str, span: Span | None) -> None:
+        is_update = dict(changes.groupBy(F.expr(_FOLDER)).agg(F.bool_or(F.col("load_id") != load_id)).collect())
+        if not any(is_update.values()):
+            if is_update:
+                self._write(changes)
             self._finish(load_id)
             return
-        kept = (
-            stored.where(self._folder_name().isin(*touched))
-            .alias("old")
-            .join(changes.alias("new"), self._same_key(), "anti")
-        )
+        # A folder is rewritten with all its rows, also those outside the span.
+        touched = self._scan(span and span.whole_days()).where(F.expr(_FOLDER).isin(*is_update))
+        kept = touched.alias("old").join(changes.alias("new"), self._same_key(), "anti")
         # Replacing a folder is not atomic. Its new content is saved first, so that a restart can finish the job.
-        with files.scratch_folder(self.spark, f"{self.path}/_staged/{load_id}") as stage:
-            self._write(changes.unionByName(kept.withColumn("_gone", F.lit(False))), stage, partitioned=False)
-            files.make_folder(self.spark, f"{stage}/_complete")
-            self._publish(stage, load_id)
-
-    def _complete_stage(self, load_id: str) -> str | None:
-        parent = f"{self.path}/_staged/{load_id}"
-        stages = (f"{parent}/{name}" for name in files.children(self.spark, parent))
-        return next((stage for stage in stages if files.exists(self.spark, f"{stage}/_complete")), None)
+        stage = files.NewFolder(self.spark, self._stages(load_id))
+        files.write_parquet(changes.unionByName(kept), stage.path)
+        stage.mark_complete()
+        self._publish(stage.path, load_id)
+        stage.remove()
 
     def _publish(self, stage: str, load_id: str) -> None:
-        staged = self.spark.read.schema(f"{self._stored_schema}, _gone boolean").parquet(stage)
-        self._write(staged.where("NOT _gone").drop("_gone"), self.path, replace=True)
-        emptied = staged.groupBy(self._folder_name()).agg(F.bool_and("_gone").alias("empty")).where("empty")
-        for folder, _ in emptied.collect():
-            files.write_parquet(empty_table(self.spark, self.schema), f"{self.path}/{folder}", [], replace=True)
+        self._write(self.spark.read.schema(self._stored_schema).parquet(stage), replace=True)
         self._finish(load_id)
 
     def _finish(self, load_id: str) -> None:
         files.make_folder(self.spark, f"{self.path}/_finished/{load_id}")
 
-    def _write(self, rows: DataFrame, path: str, replace: bool = False, partitioned: bool = True) -> None:
-        order = [*self._partitions, self.time or self.key[0]]
-        laid_out = rows.hint("rebalance", *self._partitions).sortWithinPartitions(*order)
-        files.write_parquet(laid_out, path, self._partitions if partitioned else [], replace)
+    def _stages(self, load_id: str) -> str:
+        return f"{self.path}/_staged/{load_id}"
 
-    def _placed(self, rows: DataFrame, load_id: Column, *extra: str) -> DataFrame:
-        folder = utc_date(self.time) if self.time else F.pmod(F.hash(self.key[0]), F.lit(_BUCKETS))
-        return rows.select(*self._columns, folder.alias(self._partitions[0]), load_id.alias("load_id"), *extra)
+    def _write(self, rows: DataFrame, replace: bool = False) -> None:
+        laid_out = rows.hint("rebalance", *_PARTITIONS).sortWithinPartitions(*_PARTITIONS, self.time)
+        files.write_parquet(laid_out, self.path, _PARTITIONS, replace)
 
-    def _scan(self, span: Span | None) -> DataFrame:
-        folders = self._folders(span)
-        if not folders:
-            return empty_table(self.spark, self._stored_schema)
-        rows = self.spark.read.schema(self._stored_schema).option("basePath", self.path).parquet(*folders)
-        return rows if span is None else rows.where(span.may_hold(self.time))
+    def _placed(self, rows: DataFrame, load_id: Column, is_removed: Column) -> DataFrame:
+        day = utc_date(self.time).alias("day")
+        return rows.select(*self._columns, is_removed.alias("is_removed"), day, load_id.alias("load_id"))
 
-    def _folders(self, span: Span | None) -> list[str]:
-        """The top-level folders to read. Naming them keeps Spark from listing the rest of the table."""
-        if span is None:
-            names = files.children(self.spark, self.path)
-            return [self.path] if any(name.startswith(f"{self._partitions[0]}=") for name in names) else []
-        days = (f"{self.path}/day={day.isoformat()}" for day in span.days)
-        return [folder for folder in days if files.exists(self.spark, folder)]
+    def _scan(self, span: Span | None, load_id: str | None = None) -> DataFrame:
+        folders = self._folders(span, load_id)
+        if folders is None:
+            return empty_table(self.spark, self._stored_schema)
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
+        rows = reader.parquet(folders).where("NOT is_removed")
+        return rows if span is None else rows.where(span.holds(self.time))
 
-    def _folder_name(self) -> Column:
-        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self._partitions))
+    def _folders(self, span: Span | None, load_id: str | None = None) -> str | None:
+        """A pattern for the folders to read, if there are any. It keeps Spark from listing the whole table."""
+        days = "*" if span is None else "{" + ",".join(day.isoformat() for day in span.days) + "}"
+        pattern = f"{self.path}/day={days}" + (f"/load_id={load_id}" if load_id else "")
+        return pattern if files.any_match(self.spark, pattern) else None
 
     def _same_key(self) -> Column:
-        return reduce(and_, (F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in self.key))
+        return F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in self.key))
 
     @property
     def _columns(self) -> list[str]:
         return column_names(self.schema)
 
-    @property
-    def _partitions(self) -> list[str]:
-        return ["day", "load_id"] if self.time else ["bucket"]
-
     @property
     def _stored_schema(self) -> str:
-        return f"{self.schema}, load_id string, {'day date' if self.time else 'bucket int'}"
+        return f"{self.schema}, is_removed boolean, day date, load_id string"

@@ -3,59 +3,71 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotewell.functions.times import DAY, EPOCH, MINUTE, micros, period_no
+from quotewell.functions.times import DAY, MINUTE, from_micros, micros, period_no
 
-# Spans are made of whole steps, so their size depends on the calendar and not on the number of rows.
+# Rows are summed up in whole steps, so the size of that summary depends on the calendar alone.
 STEP = 10 * MINUTE
 
-# Beyond this many ranges, a filter bridges the shortest gaps between them to stay cheap.
-_FILTER_RANGES = 32
+# Beyond this many ranges the shortest gaps between them are bridged, which keeps filters cheap.
+_MOST_RANGES = 32
 
 
 @dataclass(frozen=True)
 class Span:
-    """A set of epoch-aligned steps of time."""
+    """Sorted ranges of epoch microseconds, each with its start and without its end."""
 
-    steps: frozenset[int]
+    ranges: tuple[tuple[int, int], ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, time: str = "ts") -> "Span":
-        return cls.of_steps(row[0] for row in rows.select(period_no(time, STEP)).distinct().collect())
+    def covering(cls, ranges: Iterable[tuple[int, int]]) -> "Span":
+        """A span that holds all of `ranges`, and perhaps some time between them."""
+        ordered = sorted(ranges)
+        if not ordered:
+            return cls()
+        gaps, (first, reached) = [], ordered[0]
+        for start, end in ordered:
+            if start > reached:
+                gaps.append((reached, start))
+            reached = max(reached, end)
+        longest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
+        ends = [first, *(end for gap in sorted(longest) for end in gap), reached]
+        return cls(tuple(zip(ends[::2], ends[1::2])))
 
     @classmethod
     def of_steps(cls, steps: Iterable[int]) -> "Span":
-        return cls(frozenset(steps))
+        return cls.covering((step * micros(STEP), (step + 1) * micros(STEP)) for step in steps)
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str = "ts", through: str | None = None) -> "Span":
+        """A span that holds each row's `time`, or its whole stretch from `time` up to `through`."""
+        steps = rows.groupBy(period_no(time, STEP)).agg(F.max(period_no(through or time, STEP))).collect()
+        return cls.covering((first * micros(STEP), (last + 1) * micros(STEP)) for first, last in steps)
 
     def __bool__(self) -> bool:
-        return bool(self.steps)
+        return bool(self.ranges)
 
     def __or__(self, other: "Span") -> "Span":
-        return Span(self.steps | other.steps)
+        return Span.covering(self.ranges + other.ranges)
 
     def widened(self, before: timedelta = timedelta(0), after: timedelta = timedelta(0)) -> "Span":
-        reach = range(-before // STEP, -(-after // STEP) + 1)
-        return Span.of_steps(step + offset for step in self.steps for offset in reach)
+        return Span.covering((start - micros(before), end + micros(after)) for start, end in self.ranges)
+
+    def whole_days(self) -> "Span":
+        day = micros(DAY)
+        return Span.covering((start - start % day, end + -end % day) for start, end in self.ranges)
 
     @property
     def days(self) -> list[date]:
-        return sorted((EPOCH + day * DAY).date() for day in {step // (DAY // STEP) for step in self.steps})
-
-    def may_hold(self, time: str) -> Column:
-        """A filter for the file scan that keeps every row inside the span, and perhaps some outside."""
-        if not self.steps:
-            return F.lit(False)
-        steps = sorted(self.steps)
-        gaps = [(last, first) for last, first in pairwise(steps) if first - last > 1]
-        kept = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _FILTER_RANGES - 1]
-        ends = [steps[0], *(end for gap in sorted(kept) for end in gap), steps[-1]]
-        ranges = (
-            f"{time} >= timestamp_micros({first * micros(STEP)}) "
-            f"AND {time} < timestamp_micros({(last + 1) * micros(STEP)})"
-            for first, last in zip(ends[::2], ends[1::2])
-        )
-        return F.expr(" OR ".join(ranges))
+        midnights = (at for start, end in self.whole_days().ranges for at in range(start, end, micros(DAY)))
+        return [from_micros(midnight).date() for midnight in midnights]
+
+    def holds(self, time: str) -> Column:
+        """A filter for the rows inside the span, in a form that reaches the file scan."""
+        tests = [
+            f"{time} >= timestamp_micros({start}) AND {time} < timestamp_micros({end})" for start, end in self.ranges
+        ]
+        return F.expr(" OR ".join(tests) or "false")

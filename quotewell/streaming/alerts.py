@@ -1,5 +1,6 @@
 """Alerts for large moves, raised once per crossing and corrected when late prices change the picture."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,8 @@ from pyspark.sql import functions as F
 
 from quotewell.functions.prices import percent_change, usable_rows
 from quotewell.functions.times import HOUR
-from quotewell.operators.asof import Lookup, with_prices
+from quotewell.operators.asof import Lookup, series_with_lookups
 from quotewell.operators.sequences import with_previous
-from quotewell.operators.slices import Series
 from quotewell.streaming.job import StreamJob
 from quotewell.streaming.lookback import HourIndex
 from quotewell.streaming.received import received_prices, receiving
@@ -25,11 +25,10 @@ class MoveAlerts(StreamJob):
         self.threshold_pct, self.horizon = threshold_pct, horizon
         self.prices = received_prices(spark, destination)
         self.index = HourIndex(self.prices)
-        self.alerts = self.table(
+        self.alerts = self.keyed_table(
             "alerts",
             "coin_name string, ts timestamp, direction string, price_usd double, change_pct double",
             ["coin_name", "ts"],
-            "ts",
         )
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
@@ -38,13 +37,11 @@ class MoveAlerts(StreamJob):
                 return
             self.index.update(load_id, arrival.span)
             rows, span = self.index.around_arrivals(arrival.prices, [self.horizon], uses_previous_row=True)
-        change = F.col("change_pct")
-        states = (
-            with_prices(rows.where("evaluated"), rows, [Lookup("old", -self.horizon)])
-            .withColumn("change_pct", percent_change(F.col("price_usd"), F.col("old_price")))
-            .withColumn("direction", F.when(change >= self.threshold_pct, "up").when(change <= -self.threshold_pct, "down"))
-        )
-        judged = with_previous(Series.by_time(states), "direction").where("affected")
+        series = series_with_lookups(rows, [Lookup("old", -self.horizon)])
+        change = percent_change(F.col("price_usd"), F.col("old_price"))
+        direction = F.when(change >= self.threshold_pct, "up").when(change <= -self.threshold_pct, "down")
+        states = series.rows.withColumns({"change_pct": change, "direction": direction})
+        judged = with_previous(replace(series, rows=states), "direction").where("affected")
         no_alert = F.isnull("direction") | F.equal_null("direction", "previous_direction")
         self.alerts.upsert(judged, load_id, span, remove=no_alert)
 

@@ -30,7 +30,7 @@ class Collector(StreamJob):
     ) -> None:
         super().__init__(spark, destination)
         self.topic, self.n_partitions, self.forward = topic, n_partitions, forward
-        self.messages = self.table(topic, MESSAGES, ["msg_offset", "msg_key"], "ts")
+        self.messages = self.keyed_table(topic, MESSAGES, ["msg_offset", "msg_key"])
 
     def prepare(self) -> None:
         files.claim_table(self.spark, self.messages.path)

@@ -13,8 +13,8 @@ from quotewell.plans.messages import accepted, first_per_key, inspect, rejected
 from quotewell.schemas import LOG_POSITION, PRICE_KEY, PRICES
 from quotewell.sources import files
 from quotewell.sources.json_lines import read_records
-from quotewell.sources.keyed_table import KeyedTable
 from quotewell.sources.spans import STEP, Span
+from quotewell.sources.state_table import StateTable
 from quotewell.streaming.job import SEED, StreamJob
 from quotewell.streaming.received import Arrival
 from quotewell.workspace import cached
@@ -26,11 +26,6 @@ QUARANTINE = "msg_partition int, msg_offset bigint, ts timestamp, msg_key binary
 REPORTS = "load_id string, n_read bigint, n_stored bigint, n_rejected bigint"
 
 
-def quarantine_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Invalid records, each once, with their raw bytes and the reason for rejecting them."""
-    return KeyedTable(spark, path, QUARANTINE, [*LOG_POSITION, "msg_key"], "ts")
-
-
 class Ingest(StreamJob):
     """Stores one price per (ts, coin_name): that of the lowest log position, whenever it arrives.
 
@@ -40,8 +35,8 @@ class Ingest(StreamJob):
     def __init__(self, spark: SparkSession, destination: str, history: DataFrame | None = None) -> None:
         super().__init__(spark, destination)
         self.history = history
-        self.prices = self.table("prices", LOGGED_PRICES, PRICE_KEY, "ts")
-        self.quarantine = quarantine_table(spark, f"{destination}/quarantine")
+        self.prices = self.keyed_table("prices", LOGGED_PRICES, PRICE_KEY)
+        self.quarantine = self.keyed_table("quarantine", QUARANTINE, [*LOG_POSITION, "msg_key"])
         self._reports = f"{destination}/reports"
 
     def prepare(self) -> None:
@@ -93,7 +88,9 @@ class Ingest(StreamJob):
             files.write_text(self.spark, path, f"{line}\n")
 
 
-def starting_at(messages: DataFrame, backlog: DataFrame, start: str, progress: str, now: Column | None = None) -> DataFrame:
+def starting_at(
+    messages: DataFrame, backlog: DataFrame, start: str, progress: str, now: Column | None = None
+) -> DataFrame:
     """The stream `messages` from its `earliest` record, or from the `latest` end of the log.
 
     `backlog` is the same log read as a batch. With `now`, a partition ends just before its first record
@@ -103,12 +100,10 @@ def starting_at(messages: DataFrame, backlog: DataFrame, start: str, progress: s
         return messages
     if start != "latest":
         raise ValueError(f"start must be 'earliest' or 'latest', not {start!r}")
-    saved = KeyedTable(
-        backlog.sparkSession, f"{progress}/start", "msg_partition int, start_offset bigint", ["msg_partition"]
-    )
+    saved = StateTable(backlog.sparkSession, f"{progress}/start", "msg_partition int, start_offset bigint")
     is_new = F.lit(False) if now is None else F.col("ts") > now
     first_new = F.coalesce(F.min(F.when(is_new, F.col("msg_offset"))), F.max("msg_offset") + 1)
-    saved.insert(backlog.groupBy("msg_partition").agg(first_new.alias("start_offset")), SEED)
+    saved.initialize(backlog.groupBy("msg_partition").agg(first_new.alias("start_offset")), SEED)
     return (
         messages.join(saved.read(), "msg_partition", "left")
         .where("start_offset IS NULL OR msg_offset >= start_offset")

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotewell.functions.times import POLL_INTERVAL, micros
 from quotewell.sources import files
 from quotewell.sources.keyed_table import KeyedTable
+from quotewell.sources.state_table import StateTable
 
 AVAILABLE_NOW = "available-now"
 Trigger = timedelta | Literal["available-now"]
@@ -46,22 +47,24 @@ class StreamJob(ABC):
         progress = progress or f"{self.destination}/progress"
         self.prepare()
         stream_id = self._stream_id(progress)
-        timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": f"{micros(trigger)} microseconds"}
-        return (
-            source.writeStream.foreachBatch(lambda batch, number: self.apply(batch, f"{stream_id}-{number:010d}"))
-            .option("checkpointLocation", progress)
-            .trigger(**timing)
-            .start()
-        )
+        writer = source.writeStream.foreachBatch(lambda batch, number: self.apply(batch, f"{stream_id}-{number:010d}"))
+        if trigger == AVAILABLE_NOW:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{micros(trigger)} microseconds")
+        return writer.option("checkpointLocation", progress).start()
 
     def catch_up(self, source: DataFrame, progress: str | None = None) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
         self.start(source, progress, AVAILABLE_NOW).awaitTermination()
         return self.read()
 
-    def table(self, name: str, schema: str, key: Sequence[str], time: str | None = None) -> KeyedTable:
+    def keyed_table(self, name: str, schema: str, key: Sequence[str], time: str = "ts") -> KeyedTable:
         return KeyedTable(self.spark, f"{self.destination}/{name}", schema, key, time)
 
+    def state_table(self, name: str, schema: str) -> StateTable:
+        return StateTable(self.spark, f"{self.destination}/{name}", schema)
+
     def _stream_id(self, progress: str) -> str:
         """Batch numbers start again with a new progress folder, so each folder gets a name of its own."""
         folder = f"{progress}/stream-id"

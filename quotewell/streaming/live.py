@@ -3,45 +3,83 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotewell.functions.times import shifted
 from quotewell.operators.ranking import newest_points
-from quotewell.plans.analysis import HORIZONS, Horizons, analysis, change_names
+from quotewell.plans.analysis import HORIZONS, Horizons, anchor_lookups, anchored, change_names, figures
 from quotewell.plans.charts import CHART_POINTS
 from quotewell.plans.messages import decode, first_per_key
-from quotewell.schemas import PRICE_KEY
+from quotewell.schemas import LOG_POSITION, PRICE_KEY
+from quotewell.sources.spans import Span
 from quotewell.streaming.ingest import LOGGED_PRICES, Ingest
 from quotewell.streaming.job import SEED, StreamJob
-from quotewell.streaming.lookback import HourIndex
-from quotewell.workspace import cached
+from quotewell.workspace import cached, checkpointed
 
 
 class LiveAnalysis(StreamJob):
-    """Ingests messages and keeps one analysis row per coin, redone for the coins of each batch."""
+    """Ingests messages and keeps one analysis row per coin, redone for the coins of each batch.
+
+    Each row remembers its anchors. A new anchor is the old one, a row of the batch, or a stored row that
+    the target has moved past since, so a batch reads only as much of the table as time has gone by.
+    `history` is read where it lies, and its rows win over any message.
+    """
 
     def __init__(
         self, spark: SparkSession, destination: str, history: DataFrame | None = None, horizons: Horizons = HORIZONS
     ) -> None:
         super().__init__(spark, destination)
-        self.horizons = horizons
-        self.ingest = Ingest(spark, destination, history)
-        self.index = HourIndex(self.ingest.prices)
-        figures = ", ".join(f"{name} double" for name in ["current_price", *change_names(horizons)])
-        self.report = self.table("analysis", f"coin_name string, latest_ts timestamp, {figures}", ["coin_name"])
+        self.history, self.horizons = history, horizons
+        self.ingest = Ingest(spark, destination)
+        self._figures = ["current_price", *change_names(horizons)]
+        self._basis = [("latest_ts", "price_usd"), *((lookup.ts, lookup.price) for lookup in anchor_lookups(horizons))]
+        columns = [
+            "coin_name string",
+            *(f"{ts} timestamp, {price} double" for ts, price in self._basis),
+            *(f"{name} double" for name in self._figures),
+        ]
+        self.report = self.state_table("analysis", ", ".join(columns))
 
     def prepare(self) -> None:
         self.ingest.prepare()
-        if self.ingest.history is not None and not self.report.has_finished(SEED):
-            self.index.update(SEED)
-            self.report.upsert(analysis(self.ingest.history, horizons=self.horizons), SEED)
+        if self.history is not None and self.report.last_load() is None:
+            self.report.initialize(anchored(self.history, self.horizons).select("*", *figures(self.horizons)), SEED)
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         with self.ingest.storing(batch, load_id) as arrival:
-            if arrival.span:
-                self.index.update(load_id, arrival.span)
-                relevant = self.index.around_newest(arrival.prices, self.horizons.values())
-                self.report.upsert(analysis(relevant, horizons=self.horizons), load_id)
+            if not arrival.span:
+                return
+            arrived = arrival.prices.groupBy("coin_name").agg(F.max("ts").alias("arrived_ts"))
+            before = checkpointed(arrived.join(self.report.read(), "coin_name", "left"))
+        span = arrival.span | self._passed_over(before)
+        candidates = self._stored(span).unionByName(self._remembered(before).where(~span.holds("ts")))
+        latest = before.select("coin_name", F.greatest("arrived_ts", "latest_ts").alias("latest_ts"))
+        after = anchored(candidates, self.horizons, latest=latest).select("*", *figures(self.horizons))
+        self.report.upsert(after, before, load_id)
 
     def read(self) -> DataFrame:
-        return self.report.read()
+        return self.report.read().select("coin_name", "latest_ts", *self._figures)
+
+    def _passed_over(self, before: DataFrame) -> Span:
+        """The stored stretches between the coins' old and new targets."""
+        stretches = [
+            F.struct(
+                shifted("latest_ts", -length).alias("old_target"),
+                F.least(shifted("arrived_ts", -length), "latest_ts").alias("new_target"),
+            )
+            for length in self.horizons.values()
+        ]
+        moved = before.where("arrived_ts > latest_ts").select(F.inline(F.array(*stretches)))
+        return Span.of(moved, "old_target", through="new_target")
+
+    def _remembered(self, before: DataFrame) -> DataFrame:
+        rows = ", ".join(name for row in self._basis for name in row)
+        return before.selectExpr("coin_name", f"stack({len(self._basis)}, {rows}) AS (ts, price_usd)")
+
+    def _stored(self, span: Span) -> DataFrame:
+        ingested = self.ingest.prices.read(span).drop(*LOG_POSITION)
+        if self.history is None:
+            return ingested
+        known = self.history.where(span.holds("ts"))
+        return known.unionByName(ingested.join(known, list(PRICE_KEY), "anti"))
 
 
 class LiveChart(StreamJob):
@@ -52,21 +90,21 @@ class LiveChart(StreamJob):
     ) -> None:
         super().__init__(spark, destination)
         self.history, self.limit = history, limit
-        self.series = self.table("series", f"{LOGGED_PRICES}, point_no int", ["coin_name", "ts"])
+        self.series = self.state_table("series", f"{LOGGED_PRICES}, point_no int")
 
     def prepare(self) -> None:
-        if self.history is not None and not self.series.has_finished(SEED):
+        if self.history is not None and self.series.last_load() is None:
             # Stored rows are placed before every possible message, so they win every conflict.
             first_position = {"msg_partition": F.lit(-(2**31)), "msg_offset": F.lit(-(2**63))}
-            self.series.insert(newest_points(self.history, self.limit).withColumns(first_position), SEED)
+            self.series.initialize(newest_points(self.history, self.limit).withColumns(first_position), SEED)
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         with cached(decode(batch)) as arrived:
-            coins = arrived.select("coin_name").distinct()
-            before = self.series.read_without(load_id).join(coins, "coin_name", "semi").drop("point_no")
-            after = newest_points(first_per_key(before.unionByName(arrived)), self.limit)
-            changes = after.join(before.select(*PRICE_KEY), list(PRICE_KEY), "full")
-            self.series.upsert(changes, load_id, remove=F.isnull("point_no"))
+            coins = checkpointed(arrived.select("coin_name").distinct())
+            if not coins.isEmpty():
+                before = self.series.read().join(coins, "coin_name", "semi").drop("point_no")
+                after = newest_points(first_per_key(before.unionByName(arrived)), self.limit)
+                self.series.upsert(after, coins, load_id)
 
     def read(self) -> DataFrame:
         return self.series.read().select("coin_name", "point_no", "ts", "price_usd")

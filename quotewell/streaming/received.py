@@ -22,7 +22,7 @@ class Arrival:
 
 
 def received_prices(spark: SparkSession, destination: str) -> KeyedTable:
-    return KeyedTable(spark, f"{destination}/prices", PRICES, PRICE_KEY, "ts")
+    return KeyedTable(spark, f"{destination}/prices", PRICES, PRICE_KEY)
 
 
 @contextmanager

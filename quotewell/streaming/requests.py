@@ -33,7 +33,7 @@ class NextQuotes(StreamJob):
         super().__init__(spark, destination)
         self.max_wait = max_wait
         self.prices = received_prices(spark, destination)
-        self.matches = self.table(
+        self.matches = self.keyed_table(
             "matches",
             "request_id bigint, coin_name string, requested_at timestamp, next_ts timestamp, next_price double",
             ["request_id"],
@@ -56,7 +56,7 @@ class NextQuotes(StreamJob):
         return self.matches.read().withColumn("wait_seconds", wait).drop("requested_at")
 
     def _matched(self, calls: DataFrame, quotes: DataFrame) -> DataFrame:
-        found = asof_join(calls, quotes, Lookup("next", MICROSECOND, forward=True), "requested_at")
+        found = asof_join(calls, quotes, [Lookup("next", MICROSECOND, forward=True)], "requested_at")
         in_time = F.col("next_ts") <= shifted("requested_at", self.max_wait)
         return found.withColumns({name: F.when(in_time, F.col(name)) for name in ("next_ts", "next_price")})
 

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewell.functions.prices import usable_rows
-from quotewell.models.direction import FEATURE_SPANS, DirectionModel
+from quotewell.models.direction import FEATURE_SPANS, DirectionModel, with_features
 from quotewell.operators.extent import time_extent
-from quotewell.plans.analysis import trailing_changes
 from quotewell.plans.upkeep import thin_out
 from quotewell.streaming.job import SEED, StreamJob
 from quotewell.streaming.lookback import HourIndex
@@ -25,8 +24,8 @@ class DirectionScores(StreamJob):
         self.history = history
         self.prices = received_prices(spark, destination)
         self.index = HourIndex(self.prices)
-        self.scores = self.table(
-            "scores", "coin_name string, ts timestamp, p_up double, predicted_up boolean", ["coin_name", "ts"], "ts"
+        self.scores = self.keyed_table(
+            "scores", "coin_name string, ts timestamp, p_up double, predicted_up boolean", ["coin_name", "ts"]
         )
         self._after_history = F.lit(True)
 
@@ -44,7 +43,7 @@ class DirectionScores(StreamJob):
                 return
             self.index.update(load_id, arrival.span)
             rows, span = self.index.around_arrivals(arrival.prices, FEATURE_SPANS.values())
-        features = trailing_changes(rows, FEATURE_SPANS, rows.where(F.col("affected") & self._after_history))
+        features = with_features(rows).where(F.col("affected") & self._after_history)
         self.scores.upsert(self.model.score(features), load_id, span)
 
     def read(self) -> DataFrame:

@@ -24,7 +24,7 @@ class Candles(StreamJob):
         super().__init__(spark, destination)
         self.length = length
         self.ingest = Ingest(spark, destination)
-        self.candles = self.table(
+        self.candles = self.keyed_table(
             "candles",
             "coin_name string, period_start timestamp, open_price double, high_price double, "
             "low_price double, close_price double, n_quotes bigint",
@@ -58,7 +58,7 @@ class SlidingAverage(StreamJob):
         if length % slide:
             raise ValueError(f"the slide {slide} must divide the length {length}")
         self.length, self.slide = length, slide
-        self.windows = self.table(
+        self.windows = self.keyed_table(
             "windows",
             "coin_name string, window_start timestamp, n_quotes bigint, mean_price double",
             ["coin_name", "window_start"],
@@ -98,8 +98,8 @@ class FeedSpells(StreamJob):
         super().__init__(spark, destination)
         self.max_pause = max_pause
         self.ingest = Ingest(spark, destination)
-        self.spells = self.table(
-            "spells", "coin_name string, first_ts timestamp, last_ts timestamp, n_quotes bigint", ["coin_name", "first_ts"]
+        self.spells = self.state_table(
+            "spells", "coin_name string, first_ts timestamp, last_ts timestamp, n_quotes bigint"
         )
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
@@ -113,10 +113,9 @@ class FeedSpells(StreamJob):
             .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n_quotes"))
             .drop("period")
         )
-        before = self.spells.read_without(load_id).join(fragments, "coin_name", "semi")
-        key = list(self.spells.key)
-        changes = self._joined(before.unionByName(fragments)).join(before.select(*key), key, "full")
-        self.spells.upsert(changes, load_id, remove=F.isnull("n_quotes"))
+        coins = fragments.select("coin_name").distinct()
+        before = self.spells.read().join(coins, "coin_name", "semi")
+        self.spells.upsert(self._joined(before.unionByName(fragments)), coins, load_id)
 
     def read(self) -> DataFrame:
         return self.spells.read()
@@ -143,13 +142,13 @@ class IngestHealth(StreamJob):
         super().__init__(spark, destination)
         self.length = length
         window, key = "msg_partition int, window_start timestamp", ["msg_partition", "window_start"]
-        self.seen = self.table(
+        self.seen = self.keyed_table(
             "seen_offsets",
             f"{window}, word bigint, n_delivered bigint, records bigint, rejects bigint",
             [*key, "word"],
             "window_start",
         )
-        self.counts = self.table(
+        self.counts = self.keyed_table(
             "counts", f"{window}, n_delivered bigint, n_records bigint, n_rejected bigint", key, "window_start"
         )
 
