@@ -16,10 +16,15 @@ _DIGITS = 400
 _ZONE_ALIASES = {"EST": "-05:00", "HST": "-10:00", "MST": "-07:00", "ROC": "Asia/Taipei"}
 
 
+def upper_case(name: Column) -> Column:
+    """Full Unicode upper case. `upper` would follow the machine's locale, and takes seconds to set up."""
+    return F.format_string("%S", name)
+
+
 def capitalized(name: Column) -> Column:
     """`name` with its first character in upper case. As in a browser, one beyond U+FFFF is left alone."""
     first = F.left(name, F.lit(1))
-    return F.when(F.octet_length(first) < 4, F.concat(F.upper(first), F.substr(name, F.lit(2)))).otherwise(name)
+    return F.when(F.octet_length(first) < 4, F.concat(upper_case(first), F.substr(name, F.lit(2)))).otherwise(name)
 
 
 def fixed_point(number: Column, places: int) -> Column:

@@ -52,7 +52,7 @@ def message_rejects(spark: SparkSession, data_dir: str, output: str | None = Non
     folder = output_folder(spark, "quarantine", output)
     messages.rejected(messages.inspect(_read_log(spark, data_dir))).write.parquet(folder)
     quarantine = spark.read.schema(QUARANTINE).parquet(folder)
-    return quarantine.select(*LOG_POSITION, "ts", "reason", F.octet_length("msg_value").cast("long").alias("value_bytes"))
+    return quarantine.selectExpr(*LOG_POSITION, "ts", "reason", "bigint(octet_length(msg_value)) AS value_bytes")
 
 
 def message_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

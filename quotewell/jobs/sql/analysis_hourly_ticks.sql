@@ -1,5 +1,7 @@
 WITH ticks AS (
-    SELECT coin_name, unnest(generate_series(time_bucket(INTERVAL 1 HOUR, min(ts)), max(ts), INTERVAL 1 HOUR)) AS tick_ts
+    SELECT
+        coin_name,
+        unnest(generate_series(time_bucket(INTERVAL 1 HOUR, min(ts)), max(ts), INTERVAL 1 HOUR)) AS tick_ts
     FROM price_history
     GROUP BY coin_name
 )

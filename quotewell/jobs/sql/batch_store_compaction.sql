@@ -1,5 +1,9 @@
 WITH stored AS (
-    SELECT timezone('UTC', ts)::DATE AS price_date, coin_name, count(DISTINCT batch_id) AS n_batches, count(*) AS n_rows_before
+    SELECT
+        timezone('UTC', ts)::DATE AS price_date,
+        coin_name,
+        count(DISTINCT batch_id) AS n_batches,
+        count(*) AS n_rows_before
     FROM ${shared/final_attempts}
     GROUP BY ALL
 ),

@@ -7,5 +7,8 @@ SELECT
     min(price_usd) AS low_price,
     arg_max(price_usd, ts) AS close_price,
     count(*) AS n_quotes
-FROM (SELECT *, unnest(['5m', '1h', '1d']) AS resolution, unnest([5, 60, 1440]) AS n_minutes FROM ${shared/usable_prices})
+FROM (
+    SELECT *, unnest(['5m', '1h', '1d']) AS resolution, unnest([5, 60, 1440]) AS n_minutes
+    FROM ${shared/usable_prices}
+)
 GROUP BY ALL

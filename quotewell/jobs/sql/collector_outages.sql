@@ -1,6 +1,10 @@
 WITH judged AS (SELECT *, coalesce(len(json_keys(object_text)), 0) > 0 AS succeeded FROM ${shared/polls}),
 numbered AS (
-    SELECT *, row_number() OVER along AS place, count(*) FILTER (succeeded) OVER along AS run, lead(polled_at) OVER along AS next_at
+    SELECT
+        *,
+        row_number() OVER along AS place,
+        count(*) FILTER (succeeded) OVER along AS run,
+        lead(polled_at) OVER along AS next_at
     FROM judged
     WINDOW along AS (PARTITION BY collector_id ORDER BY polled_at, snapshot_id)
 )

@@ -6,6 +6,7 @@ SELECT
     count(*) FILTER (NOT isfinite(price_usd)) AS n_not_finite,
     count(*) FILTER (isfinite(price_usd) AND price_usd <= 0) AS n_not_positive,
     count(*) FILTER (isfinite(price_usd) AND price_usd > 0) AS n_usable,
-    count(DISTINCT time_bucket(INTERVAL 10 SECOND, ts)) FILTER (isfinite(price_usd) AND price_usd > 0) / 8640 AS coverage
+    count(DISTINCT time_bucket(INTERVAL 10 SECOND, ts))
+        FILTER (isfinite(price_usd) AND price_usd > 0) / 8640 AS coverage
 FROM price_history
 GROUP BY ALL

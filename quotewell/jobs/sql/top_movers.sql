@@ -5,7 +5,10 @@ live AS (
     QUALIFY ts = max(ts) OVER (PARTITION BY coin_name) AND ts >= max(ts) OVER () - INTERVAL 1 HOUR
 ),
 changes AS (
-    SELECT coin_name, unnest(['1h', '24h', '7d']) AS horizon, unnest([change_1h_pct, change_24h_pct, change_7d_pct]) AS change_pct
+    SELECT
+        coin_name,
+        unnest(['1h', '24h', '7d']) AS horizon,
+        unnest([change_1h_pct, change_24h_pct, change_7d_pct]) AS change_pct
     FROM live
 )
 SELECT

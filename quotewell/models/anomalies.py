@@ -23,6 +23,9 @@ _LEAST_NOISE = 1e-4
 # A coin is pegged if half its closes lie this near its median close, and off its peg this far from it.
 _PEGGED_WITHIN, _OFF_PEG = 0.002, 0.01
 
+# For learning beta, returns are clipped at this many times their typical size.
+_CLIP = 5
+
 _MIN_RETURNS = 12
 _MIN_MARKET = 3
 
@@ -79,11 +82,12 @@ def _hourly_returns(prices: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("coin_name").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, -1)
     close, hour_no = F.log("close_price"), period_no("hour_start", HOUR)
     previous = F.last(close, ignorenulls=True).over(earlier)
+    overshoot, undershoot = F.col("high") - F.greatest(close, previous), F.least(close, previous) - F.col("low")
     return hours.withColumns(
         {
             "log_return": close - previous,
             "n_hours": hour_no - F.max(F.when(close.isNotNull(), hour_no)).over(earlier),
-            "excursion": F.greatest(F.col("high") - F.greatest(close, previous), F.least(close, previous) - F.col("low")),
+            "excursion": F.greatest(overshoot, undershoot),
             "is_still": F.when(F.col("n_usable") > 1, (F.col("high") == F.col("low")) & (close == previous)),
         }
     )
@@ -108,14 +112,20 @@ def _with_normal_behaviour(hours: DataFrame) -> DataFrame:
     def typical(value: Column) -> Column:
         return F.median(F.when(moving, F.abs(value))).over(coin)
 
-    change, market = F.when(moving, F.col("log_return")), F.col("market")
-    clipped = F.signum(change) * F.least(F.abs(change), 5 * typical(change))
-    beta = F.try_divide(F.sum(clipped * market).over(coin), F.sum(F.when(change.isNotNull(), market**2)).over(coin))
+    def clipped(value: Column) -> Column:
+        paired = F.when(moving & F.isnotnull("log_return") & F.isnotnull("market"), value)
+        return F.signum(paired) * F.least(F.abs(paired), _CLIP * typical(paired))
+
+    own, market = F.col("own_clipped"), F.col("market_clipped")
+    evidence = F.sum(market**2).over(coin)
+    beta = F.try_divide(F.sum(own * market).over(coin), evidence)
+    # Leftovers are naturally larger across an outage, and where the market moves further than beta was learned on.
+    latitude = F.sqrt(F.col("n_hours") + F.coalesce(F.try_divide(F.col("market") ** 2, evidence), F.lit(0.0)))
     noise = F.greatest(_MEDIAN_TO_DEVIATION * typical(F.col("leftover")), F.lit(_LEAST_NOISE))
     return (
-        hours.withColumn("expected", beta * market)
-        # A return across an outage is naturally larger, by the root of the time that it spans.
-        .withColumn("leftover", (F.col("log_return") - F.coalesce("expected", F.lit(0.0))) / F.sqrt("n_hours"))
+        hours.withColumns({"own_clipped": clipped(F.col("log_return")), "market_clipped": clipped(F.col("market"))})
+        .withColumns({"expected": beta * F.col("market"), "latitude": latitude})
+        .withColumn("leftover", F.expr("(log_return - coalesce(expected, 0)) / latitude"))
         .withColumn("off_median", F.abs(F.log(F.col("close_price") / F.median("close_price").over(coin))))
         .withColumns(
             {

@@ -75,7 +75,9 @@ def asof_join(
     if slicing.fits:
         return _answer(line, lookups, slicing).drop("_ts", "_price", SLICE)
     per_moment = _answer(line_of(calls.select(*keys, at).distinct()), lookups, slicing)
-    return join_summary(calls, per_moment.drop("_ts", "_price", SLICE), [*keys, at], "left")
+    matches = [name for lookup in lookups for name in (lookup.ts, lookup.price)]
+    joined = join_summary(calls, per_moment.select(*keys, at, *matches), [*keys, at], "left")
+    return joined.select(*calls.columns, *matches)
 
 
 def _answer(line: DataFrame, lookups: Sequence[Lookup], slicing: Slicing) -> DataFrame:
@@ -138,9 +140,9 @@ def _with_matches(line: DataFrame, lookups: Sequence[Lookup], partition: Sequenc
             f"timestamp_micros({nearest}(_quoted_at) {window}) AS {lookup.ts}",
             f"{nearest}_by(_price, _quoted_at) {window} AS {lookup.price}",
         ]
-    others = [name for name in line.columns if name != "_ts"]
-    counted = line.selectExpr(*others, "unix_micros(_ts) AS _at", "if(_quotes, unix_micros(_ts), NULL) AS _quoted_at")
-    return counted.selectExpr(*others, "timestamp_micros(_at) AS _ts", *matches)
+    # The time goes through the shuffle only once, as the number that the frames are measured on.
+    counted = line.selectExpr("*", "unix_micros(_ts) AS _at", "if(_quotes, unix_micros(_ts), NULL) AS _quoted_at")
+    return counted.selectExpr("*", *matches).withColumn("_ts", F.timestamp_micros("_at")).drop("_at", "_quoted_at")
 
 
 def _slice_at(shift: int) -> str:

@@ -70,48 +70,56 @@ def with_running(series: Series, **totals: tuple[Aggregate, Column]) -> DataFram
 def equal_runs(series: Series, value: str, summed: Sequence[str] = ()) -> DataFrame:
     """One row per maximal run of rows with equal, non-null `value`.
 
-    `first` and `last` hold the order columns of the run's ends, and `next` those of the row after it.
-    `n_rows` is its length, and the `summed` columns are added up. Runs are first found inside each slice;
-    only those that touch its ends can continue in another slice and are looked at again.
+    For each order column, `first_<name>` and `last_<name>` give the run's ends and `next_<name>` the row
+    after it. `n_rows` is its length, and the `summed` columns are added up. Runs are first found inside
+    each slice; only those that touch its ends can continue in another slice and are looked at again.
     """
-    place = F.struct(*series.order)
-    counts = ["n_rows", *summed]
-    singles = series.rows.withColumns({"first": place, "last": place, "n_rows": F.lit(1)})
-    in_slice = Window.partitionBy(*series.keys, SLICE).orderBy("first")
-    pieces = _merge_equal(singles, [*series.keys, SLICE], series.order, value, counts).withColumns(
-        {"next": F.lead("first").over(in_slice), "_leading": F.row_number().over(in_slice) == 1}
-    )
-    at_an_end = F.col("_leading") | F.col("next").isNull()
-
-    in_series = Window.partitionBy(*series.keys).orderBy("first")
-    ends = pieces.where(at_an_end).withColumn("next", F.coalesce("next", F.lead("first").over(in_series)))
-    joined = _merge_equal(
-        ends, series.keys, ["first"], value, counts, F.col("_leading"), F.max_by("next", "first").alias("next")
+    first, last, following = ([f"{end}_{name}" for name in series.order] for end in ("first", "last", "next"))
+    pieces = _runs_within_slices(series, value, summed)
+    at_an_end = F.col("_leading") | F.isnull(following[0])
+
+    along, place = Window.partitionBy(*series.keys).orderBy(*first), F.struct(*first)
+    continues = F.col("_leading") & (F.lag(value).over(along) == F.col(value))
+    run_no = F.sum(F.when(continues, 0).otherwise(1)).over(along.rowsBetween(Window.unboundedPreceding, 0))
+    joined = (
+        pieces.where(at_an_end)
+        .withColumns({name: F.coalesce(name, F.lead(start).over(along)) for name, start in zip(following, first)})
+        .withColumn("_run", run_no)
+        .groupBy(*series.keys, "_run")
+        .agg(
+            *(F.min_by(name, place).alias(name) for name in [value, *first]),
+            *(F.max_by(name, place).alias(name) for name in [*last, *following]),
+            *(F.sum(name).alias(name) for name in ["n_rows", *summed]),
+        )
+        .drop("_run")
     )
     return pieces.where(~at_an_end).select(*joined.columns).unionByName(joined)
 
 
-def _merge_equal(
-    pieces: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    counts: Sequence[str],
-    may_continue: Column | bool = True,
-    *extra: Column,
-) -> DataFrame:
-    window = Window.partitionBy(*keys).orderBy(*order)
-    continues = (F.lag(value).over(window) == F.col(value)) & may_continue
-    run_no = F.sum(F.when(continues, 0).otherwise(1)).over(window.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        pieces.withColumn("_run", run_no)
-        .groupBy(*keys, "_run")
-        .agg(
-            F.min(value).alias(value),
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            *(F.sum(name).alias(name) for name in counts),
-            *extra,
-        )
-        .drop("_run")
+def _runs_within_slices(series: Series, value: str, summed: Sequence[str]) -> DataFrame:
+    """Each run's last row, holding the figures of the run. They are differences of running totals."""
+    local = series.within_slice
+    so_far = local.rowsBetween(Window.unboundedPreceding, 0)
+    marked = series.rows.select(
+        "*",
+        (~F.equal_null(value, F.lag(value).over(local))).alias("_opens"),
+        (~F.equal_null(value, F.lead(value).over(local))).alias("_closes"),
+        F.row_number().over(local).cast("long").alias("_row_no"),
+        *(F.sum(name).over(so_far).alias(f"_total_{name}") for name in summed),
+        *(F.lead(name).over(local).alias(f"next_{name}") for name in series.order),
     )
+
+    def at_opening(expression: str) -> Column:
+        return F.last(F.expr(f"if(_opens, {expression}, NULL)"), ignorenulls=True).over(so_far)
+
+    return marked.select(
+        *series.keys,
+        value,
+        "_closes",
+        (at_opening("_row_no") == 1).alias("_leading"),
+        (F.col("_row_no") - at_opening("_row_no") + 1).alias("n_rows"),
+        *((F.col(f"_total_{name}") - at_opening(f"_total_{name} - {name}")).alias(name) for name in summed),
+        *(at_opening(name).alias(f"first_{name}") for name in series.order),
+        *(F.col(name).alias(f"last_{name}") for name in series.order),
+        *(f"next_{name}" for name in series.order),
+    ).where("_closes")

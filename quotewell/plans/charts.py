@@ -50,13 +50,12 @@ def downsample(prices: DataFrame, n_buckets: int = CHART_POINTS // 2) -> DataFra
     usable = usable_rows(prices)
     lives = usable.groupBy("coin_name").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     bucket_no = floor_div(micros_between("first_ts", "ts") * n_buckets, micros_between("first_ts", "last_ts") + 1)
-    lowest = F.min(F.struct(F.col("price_usd").alias("rank"), "ts"))
-    highest = F.min(F.struct((-F.col("price_usd")).alias("rank"), "ts"))
+    price, point = F.col("price_usd"), F.struct("ts", "price_usd")
+    lowest, highest = (F.min_by(point, F.struct(rank, "ts")) for rank in (price, -price))
     return (
         join_summary(usable, lives)
         .groupBy("coin_name", bucket_no.cast("int").alias("bucket_no"))
-        .agg(F.array(lowest, highest).alias("ends"))
-        .withColumn("ends", F.transform("ends", lambda end: F.struct(end.ts.alias("ts"), F.abs(end.rank).alias("price_usd"))))
-        .select("coin_name", "bucket_no", F.inline(F.array_distinct("ends")))
+        .agg(F.array_distinct(F.array(lowest, highest)).alias("points"))
+        .select("coin_name", "bucket_no", F.inline("points"))
         .select("coin_name", "ts", "bucket_no", "price_usd")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotewell.functions.text import clock_text, fixed_point, money, signed_percent, tone
+from quotewell.functions.text import clock_text, fixed_point, money, signed_percent, tone, upper_case
 from quotewell.plans.analysis import HORIZONS, Horizons, change_names
 
 CLOCK_PATTERN = "HH:mm"
@@ -21,7 +21,7 @@ def changes_by_horizon(report: DataFrame, horizons: Horizons = HORIZONS) -> Data
 def cards(report: DataFrame, horizons: Horizons = HORIZONS) -> DataFrame:
     """The header line of each coin in an analysis, and one change card per horizon."""
     price = F.coalesce(F.concat(F.lit("$"), money(F.col("current_price"))), F.lit("N/A"))
-    headed = report.withColumn("header", F.concat(F.upper("coin_name"), F.lit(": "), price))
+    headed = report.withColumn("header", F.concat(upper_case(F.col("coin_name")), F.lit(": "), price))
     change = F.col("change_pct")
     return changes_by_horizon(headed, horizons).select(
         "coin_name", "horizon", "header", signed_percent(change).alias("change_text"), tone(change).alias("tone")

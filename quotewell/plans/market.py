@@ -56,7 +56,7 @@ def in_base_coin(prices: DataFrame, base: str) -> DataFrame:
     """Every other coin's prices in units of `base`, at the base's last price up to each moment."""
     usable, is_base = usable_rows(prices), F.col("coin_name") == base
     quoted = asof_join(usable.where(~is_base), usable.where(is_base), [Lookup("base")], keys=[])
-    return quoted.select("coin_name", "ts", "base_ts", (F.col("price_usd") / F.col("base_price")).alias("price_in_base"))
+    return quoted.selectExpr("coin_name", "ts", "base_ts", "price_usd / base_price AS price_in_base")
 
 
 def correlated_coins(prices: DataFrame, search: CorrelationSearch) -> DataFrame:

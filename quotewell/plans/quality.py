@@ -52,7 +52,8 @@ def gaps(prices: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
     )
     along = Window.partitionBy("coin_name").orderBy("gap_end")
     return (
-        periods.withColumns({"gap_start": F.lag("last_ts").over(along), "price_before": F.lag("last_price").over(along)})
+        periods.withColumn("gap_start", F.lag("last_ts").over(along))
+        .withColumn("price_before", F.lag("last_price").over(along))
         .withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
         .where(F.col("gap_seconds") > longer_than.total_seconds())
         .select("coin_name", "gap_start", "gap_end", "gap_seconds", "price_before", "price_after")
@@ -62,7 +63,7 @@ def gaps(prices: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
 def price_runs(prices: DataFrame) -> DataFrame:
     """The intervals during which a coin's finite price stayed the same."""
     return equal_runs(Series.by_time(finite_rows(prices)), "price_usd").selectExpr(
-        "coin_name", "first.ts AS valid_from", "next.ts AS valid_to", "last.ts AS last_seen", "price_usd", "n_rows"
+        "coin_name", "first_ts AS valid_from", "next_ts AS valid_to", "last_ts AS last_seen", "price_usd", "n_rows"
     )
 
 

@@ -106,17 +106,17 @@ def outages(snapshots: DataFrame) -> DataFrame:
         (_n_received() == 0).alias("failed"),
         F.col("http_status").eqNullSafe(_RATE_LIMITED).cast("long").alias("n_rate_limited"),
     )
-    series = Series.by_range(checkpointed(polls), ["collector_id"], ["polled_at", "snapshot_id"])
+    series = Series.by_time(checkpointed(polls), ["collector_id"], "polled_at", ties=["snapshot_id"])
     return (
         equal_runs(series, "failed", summed=["n_rate_limited"])
         .where("failed")
         .selectExpr(
-            "first.snapshot_id AS first_snapshot_id",
+            "first_snapshot_id",
             "collector_id",
-            "first.polled_at AS started_at",
+            "first_polled_at AS started_at",
             "n_rows AS n_polls",
             "n_rate_limited",
-            "next.polled_at AS recovered_at",
+            "next_polled_at AS recovered_at",
         )
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotewell.operators.joins import join_summary
 from quotewell.schemas import PRICES
 from quotewell.sources import files
-from quotewell.sources.tables import column_names
+from quotewell.sources.tables import column_names, empty_table, read_folder
 
 _SCHEMA = f"batch_id bigint, {PRICES}"
 
@@ -43,4 +43,6 @@ class BatchStore:
             self.write(scheduled.where(F.col("turn") == number + 1))
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_SCHEMA).parquet(self.path).select(*column_names(_SCHEMA))
+        if not files.exists(self.spark, self.path):
+            return empty_table(self.spark, _SCHEMA)
+        return read_folder(self.spark, self.path, _SCHEMA)

@@ -45,6 +45,10 @@ class KeyedTable:
         """The rows whose keys the given load brought."""
         return self._scan(span, load_id).selectExpr(*self._columns)
 
+    def is_empty(self) -> bool:
+        """True if no row was ever written."""
+        return self._folders(None) is None
+
     def has_finished(self, load_id: str) -> bool:
         return files.exists(self.spark, f"{self.path}/_finished/{load_id}")
 

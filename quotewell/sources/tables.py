@@ -12,7 +12,12 @@ from quotewell.sources import files
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet").select(*column_names(TABLES[name]))
+    return read_folder(spark, f"{data_dir}/{name}.parquet", TABLES[name])
+
+
+def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Just the columns of `schema`, without any others that the folder is divided by."""
+    return spark.read.schema(schema).parquet(path).selectExpr(*column_names(schema))
 
 
 def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from quotewell.operators.asof import Lookup, series_with_lookups
 from quotewell.operators.sequences import with_previous
 from quotewell.streaming.job import StreamJob
 from quotewell.streaming.lookback import HourIndex
-from quotewell.streaming.received import received_prices, receiving
+from quotewell.streaming.received import received_prices
 
 
 class MoveAlerts(StreamJob):
@@ -23,8 +23,7 @@ class MoveAlerts(StreamJob):
     ) -> None:
         super().__init__(spark, destination)
         self.threshold_pct, self.horizon = threshold_pct, horizon
-        self.prices = received_prices(spark, destination)
-        self.index = HourIndex(self.prices)
+        self.index = HourIndex(received_prices(spark, destination), [horizon], uses_previous_row=True)
         self.alerts = self.keyed_table(
             "alerts",
             "coin_name string, ts timestamp, direction string, price_usd double, change_pct double",
@@ -32,11 +31,9 @@ class MoveAlerts(StreamJob):
         )
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
-        with receiving(self.prices, usable_rows(batch), load_id) as arrival:
-            if not arrival.span:
-                return
-            self.index.update(load_id, arrival.span)
-            rows, span = self.index.around_arrivals(arrival.prices, [self.horizon], uses_previous_row=True)
+        rows, span = self.index.receive(usable_rows(batch), load_id)
+        if not span:
+            return
         series = series_with_lookups(rows, [Lookup("old", -self.horizon)])
         change = percent_change(F.col("price_usd"), F.col("old_price"))
         direction = F.when(change >= self.threshold_pct, "up").when(change <= -self.threshold_pct, "down")

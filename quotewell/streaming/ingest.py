@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,11 +30,18 @@ class Ingest(StreamJob):
     """Stores one price per (ts, coin_name): that of the lowest log position, whenever it arrives.
 
     The table starts as a copy of `history`, if given. Those rows have no log position and never change.
+    `forward` is also given each batch's new prices, for example to append them to a database.
     """
 
-    def __init__(self, spark: SparkSession, destination: str, history: DataFrame | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        destination: str,
+        history: DataFrame | None = None,
+        forward: Callable[[DataFrame], None] | None = None,
+    ) -> None:
         super().__init__(spark, destination)
-        self.history = history
+        self.history, self.forward = history, forward
         self.prices = self.keyed_table("prices", LOGGED_PRICES, PRICE_KEY)
         self.quarantine = self.keyed_table("quarantine", QUARANTINE, [*LOG_POSITION, "msg_key"])
         self._reports = f"{destination}/reports"
@@ -63,7 +70,10 @@ class Ingest(StreamJob):
                 self.quarantine.insert(rejected(records), load_id, Span.of_steps(bad))
             if good:
                 self.prices.upsert(first_per_key(arrival.prices), load_id, arrival.span, _lowest_position)
-                n_stored = self.prices.read_added(load_id, arrival.span).count()
+                added = self.prices.read_added(load_id, arrival.span).drop(*LOG_POSITION)
+                n_stored = added.count()
+                if self.forward:
+                    self.forward(added)
             if profile:
                 n_rejected = sum(bad.values())
                 self._report(load_id, n_read=sum(good.values()) + n_rejected, n_stored=n_stored, n_rejected=n_rejected)

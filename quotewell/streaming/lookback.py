@@ -12,25 +12,39 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotewell.functions.times import HOUR, period_no, period_start, shifted
+from quotewell.functions.times import HOUR, period_no, period_start
 from quotewell.operators.joins import join_summary
 from quotewell.schemas import PRICES
 from quotewell.sources.keyed_table import KeyedTable
 from quotewell.sources.spans import STEP, Span
+from quotewell.streaming.received import receiving
 from quotewell.workspace import checkpointed
 
 _HOUR_KEY = ["coin_name", "hour_start"]
 
 
 class HourIndex:
-    """The index of a keyed price table, kept beside it."""
+    """The index of a keyed price table, for a job whose result at a row looks back by each of `lookbacks`.
 
-    def __init__(self, prices: KeyedTable) -> None:
-        self.prices = prices
+    With `uses_previous_row`, that result also depends on the lookbacks of the coin's previous row.
+    """
+
+    def __init__(self, prices: KeyedTable, lookbacks: Collection[timedelta], uses_previous_row: bool = False) -> None:
+        self.prices, self.lookbacks, self.uses_previous_row = prices, lookbacks, uses_previous_row
         self.hours = KeyedTable(
             prices.spark, f"{prices.path}_by_hour", f"hour_start timestamp, {PRICES}", _HOUR_KEY, "hour_start"
         )
 
+    def receive(self, batch: DataFrame, load_id: str) -> tuple[DataFrame, Span]:
+        """Store and index a batch of prices, and return the rows to work on, as `around_arrivals` does."""
+        is_first = self.prices.is_empty()
+        with receiving(self.prices, batch, load_id) as arrival:
+            if arrival.span:
+                self.update(load_id, arrival.span)
+                if not is_first:
+                    return self.around_arrivals(arrival.prices)
+        return self.prices.read(arrival.span).withColumn("affected", F.lit(True)), arrival.span
+
     def update(self, load_id: str, span: Span | None = None) -> None:
         """Take in what a load has written to the price table within `span`."""
         last_rows = (
@@ -38,62 +52,49 @@ class HourIndex:
             .groupBy(*_HOUR_KEY)
             .agg(F.max("ts").alias("ts"), F.max_by("price_usd", "ts").alias("price_usd"))
         )
-        hours = None if span is None else span.widened(before=HOUR - STEP)
+        hours = None if span is None else span.widened(before=HOUR)
         self.hours.upsert(last_rows, load_id, hours, lambda old, new: F.when(new.ts >= old.ts, new).otherwise(old))
 
-    def around_newest(self, arrived: DataFrame, lookbacks: Collection[timedelta]) -> DataFrame:
-        """Enough rows of the coins in `arrived` to find each one's newest row and look back from it."""
-        newest = F.max("ts").over(Window.partitionBy("coin_name"))
-        targets = [period_start(shifted("newest_ts", -length), HOUR) for length in lookbacks]
-        hours = self._hours_of(arrived).withColumn("newest_ts", newest)
-        return self._expand(checkpointed(hours.withColumn("needed", F.col("hour_start").isin(targets)).drop("newest_ts")))
-
-    def around_arrivals(
-        self, arrived: DataFrame, lookbacks: Collection[timedelta], uses_previous_row: bool = False
-    ) -> tuple[DataFrame, Span]:
-        """The rows whose lookbacks may have changed through `arrived`, with enough others to redo them.
+    def around_arrivals(self, arrived: DataFrame) -> tuple[DataFrame, Span]:
+        """The rows whose result may have changed through `arrived`, with enough others to work it out again.
 
-        `affected` marks the rows whose result may change, and the returned span covers them. If a result
-        also depends on that of the previous row, `evaluated` marks those previous rows as well.
+        `affected` marks the former, and the returned span covers them.
         """
+        touched = _with_hour(arrived).select(*_HOUR_KEY, F.lit(True).alias("touched")).distinct()
+        indexed = self.hours.read().join(touched.select("coin_name").distinct(), "coin_name", "semi")
+        hours = checkpointed(self._marked(indexed.join(touched, _HOUR_KEY, "left")))
+
+        needed = hours.where("needed").select(*_HOUR_KEY, "affected")
+        in_full = join_summary(_with_hour(self.prices.read(_span_of(needed))), needed, _HOUR_KEY)
+        columns = ["ts", "coin_name", "price_usd", "affected"]
+        rows = in_full.select(*columns).union(hours.where("NOT needed").select(*columns))
+        return rows, _span_of(hours.where("affected"))
+
+    def _marked(self, hours: DataFrame) -> DataFrame:
+        """From the `touched` hours, mark those that are `affected` and those whose rows are all `needed`."""
         along = Window.partitionBy("coin_name").orderBy(period_no("hour_start", HOUR))
-        reaches = [(length // HOUR, -(-length // HOUR)) for length in lookbacks]
+        # A lookback from anywhere in an hour lands between these numbers of hours earlier.
+        reaches = [(length // HOUR, -(-length // HOUR)) for length in self.lookbacks]
+        step = 1 if self.uses_previous_row else 0
 
         def any_of(*flags: Column) -> Column:
             return F.coalesce(reduce(or_, flags), F.lit(False))
 
-        def in_hours(flag: str, first: int, last: int) -> Column:
+        def within(flag: str, first: int, last: int) -> Column:
             return F.bool_or(flag).over(along.rangeBetween(first, last))
 
-        def just_before(flag: str, hour: int) -> Column:
+        def last_before(flag: str, hour: int) -> Column:
             return F.last(flag).over(along.rangeBetween(Window.unboundedPreceding, hour - 1))
 
-        step = 1 if uses_previous_row else 0
-        sees_arrival = any_of(
-            F.col("touched"),
-            *(in_hours("touched", -far, -near) | just_before("touched", -far) for near, far in reaches),
-        )
-        touched = _with_hour(arrived).select(*_HOUR_KEY, F.lit(True).alias("touched")).distinct()
-        hours = checkpointed(
-            self._hours_of(touched)
-            .join(touched, _HOUR_KEY, "left")
-            .withColumn("changed", sees_arrival)
+        sees_arrival = [within("touched", -far, -near) | last_before("touched", -far) for near, far in reaches]
+        is_looked_at = [within("evaluated", near, far) for near, far in reaches]
+        return (
+            hours.withColumn("changed", any_of(F.col("touched"), *sees_arrival))
             .withColumn("affected", any_of(F.col("changed"), F.lag("changed", step).over(along)))
             .withColumn("evaluated", any_of(F.col("affected"), F.lead("affected", step).over(along)))
-            .withColumn("needed", any_of(F.col("evaluated"), *(in_hours("evaluated", *reach) for reach in reaches)))
-            .drop("touched", "changed")
+            .withColumn("needed", any_of(F.col("evaluated"), *is_looked_at))
+            .drop("touched", "changed", "evaluated")
         )
-        return self._expand(hours), _span_of(hours.where("affected"))
-
-    def _hours_of(self, rows: DataFrame) -> DataFrame:
-        return self.hours.read().join(rows.select("coin_name").distinct(), "coin_name", "semi")
-
-    def _expand(self, hours: DataFrame) -> DataFrame:
-        """All rows of the hours marked as `needed`, and the last row of each other hour."""
-        needed = hours.where("needed")
-        stored = _with_hour(self.prices.read(_span_of(needed)))
-        in_full = join_summary(stored, needed.drop("ts", "price_usd"), _HOUR_KEY).select(*hours.columns)
-        return in_full.unionByName(hours.where("NOT needed")).drop("hour_start", "needed")
 
 
 def _with_hour(prices: DataFrame) -> DataFrame:

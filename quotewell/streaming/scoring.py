@@ -9,7 +9,7 @@ from quotewell.operators.extent import time_extent
 from quotewell.plans.upkeep import thin_out
 from quotewell.streaming.job import SEED, StreamJob
 from quotewell.streaming.lookback import HourIndex
-from quotewell.streaming.received import received_prices, receiving
+from quotewell.streaming.received import received_prices
 
 
 class DirectionScores(StreamJob):
@@ -18,12 +18,14 @@ class DirectionScores(StreamJob):
     `history` holds the prices before the stream. They feed the features, and only later rows are scored.
     """
 
-    def __init__(self, spark: SparkSession, destination: str, model_path: str, history: DataFrame | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, destination: str, model_path: str, history: DataFrame | None = None
+    ) -> None:
         super().__init__(spark, destination)
         self.model = DirectionModel.load(spark, model_path)
         self.history = history
         self.prices = received_prices(spark, destination)
-        self.index = HourIndex(self.prices)
+        self.index = HourIndex(self.prices, FEATURE_SPANS.values())
         self.scores = self.keyed_table(
             "scores", "coin_name string, ts timestamp, p_up double, predicted_up boolean", ["coin_name", "ts"]
         )
@@ -38,11 +40,9 @@ class DirectionScores(StreamJob):
         self._after_history = history_end.isNull() | (F.col("ts") > history_end)
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
-        with receiving(self.prices, usable_rows(batch), load_id) as arrival:
-            if not arrival.span:
-                return
-            self.index.update(load_id, arrival.span)
-            rows, span = self.index.around_arrivals(arrival.prices, FEATURE_SPANS.values())
+        rows, span = self.index.receive(usable_rows(batch), load_id)
+        if not span:
+            return
         features = with_features(rows).where(F.col("affected") & self._after_history)
         self.scores.upsert(self.model.score(features), load_id, span)
 

@@ -127,7 +127,11 @@ class FeedSpells(StreamJob):
         return (
             fragments.withColumn("spell", F.sum(opens).over(along.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("coin_name", "spell")
-            .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("n_quotes").alias("n_quotes"))
+            .agg(
+                F.min("first_ts").alias("first_ts"),
+                F.max("last_ts").alias("last_ts"),
+                F.sum("n_quotes").alias("n_quotes"),
+            )
             .drop("spell")
         )
 
@@ -153,10 +157,10 @@ class IngestHealth(StreamJob):
         )
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
-        offset = F.col("msg_offset")
+        offset, window_start = F.col("msg_offset"), period_start("ts", self.length).alias("window_start")
         words = checkpointed(
             inspect(batch)
-            .groupBy("msg_partition", period_start("ts", self.length).alias("window_start"), word_of(offset).alias("word"))
+            .groupBy("msg_partition", window_start, word_of(offset).alias("word"))
             .agg(
                 F.count("*").alias("n_delivered"),
                 F.bit_or(bit_of(offset)).alias("records"),

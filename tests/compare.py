@@ -1,7 +1,9 @@
 """Comparing results as unordered rows, with a tolerance for floating-point sums."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC
 
 import duckdb
@@ -50,6 +52,12 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     assert_same_rows(table, expected)
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def _values(column: pa.ChunkedArray) -> list:
     if pa.types.is_timestamp(column.type):
         naive = column.cast(pa.timestamp("us")).to_numpy().tolist()
@@ -62,13 +70,17 @@ def _shape(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    """Exact values first, so that rounding noise cannot change the order of rows."""
-    exact = [(number, value) for number, value in enumerate(row) if value is not None and not isinstance(value, float)]
-    inexact = [(n, math.isnan(value), 0 if math.isnan(value) else value) for n, value in enumerate(row) if isinstance(value, float)]
+    """Exact values first, so that floating-point noise cannot change the order of rows."""
+    exact, inexact = [], []
+    for place, value in enumerate(row):
+        if isinstance(value, float):
+            inexact.append((place, math.isnan(value), 0 if math.isnan(value) else value))
+        elif value is not None:
+            exact.append((place, value))
     return exact, inexact
 
 
 def _close(a: object, b: object, tolerance: float) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance * 1e-9) or (math.isnan(a) and math.isnan(b))
-    return a == b
+    if not (isinstance(a, float) and isinstance(b, float)):
+        return a == b
+    return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance * 1e-9) or (math.isnan(a) and math.isnan(b))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from quotewell.session import build_session
+from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +39,11 @@ def larger_data_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return odd_tables.write_tables(tmp_path_factory.mktemp("odd"), odd_tables.ROWS)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Set entries of the session's configuration for the length of one test."""
