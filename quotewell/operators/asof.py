@@ -91,7 +91,7 @@ def _answer(line: DataFrame, lookups: Sequence[Lookup], slicing: Slicing) -> Dat
         sized.selectExpr("*", f"explode({slices}) AS {SLICE}")
         .withColumn("_asks", F.expr(f"_asks AND {SLICE} = {own}"))
         .drop("_bits")
-        .unionByName(_nearest_beyond_reach(sized, lookups, slicing.keys, reached), allowMissingColumns=True)
+        .unionByName(_nearest_beyond_reach(sized, lookups, slicing, reached), allowMissingColumns=True)
         .transform(_with_matches, lookups, [*slicing.keys, SLICE])
         .where("_asks")
         .drop("_asks", "_quotes")
@@ -99,33 +99,34 @@ def _answer(line: DataFrame, lookups: Sequence[Lookup], slicing: Slicing) -> Dat
 
 
 def _nearest_beyond_reach(
-    line: DataFrame, lookups: Sequence[Lookup], keys: Sequence[str], reached: Sequence[str]
+    line: DataFrame, lookups: Sequence[Lookup], slicing: Slicing, reached: Sequence[str]
 ) -> DataFrame:
     """For each slice in which rows ask, the prices that its lookups find from just outside its borders.
 
-    Such a price is the first or last of a stretch of rows that are lent to the same slices. So the search
-    runs over the ends of those stretches alone, of which a series has a few per slice.
+    Such a price is the first or last of a stretch of rows that are lent to the same slices. So this is the
+    same search again, over a line that has only the borders and the ends of those stretches.
     """
-    stretches = line.groupBy(*keys, "_bits", F.expr(f"{_slice_at(0)} AS {SLICE}"), F.expr(" + ".join(reached))).agg(
+    keys = slicing.keys
+    stretches = line.groupBy(*keys, "_bits", F.expr(f"{_slice_at(0)} AS _home"), F.expr(" + ".join(reached))).agg(
         F.expr("bool_or(_asks) AS _asks"),
         *(F.expr(f"{end}(if(_quotes, _ts, NULL)) AS _{end}_ts") for end in ("min", "max")),
         *(F.expr(f"{end}_by(_price, if(_quotes, _ts, NULL)) AS _{end}_price") for end in ("min", "max")),
     )
-    ends_and_borders = f"""stack(4,
-        _min_ts, _min_price, true,
-        _max_ts, _max_price, true,
-        if(_asks, timestamp_micros(shiftleft({SLICE}, _bits) - 1), NULL), NULL, false,
-        if(_asks, timestamp_micros(shiftleft({SLICE} + 1, _bits)), NULL), NULL, false
-    ) AS (_ts, _price, _quotes)"""
+    rows = []
+    for forward in sorted({lookup.forward for lookup in lookups}):
+        end, border = ("min", "shiftleft(_home + 1, _bits)") if forward else ("max", "shiftleft(_home, _bits) - 1")
+        rows.append(f"_{end}_ts, _{end}_price, false, true")
+        rows.append(f"if(_asks, timestamp_micros({border}), NULL), NULL, true, false")
+    stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (_ts, _price, _asks, _quotes)"
+    thinned = stretches.selectExpr(*keys, "_home", stacked).where("_ts IS NOT NULL")
+
+    if slicing.is_fine:
+        borders = _answer(thinned, lookups, slicing.coarsened())
+    else:
+        borders = _with_matches(thinned, lookups, keys).where("_asks")
     matches = ", ".join(f"{lookup.ts}, {lookup.price}" for lookup in lookups)
-    return (
-        stretches.selectExpr(*keys, SLICE, ends_and_borders)
-        .where("_ts IS NOT NULL")
-        .transform(_with_matches, lookups, keys)
-        .where("NOT _quotes")
-        .selectExpr(*keys, SLICE, f"stack({len(lookups)}, {matches}) AS (_ts, _price)", "true AS _quotes")
-        .where("_ts IS NOT NULL")
-    )
+    found = f"stack({len(lookups)}, {matches}) AS (_ts, _price)"
+    return borders.selectExpr(*keys, f"_home AS {SLICE}", found, "true AS _quotes").where("_ts IS NOT NULL")
 
 
 def _with_matches(line: DataFrame, lookups: Sequence[Lookup], partition: Sequence[str]) -> DataFrame:

@@ -1,11 +1,13 @@
 """Approximate nearest neighbours of unit vectors through an inverted file.
 
 A sample of the vectors serves as cell centres, so crowded regions get more cells. Each vector is filed
-under its nearest centre and searches the cells of several near ones. Copies of a vector search once, and
-a cell that is still too full is split into shards, all of which are searched.
+under its nearest centre and searches the cells of several near ones. How many is measured: a few trial
+vectors are compared with all others, to see in which cells their true neighbours lie. Copies of a vector
+search once, and a cell that is still too full is split into shards, all of which are searched.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from quotewell.workspace import checkpointed
 
 _MAX_CELLS = 65_536
+_TRIALS = 256
 _SCORES_AT_ONCE = 4_000_000
 
 # The number of an extra cell that every vector searches, so that none ends up with too few matches.
@@ -24,13 +27,13 @@ _RESERVE = -1
 
 @dataclass(frozen=True)
 class NeighbourSearch:
-    """Finds for each item the `k` items of other groups with the greatest dot product.
+    """Finds for each item `k` items of other groups, of which about `recall` have the greatest dot products.
 
     Items have a `group`, a `name` that is unique within it and a unit `vector`.
     """
 
     k: int
-    n_probes: int = 12
+    recall: float = 0.97
     shard_rows: int = 2_000
 
     def run(self, items: DataFrame) -> DataFrame:
@@ -40,13 +43,12 @@ class NeighbourSearch:
         items = checkpointed(items)
         # Beyond k equal vectors of one group, further copies cannot improve anyone's matches.
         distinct = _first(items, ["group", "vector"], ["name"], self.k, "copy_no")
-        placed = checkpointed(distinct.withColumn("cells", self._nearest_cells(items)))
+        centres = _centres(items)
+        placed = checkpointed(_with_cells(distinct, centres, self._probes_needed(items, centres)))
         searchers = placed.where("copy_no = 1")
 
-        filed = placed.select("group", "name", "vector", F.col("cells")[0].alias("cell"))
-        probes = searchers.select(
-            "group", "name", "vector", F.explode(F.array_append("cells", _RESERVE)).alias("cell")
-        )
+        filed = placed.selectExpr("group", "name", "vector", "cells[0] AS cell")
+        probes = searchers.selectExpr("group", "name", "vector", f"explode(array_append(cells, {_RESERVE})) AS cell")
         candidates = (
             self._search_cells(probes, filed.unionByName(self._reserve(filed)))
             .groupBy("group", "name", "match_group", "match_name")
@@ -59,20 +61,25 @@ class NeighbourSearch:
             "group", "name", "place", "match_group", "match_name", "similarity"
         )
 
-    def _nearest_cells(self, items: DataFrame) -> Column:
-        n_cells = min(_MAX_CELLS, math.isqrt(items.count() * self.n_probes) + 1)
-        sample = items.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(n_cells)
-        shared = items.sparkSession.sparkContext.broadcast(np.array([row.vector for row in sample.collect()]))
-        n_probes = self.n_probes
-
-        @F.arrow_udf("array<int>")
-        def nearest_cells(vectors: pa.Array) -> pa.Array:
-            centres, matrix = shared.value, _as_matrix(vectors)
-            parts = np.array_split(matrix, math.ceil(len(matrix) * len(centres) / _SCORES_AT_ONCE))
-            cells = np.concatenate([_top(part @ centres.T, n_probes) for part in parts])
-            return pa.array(list(cells.astype(np.int32)), pa.list_(pa.int32()))
-
-        return nearest_cells("vector")
+    def _probes_needed(self, items: DataFrame, centres: np.ndarray) -> int:
+        """How many of their nearest cells the trial vectors must search to reach the wanted recall."""
+        trials = items.orderBy(F.xxhash64("group", "name")).limit(_TRIALS).toArrow()
+        if trials.num_rows == 0:
+            return 1
+        vectors, groups, k = _as_matrix(trials["vector"].combine_chunks()), trials["group"].to_numpy(), self.k
+
+        def best_of_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                other_groups = batch["group"].to_numpy(zero_copy_only=False)
+                trial, other, similarity = _best_matches(vectors, groups, _as_matrix(batch["vector"]), other_groups, k)
+                yield pa.record_batch({"trial": trial, "vector": batch["vector"].take(other), "similarity": similarity})
+
+        found = items.mapInArrow(best_of_each_batch, "trial bigint, vector array<double>, similarity double")
+        depths = [0]
+        for match in _first(found, ["trial"], [F.desc("similarity")], k, "place").collect():
+            nearness = centres @ vectors[match.trial]
+            depths.append((nearness > nearness[np.argmax(centres @ match.vector)]).sum())
+        return int(np.quantile(depths, self.recall, method="higher")) + 1
 
     def _reserve(self, filed: DataFrame) -> DataFrame:
         """Up to 2k items with at most k of any group, which leaves everyone k matches if that many exist."""
@@ -106,6 +113,26 @@ class NeighbourSearch:
         )
 
 
+def _centres(items: DataFrame) -> np.ndarray:
+    """About as many cells as balance the work of placing a vector against that of searching."""
+    n_cells = min(_MAX_CELLS, 3 * math.isqrt(items.count()))
+    sample = items.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(n_cells)
+    return np.array([row.vector for row in sample.collect()])
+
+
+def _with_cells(items: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
+    """Add each vector's `count` nearest `cells`, nearest first."""
+    shared = items.sparkSession.sparkContext.broadcast(centres)
+
+    @F.arrow_udf("array<int>")
+    def nearest_cells(vectors: pa.Array) -> pa.Array:
+        parts = np.array_split(_as_matrix(vectors), math.ceil(len(vectors) * len(shared.value) / _SCORES_AT_ONCE))
+        cells = np.concatenate([_top(part @ shared.value.T, count) for part in parts])
+        return pa.array(list(cells.astype(np.int32)), pa.list_(pa.int32()))
+
+    return items.withColumn("cells", nearest_cells("vector"))
+
+
 def _first(rows: DataFrame, keys: list[str], order: list[Column | str], count: int, number: str) -> DataFrame:
     numbered = rows.withColumn(number, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(number) <= count)
@@ -113,21 +140,26 @@ def _first(rows: DataFrame, keys: list[str], order: list[Column | str], count: i
 
 def _search_shard(shard: pa.Table, k: int) -> pa.Table:
     asks, groups = shard["asks"].to_numpy(), shard["group"].to_numpy()
-    asking, filed = np.flatnonzero(asks), np.flatnonzero(~asks)
-    matrix = _as_matrix(shard["vector"].combine_chunks())
-    scores = np.clip(matrix[asking] @ matrix[filed].T, -1.0, 1.0)
-    scores[groups[asking, None] == groups[None, filed]] = -np.inf
-    best = _top(scores, k)
-    i, j = np.repeat(np.arange(len(asking)), best.shape[1]), best.ravel()
-    allowed = np.isfinite(scores[i, j])
-    i, j = i[allowed], j[allowed]
-    ids = shard.select(["group", "name"])
+    matrix, ids = _as_matrix(shard["vector"].combine_chunks()), shard.select(["group", "name"])
+    asking, filed, similarity = _best_matches(matrix[asks], groups[asks], matrix[~asks], groups[~asks], k)
     return pa.table(
-        [*ids.take(asking[i]).columns, *ids.take(filed[j]).columns, scores[i, j]],
+        [*ids.filter(asks).take(asking).columns, *ids.filter(~asks).take(filed).columns, similarity],
         ["group", "name", "match_group", "match_name", "similarity"],
     )
 
 
+def _best_matches(
+    vectors: np.ndarray, groups: np.ndarray, others: np.ndarray, other_groups: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each vector's `k` best `others` outside its own group, as two row numbers and their dot product."""
+    scores = np.clip(vectors @ others.T, -1.0, 1.0)
+    scores[groups[:, None] == other_groups] = -np.inf
+    best = _top(scores, k)
+    i, j = np.repeat(np.arange(len(vectors)), best.shape[1]), best.ravel()
+    allowed = np.isfinite(scores[i, j])
+    return i[allowed], j[allowed], scores[i, j][allowed]
+
+
 def _as_matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 

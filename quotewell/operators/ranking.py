@@ -64,7 +64,9 @@ def newest_points_as_of(
         .groupBy(*keys, SLICE, floor_div(F.col("_no"), _PAGE_ROWS).alias("_page"))
         .agg(F.collect_list(F.struct("_no", *payload)).alias("_rows"))
     )
-    seen = numbered.where("_is_call").select(*keys, F.col("ts").alias(at), F.col("_no").alias("_last"))
+    # Naming the payload here gives both readers of `numbered` the same columns, so they share its shuffle.
+    is_call = " AND ".join(["_is_call", *(f"{name} IS NULL" for name in payload if name != "ts")])
+    seen = numbered.where(is_call).select(*keys, F.col("ts").alias(at), F.col("_no").alias("_last"))
 
     n_points = F.when((F.col(limit) > 0) & (F.col("_last") > 0), F.least(limit, "_last")).cast("int")
     first, last = F.col("_last") - F.col("n_points") + 1, F.col("_last")

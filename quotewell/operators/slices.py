@@ -8,7 +8,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotewell.functions.times import floor_div
@@ -21,14 +21,17 @@ COIN = ("coin_name",)
 # A time slice is 2^bits microseconds wide: at least a second, at first 19 hours, at most 36 years.
 _FEWEST_BITS, _FIRST_BITS, _MOST_BITS = 20, 36, 50
 
+# From 18 minutes up, a series has at most 30,000 slices a year.
+_COARSE_BITS = 30
+
 # An overfull slice is narrowed at least 16-fold, which keeps the number of counting passes low.
 _LEAST_CUT_BITS = 4
 
 # How many of the busiest series get a width of their own.
 _BUSY_SERIES = 16
 
-# Unique positions, such as log offsets, that make up one slice.
-_POSITIONS = 2**16
+# A slice of this many rows holds up no job, however small the table is.
+_HARMLESS_ROWS = 2_000
 
 
 @dataclass(frozen=True)
@@ -47,14 +50,14 @@ class Slicing:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str] = COIN, time: str = "ts") -> "Slicing":
         """Count the rows per slice and scale the widths, again and again while a slice is overfull."""
-        spark = rows.sparkSession
-        limit, slicing = TASK_ROWS.of(spark), cls(keys)
+        spark, slicing = rows.sparkSession, cls(keys)
         while True:
             counts = slicing._densest(rows, time)
             if not counts:
                 return slicing
             overall, *densest = counts
-            share = min(limit, overall.n_rows / (4 * spark.sparkContext.defaultParallelism))
+            share = _fair_share(spark, overall.n_rows)
+            limit = min(TASK_ROWS.of(spark), 2 * share)
             wanted = {row.series: _rescaled(row.bits, row.fullest, share, limit) for row in densest}
             others = wanted[densest[-1].series]
             busy = {series: bits for series, bits in wanted.items() if bits < others}
@@ -67,6 +70,16 @@ class Slicing:
         """The least width of any series, in microseconds."""
         return 2 ** min(self.busy.values(), default=self.bits)
 
+    @property
+    def is_fine(self) -> bool:
+        """True if a series may have so many slices that even their summaries should be sliced."""
+        return self.narrowest < 2**_COARSE_BITS
+
+    def coarsened(self) -> "Slicing":
+        """Slices that each hold about a thousand of the present ones, and are no longer fine."""
+        added = _COARSE_BITS - _FEWEST_BITS
+        return Slicing(self.keys, self.bits + added, {series: bits + added for series, bits in self.busy.items()})
+
     def at_most(self, microseconds: int) -> "Slicing":
         most = microseconds.bit_length() - 1
         busy = {series: bits for series, bits in self.busy.items() if bits < most}
@@ -104,9 +117,14 @@ class Slicing:
         )
 
 
-def _rescaled(bits: int, fullest: int, share: float, limit: int) -> int:
+def _fair_share(spark: SparkSession, n_rows: int) -> int:
+    """The size to aim for: small enough for one task, and for every core to get several slices."""
+    return min(TASK_ROWS.of(spark), max(n_rows // (4 * spark.sparkContext.defaultParallelism), _HARMLESS_ROWS))
+
+
+def _rescaled(bits: int, fullest: int, share: int, limit: int) -> int:
     """The bits at which a slice that now has `fullest` rows would have about `share`."""
-    change = math.floor(math.log2(max(share, 1) / fullest))
+    change = math.floor(math.log2(share / fullest))
     if fullest > limit:
         change = min(change, -_LEAST_CUT_BITS)
     return min(max(bits + change, _FEWEST_BITS), _MOST_BITS)
@@ -131,9 +149,9 @@ class Series:
         return cls(rows.withColumn(SLICE, slicing.number(time)), keys, [time, *ties])
 
     @classmethod
-    def by_position(cls, rows: DataFrame, keys: Sequence[str], position: str) -> "Series":
-        """Slice on a whole number that is unique within a series."""
-        size = min(_POSITIONS, TASK_ROWS.of(rows.sparkSession))
+    def by_position(cls, rows: DataFrame, keys: Sequence[str], position: str, n_rows: int) -> "Series":
+        """Slice about `n_rows` rows on a whole number that is unique within a series, such as a log offset."""
+        size = _fair_share(rows.sparkSession, n_rows)
         return cls(rows.withColumn(SLICE, floor_div(F.col(position), size)), keys, [position])
 
     @classmethod

@@ -85,4 +85,5 @@ def reconcile(messages: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def _partition_logs(messages: DataFrame) -> Series:
-    return Series.by_position(messages.select(*LOG_POSITION, "ts").distinct(), ["msg_partition"], "msg_offset")
+    records = messages.select(*LOG_POSITION, "ts").distinct()
+    return Series.by_position(records, ["msg_partition"], "msg_offset", messages.count())

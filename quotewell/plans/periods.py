@@ -86,12 +86,13 @@ def time_weighted_means(prices: DataFrame) -> DataFrame:
     days = F.sequence(period_no("previous_ts", DAY), period_no(shifted("ts", -MICROSECOND), DAY))
     midnight = start_of_period(F.col("day"), DAY)
     held = micros_between(F.greatest("previous_ts", midnight), F.least("ts", shifted(midnight, DAY)))
+    weight = held / micros(DAY)
     return (
         steps.withColumn("day", F.explode(days))
         .groupBy("coin_name", utc_date(midnight).alias("price_date"))
         .agg(
             (F.sum(held) / micros(SECOND)).alias("covered_seconds"),
-            (F.sum(held * F.col("previous_price")) / F.sum(held)).alias("mean_price"),
+            (F.sum(weight * F.col("previous_price")) / F.sum(weight)).alias("mean_price"),
         )
     )
 

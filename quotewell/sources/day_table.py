@@ -1,4 +1,4 @@
-"""The price table at rest: Parquet divided by UTC day and sorted by coin and time within each file."""
+"""The price table at rest: Parquet divided by UTC day and sorted by coin and time within each day."""
 
 from dataclasses import dataclass
 
@@ -10,6 +10,8 @@ from quotewell.schemas import PRICE_KEY, PRICES
 from quotewell.sources import files
 from quotewell.sources.tables import column_names
 
+_LAYOUT = ("price_date", "coin_name", "ts")
+
 
 class KeyViolation(ValueError):
     """Rows break the price table's primary key."""
@@ -39,13 +41,14 @@ class DayTable:
     def replace_days(self, prices: DataFrame) -> None:
         """Put `prices` in place of the days that they fall on, and touch no other day.
 
-        A stopped write can simply be repeated. Rebalancing gives a small day one file and splits a large one.
+        A stopped write can simply be repeated. A large day is split into files by ranges of coin and time,
+        so even a busy coin is written in parallel, and a reader of one coin skips nearly all files.
         """
         files.claim_table(self.spark, self.path)
         laid_out = (
             prices.select(*column_names(self.schema), utc_date("ts").alias("price_date"))
-            .hint("rebalance", "price_date")
-            .sortWithinPartitions("price_date", "coin_name", "ts")
+            .repartitionByRange(*_LAYOUT)
+            .sortWithinPartitions(*_LAYOUT)
         )
         files.write_parquet(laid_out, self.path, ["price_date"], replace=True)
 

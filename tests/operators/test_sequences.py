@@ -25,7 +25,7 @@ def series(request, spark, configure):
     configure(TASK_ROWS.key, request.param)
     rows = [(name, position, value, value) for name, log in LOGS.items() for position, value in log]
     table = frame(spark, rows, "name string, position bigint, value bigint, weight bigint")
-    return Series.by_position(table, ["name"], "position")
+    return Series.by_position(table, ["name"], "position", n_rows=10**6)
 
 
 def value_at(log, index):

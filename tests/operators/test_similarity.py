@@ -35,9 +35,11 @@ def values_frame(spark, series):
     return frame(spark, [(coin, t, x) for coin, points in series.items() for t, x in points.items()], VALUES)
 
 
-def unit_vectors(count, seed):
-    walks = np.random.default_rng(seed).normal(size=(count, 24)).cumsum(axis=1)
-    centred = walks - walks.mean(axis=1, keepdims=True)
+def unit_vectors(count, seed, shape="walks"):
+    """Pure noise has no structure for an index to use, and so is the hardest case."""
+    noise = np.random.default_rng(seed).normal(size=(count, 24))
+    charts = noise.cumsum(axis=1) if shape == "walks" else noise
+    centred = charts - charts.mean(axis=1, keepdims=True)
     return centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
 
@@ -69,10 +71,10 @@ def test_components_follow_long_chains(spark):
     assert_same_rows(connected_components(frame(spark, edges, "node int, parent int")), expected)
 
 
-@pytest.mark.parametrize("shard_rows", [40, 2000])
-def test_most_neighbours_found_are_the_true_ones(spark, shard_rows):
-    vectors, groups = unit_vectors(1500, seed=8), np.arange(1500) % 6
-    vectors[1000:] = vectors[0]
+@pytest.mark.parametrize("shape, n_copies, shard_rows", [("walks", 500, 10), ("walks", 500, 2000), ("noise", 0, 2000)])
+def test_most_neighbours_found_are_the_true_ones(spark, shape, n_copies, shard_rows):
+    vectors, groups = unit_vectors(1500, 8, shape), np.arange(1500) % 6
+    vectors[:n_copies] = vectors[0]
     items = frame(spark, [(n % 6, str(n), vector) for n, vector in enumerate(vectors.tolist())], ITEMS)
     similarity = np.where(groups[:, None] == groups, -np.inf, vectors @ vectors.T)
     fifth_best = np.sort(similarity, axis=1)[:, -5]
