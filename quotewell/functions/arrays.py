@@ -11,6 +11,11 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def evaluated(value: Column) -> Column:
+    """`value` as a new column that is worked out once. A plain one would be copied into every filter on it."""
+    return F.explode(F.array(value))
+
+
 def standardized(values: Column) -> Column:
     """Numbers that are not all equal, moved to a mean of 0 and scaled to a Euclidean length of 1."""
 

@@ -2,8 +2,9 @@
 
 `from_json` into a map of strings copes with values of mixed types, but it drops the quotes around
 strings, so that `12` and `"12"` look alike. Every string is therefore tagged with a leading
-apostrophe before parsing. The members of an object keep that tag on their values until `as_number`
-or `as_object` interprets them.
+apostrophe before parsing. The values of members keep that tag until they are read as a number or object.
+
+Nearly every payload is a flat list of prices. A pattern reads those several times faster than the parser.
 """
 
 import re
@@ -16,6 +17,7 @@ from quotewell.functions.arrays import once
 _STRICT = {"allowSingleQuotes": "false"}
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
+_NUMBERS = "array<struct<name: string, number: double>>"
 
 
 def members(text: Column) -> Column:
@@ -38,11 +40,6 @@ def document_members(text: Column) -> Column:
     )
 
 
-def as_number(value: Column) -> Column:
-    """A member's value if it is an unquoted number, which may be NaN or infinite; otherwise null."""
-    return F.btrim(value, F.lit('"')).try_cast("double")
-
-
 def as_object(value: Column) -> Column:
     """A member's value as JSON text if it is an object; otherwise null."""
     bare_numbers = F.regexp_replace(value, r'(?<=[:,\[])"(NaN|-?Infinity)"', "$1")
@@ -52,13 +49,27 @@ def as_object(value: Column) -> Column:
 def number_member(text: Column, name: str) -> Column:
     """The unquoted number that the object starting `text` holds under `name`; otherwise null."""
     named = F.filter(members(text), lambda member: member["name"] == name)
-    parsed = as_number(F.get(named, 0)["value"])
+    parsed = _as_number(F.get(named, 0)["value"])
     if not re.fullmatch("[a-z]+", name):
         return parsed
-    # Nearly every payload is a flat list of prices, which a pattern reads several times faster.
     other = f'"(?!{name}")[a-z]++": ?{_NUMBER}'
     flat = rf'^\{{(?:{other}, ?)*+"{name}": ?({_NUMBER})(?:, ?{other})*+\}}'
-    return F.coalesce(F.regexp_extract(text, flat, 1).try_cast("double"), parsed)
+    may_hold_name = text.contains(name) | text.contains("\\u")
+    return F.when(may_hold_name, F.coalesce(F.regexp_extract(text, flat, 1).try_cast("double"), parsed))
+
+
+def number_members(text: Column) -> Column:
+    """The `name` of every member of an object, with its `number`, or null if it holds anything else."""
+    parsed = F.transform(members(text), lambda member: F.struct(member["name"], _as_number(member["value"])))
+    member = f'"([a-z]++)"(?!.*"\\1"): ?{_NUMBER}'
+    is_flat = text.rlike(rf'^\{{(?:{member}(?:, ?(?=")|(?=\}})))++\}}\z')
+    split = F.map_entries(F.str_to_map(F.translate(text, '{}" ', "")))
+    return F.when(is_flat, split.cast(_NUMBERS)).otherwise(parsed.cast(_NUMBERS))
+
+
+def _as_number(value: Column) -> Column:
+    """A member's value if it is an unquoted number, which may be NaN or infinite; otherwise null."""
+    return F.btrim(value, F.lit('"')).try_cast("double")
 
 
 def _tagged(text: Column) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotewell.functions.arrays import evaluated
 from quotewell.functions.payloads import members, number_member
 from quotewell.functions.prices import finite_rows, is_finite
 from quotewell.schemas import LOG_POSITION, PRICE_KEY
@@ -17,10 +18,7 @@ _SENDER_TIME = 0
 def inspect(messages: DataFrame, currency: str = "usd") -> DataFrame:
     """Add each record's `coin_name` and `price`, and the `reason` for rejecting it, null if it is valid."""
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    decoded = F.struct(
-        F.try_validate_utf8(F.col("msg_key").cast("string")).alias("coin_name"),
-        number_member(text, currency).alias("price"),
-    )
+    coin, price = F.try_validate_utf8(F.col("msg_key").cast("string")), evaluated(number_member(text, currency))
     reason = (
         F.when(F.isnull("coin_name"), "bad_key")
         .when(is_finite(F.col("price")), None)
@@ -29,8 +27,7 @@ def inspect(messages: DataFrame, currency: str = "usd") -> DataFrame:
         .when(members(text).isNull(), "malformed")
         .otherwise("no_price")
     )
-    # Behind a generator a value is parsed once; a projection would be copied into every filter on it.
-    return messages.select("*", F.inline(F.array(decoded))).withColumn("reason", reason)
+    return messages.select("*", coin.alias("coin_name"), price.alias("price")).withColumn("reason", reason)
 
 
 def accepted(inspected: DataFrame) -> DataFrame:

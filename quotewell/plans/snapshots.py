@@ -6,7 +6,8 @@ A poll is good if its status is below 400 and its body is a JSON object. Rows th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotewell.functions.payloads import as_number, as_object, document_members, members, number_member
+from quotewell.functions.arrays import evaluated
+from quotewell.functions.payloads import as_object, document_members, number_member, number_members
 from quotewell.functions.prices import is_finite, is_usable
 from quotewell.functions.times import utc_date
 from quotewell.operators.joins import join_summary
@@ -24,8 +25,7 @@ def read_polls(snapshots: DataFrame) -> DataFrame:
     """One row per poll. `coins` holds the members of its body, and is null unless the poll is good."""
     coins = F.when(F.col("http_status") < _FIRST_ERROR_STATUS, document_members(F.col("body")))
     polls = snapshots.select("snapshot_id", "collector_id", "polled_at", "http_status", "body").distinct()
-    # Behind a generator a body is parsed once; a projection would be copied into every filter on it.
-    return polls.withColumn("coins", F.explode(F.array(coins))).drop("body")
+    return polls.withColumn("coins", evaluated(coins)).drop("body")
 
 
 def coin_answers(polls: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def coin_answers(polls: DataFrame) -> DataFrame:
         "collector_id",
         "polled_at",
         F.col("name").alias("coin_name"),
-        F.explode(F.array(as_object(F.col("value")))).alias("quote"),
+        evaluated(as_object(F.col("value"))).alias("quote"),
     )
 
 
@@ -80,10 +80,11 @@ def coverage(snapshots: DataFrame, tracked: DataFrame) -> DataFrame:
     # An empty body stays as one row without a name, so that it still counts as a poll.
     returned = checkpointed(
         good.select("collector_id", F.posexplode_outer("coins").alias("place", "coin"))
+        .withColumn("quote", evaluated(as_object(F.col("coin.value"))))
         .groupBy("collector_id", F.col("coin.name").alias("coin_name"))
         .agg(
             F.count("*").alias("n_returned"),
-            F.count_if(is_finite(number_member(as_object(F.col("coin.value")), "usd"))).alias("n_priced"),
+            F.count_if(is_finite(number_member(F.col("quote"), "usd"))).alias("n_priced"),
             F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n_opened"),
         )
     )
@@ -123,15 +124,13 @@ def outages(snapshots: DataFrame) -> DataFrame:
 
 def implied_rates(snapshots: DataFrame) -> DataFrame:
     """Daily exchange rates of the dollar, from coins that one poll quotes in dollars and another currency."""
-    with_dollars = coin_answers(read_polls(snapshots)).withColumn(
-        "dollars", F.explode(F.array(number_member(F.col("quote"), "usd")))
-    )
-    observations = (
-        _per_currency(with_dollars.where(is_usable(F.col("dollars")) & F.col("quote").contains(",")))
+    in_several = coin_answers(read_polls(snapshots)).where(F.col("quote").contains(","))
+    with_dollars = in_several.withColumn("dollars", evaluated(number_member(F.col("quote"), "usd")))
+    observations = checkpointed(
+        _per_currency(with_dollars.where(is_usable(F.col("dollars"))))
         .where((F.col("currency") != "usd") & is_usable(F.col("price")))
         .select(utc_date("polled_at").alias("rate_date"), "currency", (F.col("price") / F.col("dollars")).alias("rate"))
     )
-    observations = checkpointed(observations)
     keys = ["rate_date", "currency"]
     totals = observations.groupBy(*keys).agg(
         F.count("*").alias("n_observations"), F.min("rate").alias("min_rate"), F.max("rate").alias("max_rate")
@@ -146,8 +145,4 @@ def _n_received() -> Column:
 
 
 def _per_currency(answers: DataFrame) -> DataFrame:
-    prices = F.transform(
-        members(F.col("quote")),
-        lambda member: F.struct(member["name"].alias("currency"), as_number(member["value"]).alias("price")),
-    )
-    return answers.select("*", F.inline(prices))
+    return answers.select("*", F.inline(number_members(F.col("quote"))).alias("currency", "price"))

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quotewell.functions.payloads import as_object, document_members, number_member
+from quotewell.functions.payloads import as_object, document_members, number_member, number_members
 from tests.builders import frame
 from tests.compare import assert_same_rows
 
@@ -52,6 +52,19 @@ def test_only_an_unquoted_top_level_number_counts(spark):
     assert_same_rows(texts.select("text", number_member(F.col("text"), "usd")), expected, tolerance=0)
 
 
+def test_all_numbers_of_an_object_are_listed_once(spark):
+    expected = {
+        '{"usd":1,"eur":2e400}': [("usd", 1.0), ("eur", math.inf)],
+        '{"usd": 1, "eur": 2, "usd": 3}': [("eur", 2.0), ("usd", 3.0)],
+        '{"U,S:D": 1, "eur": "2"}': [("U,S:D", 1.0), ("eur", None)],
+        "{}": [],
+        '{"usd":1,}': None,
+        '{"usd":1"eur":2}': None,
+    }
+    listed = texts_frame(spark, expected).select("text", number_members(F.col("text")))
+    assert dict(listed.collect()) == expected
+
+
 @pytest.mark.parametrize("name", ["a.b", "x'y", "US D"])
 def test_a_member_name_is_taken_literally(spark, name):
     texts = texts_frame(spark, [json.dumps({"a": {"b": 1}, "axb": 2, name: 3})])
