@@ -9,6 +9,8 @@ are followed in full, independently of each other.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,14 +21,8 @@ from quotewell.operators.slices import COIN, SLICE, Series
 
 Point = tuple[int, float]
 
-_POINTS = pa.list_(pa.struct([("at", pa.int64()), ("price", pa.float64())]))
-_STATE = pa.struct(
-    [("trend", pa.int64()), ("high_at", pa.int64()), ("high", pa.float64())]
-    + [("low_at", pa.int64()), ("low", pa.float64())]
-)
-_TURNS = pa.list_(
-    pa.struct([("at", pa.int64()), ("kind", pa.string()), ("price", pa.float64()), ("confirmed", pa.int64())])
-)
+_POINTS = pa.schema({"at": pa.int64(), "price": pa.float64()})
+_TURNS = pa.schema({"at": pa.int64(), "kind": pa.string(), "price": pa.float64(), "confirmed": pa.int64()})
 
 
 class State(NamedTuple):
@@ -96,41 +92,31 @@ def turning_points(prices: DataFrame, reversal_pct: float) -> DataFrame:
         raise ValueError(f"the reversal must lie between 0 and 100 percent, but is {reversal_pct}")
     reversal = Reversal((100 - reversal_pct) / 100, (100 + reversal_pct) / 100)
 
-    @F.arrow_udf("array<struct<at: bigint, price: double>>")
-    def outline(points: pa.Array) -> pa.Array:
-        return pa.array([reversal.outline(one_slice) for one_slice in _unpacked(points)], _POINTS)
+    def outline(one_slice: pa.Table) -> pa.Table:
+        return _of_slice(one_slice, reversal.outline(_points(one_slice)), _POINTS)
 
     def entry_states(coin: pa.Table) -> pa.Table:
-        coin = coin.sort_by(SLICE)
-        states = [State()]
-        for points in _unpacked(coin["outline"].combine_chunks()):
-            states.append(reversal.follow(states[-1], points)[0])
-        return coin.drop_columns("outline").append_column("state", pa.array(states[:-1], _STATE))
-
-    @F.arrow_udf("array<struct<at: bigint, kind: string, price: double, confirmed: bigint>>")
-    def turns(states: pa.Array, points: pa.Array) -> pa.Array:
-        starts = zip(states.to_pylist(), _unpacked(points))
-        return pa.array([reversal.follow(State(**state), one_slice)[1] for state, one_slice in starts], _TURNS)
-
-    point = F.struct(F.unix_micros("ts").alias("at"), F.col("price_usd").alias("price"))
-    slices = (
-        Series.by_time(prices)
-        .rows.repartition(*COIN, SLICE)
-        .groupBy(*COIN, SLICE)
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
-    )
+        entries, state = [], State()
+        for (name, number), rows in groupby(coin.sort_by("at").to_pylist(), itemgetter(*COIN, SLICE)):
+            entries.append({"coin_name": name, SLICE: number, **state._asdict()})
+            state, _ = reversal.follow(state, map(itemgetter("at", "price"), rows))
+        return pa.Table.from_pylist(entries)
+
+    def turns(one_slice: pa.Table, entry: pa.Table) -> pa.Table:
+        state = State(*(entry[name][0].as_py() for name in State._fields))
+        return _of_slice(one_slice, reversal.follow(state, _points(one_slice))[1], _TURNS)
+
+    key = f"coin_name string, {SLICE} bigint"
+    points = Series.by_time(prices).rows.selectExpr(*COIN, SLICE, "unix_micros(ts) AS at", "price_usd AS price")
+    slices = points.groupBy(*COIN, SLICE)
     entries = (
-        slices.select(*COIN, SLICE, outline("points").alias("outline"))
+        slices.applyInArrow(outline, f"{key}, at bigint, price double")
         .groupBy(*COIN)
-        .applyInArrow(
-            entry_states,
-            f"coin_name string, {SLICE} bigint, "
-            "state struct<trend: bigint, high_at: bigint, high: double, low_at: bigint, low: double>",
-        )
+        .applyInArrow(entry_states, f"{key}, trend bigint, high_at bigint, high double, low_at bigint, low double")
     )
     return (
-        slices.join(entries.hint("shuffle_hash"), [*COIN, SLICE])
-        .select(*COIN, F.inline(turns("state", "points")))
+        slices.cogroup(entries.groupBy(*COIN, SLICE))
+        .applyInArrow(turns, f"{key}, at bigint, kind string, price double, confirmed bigint")
         .select(
             *COIN,
             F.timestamp_micros("at").alias("ts"),
@@ -141,8 +127,12 @@ def turning_points(prices: DataFrame, reversal_pct: float) -> DataFrame:
     )
 
 
-def _unpacked(lists: pa.ListArray) -> Iterator[Iterator[Point]]:
-    times, prices = (column.to_numpy() for column in lists.values.flatten())
-    borders = lists.offsets.to_numpy().tolist()
-    for start, end in zip(borders, borders[1:]):
-        yield zip(times[start:end].tolist(), prices[start:end].tolist())
+def _points(one_slice: pa.Table) -> Iterator[Point]:
+    ordered = one_slice.select(_POINTS.names).sort_by("at")
+    return zip(*(column.to_numpy().tolist() for column in ordered.columns))
+
+
+def _of_slice(one_slice: pa.Table, rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    """`rows` under the key of a slice, which never has fewer rows than it yields."""
+    key = one_slice.select([*COIN, SLICE]).slice(0, len(rows))
+    return pa.table([*key.columns, *pa.array(rows, pa.struct(schema)).flatten()], [*key.column_names, *schema.names])

@@ -94,6 +94,8 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (),
     if replace and not partition_by:
         raise ValueError("only partitions can be replaced, never a whole table")
     writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+    # Under the usual attempt number, the commit would also take in what a killed writer has left behind.
+    writer = writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
     settings = rows.sparkSession.conf
     encoding = settings.get(_TIMESTAMP_ENCODING)
     # The default encoding has no statistics, so time filters could not skip row groups.

@@ -58,8 +58,8 @@ def test_only_the_first_character_is_capitalized(spark):
 
 def test_a_clock_shows_the_viewers_zone_or_else_utc(spark):
     moment = F.lit(datetime(2025, 7, 1, 12, 5, 59, 999_999, tzinfo=UTC))
-    known = {"Asia/Kathmandu": "17:50", "Europe/Berlin": "14:05", "EST": "07:05"}
-    unknown = ["europe/berlin", "+02:00", "PST", "Mars/Olympus", "", None]
+    known = {"Asia/Kathmandu": "17:50", "Europe/Berlin": "14:05", "EST": "07:05", "ROC": "20:05"}
+    unknown = ["europe/berlin", "+02:00", "PST", "Mars/Olympus", "Factory", "UCT,UTC", "", None]
     texts = spelled(
         spark, [*known, *unknown], lambda name: clock_text(moment, "HH:mm", zone_or_utc(spark, name)), "string"
     )

@@ -91,6 +91,16 @@ def test_a_load_counts_once_wherever_its_first_attempt_stopped(spark, tmp_path,
             break
 
 
+def test_the_uncommitted_output_of_a_killed_writer_never_enters_the_table(table):
+    upsert(table, [(at(), "a", 1)], "first")
+    [file] = data_files(table)
+    left_behind = Path(table.path, "_temporary/0/task_202503030000_0001_m_000007", file.parent.relative_to(table.path))
+    left_behind.mkdir(parents=True)
+    (left_behind / "part-00007.parquet").write_bytes(file.read_bytes())
+    upsert(table, [(at(), "b", 1)], "second")
+    assert_same_rows(table.read(), [(at(), "a", 1), (at(), "b", 1)])
+
+
 def test_a_folder_of_other_data_is_not_taken_over(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
