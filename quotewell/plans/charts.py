@@ -50,12 +50,14 @@ def downsample(prices: DataFrame, n_buckets: int = CHART_POINTS // 2) -> DataFra
     usable = usable_rows(prices)
     lives = usable.groupBy("coin_name").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     bucket_no = floor_div(micros_between("first_ts", "ts") * n_buckets, micros_between("first_ts", "last_ts") + 1)
-    price, point = F.col("price_usd"), F.struct("ts", "price_usd")
-    lowest, highest = (F.min_by(point, F.struct(rank, "ts")) for rank in (price, -price))
+    keys = ["coin_name", "bucket_no"]
+    placed = join_summary(usable, lives).select(*usable.columns, bucket_no.cast("int").alias("bucket_no"))
+    # Finding the extremes and then their times is faster than one aggregate over pairs, which Spark would sort for.
+    extremes = placed.groupBy(*keys).agg(F.min("price_usd").alias("low"), F.max("price_usd").alias("high"))
     return (
-        join_summary(usable, lives)
-        .groupBy("coin_name", bucket_no.cast("int").alias("bucket_no"))
-        .agg(F.array_distinct(F.array(lowest, highest)).alias("points"))
-        .select("coin_name", "bucket_no", F.inline("points"))
+        join_summary(placed, extremes, keys)
+        .where("price_usd = low OR price_usd = high")
+        .groupBy(*keys, "price_usd")
+        .agg(F.min("ts").alias("ts"))
         .select("coin_name", "ts", "bucket_no", "price_usd")
     )

@@ -1,9 +1,7 @@
 """Comparing results as unordered rows, with a tolerance for floating-point sums."""
 
-import io
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from datetime import UTC
 
 import duckdb
@@ -45,17 +43,15 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same column names, column types and rows."""
-    table = actual.toArrow()
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert _shape(table) == _shape(expected)
     assert_same_rows(table, expected)
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def _values(column: pa.ChunkedArray) -> list:

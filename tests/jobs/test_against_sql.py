@@ -4,22 +4,33 @@ import pytest
 
 from quotewell.jobs.catalog import all_jobs, has_sql, sql_of
 from quotewell.settings import BROADCAST_BYTES, TASK_ROWS
-from tests.compare import assert_same_table, plan_of, run_sql
+from tests.compare import assert_same_table, run_sql
+from tests.jobs.runs import running
 
-STATED = [name for name in all_jobs() if has_sql(name)]
+pytestmark = pytest.mark.parametrize("name", [name for name in all_jobs() if has_sql(name)])
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, data_dir, name):
-    assert_same_table(all_jobs()[name](spark, data_dir), run_sql(data_dir, sql_of(name)))
+class TestOnSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, data_dir):
+        with running(request, spark, data_dir) as runs:
+            yield runs
 
+    def test_job_returns_what_its_sql_states(self, runs, data_dir, name):
+        assert_same_table(runs[name].result().rows, run_sql(data_dir, sql_of(name)))
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_the_plans_of_a_huge_table(spark, odd_dir, configure, name):
-    configure(TASK_ROWS.key, 60)
-    configure(BROADCAST_BYTES.key, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    result, expected = all_jobs()[name](spark, odd_dir), run_sql(odd_dir, sql_of(name))
-    assert expected.num_rows > 0
-    assert_same_table(result, expected)
-    assert not any(step in plan_of(result) for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+
+class TestOnOddRowsWithThePlansOfAHugeTable:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, odd_dir):
+        nothing_fits = {TASK_ROWS.key: 60, BROADCAST_BYTES.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+        with running(request, spark, odd_dir, nothing_fits) as runs:
+            yield runs
+
+    def test_job_returns_what_its_sql_states(self, runs, odd_dir, name):
+        (rows, plan), expected = runs[name].result(), run_sql(odd_dir, sql_of(name))
+        assert expected.num_rows > 0
+        assert_same_table(rows, expected)
+        assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))

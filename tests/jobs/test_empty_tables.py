@@ -3,15 +3,19 @@
 import pytest
 
 from quotewell.jobs.catalog import all_jobs
+from tests.compare import rows_of
+from tests.jobs.runs import running
 from tests.odd_tables import write_tables
 
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, tmp_path_factory):
+        with running(request, spark, write_tables(tmp_path_factory.mktemp("empty"), {})) as runs:
+            yield runs
 
-
-@pytest.mark.parametrize("name", all_jobs())
-def test_a_job_runs_on_empty_tables(spark, empty_dir, name):
-    not_found = [("quorlith", False, 0.0, None, None, None)]
-    assert all_jobs()[name](spark, empty_dir).collect() == (not_found if name == "analysis_one_coin" else [])
+    @pytest.mark.parametrize("name", all_jobs())
+    def test_job_finds_nothing(self, runs, name):
+        not_found = [("quorlith", False, 0.0, None, None, None)]
+        assert rows_of(runs[name].result().rows) == (not_found if name == "analysis_one_coin" else [])
