@@ -3,6 +3,8 @@
 Prices and the rows that ask for them are put on one time line, and a range window over each time slice
 finds the matches. A slice is also lent the prices that its lookups reach in other slices, and the nearest
 one beyond those, so a lookup sees through outages of any length. No pairs of rows are ever formed.
+
+On the line, every row has a time `_ts`. It `_asks` for matches, `_quotes` a `_price`, or does both.
 """
 
 from collections.abc import Sequence
@@ -106,8 +108,23 @@ def _nearest_beyond_reach(
     Such a price is the first or last of a stretch of rows that are lent to the same slices. So this is the
     same search again, over a line that has only the borders and the ends of those stretches.
     """
-    keys = slicing.keys
-    stretches = line.groupBy(*keys, "_bits", F.expr(f"{_slice_at(0)} AS _home"), F.expr(" + ".join(reached))).agg(
+    thinned = _ends_and_borders(line, lookups, slicing.keys, reached)
+    if slicing.is_fine:
+        borders = _answer(thinned, lookups, slicing.coarsened())
+    else:
+        borders = _with_matches(thinned, lookups, slicing.keys).where("_asks")
+    matches = ", ".join(f"{lookup.ts}, {lookup.price}" for lookup in lookups)
+    found = f"stack({len(lookups)}, {matches}) AS (_ts, _price)"
+    return borders.selectExpr(*slicing.keys, f"_home AS {SLICE}", found, "true AS _quotes").where("_ts IS NOT NULL")
+
+
+def _ends_and_borders(
+    line: DataFrame, lookups: Sequence[Lookup], keys: Sequence[str], reached: Sequence[str]
+) -> DataFrame:
+    """A line on which the ends of stretches quote, and the borders of each `_home` slice ask on its behalf."""
+    # No reached slice ever falls along a series, so their sum changes exactly where one of them does.
+    stretch = F.expr(" + ".join(reached))
+    stretches = line.groupBy(*keys, "_bits", F.expr(f"{_slice_at(0)} AS _home"), stretch).agg(
         F.expr("bool_or(_asks) AS _asks"),
         *(F.expr(f"{end}(if(_quotes, _ts, NULL)) AS _{end}_ts") for end in ("min", "max")),
         *(F.expr(f"{end}_by(_price, if(_quotes, _ts, NULL)) AS _{end}_price") for end in ("min", "max")),
@@ -118,15 +135,7 @@ def _nearest_beyond_reach(
         rows.append(f"_{end}_ts, _{end}_price, false, true")
         rows.append(f"if(_asks, timestamp_micros({border}), NULL), NULL, true, false")
     stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (_ts, _price, _asks, _quotes)"
-    thinned = stretches.selectExpr(*keys, "_home", stacked).where("_ts IS NOT NULL")
-
-    if slicing.is_fine:
-        borders = _answer(thinned, lookups, slicing.coarsened())
-    else:
-        borders = _with_matches(thinned, lookups, keys).where("_asks")
-    matches = ", ".join(f"{lookup.ts}, {lookup.price}" for lookup in lookups)
-    found = f"stack({len(lookups)}, {matches}) AS (_ts, _price)"
-    return borders.selectExpr(*keys, f"_home AS {SLICE}", found, "true AS _quotes").where("_ts IS NOT NULL")
+    return stretches.selectExpr(*keys, "_home", stacked).where("_ts IS NOT NULL")
 
 
 def _with_matches(line: DataFrame, lookups: Sequence[Lookup], partition: Sequence[str]) -> DataFrame:

@@ -7,25 +7,20 @@ from quotewell.functions.times import seconds_between
 from quotewell.operators.extent import time_extent
 from quotewell.operators.sequences import with_previous, with_running
 from quotewell.operators.slices import Series
-from quotewell.plans.messages import decode, first_per_key, log_position
+from quotewell.plans.messages import decode, first_per_key
 from quotewell.schemas import LOG_POSITION, PRICE_KEY
 
 
 def key_conflicts(messages: DataFrame) -> DataFrame:
     """Each (ts, coin_name) that several valid records claim, and the price that ingest keeps."""
-    position = log_position(F.col("msg_partition"), F.col("msg_offset"))
-    per_price = (
+    return (
         decode(messages)
         .distinct()
-        .groupBy(*PRICE_KEY, "price_usd")
-        .agg(F.count("*").alias("n_messages"), F.min(position).alias("position"))
-    )
-    return (
-        per_price.groupBy(*PRICE_KEY)
+        .groupBy(*PRICE_KEY)
         .agg(
-            F.sum("n_messages").alias("n_messages"),
-            F.count("*").alias("n_prices"),
-            F.min_by("price_usd", "position").alias("kept_price"),
+            F.count("*").alias("n_messages"),
+            F.count_distinct("price_usd").alias("n_prices"),
+            F.min_by("price_usd", F.struct(*LOG_POSITION)).alias("kept_price"),
             F.min("price_usd").alias("min_price"),
             F.max("price_usd").alias("max_price"),
         )

@@ -47,17 +47,10 @@ def decode(messages: DataFrame) -> DataFrame:
     return accepted(inspect(messages))
 
 
-def log_position(partition: Column, offset: Column) -> Column:
-    """One number that sorts like (partition, offset). Unlike a struct it can be aggregated in a hash table."""
-    return partition.cast("decimal(10, 0)") * F.expr("100000000000000000000BD") + offset
-
-
 def first_per_key(decoded: DataFrame) -> DataFrame:
     """Of the records for one (ts, coin_name), the one at the lowest log position."""
-    position = log_position(F.col("msg_partition"), F.col("msg_offset"))
-    return decoded.groupBy(*PRICE_KEY).agg(
-        *(F.min_by(name, position).alias(name) for name in ("price_usd", *LOG_POSITION))
-    )
+    first = F.min(F.struct(*LOG_POSITION, "price_usd")).alias("first")
+    return decoded.groupBy(*PRICE_KEY).agg(first).select(*PRICE_KEY, "first.*")
 
 
 def currency_prices(messages: DataFrame, currency: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewell.functions.prices import finite_rows
@@ -49,7 +49,7 @@ class NextQuotes(StreamJob):
             if span:
                 calls = new_calls.unionByName(self.matches.read(reopened).select(*_CALL)).distinct()
                 quotes = self.prices.read(span.widened(after=self.max_wait))
-                self.matches.upsert(self._matched(calls, quotes), load_id, span, _earlier_quote)
+                self.matches.upsert(self._matched(calls, quotes), load_id, span)
 
     def read(self) -> DataFrame:
         wait = seconds_between("requested_at", "next_ts")
@@ -59,8 +59,3 @@ class NextQuotes(StreamJob):
         found = asof_join(calls, quotes, [Lookup("next", MICROSECOND, forward=True)], "requested_at")
         in_time = F.col("next_ts") <= shifted("requested_at", self.max_wait)
         return found.withColumns({name: F.when(in_time, F.col(name)) for name in ("next_ts", "next_price")})
-
-
-def _earlier_quote(old: Column, new: Column) -> Column:
-    """A stored match stands unless an earlier price has turned up."""
-    return F.when(old.next_ts.isNull() | (new.next_ts < old.next_ts), new).otherwise(old)
