@@ -1,10 +1,10 @@
-"""The command line: `list` the jobs, `run` one over a folder of tables, or keep a `stream` going."""
+"""The command line: `list` the jobs, `run` one, keep a `stream` going, or `load` prices for the jobs to read."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 
-from quotewell.cli import run, stream
+from quotewell.cli import load, run, stream
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -13,6 +13,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands.add_parser("list", help="show all jobs and what they do").set_defaults(command=run.list_jobs)
     run.add_arguments(commands.add_parser("run", help="run one job over a folder of input tables"))
     stream.add_arguments(commands.add_parser("stream", help="start or resume a streaming job"))
+    load.add_arguments(commands.add_parser("load", help="add streamed or database prices to the price table"))
     options = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")

@@ -2,17 +2,17 @@
 
 import argparse
 import inspect
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotewell.cli import values
+from quotewell.cli import databases, values
 from quotewell.functions.times import POLL_INTERVAL
 from quotewell.plans.messages import TOPIC
 from quotewell.schemas import MESSAGES, PRICES, REQUESTS, SNAPSHOTS
 from quotewell.session import build_session
 from quotewell.sources import kafka
-from quotewell.sources.database import PriceDatabase
 from quotewell.sources.json_lines import stream_records
 from quotewell.sources.tables import read_folder, stream_folder
 from quotewell.streaming.alerts import MoveAlerts
@@ -28,7 +28,7 @@ from quotewell.streaming.windows import Candles, FeedSpells, IngestHealth, Slidi
 def add_arguments(parser: argparse.ArgumentParser) -> None:
     jobs = parser.add_subparsers(required=True, metavar="JOB")
 
-    def add(name: str, job_class: type[StreamJob], open_source, source_help: str) -> argparse.ArgumentParser:
+    def add(name: str, job_class: type[StreamJob], open_source: Callable, source_help: str) -> argparse.ArgumentParser:
         one = jobs.add_parser(name, help=inspect.getdoc(job_class).splitlines()[0])
         one.set_defaults(command=_stream, job_class=job_class, open_source=open_source)
         one.add_argument("--source", required=True, help=source_help)
@@ -49,9 +49,7 @@ def add_arguments(parser: argparse.ArgumentParser) -> None:
     collector.add_argument("--to-kafka", metavar="SERVERS", help="also send the messages to these brokers")
 
     ingest = on_messages("ingest", Ingest)
-    ingest.add_argument("--database", metavar="JDBC_URL", help="also append new prices to this database")
-    ingest.add_argument("--database-properties", type=values.properties_file, default={}, metavar="FILE")
-    ingest.add_argument("--database-time-column", default="ts", metavar="NAME")
+    databases.add_arguments(ingest, "also append new prices to this database")
 
     live = [on_messages("analysis", LiveAnalysis), on_messages("chart", LiveChart)]
     on_messages("candles", Candles)
@@ -72,19 +70,19 @@ def add_arguments(parser: argparse.ArgumentParser) -> None:
 def _stream(options: argparse.Namespace) -> None:
     spark = build_session()
     options.progress = options.progress or f"{options.destination}/progress"
-    job = options.job_class(spark, options.destination, **_job_arguments(spark, vars(options)))
+    job = options.job_class(spark, options.destination, **_job_arguments(spark, options))
     job.start(options.open_source(spark, options), options.progress, options.trigger).awaitTermination()
 
 
-def _job_arguments(spark: SparkSession, given: dict) -> dict:
+def _job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, object]:
+    given = vars(options)
     arguments = {name: given[name] for name in ("topic", "model_path") if name in given}
     if path := given.get("history"):
         arguments["history"] = read_folder(spark, path, PRICES)
     if servers := given.get("to_kafka"):
         arguments["forward"] = partial(kafka.send, servers=servers)
-    if url := given.get("database"):
-        properties, time_column = given["database_properties"], given["database_time_column"]
-        database = PriceDatabase(spark, url, properties=properties, time_column=time_column)
+    if given.get("database"):
+        database = databases.connect(spark, options)
         database.create_table()
         arguments["forward"] = database.append
     return arguments

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotewell.functions.times import utc_date
 from quotewell.schemas import PRICE_KEY, PRICES
 from quotewell.sources import files
+from quotewell.sources.spans import Span
 from quotewell.sources.tables import column_names
 
 _LAYOUT = ("price_date", "coin_name", "ts")
@@ -27,7 +28,10 @@ def check_keys(prices: DataFrame) -> None:
 
 @dataclass(frozen=True)
 class DayTable:
-    """A table with at least the key columns of a price, in one folder per `price_date`."""
+    """A table with at least the key columns of a price, in one folder per `price_date`.
+
+    A write that was stopped can simply be repeated.
+    """
 
     spark: SparkSession
     path: str
@@ -39,18 +43,22 @@ class DayTable:
         self.replace_days(prices)
 
     def replace_days(self, prices: DataFrame) -> None:
-        """Put `prices` in place of the days that they fall on, and touch no other day.
+        """Put `prices` in place of the days that they fall on, and touch no other day."""
+        self._write(prices, replace=True)
 
-        A stopped write can simply be repeated. A large day is split into files by ranges of coin and time,
-        so even a busy coin is written in parallel, and a reader of one coin skips nearly all files.
-        """
-        files.claim_table(self.spark, self.path)
-        laid_out = (
-            prices.select(*column_names(self.schema), utc_date("ts").alias("price_date"))
-            .repartitionByRange(*_LAYOUT)
-            .sortWithinPartitions(*_LAYOUT)
-        )
-        files.write_parquet(laid_out, self.path, ["price_date"], replace=True)
+    def add_missing(self, prices: DataFrame) -> None:
+        """Append those of `prices`, which hold each key once, that the table lacks."""
+        if files.exists(self.spark, self.path):
+            stored = self.read().where(F.col("price_date").isin(Span.of(prices).days))
+            prices = prices.join(stored, list(PRICE_KEY), "anti")
+        self._write(prices, replace=False)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(f"{self.schema}, price_date date").parquet(self.path)
+
+    def _write(self, prices: DataFrame, replace: bool) -> None:
+        """Split by ranges of coin and time, a busy coin is written in parallel and a reader of one skips most files."""
+        files.claim_table(self.spark, self.path)
+        dated = prices.select(*column_names(self.schema), utc_date("ts").alias("price_date"))
+        laid_out = dated.repartitionByRange(*_LAYOUT).sortWithinPartitions(*_LAYOUT)
+        files.write_parquet(laid_out, self.path, ["price_date"], replace)

@@ -10,9 +10,13 @@ from quotewell.settings import BATCH_BYTES
 from quotewell.sources import files
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
-    return read_folder(spark, f"{data_dir}/{name}.parquet", TABLES[name])
+    return read_folder(spark, table_path(data_dir, name), TABLES[name])
 
 
 def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -25,7 +29,7 @@ def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_folder(spark, f"{data_dir}/{name}.parquet", TABLES[name])
+    return stream_folder(spark, table_path(data_dir, name), TABLES[name])
 
 
 def stream_folder(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """A new installation has no rows yet, and every job must cope with that."""
 
+from pathlib import Path
+
 import pytest
 
 from quotewell.jobs.catalog import all_jobs
@@ -7,6 +9,13 @@ from tests.compare import rows_of
 from tests.jobs.runs import running
 from tests.odd_tables import write_tables
 
+GUIDE = (Path(__file__).parents[2] / "docs" / "jobs.md").read_text(encoding="utf-8").splitlines()
+
+
+def documented_columns(name):
+    [row] = [line for line in GUIDE if line.startswith(f"| `{name}` |")]
+    return row.split("|")[-2].replace("*", "").strip().split(", ")
+
 
 class TestOnEmptyTables:
     @pytest.fixture(scope="class")
@@ -16,6 +25,7 @@ class TestOnEmptyTables:
             yield runs
 
     @pytest.mark.parametrize("name", all_jobs())
-    def test_job_finds_nothing(self, runs, name):
+    def test_job_returns_its_documented_columns_and_finds_nothing(self, runs, name):
         not_found = [("quorlith", False, 0.0, None, None, None)]
         assert rows_of(runs[name].result().rows) == (not_found if name == "analysis_one_coin" else [])
+        assert runs[name].result().rows.column_names == documented_columns(name)

@@ -8,7 +8,8 @@ import pytest
 from quotewell.cli import main
 from quotewell.jobs.catalog import all_jobs
 from quotewell.sources.database import PriceDatabase
-from tests.builders import at
+from quotewell.sources.tables import read_prices
+from tests.builders import at, frame
 from tests.compare import assert_same_rows
 
 
@@ -36,7 +37,7 @@ def test_a_bad_duration_is_refused_with_a_message(capsys):
     assert "invalid duration value: 'soon'" in capsys.readouterr().err
 
 
-def test_streams_carry_a_landed_snapshot_into_a_database(spark, tmp_path):
+def test_a_landed_snapshot_reaches_the_database_and_the_table_that_jobs_read(spark, tmp_path):
     poll = {"snapshot_id": 1, "polled_at": "2025-03-03T00:00:00Z", "http_status": 200, "body": '{"a": {"usd": 2}}'}
     (tmp_path / "landed").mkdir()
     (tmp_path / "landed" / "poll.json").write_text(json.dumps(poll))
@@ -49,4 +50,10 @@ def test_streams_carry_a_landed_snapshot_into_a_database(spark, tmp_path):
 
     stream("collector", "landed", "--format", "json", "--topic", "quotes")
     stream("ingest", "collector/quotes", "--database", url, "--database-properties", f"{tmp_path}/database.properties")
-    assert_same_rows(PriceDatabase(spark, url).read(), [(at(), "a", 2.0)])
+    database, data = PriceDatabase(spark, url), str(tmp_path / "data")
+    assert_same_rows(database.read(), [(at(), "a", 2.0)])
+
+    main(["load", "--data", data, "--ingested", str(tmp_path / "ingest")])
+    database.append(frame(spark, [(at(), "b", 3.0), (at(microseconds=-1), "too early", 1.0)]))
+    main(["load", "--data", data, "--database", url, "--since", "2025-03-03"])
+    assert_same_rows(read_prices(spark, data), [(at(), "a", 2.0), (at(), "b", 3.0)])
