@@ -34,6 +34,11 @@ def session_push_replay(spark: SparkSession, data_dir: str, every: timedelta = P
     return serving.session_pushes(read_table(spark, data_dir, "live_sessions"), read_prices(spark, data_dir), every)
 
 
+def session_staleness(spark: SparkSession, data_dir: str, every: timedelta = POLL_INTERVAL) -> DataFrame:
+    """How old the prices on each live dashboard really were, and how few of its pushes brought a new one."""
+    return serving.session_staleness(read_table(spark, data_dir, "live_sessions"), read_prices(spark, data_dir), every)
+
+
 def session_final_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart that each viewer last saw, labelled in their own time zone."""
     return serving.session_charts(read_table(spark, data_dir, "live_sessions"), read_prices(spark, data_dir))

@@ -81,11 +81,14 @@ def tracked_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.only_tracked(read_prices(spark, data_dir), read_table(spark, data_dir, "tracked_coins"))
 
 
-def history_last_100(
-    spark: SparkSession, data_dir: str, limit: int = CHART_POINTS, coin: str | None = None
-) -> DataFrame:
+def history_last_100(spark: SparkSession, data_dir: str, limit: int = CHART_POINTS) -> DataFrame:
     """Every coin's newest points, oldest first, ready to plot."""
-    return charts.chart_series(read_prices(spark, data_dir), limit, coin)
+    return charts.chart_series(read_prices(spark, data_dir), limit)
+
+
+def history_one_coin(spark: SparkSession, data_dir: str, coin: str = MAIN_COIN, limit: int = CHART_POINTS) -> DataFrame:
+    """The newest points of one coin, which a dashboard loads when a viewer picks it."""
+    return charts.coin_series(read_prices(spark, data_dir), coin, limit)
 
 
 def chart_bounds(spark: SparkSession, data_dir: str, limit: int = CHART_POINTS) -> DataFrame:

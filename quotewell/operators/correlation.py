@@ -69,10 +69,11 @@ class CorrelationSearch:
         series = checkpointed(
             values.groupBy("coin_name")
             .agg(F.collect_list(F.struct("period", "value")).alias("points"))
-            .where(F.size("points") >= self.min_periods)
-            .where(F.array_min("points.value") < F.array_max("points.value"))
+            # Two plain arrays take less than half the bytes of one array of pairs.
+            .selectExpr("coin_name", "points.period AS periods", "points.value AS values")
+            .where((F.size("periods") >= self.min_periods) & (F.array_min("values") < F.array_max("values")))
         )
-        extent = F.max(F.array_max("points.period")) - F.min(F.array_min("points.period")) + 1
+        extent = F.max(F.array_max("periods")) - F.min(F.array_min("periods")) + 1
         n_series, n_periods = series.agg(F.count("*"), F.coalesce(extent, F.lit(1))).first()
         per_block = min(self.block_series, math.ceil(_BLOCK_CELLS / n_periods))
         n_blocks = max(1, math.ceil(n_series / per_block))
@@ -88,7 +89,7 @@ class CorrelationSearch:
 
     def _matches(self, tile: pa.Table) -> tuple[np.ndarray, ...]:
         """The row numbers of a tile's matches, lower one first, with their shared periods and correlation."""
-        matrix = _as_matrix(tile["points"].combine_chunks())
+        matrix = _as_matrix(tile["periods"].combine_chunks(), tile["values"].combine_chunks())
         blocks, row, column = tile["block"].to_numpy(), tile["row"][0].as_py(), tile["column"][0].as_py()
         left, right = np.flatnonzero(blocks == row), np.flatnonzero(blocks == column)
         possible = self._screen(matrix[left], matrix[right])
@@ -117,12 +118,11 @@ class CorrelationSearch:
         return (n >= self.min_periods) & (squares_x != 0) & (squares_y != 0) & ~ruled_out
 
 
-def _as_matrix(points: pa.ListArray) -> np.ndarray:
+def _as_matrix(periods: pa.ListArray, values: pa.ListArray) -> np.ndarray:
     """One row per series and one column per period that any of them has; gaps are NaN."""
-    periods, values = (column.to_numpy() for column in points.flatten().flatten())
-    distinct, columns = np.unique(periods, return_inverse=True)
-    matrix = np.full((len(points), len(distinct)), np.nan)
-    matrix[points.value_parent_indices().to_numpy(), columns] = values
+    distinct, columns = np.unique(periods.flatten().to_numpy(), return_inverse=True)
+    matrix = np.full((len(periods), len(distinct)), np.nan)
+    matrix[periods.value_parent_indices().to_numpy(), columns] = values.flatten().to_numpy()
     return matrix
 
 

@@ -22,20 +22,18 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = COIN
     summary = checkpointed(summary)
     if _measured_bytes(summary) <= BROADCAST_BYTES.of(rows.sparkSession):
         return rows.join(F.broadcast(summary), list(keys), how)
-    return _salted_join(rows, summary, keys, how)
+    return salted_join(rows, summary, keys, how)
 
 
-def _measured_bytes(rows: DataFrame) -> int:
-    """The size of `rows` as JSON, which counts long strings in full and errs on the large side."""
-    return rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str, fan_out: int = 1) -> DataFrame:
+    """Give each key as many salts as its rows need tasks, and copy its summary to every one of them.
 
-
-def _salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Give each key as many salts as its rows need tasks, and copy its summary row to every one of them."""
+    `fan_out` is how many rows each joined row is afterwards expanded to, which is work for the same task.
+    """
     key_hash = F.xxhash64(*keys).alias("_key")
-    hot = checkpointed(
+    hot = (
         rows.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / TASK_ROWS.of(rows.sparkSession)).alias("_n_salts"))
+        .agg(F.ceil(F.count("*") / max(TASK_ROWS.of(rows.sparkSession) // fan_out, 1)).alias("_n_salts"))
         .where("_n_salts > 1")
         .orderBy(F.desc("_n_salts"), "_key")
         .limit(_HOT_KEYS)
@@ -45,3 +43,8 @@ def _salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     spread = left.select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), n_salts).alias("_salt"))
     copies = right.select(*summary.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt"))
     return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    """The size of `rows` as JSON, which counts long strings in full and errs on the large side."""
+    return rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0

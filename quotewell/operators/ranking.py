@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotewell.functions.times import floor_div
-from quotewell.operators.joins import join_summary
+from quotewell.operators.joins import join_summary, salted_join
 from quotewell.operators.sequences import with_running
 from quotewell.operators.slices import COIN, SLICE, Series
 
@@ -71,11 +71,13 @@ def newest_points_as_of(
     n_points = F.when((F.col(limit) > 0) & (F.col("_last") > 0), F.least(limit, "_last")).cast("int")
     first, last = F.col("_last") - F.col("n_points") + 1, F.col("_last")
     page_numbers = F.sequence(floor_div(first, _PAGE_ROWS), floor_div(last, _PAGE_ROWS))
-    return (
+    wanted = (
         calls.join(seen, [*keys, at], "left")
         .withColumn("n_points", n_points)
         .withColumn("_page", F.explode_outer(page_numbers))
-        .join(pages, [*keys, "_page"], "left")
+    )
+    return (
+        salted_join(wanted, pages, [*keys, "_page"], "left", fan_out=_PAGE_ROWS)
         .select(*calls.columns, "n_points", "_last", F.inline_outer("_rows"))
         .where(F.isnull("n_points") | F.col("_no").between(first, last))
         .select(*calls.columns, *payload, "n_points", (F.col("_no") - first + 1).cast("int").alias("point_no"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotewell.functions.prices import finite_or_null, percent_change
-from quotewell.functions.times import DAY, HOUR, micros, period_start, seconds_between, shifted
+from quotewell.functions.times import DAY, HOUR, MICROSECOND, micros, period_no, period_start, seconds_between, shifted
 from quotewell.operators.asof import Lookup, asof_join, with_lookups
 from quotewell.operators.grids import with_ticks
 from quotewell.operators.joins import join_summary
@@ -20,8 +20,11 @@ from quotewell.workspace import checkpointed
 
 Horizons = Mapping[str, timedelta]
 
+# The spans of the main report, by the labels that name its columns.
 HORIZONS: Horizons = {"1h": HOUR, "24h": DAY, "7d": 7 * DAY}
 
+LATEST = Lookup("latest")
+
 
 def change_names(horizons: Horizons = HORIZONS) -> list[str]:
     return [f"change_{label}_pct" for label in horizons]
@@ -99,20 +102,29 @@ def trailing_changes(prices: DataFrame, horizons: Horizons = HORIZONS) -> DataFr
 
 def analysis_as_of(calls: DataFrame, prices: DataFrame, at: str, horizons: Horizons = HORIZONS) -> DataFrame:
     """Add to each call the analysis of its `coin_name` from the rows at or before its time `at`."""
-    seen = checkpointed(asof_join(calls, prices, [Lookup("latest")], at))
-    # A call that sees no row has no anchors either, so it may as well look for them from its own time.
-    newest = seen.selectExpr("*", f"coalesce(latest_ts, {at}) AS measured_from", "latest_price AS price_usd")
-    answers = asof_join(newest, prices, anchor_lookups(horizons), "measured_from")
-    return answers.select(*calls.columns, "latest_ts", *figures(horizons))
+    return _with_figures(asof_join(calls, prices, [LATEST], at), prices, at, horizons)
 
 
 def analysis_ticks(prices: DataFrame, step: timedelta = HOUR, horizons: Horizons = HORIZONS) -> DataFrame:
     """The analysis at every multiple of `step`, from the start of a coin's first period to its last row."""
-    lives = prices.groupBy("coin_name").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    ticks = with_ticks(lives, "tick_ts", period_start("first_ts", step), F.col("last_ts"), step)
-    return analysis_as_of(checkpointed(ticks.select("coin_name", "tick_ts")), prices, "tick_ts", horizons).select(
-        "coin_name", "tick_ts", F.col("latest_ts").alias("price_ts"), "current_price", *change_names(horizons)
+    # Of the rows between two ticks, only the last can be the newest that a tick sees.
+    closes = checkpointed(
+        prices.groupBy("coin_name", period_no(shifted("ts", -MICROSECOND), step).alias("period")).agg(
+            F.min("ts").alias("first_ts"), F.max("ts").alias("ts"), F.max_by("price_usd", "ts").alias("price_usd")
+        )
     )
+    lives = closes.groupBy("coin_name").agg(F.min("first_ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    ticks = with_ticks(lives, "tick_ts", period_start("first_ts", step), F.col("last_ts"), step)
+    seen = asof_join(checkpointed(ticks.select("coin_name", "tick_ts")), closes, [LATEST], "tick_ts")
+    return _with_figures(seen, prices, "tick_ts", horizons).withColumnRenamed(LATEST.ts, "price_ts")
+
+
+def _with_figures(seen: DataFrame, prices: DataFrame, at: str, horizons: Horizons) -> DataFrame:
+    """Complete the analysis for calls that have already looked up their `LATEST` row."""
+    # A call that sees no row has no anchors either, so it may as well look for them from its own time.
+    newest = checkpointed(seen).selectExpr("*", f"coalesce(latest_ts, {at}) AS _from", "latest_price AS price_usd")
+    answers = asof_join(newest, prices, anchor_lookups(horizons), "_from")
+    return answers.select(*seen.columns, *figures(horizons)).drop(LATEST.price)
 
 
 def anchor_lookups(horizons: Horizons) -> list[Lookup]:

@@ -9,16 +9,20 @@ from quotewell.operators.joins import join_summary
 from quotewell.operators.ranking import newest_points
 from quotewell.workspace import checkpointed
 
+# How many points a chart shows, and a history call gets unless it names a limit.
 CHART_POINTS = 100
 
 
-def chart_series(prices: DataFrame, limit: int = CHART_POINTS, coin: str | None = None) -> DataFrame:
-    """The newest `limit` points of every coin, or of one, numbered from the oldest."""
-    if coin is not None:
-        prices = prices.where(F.col("coin_name") == coin)
+def chart_series(prices: DataFrame, limit: int = CHART_POINTS) -> DataFrame:
+    """The newest `limit` points of every coin, numbered from the oldest."""
     return newest_points(prices, limit).select("coin_name", "point_no", "ts", "price_usd")
 
 
+def coin_series(prices: DataFrame, coin: str, limit: int = CHART_POINTS) -> DataFrame:
+    """The same for one coin, whose name reaches the file scan. An unknown coin has no points."""
+    return chart_series(prices.where(F.col("coin_name") == coin), limit).drop("coin_name")
+
+
 def axis_bounds(series: DataFrame) -> DataFrame:
     """The time range and the range of finite prices that each coin's chart must span."""
     price = finite_or_null(F.col("price_usd"))

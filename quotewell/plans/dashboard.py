@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quotewell.functions.text import clock_text, fixed_point, money, signed_percent, tone, upper_case
 from quotewell.plans.analysis import HORIZONS, Horizons, change_names
 
+# How times are spelt on a chart's axis and in its tooltip.
 CLOCK_PATTERN = "HH:mm"
 DATE_TIME_PATTERN = "dd.MM.yyyy HH:mm:ss"
 

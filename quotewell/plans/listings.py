@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotewell.functions.text import capitalized
@@ -12,6 +12,7 @@ from quotewell.operators.sequences import with_running
 from quotewell.operators.slices import Series
 from quotewell.plans.analysis import newest_rows
 
+# How many rows a latest-prices call gets.
 LATEST_ROWS = 10
 
 _IDS_PER_PIECE = 4096
@@ -53,7 +54,7 @@ def request_id_lists(tracked: DataFrame) -> DataFrame:
     A list is joined in pieces first, so the only thing ever held whole is the text that is returned.
     """
 
-    def joined(order: str, text: str):
+    def joined(order: str, text: str) -> Column:
         in_order = F.sort_array(F.collect_list(F.struct(order, text)))
         return F.array_join(in_order[text], ",").alias("ids_text")
 

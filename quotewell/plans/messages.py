@@ -8,6 +8,7 @@ from quotewell.functions.payloads import members, number_member
 from quotewell.functions.prices import finite_rows, is_finite
 from quotewell.schemas import LOG_POSITION, PRICE_KEY
 
+# The topic that collectors publish to unless told otherwise, and its number of partitions.
 TOPIC = "crypto_prices"
 TOPIC_PARTITIONS = 8
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from quotewell.functions.prices import finite_or_null
 from quotewell.functions.text import clock_text, zone_or_utc
-from quotewell.functions.times import POLL_INTERVAL, floor_div, micros, micros_between
-from quotewell.operators.asof import Lookup, asof_join
+from quotewell.functions.times import POLL_INTERVAL, floor_div, micros, micros_between, seconds_between
+from quotewell.operators.asof import asof_join
 from quotewell.operators.grids import with_ticks
 from quotewell.operators.ranking import newest_points_as_of
 from quotewell.operators.sequences import with_running
 from quotewell.operators.slices import Series
-from quotewell.plans.analysis import analysis_as_of, answer_columns
+from quotewell.plans.analysis import LATEST, analysis_as_of, answer_columns
 from quotewell.plans.charts import CHART_POINTS
 from quotewell.plans.dashboard import CLOCK_PATTERN
 from quotewell.plans.listings import LATEST_ROWS
@@ -67,12 +67,25 @@ def coin_list_answers(requests: DataFrame, prices: DataFrame) -> DataFrame:
 
 def session_pushes(sessions: DataFrame, prices: DataFrame, every: timedelta = POLL_INTERVAL) -> DataFrame:
     """The analysis that each session is sent when it opens and at every interval until it ends."""
-    spans = _with_end(sessions, prices).select("session_id", "coin_name", "opened_at", "ended_at")
-    pushes = with_ticks(spans, "pushed_at", F.col("opened_at"), F.col("ended_at"), every)
-    answers = analysis_as_of(checkpointed(pushes.drop("opened_at", "ended_at")), prices, "pushed_at")
+    answers = analysis_as_of(_push_times(sessions, prices, every), prices, "pushed_at")
     return answers.select("session_id", "pushed_at", *answer_columns())
 
 
+def session_staleness(sessions: DataFrame, prices: DataFrame, every: timedelta = POLL_INTERVAL) -> DataFrame:
+    """Per session with pushes, how many different price rows they showed and how old those were when sent."""
+    age = seconds_between(LATEST.ts, "pushed_at")
+    return (
+        asof_join(_push_times(sessions, prices, every), prices, [LATEST], "pushed_at")
+        .groupBy("session_id", "coin_name")
+        .agg(
+            F.count("*").alias("n_pushes"),
+            F.count_distinct(LATEST.ts).alias("n_prices_shown"),
+            F.avg(age).alias("mean_age_seconds"),
+            F.max(age).alias("max_age_seconds"),
+        )
+    )
+
+
 def session_charts(
     sessions: DataFrame, prices: DataFrame, every: timedelta = POLL_INTERVAL, limit: int = CHART_POINTS
 ) -> DataFrame:
@@ -102,8 +115,8 @@ def session_charts(
         .withColumn("push_no", F.explode(F.sequence(F.lit(0), F.col("n_pushed") - 1)))
         .select("session_id", "zone", "coin_name", F.timestamp_micros(push_time).alias("ts"))
     )
-    pushed_price = F.when(F.isnull("seen_ts"), 0.0).otherwise(F.col("seen_price"))
-    pushed = asof_join(pushes, prices, [Lookup("seen")]).select(
+    pushed_price = F.when(F.isnull(LATEST.ts), 0.0).otherwise(F.col(LATEST.price))
+    pushed = asof_join(pushes, prices, [LATEST]).select(
         "session_id", "zone", F.lit("push").alias("origin"), "ts", pushed_price.alias("price_usd")
     )
     return loaded.unionByName(pushed).select(
@@ -116,6 +129,12 @@ def session_charts(
     )
 
 
+def _push_times(sessions: DataFrame, prices: DataFrame, every: timedelta) -> DataFrame:
+    spans = _with_end(sessions, prices).select("session_id", "coin_name", "opened_at", "ended_at")
+    pushes = with_ticks(spans, "pushed_at", F.col("opened_at"), F.col("ended_at"), every)
+    return checkpointed(pushes.drop("opened_at", "ended_at"))
+
+
 def _with_end(sessions: DataFrame, prices: DataFrame) -> DataFrame:
     """A session that is still open is followed up to the newest stored price."""
     return sessions.withColumn("ended_at", F.coalesce("closed_at", prices.agg(F.max("ts")).scalar()))

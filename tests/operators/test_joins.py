@@ -2,7 +2,7 @@
 
 import pytest
 
-from quotewell.operators.joins import join_summary
+from quotewell.operators.joins import join_summary, salted_join
 from quotewell.settings import BROADCAST_BYTES, TASK_ROWS
 from tests.builders import frame
 from tests.compare import assert_same_rows, plan_of
@@ -24,6 +24,13 @@ def test_a_large_summary_gives_the_rows_of_a_plain_join(sides, configure, how):
     assert_same_rows(joined, rows.join(summary, "coin_name", how))
 
 
+def test_a_hot_key_is_shared_by_all_tasks(sides, configure):
+    configure(TASK_ROWS.key, 1000)
+    configure("spark.sql.adaptive.enabled", False)
+    joined = salted_join(*sides, ["coin_name"], "inner", fan_out=100).selectExpr("coin_name", "spark_partition_id()")
+    assert len({task for coin, task in joined.collect() if coin == "hot"}) == 4
+
+
 def test_a_small_summary_spares_the_rows_a_shuffle(sides):
     joined = join_summary(*sides)
     assert "hashpartitioning" not in plan_of(joined)

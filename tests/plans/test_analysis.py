@@ -72,7 +72,7 @@ def test_the_report_shuffles_nothing_but_partial_aggregates(spark, odd_dir):
 
 def test_a_chosen_coin_reaches_the_file_scan(spark, odd_dir):
     assert "EqualTo(coin_name,busy)" in plan_of(analysis.analysis(read_prices(spark, odd_dir), ["busy"]))
-    assert "EqualTo(coin_name,busy)" in plan_of(charts.chart_series(read_prices(spark, odd_dir), coin="busy"))
+    assert "EqualTo(coin_name,busy)" in plan_of(charts.coin_series(read_prices(spark, odd_dir), "busy"))
 
 
 def test_limits_apply_before_the_shuffle(spark, odd_dir):
