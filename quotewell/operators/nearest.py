@@ -115,9 +115,12 @@ class NeighbourSearch:
 
 def _centres(items: DataFrame) -> np.ndarray:
     """About as many cells as balance the work of placing a vector against that of searching."""
-    n_cells = min(_MAX_CELLS, 3 * math.isqrt(items.count()))
-    sample = items.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(n_cells)
-    return np.array([row.vector for row in sample.collect()])
+    vectors, lot = items.select("vector").distinct(), F.xxhash64("vector")
+    n_vectors = vectors.count()
+    n_cells = min(_MAX_CELLS, 3 * math.isqrt(n_vectors) + 1)
+    # Without this filter every partition would hand in a full set of candidates.
+    candidates = vectors.where(F.pmod(lot, F.lit(n_vectors // (4 * n_cells) + 1)) == 0)
+    return np.array([row.vector for row in candidates.orderBy(lot).take(n_cells)])
 
 
 def _with_cells(items: DataFrame, centres: np.ndarray, count: int) -> DataFrame:

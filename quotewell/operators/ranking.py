@@ -53,26 +53,13 @@ def newest_points_as_of(
     """
     payload = [name for name in rows.columns if name not in keys]
     moments = calls.where(F.col(limit) > 0).select(*keys, F.col(at).alias("ts")).dropna().distinct()
-    line = rows.withColumn("_is_call", F.lit(False)).unionByName(
-        moments.withColumn("_is_call", F.lit(True)), allowMissingColumns=True
-    )
-    numbered = with_running(
-        Series.by_time(line, keys, ties=["_is_call", *ties]), _no=(F.sum, (~F.col("_is_call")).cast("long"))
-    )
-    pages = (
-        numbered.where("NOT _is_call")
-        .groupBy(*keys, SLICE, floor_div(F.col("_no"), _PAGE_ROWS).alias("_page"))
-        .agg(F.collect_list(F.struct("_no", *payload)).alias("_rows"))
-    )
-    # Naming the payload here gives both readers of `numbered` the same columns, so they share its shuffle.
-    is_call = " AND ".join(["_is_call", *(f"{name} IS NULL" for name in payload if name != "ts")])
-    seen = numbered.where(is_call).select(*keys, F.col("ts").alias(at), F.col("_no").alias("_last"))
+    pages, seen = _paginate(rows, moments, keys, payload, ties)
 
     n_points = F.when((F.col(limit) > 0) & (F.col("_last") > 0), F.least(limit, "_last")).cast("int")
     first, last = F.col("_last") - F.col("n_points") + 1, F.col("_last")
     page_numbers = F.sequence(floor_div(first, _PAGE_ROWS), floor_div(last, _PAGE_ROWS))
     wanted = (
-        calls.join(seen, [*keys, at], "left")
+        calls.join(seen.withColumnRenamed("ts", at), [*keys, at], "left")
         .withColumn("n_points", n_points)
         .withColumn("_page", F.explode_outer(page_numbers))
     )
@@ -84,6 +71,25 @@ def newest_points_as_of(
     )
 
 
+def _paginate(
+    rows: DataFrame, moments: DataFrame, keys: Sequence[str], payload: Sequence[str], ties: Sequence[Column]
+) -> tuple[DataFrame, DataFrame]:
+    """The pages of numbered rows, and for each moment the `_last` number at or before it."""
+    line = rows.withColumn("_is_call", F.lit(False)).unionByName(
+        moments.withColumn("_is_call", F.lit(True)), allowMissingColumns=True
+    )
+    series = Series.by_time(line, keys, ties=["_is_call", *ties])
+    numbered = with_running(series, _no=(F.sum, (~F.col("_is_call")).cast("long")))
+    pages = (
+        numbered.where("NOT _is_call")
+        .groupBy(*keys, SLICE, floor_div(F.col("_no"), _PAGE_ROWS).alias("_page"))
+        .agg(F.collect_list(F.struct("_no", *payload)).alias("_rows"))
+    )
+    # Naming the payload here gives both readers of `numbered` the same columns, so they share its shuffle.
+    is_call = " AND ".join(["_is_call", *(f"{name} IS NULL" for name in payload if name != "ts")])
+    return pages, numbered.where(is_call).selectExpr(*keys, "ts", "_no AS _last")
+
+
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The `median` of `value` per key, as the mean of the middle two for an even count.
 

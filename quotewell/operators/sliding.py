@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from datetime import timedelta
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotewell.functions.times import floor_div, micros
+from quotewell.operators.sequences import Aggregate
 from quotewell.operators.slices import COIN, SLICE, Slicing
 
 
@@ -59,7 +60,7 @@ def _head_and_tail(line: DataFrame, block: str, position: str, bounds: Sequence[
     at_equal_position = F.desc("_expiry") if reach == 0 else F.asc("_expiry")
     tail = blocks.orderBy(F.desc(position), at_equal_position).rowsBetween(Window.unboundedPreceding, 0)
 
-    def sides(aggregate, name):
+    def sides(aggregate: Aggregate, name: str) -> tuple[Column, Column]:
         entered, expiring = F.when(~F.col("_expiry"), F.col(name)), F.when(F.col("_expiry"), F.col(name))
         return aggregate(entered).over(head), aggregate(expiring).over(tail)
 

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,19 +13,7 @@ from tests import odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    scratch = tmp_path_factory.mktemp("spark")
-    java_options = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1"
-    settings = {
-        "spark.checkpoint.dir": str(scratch / "shared"),
-        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"{java_options} -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}",
-        "spark.sql.shuffle.partitions": "4",
-        # No result may depend on the session's zone, so the tests run in one with a half-hour offset.
-        "spark.sql.session.timeZone": "America/St_Johns",
-    }
-    session = build_session("local[4]", settings)
-    session.sparkContext.setLogLevel("OFF")
+    session = SparkSession.getActiveSession() or _new_session(tmp_path_factory.mktemp("spark"))
     yield session
     session.stop()
 
@@ -56,3 +45,19 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     yield set_entry
     for key in changed:
         spark.conf.unset(key)
+
+
+def _new_session(scratch: Path) -> SparkSession:
+    java_options = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1"
+    settings = {
+        "spark.checkpoint.dir": str(scratch / "shared"),
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": f"{java_options} -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}",
+        "spark.sql.shuffle.partitions": "4",
+        # No result may depend on the session's zone, so the tests run in one with a half-hour offset.
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    session = build_session("local[4]", settings)
+    session.sparkContext.setLogLevel("OFF")
+    return session
