@@ -27,6 +27,7 @@ class BatchStore:
     def write(self, batches: DataFrame) -> None:
         """Replace as a whole each batch that has rows in `batches`."""
         files.claim_table(self.spark, self.path)
+        # Rebalancing gives a small batch one file and splits a large one by size, even if its rows are all equal.
         rows = batches.select(*column_names(_SCHEMA)).hint("rebalance", "batch_id")
         files.write_parquet(rows, self.path, ["batch_id"], replace=True)
 

@@ -82,7 +82,7 @@ class KeyedTable:
             changes = self._changes(rows.withColumn("_gone", F.lit(remove)), self._scan(span), load_id, resolve)
             self._apply(checkpointed(changes), load_id, span)
         else:
-            self.insert(rows.where(~F.lit(remove)), load_id, span)
+            self.insert(checkpointed(rows.where(~F.lit(remove)).select(*self._columns)), load_id, span)
 
     def _changes(self, rows: DataFrame, stored: DataFrame, load_id: str, resolve: Resolve) -> DataFrame:
         """The rows that differ from what is stored, each placed in the folder that holds or gets its key."""
@@ -125,7 +125,9 @@ class KeyedTable:
         return f"{self.path}/_staged/{load_id}"
 
     def _write(self, rows: DataFrame, replace: bool = False) -> None:
-        laid_out = rows.hint("rebalance", *_PARTITIONS).sortWithinPartitions(*_PARTITIONS, self.time)
+        """Ranges of time give a small load one file per day, and share a large one evenly among the tasks."""
+        order = [*_PARTITIONS, self.time]
+        laid_out = rows.repartitionByRange(*order, F.hash(*self.key)).sortWithinPartitions(*order)
         files.write_parquet(laid_out, self.path, _PARTITIONS, replace)
 
     def _placed(self, rows: DataFrame, load_id: Column, is_removed: Column) -> DataFrame:

@@ -11,7 +11,7 @@ from quotewell.sources import files
 from quotewell.sources.spans import Span
 from quotewell.sources.tables import stream_folder
 from quotewell.streaming.job import StreamJob
-from quotewell.workspace import cached
+from quotewell.workspace import checkpointed
 
 
 class Collector(StreamJob):
@@ -36,11 +36,11 @@ class Collector(StreamJob):
         files.claim_table(self.spark, self.messages.path)
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
-        with cached(batch):
-            span = Span.of(batch, "polled_at")
-            if not span:
-                return
-            self.messages.insert(to_messages(batch, self.topic, self.n_partitions), load_id, span)
+        messages = checkpointed(to_messages(batch, self.topic, self.n_partitions))
+        span = Span.of(messages)
+        if not span:
+            return
+        self.messages.insert(messages, load_id, span)
         if self.forward:
             self.forward(self.messages.read_added(load_id, span))
 
