@@ -14,13 +14,14 @@ CHART_POINTS = 100
 
 
 def chart_series(prices: DataFrame, limit: int = CHART_POINTS) -> DataFrame:
-    """The newest `limit` points of every coin, numbered from the oldest."""
-    return newest_points(prices, limit).select("coin_name", "point_no", "ts", "price_usd")
+    """The newest `limit` points of every coin, listed and numbered from the oldest."""
+    points = newest_points(prices, limit).select("coin_name", "point_no", "ts", "price_usd")
+    return points.sortWithinPartitions("coin_name", "point_no")
 
 
 def coin_series(prices: DataFrame, coin: str, limit: int = CHART_POINTS) -> DataFrame:
     """The same for one coin, whose name reaches the file scan. An unknown coin has no points."""
-    return chart_series(prices.where(F.col("coin_name") == coin), limit).drop("coin_name")
+    return chart_series(prices.where(F.col("coin_name") == coin), limit).drop("coin_name").orderBy("point_no")
 
 
 def axis_bounds(series: DataFrame) -> DataFrame:

@@ -64,6 +64,12 @@ def test_point_labels_cut_off_fractions_of_a_second(spark):
     assert rows_of(labels) == [("a", ts, "13:05", "03.03.2025 13:05:59", "1234.13", "1234.1250")]
 
 
+def test_a_coins_points_come_oldest_first(spark):
+    prices = frame(spark, [(at(minutes=n), "a", float(n)) for n in (3, 0, 2, 1)])
+    assert [row.price_usd for row in charts.coin_series(prices, "a", limit=3).collect()] == [1.0, 2.0, 3.0]
+    assert [row.price_usd for row in charts.chart_series(prices, limit=3).collect()] == [1.0, 2.0, 3.0]
+
+
 def test_the_report_shuffles_nothing_but_partial_aggregates(spark, odd_dir):
     steps = plan_of(analysis.analysis(read_prices(spark, odd_dir))).splitlines()
     shuffled = [steps[number + 1] for number, step in enumerate(steps) if "Exchange hashpartitioning" in step]
