@@ -25,15 +25,19 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = COIN
     return salted_join(rows, summary, keys, how)
 
 
-def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str, fan_out: int = 1) -> DataFrame:
+def salted_join(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str, fan_out: int = 1, n_rows: str | None = None
+) -> DataFrame:
     """Give each key as many salts as its rows need tasks, and copy its summary to every one of them.
 
     `fan_out` is how many rows each joined row is afterwards expanded to, which is work for the same task.
+    If the summary already counts each key's rows, naming that column as `n_rows` saves a pass over them.
     """
     key_hash = F.xxhash64(*keys).alias("_key")
+    counts = summary.select(key_hash, F.col(n_rows).alias("count")) if n_rows else rows.groupBy(key_hash).count()
+    rows_per_salt = max(TASK_ROWS.of(rows.sparkSession) // fan_out, 1)
     hot = (
-        rows.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / max(TASK_ROWS.of(rows.sparkSession) // fan_out, 1)).alias("_n_salts"))
+        counts.select("_key", F.ceil(F.col("count") / rows_per_salt).alias("_n_salts"))
         .where("_n_salts > 1")
         .orderBy(F.desc("_n_salts"), "_key")
         .limit(_HOT_KEYS)
