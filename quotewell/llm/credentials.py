@@ -30,10 +30,14 @@ _FINDINGS = "array<struct<start:int,rank:int,kind:string,end:int,secret_start:in
 
 @dataclass(frozen=True)
 class Scanner:
-    """A token of `min_length` or more is random if it has `min_bits` of evidence, and enough per character."""
+    """A token of `min_length` or more is random if it has `min_bits` of evidence, and enough per character.
+
+    It also needs `min_distinct` different characters, as a first-order model cannot see a repeating pattern.
+    """
 
     model: RandomnessModel
     min_length: int = 16
+    min_distinct: int = 8
     min_bits: float = 16.0
     min_bits_per_character: float = 0.5
 
@@ -53,7 +57,8 @@ class Scanner:
 
     def looks_random(self, token: Column) -> Column:
         needed = F.greatest(F.lit(self.min_bits), F.length(token) * self.min_bits_per_character)
-        return self.model.evidence(token) >= needed
+        is_varied = F.size(F.array_distinct(F.split(token, ""))) >= self.min_distinct
+        return is_varied & (self.model.evidence(token) >= needed)
 
 
 def scan_secrets(docs: DataFrame, scanner: Scanner) -> DataFrame:

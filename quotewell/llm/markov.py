@@ -101,6 +101,7 @@ def _names() -> list[Column]:
         F.upper(F.concat_ws("_", word, last)),
         F.concat_ws("-", word, first, F.right(digits, F.lit(4)), F.left(digits, F.lit(2))),
         F.concat_ws("/", last, word, first),
+        F.concat(F.lit("-----"), F.upper(word), F.lit("____")),
         digits,
     ]
 
