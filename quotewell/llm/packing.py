@@ -97,10 +97,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One training row per sequence: its `ids`, and the `doc_ids` and `lengths` of its pieces in order."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
-    grouped = packed.groupBy("sequence_id").agg(pieces.alias("pieces"))
-    return grouped.select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths")
-    )
+    columns = {"ids": ids, "doc_ids": F.col("pieces.doc_id"), "lengths": F.col("pieces.length")}
+    return packed.groupBy("sequence_id").agg(pieces.alias("pieces")).withColumns(columns).drop("pieces")
 
 
 def fill_sequences(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:

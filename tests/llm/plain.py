@@ -4,7 +4,7 @@ import itertools
 import math
 import re
 import string
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 
@@ -43,7 +43,9 @@ def near_copy_groups(docs: list[tuple], percent: int) -> list[tuple]:
     ids, sets = [doc_id for doc_id, _ in docs], [shingles(text) for _, text in docs]
     pairs = itertools.combinations(range(len(docs)), 2)
     alike = ((a, b) for a, b in pairs if 100 * min(len(sets[a]), len(sets[b])) >= percent * len(sets[a]) > 0)
-    links = [(a, b) for a, b in alike if (100 + percent) * len(sets[a] & sets[b]) >= percent * (len(sets[a]) + len(sets[b]))]
+    links = [
+        (a, b) for a, b in alike if (100 + percent) * len(sets[a] & sets[b]) >= percent * (len(sets[a]) + len(sets[b]))
+    ]
     return [(i, len(each), least, i == least) for i, each, least in zip(ids, sets, least_reachable(ids, links))]
 
 
