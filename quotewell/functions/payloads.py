@@ -5,6 +5,7 @@ strings, so that `12` and `"12"` look alike. Every string is therefore tagged wi
 apostrophe before parsing. The values of members keep that tag until they are read as a number or object.
 
 Nearly every payload is a flat list of prices. A pattern reads those several times faster than the parser.
+The few texts that the parser would misread, or refuses for their size, are split token by token instead.
 """
 
 import re
@@ -12,20 +13,27 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quotewell.functions import json_tokens
 from quotewell.functions.arrays import once
 
 _STRICT = {"allowSingleQuotes": "false"}
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
+_NUMBER = json_tokens.NUMBER
 _NUMBERS = "array<struct<name: string, number: double>>"
 
+# Spellings of infinity that only the parser accepts, and numbers that may be beyond a double's range.
+_MISREAD = r"[-+]INF|\+Infinity|[0-9][eE]\+?[0-9]{3}|[0-9]{200}"
+
+# The least of the parser's limits on nesting and lengths.
+_PARSER_LIMIT = 1000
+
 
 def members(text: Column) -> Column:
     """The (name, value) members of the JSON object that starts `text`; null if there is none.
 
     Text after the object is ignored. Of repeated names the last counts.
     """
-    return once(F.from_json(_tagged(text), "map<string, string>", _STRICT), _distinct_members)
+    return _exact_members(text, F.from_json(_tagged(text), "map<string, string>", _STRICT), whole_text=False)
 
 
 def document_members(text: Column) -> Column:
@@ -34,10 +42,11 @@ def document_members(text: Column) -> Column:
     # as the second element of a list, if the text is exactly one value.
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), _tagged(text), F.lit(',{"seal":'), seal, F.lit("}]"))
-    return once(
+    parsed = once(
         F.from_json(sealed, "array<map<string, string>>", _STRICT),
-        lambda pair: F.when(F.get(pair, 1)["seal"] == seal, _distinct_members(F.get(pair, 0))),
+        lambda pair: F.when(F.get(pair, 1)["seal"] == seal, F.get(pair, 0)),
     )
+    return _exact_members(text, parsed, whole_text=True)
 
 
 def as_object(value: Column) -> Column:
@@ -76,11 +85,20 @@ def _tagged(text: Column) -> Column:
     return F.regexp_replace(text, f'"{_STRING_BODY}("?)', "\"'$1$2")
 
 
-def _distinct_members(parsed: Column) -> Column:
-    names, entries = F.map_keys(parsed), F.map_entries(parsed)
-    last_of_each_name = F.filter(
-        entries, lambda entry, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry["key"])
-    )
+def _exact_members(text: Column, parsed: Column, whole_text: bool) -> Column:
+    """The members of the map that the parser has made of `text`, unless it cannot be relied on there."""
+    is_long, is_misread = F.octet_length(text) > _PARSER_LIMIT, text.rlike(_MISREAD)
+    by_token = F.when(is_long | is_misread, json_tokens.entries(_tagged(text), whole_text))
+    return once(F.coalesce(F.when(~is_misread, F.map_entries(parsed)), by_token), _distinct_members)
+
+
+def _distinct_members(entries: Column) -> Column:
+    def last_places(places: Column) -> Column:
+        return F.filter(places, lambda one, at: ~one["key"].eqNullSafe(F.get(places, at + 1)["key"]))["at"]
+
+    names = entries["key"]
+    by_name = F.sort_array(F.transform(names, lambda name, at: F.struct(name.alias("key"), at.alias("at"))))
+    last_of_each_name = F.transform(F.sort_array(once(by_name, last_places)), lambda at: entries[at])
     distinct = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_of_each_name)
     return F.transform(
         distinct,

@@ -2,13 +2,14 @@
 
 import json
 import math
+import time
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quotewell.functions.payloads import as_object, document_members, number_member, number_members
+from quotewell.functions.payloads import as_object, document_members, members, number_member, number_members
 from tests.builders import frame
 from tests.compare import assert_same_rows
 
@@ -96,3 +97,54 @@ def test_any_object_reads_as_in_the_standard_library(spark, objects, escaped):
         assert {name: text and json.loads(text) for name, text in members} == {
             name: value if isinstance(value, dict) else None for name, value in one.items()
         }
+
+
+def test_no_size_makes_an_object_malformed_and_no_other_infinity_makes_it_valid(spark):
+    deep, digits = "[" * 1100 + "]" * 1100, "1" * 1200
+    valid = {
+        f'{{"x": {deep}, "usd": 1}}': 1.0,
+        f'{{"{"N" * 60_000}": 0, "usd": 2}} rest': 2.0,
+        f'{{"usd": 3, "x": {digits}}}': 3.0,
+        f'{{ "usd": 3, "x": {digits}}}': 3.0,
+        f'{{ "usd": 0.{digits}}}': 1 / 9,
+        '{"note": "+INF", "usd": 4}': 4.0,
+    }
+    malformed = [
+        '{"usd": 1, "x": +INF}', '{"usd": +INF}', '{"usd": -INF}', '{"usd": +Infinity}', f'{{"usd": 1, "x": [{deep}}}'
+    ]
+    read = texts_frame(spark, [*valid, *malformed]).select(
+        number_member(F.col("text"), "usd"), members(F.col("text")).isNull()
+    )
+    assert read.collect() == [*((price, False) for price in valid.values()), *[(None, True)] * len(malformed)]
+
+
+def test_the_walk_over_tokens_agrees_with_the_parser(spark):
+    texts = [text for text in (*NUMBERS, *NO_NUMBERS) if text and text != "{}"]
+    texts += [
+        '{"usd": 1, "x": "a\nb"}',
+        '{"usd": 1, "x": "\\q"}',
+        '{"x": [{}, [], [1, {"y": null}]], "usd": 5}',
+        '{"x": [1,]}',
+    ]
+    # A member that the parser could misread sends a text the other way.
+    diverted = [text.replace("{", '{"note": "+INF", ', 1) for text in texts]
+    read = number_member(F.col("text"), "usd").cast("string"), members(F.col("text")).isNull()
+    assert texts_frame(spark, diverted).select(*read).collect() == texts_frame(spark, texts).select(*read).collect()
+
+
+def test_a_number_beyond_a_double_is_passed_on_as_it_is_written(spark):
+    body = texts_frame(spark, ['{"a": {"usd": 1e400, "eur": 2, "note": "x"}}'])
+    assert body.select(
+        as_object(document_members(F.col("text"))[0]["value"])
+    ).first()[0] == '{"usd":1e400,"eur":2,"note":"x"}'
+
+
+def test_a_repeated_name_costs_about_as_much_as_none(spark):
+    def seconds(last_name):
+        body = "{" + "".join(f'"coin-{n}": {{"usd": 1}}, ' for n in range(40_000)) + f'"{last_name}": {{"usd": 2}}}}'
+        started = time.monotonic()
+        last = texts_frame(spark, [body]).select(F.element_at(document_members(F.col("text")), -1)).first()[0]
+        assert last.name == last_name
+        return time.monotonic() - started
+
+    assert seconds("coin-7") < 3 * seconds("new") + 5
