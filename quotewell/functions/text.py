@@ -1,16 +1,15 @@
 """Names, numbers and times as a dashboard spells them."""
 
-import math
 import zoneinfo
-from decimal import ROUND_HALF_UP, Context, Decimal
 
-import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-# Digits enough to write out the largest double with its decimals.
-_DIGITS = 400
+from quotewell.functions.arrays import once
+from quotewell.functions.prices import is_finite
+
+# A whole number beyond 64 bits is held as this many groups of 18 digits, enough for the largest double.
+_N_GROUPS, _GROUP = 18, 10**18
 
 # IANA zone names that Java leaves out of its own list, with a spelling that it accepts.
 _ZONE_ALIASES = {"EST": "-05:00", "HST": "-10:00", "MST": "-07:00", "ROC": "Asia/Taipei"}
@@ -33,22 +32,31 @@ def fixed_point(number: Column, places: int) -> Column:
     Spark's own formatters start from the shortest decimal form or take halves to even, and so differ
     from a browser: 1.005 must give 1.00, and 0.125 must give 0.13.
     """
+    if not 1 <= places <= 10:
+        raise ValueError(f"there must be 1 to 10 decimals, not {places}")
+    size, scale = F.abs(number), 10**places
+
+    def rounded(fraction: Column) -> Column:
+        # Either half of the fraction's bits can be scaled without rounding (Dekker 1971).
+        spread = fraction * (2**27 + 1)
+        high, units = spread - (spread - fraction), F.floor(fraction * scale)
+        return units + ((high * scale - (units + 0.5)) + (fraction - high) * scale >= 0).cast("long")
 
-    @F.pandas_udf(StringType())
-    def spell(numbers: pd.Series) -> pd.Series:
-        return numbers.map(lambda x: f"{_to_places(Decimal(x + 0.0), places):f}" if math.isfinite(x) else None)
+    def spelled(units: Column) -> Column:
+        whole = F.floor(size) + (units == scale).cast("long")
+        return F.concat(whole.cast("string"), F.lit("."), F.lpad((units % scale).cast("string"), places, "0"))
 
-    return spell(number)
+    huge = F.concat(_exact_digits(size), F.lit("." + "0" * places))
+    return _signed(number, F.when(size < 2.0**59, once(rounded(size % 1), spelled)).otherwise(huge))
 
 
 def money(number: Column) -> Column:
     """The shortest decimal form with comma thousands and two to four decimals; null unless finite."""
-
-    @F.pandas_udf(StringType())
-    def spell(numbers: pd.Series) -> pd.Series:
-        return numbers.map(lambda x: f"{_to_places(Decimal(str(x + 0.0)), 4):,f}" if math.isfinite(x) else None)
-
-    return F.regexp_replace(spell(number), "0{1,2}$", "")
+    size = F.abs(number)
+    huge = F.concat(_shortest_digits(size), F.lit(".0000"))
+    plain = F.when(size < 2.0**53, size.cast("decimal(24, 4)").cast("string")).otherwise(huge)
+    grouped = F.regexp_replace(plain, r"[0-9](?=(?:[0-9]{3})+\.)", "$0,")
+    return _signed(number, F.regexp_replace(grouped, "0{1,2}$", ""))
 
 
 def signed_percent(change: Column) -> Column:
@@ -80,5 +88,30 @@ def zone_or_utc(spark: SparkSession, name: Column) -> Column:
     return zone.otherwise("UTC")
 
 
-def _to_places(value: Decimal, places: int) -> Decimal:
-    return value.quantize(Decimal(10) ** -places, ROUND_HALF_UP, Context(prec=_DIGITS))
+def _signed(number: Column, digits: Column) -> Column:
+    return F.when(is_finite(number), F.concat(F.when(number < 0, "-").otherwise(""), digits))
+
+
+def _exact_digits(size: Column) -> Column:
+    """All digits of a double that is too large for a long: those of its leading bits, doubled again and again."""
+
+    def doubled(groups: Column, _: Column) -> Column:
+        carries = F.transform(F.slice(groups, 2, _N_GROUPS), lambda group: (group >= _GROUP // 2).cast("long"))
+        return F.zip_with(groups, carries, lambda group, carry: group * 2 % _GROUP + F.coalesce(carry, F.lit(0)))
+
+    n_doublings = F.floor(F.log2(size)) - 56
+    leading = F.array_append(F.array_repeat(F.lit(0).cast("long"), _N_GROUPS - 1), F.floor(size / 2.0**n_doublings))
+    groups = F.aggregate(F.sequence(F.lit(1), n_doublings), leading, doubled)
+    padded = F.transform(groups, lambda group: F.lpad(group.cast("string"), 18, "0"))
+    return F.ltrim(F.array_join(padded, ""), F.lit("0"))
+
+
+def _shortest_digits(size: Column) -> Column:
+    """A large whole double as the fewest digits that tell it from its neighbours, padded with zeros."""
+
+    def written_out(form: Column) -> Column:
+        digits = F.replace(F.substring_index(form, "e", 1), F.lit("."))
+        return F.rpad(digits, F.substring_index(form, "e", -1).cast("int") + 1, "0")
+
+    forms = F.array(*(F.format_string(f"%.{decimals}e", size) for decimals in (14, 15, 16, 17)))
+    return once(F.filter(forms, lambda form: form.cast("double") == size)[0], written_out)
