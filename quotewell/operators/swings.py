@@ -13,6 +13,7 @@ from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,18 +60,35 @@ class Reversal:
                 low_at, low = at, price
         return State(trend, high_at, high, low_at, low), turns
 
-    def outline(self, points: Iterator[Point]) -> list[Point]:
-        """A subsequence of `points` that has the same effect on every state.
+    def outline(self, prices: np.ndarray) -> list[int]:
+        """The places of a subsequence of `prices` that has the same effect on every state.
 
-        A stretch too calm to hold a reversal acts only through its two extremes. A direct fall by the
-        full reversal leaves every tracker following the low, which makes all before it irrelevant.
+        After a full fall with no full rise inside it, all trackers agree, whatever they came in with. So the
+        slice is cut at its falls from the end backwards, only as far as the last such fall.
         """
-        kept = []
-        for point in self._extremes_of_calm_stretches(points):
-            if kept and point[1] <= self.fall * kept[-1][1]:
-                del kept[:-1]
-            kept.append(point)
-        return kept
+        places = []
+        while len(prices):
+            later_lows = np.minimum.accumulate(prices[::-1])[::-1]
+            tops = np.flatnonzero(later_lows <= self.fall * prices)
+            start = int(tops[-1]) + 1 if tops.size else 0
+            if tops.size:
+                bottom = start + int(np.argmax(prices[start:] <= self.fall * prices[start - 1]))
+                falling = prices[start:bottom]
+                if not (falling >= self.rise * np.minimum.accumulate(falling)).any():
+                    return [start - 1, *self._outline_without_falls(prices, bottom, keep_first=True), *places]
+            places = [*self._outline_without_falls(prices, start), *places]
+            prices = prices[:start]
+        return places
+
+    def _outline_without_falls(self, prices: np.ndarray, start: int, keep_first: bool = False) -> list[int]:
+        """Where nothing falls in full, only the record lows and the highest price after each can move a tracker."""
+        prices = prices[start:]
+        is_record = np.diff(np.minimum.accumulate(prices), prepend=np.inf) < 0
+        lows, after_low = np.flatnonzero(is_record), np.cumsum(is_record) - 1
+        highs = np.flatnonzero(prices == np.maximum.reduceat(prices, lows)[after_low])
+        moving = np.union1d(lows, highs[np.diff(after_low[highs], prepend=-1) > 0])
+        kept = {at for at, _ in self._extremes_of_calm_stretches(zip(moving.tolist(), prices[moving].tolist()))}
+        return [start + at for at in sorted(kept | {0} if keep_first else kept)]
 
     def _extremes_of_calm_stretches(self, points: Iterator[Point]) -> Iterator[Point]:
         high = low = next(points)
@@ -93,7 +111,8 @@ def turning_points(prices: DataFrame, reversal_pct: float) -> DataFrame:
     reversal = Reversal((100 - reversal_pct) / 100, (100 + reversal_pct) / 100)
 
     def outline(one_slice: pa.Table) -> pa.Table:
-        return _of_slice(one_slice, reversal.outline(_points(one_slice)), _POINTS)
+        ordered = one_slice.sort_by("at")
+        return ordered.take(reversal.outline(ordered["price"].to_numpy()))
 
     def entry_states(coin: pa.Table) -> pa.Table:
         entries, state = [], State()

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +17,9 @@ from tests.compare import assert_same_rows
 
 ROWS = usable(odd_prices())
 
+# Between 100 and 105.2 a price can rise by the full reversal without ever falling by it.
+NEAR_REVERSALS = st.integers(88, 112) | st.sampled_from([99.9, 100, 100.1, 105.05, 105.1, 105.2, 105.3, 110.4])
+
 
 @pytest.fixture(params=[5, 10_000], ids="at most {} rows per slice".format)
 def prices(request, spark, configure):
@@ -85,11 +89,20 @@ def test_turning_points(prices):
 
 
 @settings(max_examples=1500, deadline=None, derandomize=True, database=None)
-@given(*(st.lists(st.integers(88, 112), min_size=least, max_size=10) for least in (0, 1, 1)))
+@given(*(st.lists(NEAR_REVERSALS, min_size=least, max_size=10) for least in (0, 1, 1)))
 def test_an_outline_can_stand_in_for_its_slice(before, inside, after):
     points = list(enumerate(map(float, before + inside + after)))
     middle, rest = points[len(before) : -len(after)], points[-len(after) :]
     reversal = Reversal(0.95, 1.05)
     entered, _ = reversal.follow(State(), points[: len(before)])
-    in_full, in_outline = (reversal.follow(entered, part)[0] for part in (middle, reversal.outline(iter(middle))))
+    outline = [middle[place] for place in reversal.outline(np.array(inside, float))]
+    in_full, in_outline = (reversal.follow(entered, part)[0] for part in (middle, outline))
     assert reversal.follow(in_full, rest)[1] == reversal.follow(in_outline, rest)[1]
+
+
+def test_a_long_slice_passes_on_only_a_few_rows():
+    noise = np.random.default_rng(6).standard_normal(100_000)
+    bouncing = np.tile([100, 105.1], 50_000)
+    for prices in (bouncing, bouncing + noise / 100, np.exp(np.cumsum(noise / 500)), np.geomspace(1, 1e9, 100_000)):
+        assert len(Reversal(0.95, 1.05).outline(prices)) < 40
+        assert len(Reversal(0.95, 1.05).outline(prices[::-1])) < 40
