@@ -12,9 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotewell.functions.times import floor_div
+from quotewell.operators.joins import join_summary
+from quotewell.operators.sequences import with_running
+from quotewell.operators.slices import Series
 from quotewell.workspace import checkpointed
 
 _BLOCK_SERIES = 1024
@@ -73,20 +77,39 @@ class CorrelationSearch:
             .selectExpr("coin_name", "points.period AS periods", "points.value AS values")
             .where((F.size("periods") >= self.min_periods) & (F.array_min("values") < F.array_max("values")))
         )
-        extent = F.max(F.array_max("periods")) - F.min(F.array_min("periods")) + 1
-        n_series, n_periods = series.agg(F.count("*"), F.coalesce(extent, F.lit(1))).first()
-        per_block = min(self.block_series, math.ceil(_BLOCK_CELLS / n_periods))
-        n_blocks = max(1, math.ceil(n_series / per_block))
-        n_tasks = min(n_blocks**2, 16 * values.sparkSession.sparkContext.defaultParallelism)
+        n_periods = series.select(F.explode("periods")).distinct().count()
+        per_block = min(self.block_series, math.ceil(_BLOCK_CELLS / max(n_periods, 1)))
+        n_blocks = math.ceil(series.count() / per_block)
+        if n_blocks > 1:
+            copies = self._copied_to_partners(series, per_block)
+        else:
+            copies = series.withColumns({"block": F.lit(0), "partner": F.lit(0)})
+        n_tasks = min(max(n_blocks, 1) ** 2, 16 * values.sparkSession.sparkContext.defaultParallelism)
         return (
-            series.withColumn("block", F.pmod(F.hash("coin_name"), F.lit(n_blocks)))
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-            .withColumns({"row": F.least("block", "partner"), "column": F.greatest("block", "partner")})
+            copies.withColumns({"row": F.least("block", "partner"), "column": F.greatest("block", "partner")})
             .repartition(n_tasks, "row", "column")
             .groupBy("row", "column")
             .applyInArrow(work, schema)
         )
 
+    def _copied_to_partners(self, series: DataFrame, per_block: int) -> DataFrame:
+        """Give each series a `block` and copy it to every `partner` block that lived at the same time.
+
+        Blocks hold series that begin at like times, so coins of different eras never meet.
+        """
+        lives = series.withColumns({"first": F.array_min("periods"), "last": F.array_max("periods")})
+        numbered = with_running(Series.by_range(lives, [], ["first", "last", "coin_name"]), number=(F.sum, F.lit(1)))
+        blocked = checkpointed(numbered.withColumn("block", floor_div(F.col("number") - 1, per_block)))
+        blocks = blocked.groupBy("block").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+        def overlaps(other: Column) -> Column:
+            return F.least("last", other["last"]) - F.greatest("first", other["first"]) + 1 >= self.min_periods
+
+        with_all = blocks.withColumn("all", blocks.agg(F.collect_list(F.struct("*"))).scalar())
+        partners = with_all.select("block", F.filter("all", overlaps)["block"].alias("partners"))
+        joined = join_summary(blocked, partners, ["block"])
+        return joined.select(*series.columns, "block", F.explode("partners").alias("partner"))
+
     def _matches(self, tile: pa.Table) -> tuple[np.ndarray, ...]:
         """The row numbers of a tile's matches, lower one first, with their shared periods and correlation."""
         matrix = _as_matrix(tile["periods"].combine_chunks(), tile["values"].combine_chunks())

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotewell.operators.joins import salted_join
 from quotewell.workspace import checkpointed
 
 _MAX_CELLS = 65_536
@@ -57,7 +58,7 @@ class NeighbourSearch:
         by_similarity = [F.desc("similarity"), "match_group", "match_name"]
         best = _first(candidates, ["group", "name"], by_similarity, self.k, "place")
         per_vector = best.join(searchers, ["group", "name"]).drop("name")
-        return items.join(per_vector, ["group", "vector"]).select(
+        return salted_join(items, per_vector, ["group", "vector"], "inner", fan_out=self.k).select(
             "group", "name", "place", "match_group", "match_name", "similarity"
         )
 

@@ -6,6 +6,7 @@ from collections import defaultdict
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quotewell.operators.components import connected_components
@@ -93,3 +94,14 @@ def test_with_few_candidates_all_are_returned(spark, groups, n_matches):
     vectors = unit_vectors(len(groups), seed=9).tolist()
     items = frame(spark, [(group, str(n), vectors[n]) for n, group in enumerate(groups)], ITEMS)
     assert NeighbourSearch(5).run(items).count() == n_matches
+
+
+def test_stray_old_rows_cost_no_copies_and_different_eras_never_meet(spark):
+    def n_copies(search, series):
+        sizes = search._over_tiles(values_frame(spark, series), lambda tile: pa.table({"n": [len(tile)]}), "n long")
+        return sum(n for (n,) in sizes.collect())
+
+    eras = {f"coin-{n}": {100 * (n % 2) + t: float(t * n % 7 + t) for t in range(60)} for n in range(40)}
+    with_strays = eras | {"coin-0": {**eras["coin-0"], -490_000: 1.0}}
+    assert n_copies(CorrelationSearch(0.8, 48), with_strays) == 40
+    assert n_copies(CorrelationSearch(0.8, 48, block_series=10), with_strays) == 2 * 40
