@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotewell.sources.tables import read_prices, stream_table
+from quotewell.sources.tables import read_dated_prices, read_prices, stream_table
 from quotewell.streaming.alerts import MoveAlerts
 from quotewell.streaming.live import LiveAnalysis, LiveChart
 from quotewell.streaming.requests import NextQuotes, calls_and_prices
@@ -12,7 +12,7 @@ from quotewell.workspace import output_folder
 
 def live_analysis_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the main report current as messages arrive on top of the stored prices."""
-    job = LiveAnalysis(spark, output_folder(spark, "live-analysis", output), read_prices(spark, data_dir))
+    job = LiveAnalysis(spark, output_folder(spark, "live-analysis", output), read_dated_prices(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "price_messages"))
 
 

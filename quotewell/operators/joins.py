@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotewell.operators.slices import COIN
@@ -13,16 +13,28 @@ from quotewell.workspace import checkpointed
 _HOT_KEYS = 100_000
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = COIN, how: str = "inner") -> DataFrame:
-    """Join each of `rows` with the row of `summary` for its key.
+class Summary:
+    """A frame with one row per key, computed and measured. `figures` are aggregates taken in the same pass."""
 
-    The summary is computed first and measured. If it is small it is broadcast, and `rows` are not
-    shuffled at all. Otherwise both sides are shuffled, with the frequent keys spread over several tasks.
-    """
-    summary = checkpointed(summary)
-    if _measured_bytes(summary) <= BROADCAST_BYTES.of(rows.sparkSession):
-        return rows.join(F.broadcast(summary), list(keys), how)
-    return salted_join(rows, summary, keys, how)
+    def __init__(self, rows: DataFrame, *figures: Column) -> None:
+        self.rows = checkpointed(rows)
+        # The size as JSON counts long strings in full and errs on the large side.
+        n_bytes, *self.figures = self.rows.agg(F.expr("sum(octet_length(to_json(struct(*))))"), *figures).first()
+        self._is_small = (n_bytes or 0) <= BROADCAST_BYTES.of(rows.sparkSession)
+
+    def join(self, rows: DataFrame, keys: Sequence[str] = COIN, how: str = "inner") -> DataFrame:
+        """A small summary is broadcast, and `rows` are not shuffled at all.
+
+        Otherwise both sides are shuffled, with the frequent keys spread over several tasks.
+        """
+        if self._is_small:
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        return salted_join(rows, self.rows, keys, how)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = COIN, how: str = "inner") -> DataFrame:
+    """Join each of `rows` with the row of `summary` for its key, in the way that the summary's size allows."""
+    return Summary(summary).join(rows, keys, how)
 
 
 def salted_join(
@@ -47,8 +59,3 @@ def salted_join(
     spread = left.select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), n_salts).alias("_salt"))
     copies = right.select(*summary.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt"))
     return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _measured_bytes(rows: DataFrame) -> int:
-    """The size of `rows` as JSON, which counts long strings in full and errs on the large side."""
-    return rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0

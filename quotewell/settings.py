@@ -1,5 +1,9 @@
 """Size limits that a cluster can tune through its Spark configuration."""
 
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -24,3 +28,35 @@ BROADCAST_BYTES = Setting("spark.quotewell.broadcastBytes", 64 * 2**20)
 
 # The most input that a folder stream takes into one micro-batch.
 BATCH_BYTES = Setting("spark.quotewell.batchBytes", 8 * 2**30)
+
+# For how many further writes a version of a stream's keyed table stays readable.
+KEPT_VERSIONS = Setting("spark.quotewell.keptVersions", 32)
+
+# The most labelled examples that one direction model is grown on.
+TRAINING_EXAMPLES = Setting("spark.quotewell.trainingExamples", 200_000)
+
+_lock = threading.Lock()
+_n_users: Counter[tuple[int, str]] = Counter()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give an entry that the session leaves open a value for the length of a block.
+
+    Blocks of several threads may overlap. The entry is open again when the last of them has ended.
+    """
+    entry = spark._jsparkSession.hashCode(), key
+    with _lock:
+        is_ours = _n_users[entry] > 0 or spark.conf.get(key, None) is None
+        if is_ours:
+            _n_users[entry] += 1
+            spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _lock:
+            _n_users[entry] -= is_ours
+            if not _n_users[entry]:
+                del _n_users[entry]
+                if is_ours:
+                    spark.conf.unset(key)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotewell.operators.joins import join_summary
-from quotewell.schemas import PRICES
+from quotewell.schemas import PRICES, column_names, empty_table
 from quotewell.sources import files
-from quotewell.sources.tables import column_names, empty_table, read_folder
+from quotewell.sources.tables import read_folder
 
 _SCHEMA = f"batch_id bigint, {PRICES}"
 
@@ -21,8 +21,13 @@ class BatchStore:
     path: str
 
     def write_batch(self, prices: DataFrame, batch_id: int) -> None:
-        """Store one delivery of a batch. This method can be handed to `foreachBatch` as it is."""
-        self.write(prices.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        """Store one delivery of a batch. This method can be handed to `foreachBatch` as it is.
+
+        The delivery takes the place of the batch's own folder, so even an empty one clears a failed attempt.
+        """
+        files.claim_table(self.spark, self.path)
+        rows = prices.select(*column_names(PRICES)).hint("rebalance")
+        files.write_parquet(rows, f"{self.path}/batch_id={int(batch_id)}", replace=True)
 
     def write(self, batches: DataFrame) -> None:
         """Replace as a whole each batch that has rows in `batches`."""

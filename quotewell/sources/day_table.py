@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewell.functions.times import utc_date
-from quotewell.schemas import PRICE_KEY, PRICES
+from quotewell.schemas import PRICE_KEY, PRICES, column_names
 from quotewell.sources import files
 from quotewell.sources.spans import Span
-from quotewell.sources.tables import column_names
 
 _LAYOUT = ("price_date", "coin_name", "ts")
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotewell.settings import unless_set
+
 _TABLE_MARKER = "_quotewell_table"
 _COMPLETE_MARKER = "_complete"
 _TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
@@ -21,6 +23,13 @@ class NewFolder:
     def mark_complete(self) -> None:
         make_folder(self.spark, f"{self.path}/{_COMPLETE_MARKER}")
 
+    def hand_over(self, child: str, path: str) -> None:
+        """Move something that was written into this folder to a new path, where it appears all at once."""
+        system, location = _resolve(self.spark, path)
+        make_folder(self.spark, location.getParent().toString())
+        if system.exists(location) or not system.rename(_resolve(self.spark, f"{self.path}/{child}")[1], location):
+            raise OSError(f"could not publish {path}")
+
     def remove(self) -> None:
         system, location = _resolve(self.spark, self.path)
         system.delete(location, True)
@@ -37,11 +46,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    system, location = _resolve(spark, pattern)
-    return bool(system.globStatus(location))
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.isFile(location)
@@ -76,6 +80,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not write {path}")
 
 
+def read_line(spark: SparkSession, path: str) -> str:
+    """The first line of a small file."""
+    system, location = _resolve(spark, path)
+    decoder = getattr(spark._jvm, "java.io.InputStreamReader")(system.open(location), "UTF-8")
+    reader = getattr(spark._jvm, "java.io.BufferedReader")(decoder)
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
+
+
 def claim_table(spark: SparkSession, path: str) -> None:
     """Mark a new or empty folder as a table of this library, and refuse one that holds anything else.
 
@@ -90,20 +105,20 @@ def claim_table(spark: SparkSession, path: str) -> None:
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False) -> None:
-    """Append `rows` to a table, or with `replace` put them in place of the partitions that they fall into."""
-    if replace and not partition_by:
+    """Append `rows` to a table, or with `replace` put them in place of the partitions that they fall into.
+
+    Without `partition_by`, `replace` takes the path of one partition of a claimed table, which it can also empty.
+    """
+    table, _, partition = path.rpartition("/")
+    is_partition = "=" in partition and exists(rows.sparkSession, f"{table}/{_TABLE_MARKER}")
+    if replace and not (partition_by or is_partition):
         raise ValueError("only partitions can be replaced, never a whole table")
     writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     # Under the usual attempt number, the commit would also take in what a killed writer has left behind.
     writer = writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
-    settings = rows.sparkSession.conf
-    encoding = settings.get(_TIMESTAMP_ENCODING)
     # The default encoding has no statistics, so time filters could not skip row groups.
-    settings.set(_TIMESTAMP_ENCODING, "TIMESTAMP_MICROS")
-    try:
+    with unless_set(rows.sparkSession, _TIMESTAMP_ENCODING, "TIMESTAMP_MICROS"):
         writer.mode("overwrite" if replace else "append").parquet(path)
-    finally:
-        settings.set(_TIMESTAMP_ENCODING, encoding)
 
 
 def _resolve(spark: SparkSession, path: str):

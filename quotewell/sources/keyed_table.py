@@ -1,69 +1,70 @@
 """A Parquet table of events that streams can insert into and update, and that never holds a key twice.
 
-The table has one folder per UTC day and load, a load being one micro-batch of one stream. New keys are
-appended under the load that brings them, and an update rewrites only the folders that hold changed keys.
-A removed row stays behind, flagged as `is_removed`, until its folder is next rewritten.
-
-Writing a load again has no further effect, wherever its first attempt stopped. A table takes one writer
-at a time, and a reader that runs into a folder being rewritten has to try again.
+A load is one micro-batch of one stream. It reads only the files whose times it touches, rewrites only those
+that hold changed keys, and takes effect once, wherever an earlier attempt stopped. Small files of a like
+size are merged as they pile up, so a day has a few dozen of them at most, however many loads it took.
 """
 
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewell.functions.times import utc_date
-from quotewell.sources import files
+from quotewell.schemas import column_names
 from quotewell.sources.spans import Span
-from quotewell.sources.tables import column_names, empty_table
+from quotewell.sources.versions import DataFile, Version, VersionWriter, folder_of
 from quotewell.workspace import checkpointed
 
 # Given the stored and the incoming values of a key as structs, the values to keep.
 Resolve = Callable[[Column, Column], Column]
 
-_PARTITIONS = ("day", "load_id")
-_FOLDER = "concat(day, '/', load_id)"
+# A file with fewer rows is small. Small files are merged when this many writes have left some of one size.
+_FULL_ROWS = 2**20
+_MERGED_AT_ONCE = 8
 
 
-@dataclass(frozen=True)
 class KeyedTable:
-    """Rows of `schema`, unique by `key`. `time` names a timestamp that is fixed per key."""
+    """Rows of `schema`, unique by `key`. `time` names a timestamp that is fixed per key and never null."""
 
-    spark: SparkSession
-    path: str
-    schema: str
-    key: Sequence[str]
-    time: str = "ts"
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], time: str = "ts") -> None:
+        self.spark, self.path, self.schema, self.key, self.time = spark, path, schema, key, time
+        self._columns, self._writer = column_names(schema), VersionWriter(spark, path)
 
     def read(self, span: Span | None = None) -> DataFrame:
-        """All rows, or only those inside `span`."""
-        return self._scan(span).selectExpr(*self._columns)
+        """All rows, or only those inside `span`, as they are now. Later writes do not change the frame."""
+        return self._within(self._version(), span).select(*self._columns)
 
     def read_added(self, load_id: str, span: Span | None = None) -> DataFrame:
         """The rows whose keys the given load brought."""
-        return self._scan(span, load_id).selectExpr(*self._columns)
+        return self._within(self._version(), span).where(F.col("added_by") == load_id).select(*self._columns)
 
     def is_empty(self) -> bool:
-        """True if no row was ever written."""
-        return self._folders(None) is None
+        return not self._version().listings
 
     def has_finished(self, load_id: str) -> bool:
-        return files.exists(self.spark, f"{self.path}/_finished/{load_id}")
+        return load_id in self._version().loads
+
+    def last_load(self) -> str | None:
+        return next(reversed(self._version().loads), None)
 
-    def insert(self, rows: DataFrame, load_id: str, span: Span | None = None) -> None:
-        """Add those of `rows` whose key the table lacks. No file is ever replaced, so streams can read along.
+    def last_day(self) -> int | None:
+        """The epoch day of the newest row."""
+        return max(self._version().listings, default=None)
+
+    def insert(self, rows: DataFrame, load_id: str, span: Span | None = None, n_rows: int | None = None) -> int:
+        """Add those of `rows` whose key the table lacks, and return their number.
 
         `rows` hold each key once. `span` covers their times; without it the whole table is searched.
+        Giving their number, if it is known, saves sampling them.
         """
-        if self.has_finished(load_id):
-            return
-        files.claim_table(self.spark, self.path)
-        if self._folders(span):
-            rows = rows.alias("new").join(self._scan(span).alias("old"), self._same_key(), "anti")
-        self._write(self._placed(rows, F.lit(load_id), F.lit(False)))
-        self._finish(load_id)
+        version = self._version()
+        if load_id not in version.loads:
+            missing = rows.alias("new").join(self._within(version, span).alias("old"), self._same_key(), "anti")
+            stamped = missing.withColumns({"added_by": F.lit(load_id), "fresh": F.lit(True)})
+            version = self._load(version, stamped, n_rows, [], load_id)
+        return version.loads[load_id]
 
     def upsert(
         self,
@@ -72,89 +73,87 @@ class KeyedTable:
         span: Span | None = None,
         resolve: Resolve = lambda stored, incoming: incoming,
         remove: Column | bool = False,
-    ) -> None:
+    ) -> int:
         """Insert new keys and settle stored ones by `resolve`. Rows that meet `remove` delete their key."""
-        if self.has_finished(load_id):
-            return
-        if stage := files.last_complete(self.spark, self._stages(load_id)):
-            self._publish(f"{self._stages(load_id)}/{stage}", load_id)
-        elif self._folders(span):
-            changes = self._changes(rows.withColumn("_gone", F.lit(remove)), self._scan(span), load_id, resolve)
-            self._apply(checkpointed(changes), load_id, span)
-        else:
-            self.insert(checkpointed(rows.where(~F.lit(remove)).select(*self._columns)), load_id, span)
+        version = self._version()
+        if load_id in version.loads:
+            return version.loads[load_id]
+        nearby = version.files_within(span)
+        if not nearby:
+            return self.insert(checkpointed(rows.where(~F.lit(remove)).select(*self._columns)), load_id, span)
+        stored = self._within(version, span, nearby)
+        changes = checkpointed(self._changes(rows.withColumn("_gone", F.lit(remove)), stored, load_id, resolve))
+        n_changed = dict(changes.groupBy("file").count().collect())
+        touched = [file for file in nearby if file.name in n_changed]
+        kept = self._within(version, None, touched).alias("old").join(changes.alias("new"), self._same_key(), "anti")
+        # Rows that have just changed often change again, so they get files of their own.
+        fresh = changes.where("NOT _gone").withColumn("fresh", F.lit(True))
+        rewritten = fresh.unionByName(kept.withColumn("fresh", F.lit(False)), allowMissingColumns=True)
+        n_rows = n_changed.get(None, 0) + sum(file.n_rows for file in touched)
+        return self._load(version, rewritten, n_rows, touched, load_id).loads[load_id]
+
+    def compact(self, span: Span | None = None) -> None:
+        """Merge all the small files of each day, or of each day that `span` touches."""
+        version = self._version()
+        small = [_small(version.files_of(day)) for day in version.days_within(span)]
+        self._merge(version, [file for of_day in small if len(of_day) > 1 for file in of_day])
 
     def _changes(self, rows: DataFrame, stored: DataFrame, load_id: str, resolve: Resolve) -> DataFrame:
-        """The rows that differ from what is stored, each placed in the folder that holds or gets its key."""
+        """The rows that differ from what is stored, each with the `file` that holds its key, if any does."""
         names = [name for name in self._columns if name not in self.key]
         old, new = (F.struct(*(f"{side}.{name}" for name in names)) for side in ("old", "new"))
-        home, gone = F.col("old.load_id"), F.col("_gone")
+        is_new, gone = F.isnull("old.file"), F.col("_gone")
         joined = rows.alias("new").join(stored.alias("old"), self._same_key(), "left")
-        # A key that is already stored under this load was written by an earlier attempt.
-        changed = joined.withColumn("_values", F.when(home.isNull(), new).otherwise(resolve(old, new))).where(
-            F.when(home.isNull(), ~gone).otherwise((home != load_id) & (gone | ~old.eqNullSafe(F.col("_values"))))
+        changed = joined.withColumn("_values", F.when(is_new, new).otherwise(resolve(old, new))).where(
+            F.when(is_new, ~gone).otherwise(gone | ~old.eqNullSafe(F.col("_values")))
+        )
+        added_by = F.coalesce("old.added_by", F.lit(load_id)).alias("added_by")
+        return changed.select(*(f"new.{name}" for name in self.key), "_values.*", gone, added_by, "old.file")
+
+    def _load(
+        self, old: Version, rows: DataFrame, n_rows: int | None, replaced: list[DataFile], load_id: str
+    ) -> Version:
+        written, n_added = self._write(rows, n_rows, load_id) if n_rows != 0 else ([], 0)
+        version = self._writer.commit(old, written, replaced, {load_id: n_added})
+        self._merge(version, [file for day in {each.day for each in written} for file in _piled(version.files_of(day))])
+        return version
+
+    def _merge(self, version: Version, small: list[DataFile]) -> None:
+        if small:
+            rows = self._within(version, None, small).withColumn("fresh", F.lit(False))
+            self._writer.commit(version, self._write(rows, sum(file.n_rows for file in small))[0], small, {})
+
+    def _write(self, rows: DataFrame, n_rows: int | None, load_id: str = "") -> tuple[list[DataFile], int]:
+        """Write rows in even ranges of time. Returns the files, and how many of their keys the load brought."""
+        partitions = ["day", "fresh"]
+        n_tasks = [] if n_rows is None else [max(n_rows // (2 * _FULL_ROWS), 1)]
+        laid_out = (
+            rows.select(*self._columns, "added_by", utc_date(self.time).alias("day"), "fresh")
+            .repartitionByRange(*n_tasks, *partitions, self.time, F.hash(*self.key))
+            .sortWithinPartitions(*partitions, self.time)
         )
-        flat = changed.select(*(f"new.{name}" for name in self.key), "_values.*", gone, home.alias("_home"))
-        return self._placed(flat, F.coalesce("_home", F.lit(load_id)), gone)
-
-    def _apply(self, changes: DataFrame, load_id: str, span: Span | None) -> None:
-        is_update = dict(changes.groupBy(F.expr(_FOLDER)).agg(F.bool_or(F.col("load_id") != load_id)).collect())
-        if not any(is_update.values()):
-            if is_update:
-                self._write(changes)
-            self._finish(load_id)
-            return
-        # A folder is rewritten with all its rows, also those outside the span.
-        touched = self._scan(span and span.whole_days()).where(F.expr(_FOLDER).isin(*is_update))
-        kept = touched.alias("old").join(changes.alias("new"), self._same_key(), "anti")
-        # Replacing a folder is not atomic. Its new content is saved first, so that a restart can finish the job.
-        stage = files.NewFolder(self.spark, self._stages(load_id))
-        files.write_parquet(changes.unionByName(kept), stage.path)
-        stage.mark_complete()
-        self._publish(stage.path, load_id)
-        stage.remove()
-
-    def _publish(self, stage: str, load_id: str) -> None:
-        self._write(self.spark.read.schema(self._stored_schema).parquet(stage), replace=True)
-        self._finish(load_id)
-
-    def _finish(self, load_id: str) -> None:
-        files.make_folder(self.spark, f"{self.path}/_finished/{load_id}")
-
-    def _stages(self, load_id: str) -> str:
-        return f"{self.path}/_staged/{load_id}"
-
-    def _write(self, rows: DataFrame, replace: bool = False) -> None:
-        """Ranges of time give a small load one file per day, and share a large one evenly among the tasks."""
-        order = [*_PARTITIONS, self.time]
-        laid_out = rows.repartitionByRange(*order, F.hash(*self.key)).sortWithinPartitions(*order)
-        files.write_parquet(laid_out, self.path, _PARTITIONS, replace)
-
-    def _placed(self, rows: DataFrame, load_id: Column, is_removed: Column) -> DataFrame:
-        day = utc_date(self.time).alias("day")
-        return rows.select(*self._columns, is_removed.alias("is_removed"), day, load_id.alias("load_id"))
-
-    def _scan(self, span: Span | None, load_id: str | None = None) -> DataFrame:
-        folders = self._folders(span, load_id)
-        if folders is None:
-            return empty_table(self.spark, self._stored_schema)
-        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
-        rows = reader.parquet(folders).where("NOT is_removed")
-        return rows if span is None else rows.where(span.holds(self.time))
-
-    def _folders(self, span: Span | None, load_id: str | None = None) -> str | None:
-        """A pattern for the folders to read, if there are any. It keeps Spark from listing the whole table."""
-        days = "*" if span is None else "{" + ",".join(day.isoformat() for day in span.days) + "}"
-        pattern = f"{self.path}/day={days}" + (f"/load_id={load_id}" if load_id else "")
-        return pattern if files.any_match(self.spark, pattern) else None
+        time = F.unix_micros(self.time)
+        figures = F.min(time), F.max(time), F.count("*"), F.count_if(F.col("added_by") == load_id)
+        written = self._writer.write(laid_out, partitions).groupBy("file").agg(*figures).collect()
+        return [DataFile(*file[:-1]) for file in written], sum(file[-1] for file in written)
+
+    def _within(self, version: Version, span: Span | None, chosen: list[DataFile] | None = None) -> DataFrame:
+        rows = version.scan(version.files_within(span) if chosen is None else chosen, f"{self.schema}, added_by string")
+        return (rows if span is None else rows.where(span.holds(self.time))).select(*self._columns, "added_by", "file")
+
+    def _version(self) -> Version:
+        return Version.newest(self.spark, self.path)
 
     def _same_key(self) -> Column:
         return F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in self.key))
 
-    @property
-    def _columns(self) -> list[str]:
-        return column_names(self.schema)
 
-    @property
-    def _stored_schema(self) -> str:
-        return f"{self.schema}, is_removed boolean, day date, load_id string"
+def _small(listed: list[DataFile]) -> list[DataFile]:
+    return [file for file in listed if file.n_rows < _FULL_ROWS]
+
+
+def _piled(listed: list[DataFile]) -> list[DataFile]:
+    """The small files of each size that enough writes have left. A row is thus merged only once per size."""
+    sizes = {file: int(math.log(file.n_rows, _MERGED_AT_ONCE)) for file in _small(listed)}
+    writes = [size for size, _ in {(size, folder_of(file.name)) for file, size in sizes.items()}]
+    return [file for file, size in sizes.items() if writes.count(size) >= _MERGED_AT_ONCE]

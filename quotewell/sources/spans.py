@@ -15,6 +15,12 @@ STEP = 10 * MINUTE
 # Beyond this many ranges the shortest gaps between them are bridged, which keeps filters cheap.
 _MOST_RANGES = 32
 
+# Some 146,000 years, which stands for an open end.
+_FOREVER = 2**62
+
+# The column by which a price table at rest is divided.
+PRICE_DATE = "price_date"
+
 
 @dataclass(frozen=True)
 class Span:
@@ -37,6 +43,15 @@ class Span:
         ends = [first, *(end for gap in sorted(longest) for end in gap), reached]
         return cls(tuple(zip(ends[::2], ends[1::2])))
 
+    @classmethod
+    def since(cls, first: int) -> "Span":
+        return cls(((first, _FOREVER),))
+
+    @classmethod
+    def through(cls, last: int | None) -> "Span":
+        """All time up to and including `last`; none if that is None."""
+        return cls() if last is None else cls(((-_FOREVER, last + 1),))
+
     @classmethod
     def of_steps(cls, steps: Iterable[int]) -> "Span":
         return cls.covering((step * micros(STEP), (step + 1) * micros(STEP)) for step in steps)
@@ -53,6 +68,10 @@ class Span:
     def __or__(self, other: "Span") -> "Span":
         return Span.covering(self.ranges + other.ranges)
 
+    def meets(self, first: int, last: int) -> bool:
+        """True if the span holds any time from `first` through `last`."""
+        return any(start <= last and first < end for start, end in self.ranges)
+
     def widened(self, before: timedelta = timedelta(0), after: timedelta = timedelta(0)) -> "Span":
         return Span.covering((start - micros(before), end + micros(after)) for start, end in self.ranges)
 
@@ -71,3 +90,11 @@ class Span:
             f"{time} >= timestamp_micros({start}) AND {time} < timestamp_micros({end})" for start, end in self.ranges
         ]
         return F.expr(" OR ".join(tests) or "false")
+
+    def cut(self, prices: DataFrame) -> DataFrame:
+        """The prices inside the span. If they come with a `price_date`, it prunes folders and is dropped."""
+        if PRICE_DATE in prices.columns:
+            days = [(start // micros(DAY), end // micros(DAY) - 1) for start, end in self.whole_days().ranges]
+            tests = [f"{PRICE_DATE} BETWEEN date_from_unix_date({a}) AND date_from_unix_date({b})" for a, b in days]
+            prices = prices.where(" OR ".join(tests) or "false").drop(PRICE_DATE)
+        return prices.where(self.holds("ts"))

@@ -9,8 +9,8 @@ from collections import deque
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotewell.schemas import column_names, empty_table
 from quotewell.sources import files
-from quotewell.sources.tables import column_names, empty_table
 
 # Superseded versions stay for this many batches, for the readers that are still on them.
 _KEPT_VERSIONS = 8

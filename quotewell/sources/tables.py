@@ -1,13 +1,17 @@
 """Reading the input tables, as batches or as streams, with their declared schemas."""
 
 import re
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewell.schemas import TABLES
+from quotewell.functions.times import DAY, EPOCH, micros
+from quotewell.schemas import PRICES, TABLES, column_names
 from quotewell.settings import BATCH_BYTES
 from quotewell.sources import files
+from quotewell.sources.spans import PRICE_DATE, Span
+from quotewell.sources.versions import Version
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,7 +29,39 @@ def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "price_history")
+    return read_dated_prices(spark, data_dir).drop(PRICE_DATE)
+
+
+def read_dated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_price_folder(spark, table_path(data_dir, "price_history"))
+
+
+def read_price_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Plain Parquet files, or the current version of a table that ingest writes.
+
+    A table that is divided by day keeps its `price_date`, by which `Span.cut` prunes it.
+    """
+    if version := Version.newest(spark, path):
+        rows = version.scan(version.files_within(None), PRICES).withColumnRenamed("day", PRICE_DATE)
+    else:
+        rows = spark.read.schema(PRICES).parquet(path)
+    return rows.select(*column_names(PRICES), *{PRICE_DATE}.intersection(rows.columns))
+
+
+def read_newest_prices(spark: SparkSession, data_dir: str, count: int, condition: Column | bool = True) -> DataFrame:
+    """The prices that meet `condition`, from only as many of the last days as hold `count` of them.
+
+    The days are doubled until there are enough, so the search ends at the first day if need be.
+    """
+    path = table_path(data_dir, "price_history")
+    prices = read_price_folder(spark, path).where(F.lit(condition))
+    days, n_days = _days_of(spark, path) if PRICE_DATE in prices.columns else [], 1
+    while n_days < len(days):
+        recent = Span.since(days[-n_days] * micros(DAY)).cut(prices)
+        if recent.count() >= count:
+            return recent
+        n_days *= 2
+    return prices.drop(PRICE_DATE)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +70,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_folder(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files as a stream, oldest first. A backlog is taken in batches of bounded size."""
+    if Version.newest(spark, path):
+        raise ValueError(f"{path} is compacted by the stream that writes it, so its files cannot be streamed")
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch is None:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
@@ -45,11 +83,9 @@ def stream_folder(spark: SparkSession, path: str, schema: str, files_per_batch:
     return reader.parquet(path)
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A frame that the optimizer knows to be empty, so that joins with it cost nothing."""
-    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
-
-
-def column_names(schema: str) -> list[str]:
-    """The names in a schema whose columns have simple types."""
-    return [column.split()[0] for column in schema.split(",")]
+def _days_of(spark: SparkSession, path: str) -> list[int]:
+    """The sorted epoch days of a price table that is divided by day."""
+    if version := Version.newest(spark, path):
+        return sorted(version.listings)
+    folders = [name.split("=")[1] for name in files.children(spark, path) if name.startswith(f"{PRICE_DATE}=")]
+    return sorted((date.fromisoformat(day) - EPOCH.date()).days for day in folders)

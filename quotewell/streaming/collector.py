@@ -4,14 +4,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotewell.operators.joins import join_summary
 from quotewell.plans.messages import TOPIC, TOPIC_PARTITIONS
 from quotewell.plans.snapshots import to_messages
 from quotewell.schemas import MESSAGES
 from quotewell.sources import files
 from quotewell.sources.spans import Span
-from quotewell.sources.tables import stream_folder
+from quotewell.sources.tables import read_folder, stream_folder
 from quotewell.streaming.job import StreamJob
-from quotewell.workspace import checkpointed
+from quotewell.workspace import cached
+
+_POLL = ["snapshot_id"]
 
 
 class Collector(StreamJob):
@@ -30,23 +33,31 @@ class Collector(StreamJob):
     ) -> None:
         super().__init__(spark, destination)
         self.topic, self.n_partitions, self.forward = topic, n_partitions, forward
-        self.messages = self.keyed_table(topic, MESSAGES, ["msg_offset", "msg_key"])
+        self.path = f"{destination}/{topic}"
+        self.polls = self.keyed_table(f"{topic}.polls", "snapshot_id bigint, polled_at timestamp", _POLL, "polled_at")
 
     def prepare(self) -> None:
-        files.claim_table(self.spark, self.messages.path)
+        files.claim_table(self.spark, self.path)
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
-        messages = checkpointed(to_messages(batch, self.topic, self.n_partitions))
-        span = Span.of(messages)
-        if not span:
-            return
-        self.messages.insert(messages, load_id, span)
+        """The topic is only ever added to, a whole batch at a time. A small table tells which polls are new."""
+        with cached(batch.select("snapshot_id", "polled_at").distinct()) as polls:
+            span = Span.of(polls, "polled_at")
+            if not span or not self.polls.insert(polls, load_id, span):
+                return
+        published = f"{self.path}/day={span.days[-1]}/load_id={load_id}"
+        if not files.exists(self.spark, published):
+            new = join_summary(batch, self.polls.read_added(load_id, span).select(*_POLL), _POLL, "semi")
+            draft = files.NewFolder(self.spark, self.destination, "_draft-")
+            files.write_parquet(to_messages(new, self.topic, self.n_partitions), f"{draft.path}/messages")
+            draft.hand_over("messages", published)
+            draft.remove()
         if self.forward:
-            self.forward(self.messages.read_added(load_id, span))
+            self.forward(read_folder(self.spark, published, MESSAGES))
 
     def read(self) -> DataFrame:
-        return self.messages.read()
+        return read_folder(self.spark, self.path, MESSAGES)
 
     def subscribe(self) -> DataFrame:
         """The published messages as a stream."""
-        return stream_folder(self.spark, self.messages.path, MESSAGES)
+        return stream_folder(self.spark, self.path, MESSAGES)

@@ -1,9 +1,10 @@
 """The stream processor: from raw messages to a keyed price table and a quarantine."""
 
-import json
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,7 @@ from pyspark.sql import functions as F
 from quotewell.functions.times import period_no
 from quotewell.plans.messages import accepted, first_per_key, inspect, rejected
 from quotewell.schemas import LOG_POSITION, PRICE_KEY, PRICES
-from quotewell.sources import files
-from quotewell.sources.json_lines import read_records
+from quotewell.sources.keyed_table import KeyedTable
 from quotewell.sources.spans import STEP, Span
 from quotewell.sources.state_table import StateTable
 from quotewell.streaming.job import SEED, StreamJob
@@ -23,14 +23,40 @@ log = logging.getLogger(__name__)
 
 LOGGED_PRICES = f"{PRICES}, msg_partition int, msg_offset bigint"
 QUARANTINE = "msg_partition int, msg_offset bigint, ts timestamp, msg_key binary, msg_value binary, reason string"
-REPORTS = "load_id string, n_read bigint, n_stored bigint, n_rejected bigint"
+REPORTS = (
+    "load_id string, n_read bigint, n_stored bigint, n_rejected bigint, "
+    "first_ts timestamp, last_ts timestamp, arrived_at timestamp"
+)
+
+
+class BatchReport(NamedTuple):
+    """A batch's records, new keys and rejects, the time range of its valid records, and its greatest time."""
+
+    load_id: str
+    n_read: int
+    n_stored: int
+    n_rejected: int
+    first_ts: int | None
+    last_ts: int | None
+    arrived_at: int | None
+
+    def as_row(self, spark: SparkSession) -> DataFrame:
+        counts, times = ([F.lit(value).cast("long") for value in values] for values in (self[1:4], self[4:]))
+        row = spark.range(1, numPartitions=1).select(F.lit(self.load_id), *counts, *map(F.timestamp_micros, times))
+        return row.toDF(*self._fields)
+
+
+@dataclass(frozen=True)
+class StoredBatch(Arrival):
+    report: BatchReport
 
 
 class Ingest(StreamJob):
     """Stores one price per (ts, coin_name): that of the lowest log position, whenever it arrives.
 
     The table starts as a copy of `history`, if given. Those rows have no log position and never change.
-    `forward` is also given each batch's new prices, for example to append them to a database.
+    `forward` is also given each batch's new prices, for example to append them to a database. The table
+    lies in the destination unless `table` names another folder, such as the one that the reports read.
     """
 
     def __init__(
@@ -39,15 +65,15 @@ class Ingest(StreamJob):
         destination: str,
         history: DataFrame | None = None,
         forward: Callable[[DataFrame], None] | None = None,
+        table: str | None = None,
     ) -> None:
         super().__init__(spark, destination)
         self.history, self.forward = history, forward
-        self.prices = self.keyed_table("prices", LOGGED_PRICES, PRICE_KEY)
+        self.prices = KeyedTable(spark, table or f"{destination}/prices", LOGGED_PRICES, PRICE_KEY)
         self.quarantine = self.keyed_table("quarantine", QUARANTINE, [*LOG_POSITION, "msg_key"])
-        self._reports = f"{destination}/reports"
+        self.reports = self.keyed_table("reports", REPORTS, ["load_id"], "arrived_at")
 
     def prepare(self) -> None:
-        files.make_folder(self.spark, self._reports)
         if self.history is not None:
             unlogged = {"msg_partition": F.lit(None).cast("int"), "msg_offset": F.lit(None).cast("long")}
             self.prices.insert(self.history.withColumns(unlogged), SEED)
@@ -57,27 +83,39 @@ class Ingest(StreamJob):
             pass
 
     @contextmanager
-    def storing(self, batch: DataFrame, load_id: str) -> Iterator[Arrival]:
+    def storing(self, batch: DataFrame, load_id: str) -> Iterator[StoredBatch]:
         """Store a batch, then keep its decoded prices at hand for a job that builds on the table."""
-        invalid = F.isnotnull("reason")
+        invalid, time = F.isnotnull("reason"), F.unix_micros("ts")
         raw_if_invalid = {name: F.when(invalid, F.col(name)) for name in ("msg_key", "msg_value")}
         with cached(inspect(batch).withColumns(raw_if_invalid)) as records:
-            profile = records.groupBy(invalid, period_no("ts", STEP)).count().collect()
-            good = {step: count for is_invalid, step, count in profile if not is_invalid}
-            bad = {step: count for is_invalid, step, count in profile if is_invalid}
-            arrival, n_stored = Arrival(accepted(records), Span.of_steps(good)), 0
-            if bad:
-                self.quarantine.insert(rejected(records), load_id, Span.of_steps(bad))
+            steps = (
+                records.groupBy(invalid.alias("invalid"), period_no("ts", STEP).alias("number"))
+                .agg(F.count("*").alias("n"), F.min(time).alias("first"), F.max(time).alias("last"))
+                .collect()
+            )
+            good, bad = ([step for step in steps if step.invalid == which] for which in (False, True))
+            prices, span, n_stored = accepted(records), Span.of_steps(step.number for step in good), 0
+            if n_rejected := sum(step.n for step in bad):
+                self.quarantine.insert(
+                    rejected(records), load_id, Span.of_steps(step.number for step in bad), n_rejected
+                )
             if good:
-                self.prices.upsert(first_per_key(arrival.prices), load_id, arrival.span, _lowest_position)
-                added = self.prices.read_added(load_id, arrival.span).drop(*LOG_POSITION)
-                n_stored = added.count()
+                n_stored = self.prices.upsert(first_per_key(prices), load_id, span, _lowest_position)
                 if self.forward:
-                    self.forward(added)
-            if profile:
-                n_rejected = sum(bad.values())
-                self._report(load_id, n_read=sum(good.values()) + n_rejected, n_stored=n_stored, n_rejected=n_rejected)
-            yield arrival
+                    self.forward(self.prices.read_added(load_id, span).drop(*LOG_POSITION))
+            report = BatchReport(
+                load_id,
+                sum(step.n for step in steps),
+                n_stored,
+                n_rejected,
+                min((step.first for step in good), default=None),
+                max((step.last for step in good), default=None),
+                max((step.last for step in steps), default=None),
+            )
+            if steps:
+                log.info("ingested %s", report)
+                self.reports.insert(report.as_row(self.spark), load_id, Span(), n_rows=1)
+            yield StoredBatch(prices, span, report)
 
     def read(self) -> DataFrame:
         return self.prices.read().drop(*LOG_POSITION)
@@ -88,14 +126,8 @@ class Ingest(StreamJob):
         return self.prices.read().withColumn("origin", origin).drop(*LOG_POSITION)
 
     def read_reports(self) -> DataFrame:
-        """Per batch, the records read, the new keys stored and the records rejected."""
-        return read_records(self.spark, self._reports, REPORTS)
-
-    def _report(self, load_id: str, **counts: int) -> None:
-        line, path = json.dumps({"load_id": load_id, **counts}), f"{self._reports}/{load_id}.json"
-        log.info("ingested %s", line)
-        if not files.exists(self.spark, path):
-            files.write_text(self.spark, path, f"{line}\n")
+        """A row per batch with the figures of `BatchReport`."""
+        return self.reports.read()
 
 
 def starting_at(

@@ -1,9 +1,10 @@
 """What a live dashboard shows: each coin's analysis and its rolling chart."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewell.functions.times import shifted
+from quotewell.operators.joins import Summary
 from quotewell.operators.ranking import newest_points
 from quotewell.plans.analysis import HORIZONS, Horizons, anchor_lookups, anchored, change_names, figures
 from quotewell.plans.charts import CHART_POINTS
@@ -47,10 +48,22 @@ class LiveAnalysis(StreamJob):
         with self.ingest.storing(batch, load_id) as arrival:
             if not arrival.span:
                 return
-            arrived = arrival.prices.groupBy("coin_name").agg(F.max("ts").alias("arrived_ts"))
-            before = checkpointed(arrived.join(self.report.read(), "coin_name", "left"))
-        span = arrival.span | self._passed_over(before)
-        candidates = self._stored(span).unionByName(self._remembered(before).where(~span.holds("ts")))
+            ends = F.min("ts").alias("earliest_ts"), F.max("ts").alias("arrived_ts")
+            arrived = arrival.prices.groupBy("coin_name").agg(*ends).join(self.report.read(), "coin_name", "left")
+            before = checkpointed(arrived.withColumn("passed", self._passed_over()))
+        span = arrival.span | Span.of(before.select(F.inline("passed")), "first", through="last")
+        own_rows = F.struct(F.col("earliest_ts").alias("first"), F.col("arrived_ts").alias("last"))
+        needs = Summary(before.select("coin_name", F.array_append("passed", own_rows).alias("stretches")))
+        is_reread = span.holds("ts") & F.exists("stretches", lambda one: F.col("ts").between(one["first"], one["last"]))
+
+        def reread(prices: DataFrame, wanted: bool = True) -> DataFrame:
+            return needs.join(prices).where(is_reread == wanted).drop("stretches")
+
+        stored = reread(self.ingest.prices.read(span).drop(*LOG_POSITION))
+        if self.history is not None:
+            known = reread(span.cut(self.history))
+            stored = known.unionByName(stored.join(known, list(PRICE_KEY), "anti"))
+        candidates = stored.unionByName(reread(self._remembered(before), wanted=False))
         latest = before.select("coin_name", F.greatest("arrived_ts", "latest_ts").alias("latest_ts"))
         after = anchored(candidates, self.horizons, latest=latest).select("*", *figures(self.horizons))
         self.report.upsert(after, before, load_id)
@@ -58,29 +71,21 @@ class LiveAnalysis(StreamJob):
     def read(self) -> DataFrame:
         return self.report.read().select("coin_name", "latest_ts", *self._figures)
 
-    def _passed_over(self, before: DataFrame) -> Span:
-        """The stored stretches between the coins' old and new targets."""
+    def _passed_over(self) -> Column:
+        """A coin's stored stretches between its old and new targets. No other coin's rows are taken from them."""
         stretches = [
             F.struct(
-                shifted("latest_ts", -length).alias("old_target"),
-                F.least(shifted("arrived_ts", -length), "latest_ts").alias("new_target"),
+                shifted("latest_ts", -length).alias("first"),
+                F.least(shifted("arrived_ts", -length), "latest_ts").alias("last"),
             )
             for length in self.horizons.values()
         ]
-        moved = before.where("arrived_ts > latest_ts").select(F.inline(F.array(*stretches)))
-        return Span.of(moved, "old_target", through="new_target")
+        return F.filter(F.array(*stretches), lambda _: F.col("arrived_ts") > F.col("latest_ts"))
 
     def _remembered(self, before: DataFrame) -> DataFrame:
         rows = ", ".join(name for row in self._basis for name in row)
         return before.selectExpr("coin_name", f"stack({len(self._basis)}, {rows}) AS (ts, price_usd)")
 
-    def _stored(self, span: Span) -> DataFrame:
-        ingested = self.ingest.prices.read(span).drop(*LOG_POSITION)
-        if self.history is None:
-            return ingested
-        known = self.history.where(span.holds("ts"))
-        return known.unionByName(ingested.join(known, list(PRICE_KEY), "anti"))
-
 
 class LiveChart(StreamJob):
     """Keeps each coin's newest points from the message stream. The series themselves are the only state."""

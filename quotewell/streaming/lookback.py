@@ -1,7 +1,8 @@
 """Finding the few stored prices that a micro-batch needs, although a lookup may reach back without limit.
 
 An index holds each coin's last row of every hour. The last price at or before some moment either lies in
-that moment's hour or is one of those rows, so a lookup needs one hour of the table and the index.
+that moment's hour or is one of those rows, so a lookup needs one hour of the table and the index. Each
+coin's last days of the index are kept as state, and the whole index is only read for rows later than that.
 """
 
 from collections.abc import Collection
@@ -14,13 +15,19 @@ from pyspark.sql import functions as F
 
 from quotewell.functions.times import HOUR, period_no, period_start
 from quotewell.operators.joins import join_summary
-from quotewell.schemas import PRICES
+from quotewell.operators.ranking import newest_points
+from quotewell.schemas import PRICES, column_names
 from quotewell.sources.keyed_table import KeyedTable
 from quotewell.sources.spans import STEP, Span
+from quotewell.sources.state_table import StateTable
 from quotewell.streaming.received import receiving
 from quotewell.workspace import checkpointed
 
 _HOUR_KEY = ["coin_name", "hour_start"]
+_HOURS = f"hour_start timestamp, {PRICES}"
+
+# Rows up to about this many hours late are served from the state.
+_LATE_HOURS = 48
 
 
 class HourIndex:
@@ -31,9 +38,10 @@ class HourIndex:
 
     def __init__(self, prices: KeyedTable, lookbacks: Collection[timedelta], uses_previous_row: bool = False) -> None:
         self.prices, self.lookbacks, self.uses_previous_row = prices, lookbacks, uses_previous_row
-        self.hours = KeyedTable(
-            prices.spark, f"{prices.path}_by_hour", f"hour_start timestamp, {PRICES}", _HOUR_KEY, "hour_start"
-        )
+        self.hours = KeyedTable(prices.spark, f"{prices.path}_by_hour", _HOURS, _HOUR_KEY, "hour_start")
+        self.recent = StateTable(prices.spark, f"{prices.path}_last_hours", f"{_HOURS}, point_no int")
+        # This many index rows before an arrival hold the previous row and all that lookups from there can find.
+        self._n_before = max(lookbacks) // HOUR + 4
 
     def receive(self, batch: DataFrame, load_id: str) -> tuple[DataFrame, Span]:
         """Store and index a batch of prices, and return the rows to work on, as `around_arrivals` does."""
@@ -54,6 +62,10 @@ class HourIndex:
         )
         hours = None if span is None else span.widened(before=HOUR)
         self.hours.upsert(last_rows, load_id, hours, lambda old, new: F.when(new.ts >= old.ts, new).otherwise(old))
+        indexed = self.hours.read(hours)
+        coins = indexed.select("coin_name").distinct()
+        earlier = self.recent.read().drop("point_no").join(coins, "coin_name", "semi").join(indexed, _HOUR_KEY, "anti")
+        self.recent.upsert(newest_points(earlier.unionByName(indexed), self._n_before + _LATE_HOURS), coins, load_id)
 
     def around_arrivals(self, arrived: DataFrame) -> tuple[DataFrame, Span]:
         """The rows whose result may have changed through `arrived`, with enough others to work it out again.
@@ -61,8 +73,7 @@ class HourIndex:
         `affected` marks the former, and the returned span covers them.
         """
         touched = _with_hour(arrived).select(*_HOUR_KEY, F.lit(True).alias("touched")).distinct()
-        indexed = self.hours.read().join(touched.select("coin_name").distinct(), "coin_name", "semi")
-        hours = checkpointed(self._marked(indexed.join(touched, _HOUR_KEY, "left")))
+        hours = checkpointed(self._marked(self._index_around(touched).join(touched, _HOUR_KEY, "left")))
 
         needed = hours.where("needed").select(*_HOUR_KEY, "affected")
         in_full = join_summary(_with_hour(self.prices.read(_span_of(needed))), needed, _HOUR_KEY)
@@ -70,6 +81,19 @@ class HourIndex:
         rows = in_full.select(*columns).union(hours.where("NOT needed").select(*columns))
         return rows, _span_of(hours.where("affected"))
 
+    def _index_around(self, touched: DataFrame) -> DataFrame:
+        """For each touched coin its recent index rows, or all if the recent ones do not reach back far enough."""
+        earliest = touched.groupBy("coin_name").agg(F.min("hour_start").alias("earliest"))
+        coin = Window.partitionBy("coin_name")
+        is_cut = F.count("*").over(coin) == self._n_before + _LATE_HOURS
+        is_short = F.count_if(F.col("hour_start") < F.col("earliest")).over(coin) < self._n_before
+        recent = checkpointed(self.recent.read().join(earliest, "coin_name").withColumn("late", is_cut & is_short))
+        in_time = recent.where("NOT late").select(*column_names(_HOURS))
+        late_coins = recent.where("late AND point_no = 1").select("coin_name")
+        if late_coins.isEmpty():
+            return in_time
+        return in_time.unionByName(join_summary(self.hours.read(), late_coins, how="semi"))
+
     def _marked(self, hours: DataFrame) -> DataFrame:
         """From the `touched` hours, mark those that are `affected` and those whose rows are all `needed`."""
         along = Window.partitionBy("coin_name").orderBy(period_no("hour_start", HOUR))

@@ -1,12 +1,14 @@
 """Scoring arriving prices with a saved direction model."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewell.functions.prices import usable_rows
+from quotewell.functions.times import MICROSECOND, shifted
 from quotewell.models.direction import FEATURE_SPANS, DirectionModel, with_features
 from quotewell.operators.extent import time_extent
 from quotewell.plans.upkeep import thin_out
+from quotewell.sources.spans import Span
 from quotewell.streaming.job import SEED, StreamJob
 from quotewell.streaming.lookback import HourIndex
 from quotewell.streaming.received import received_prices
@@ -16,10 +18,16 @@ class DirectionScores(StreamJob):
     """Keeps a score for every streamed price, and scores again the rows whose features a late price changes.
 
     `history` holds the prices before the stream. They feed the features, and only later rows are scored.
+    With `scored_from`, streamed rows before that time likewise only feed the features.
     """
 
     def __init__(
-        self, spark: SparkSession, destination: str, model_path: str, history: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        destination: str,
+        model_path: str,
+        history: DataFrame | None = None,
+        scored_from: Column | None = None,
     ) -> None:
         super().__init__(spark, destination)
         self.model = DirectionModel.load(spark, model_path)
@@ -29,21 +37,23 @@ class DirectionScores(StreamJob):
         self.scores = self.keyed_table(
             "scores", "coin_name string, ts timestamp, p_up double, predicted_up boolean", ["coin_name", "ts"]
         )
-        self._after_history = F.lit(True)
+        self.scored_from = scored_from
 
     def prepare(self) -> None:
         if self.history is not None and not self.index.hours.has_finished(SEED):
             # Features reach into older history only for a coin's last price there.
             self.prices.insert(thin_out(usable_rows(self.history), max(FEATURE_SPANS.values())), SEED)
             self.index.update(SEED)
-        history_end = time_extent(self.prices.read_added(SEED)).last
-        self._after_history = history_end.isNull() | (F.col("ts") > history_end)
+        if self.scored_from is None:
+            seeded = self.prices.read_added(SEED, None if self.prices.has_finished(SEED) else Span())
+            self.scored_from = shifted(time_extent(seeded).last, MICROSECOND)
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         rows, span = self.index.receive(usable_rows(batch), load_id)
         if not span:
             return
-        features = with_features(rows).where(F.col("affected") & self._after_history)
+        is_due = self.scored_from.isNull() | (F.col("ts") >= self.scored_from)
+        features = with_features(rows).where(F.col("affected") & is_due)
         self.scores.upsert(self.model.score(features), load_id, span)
 
     def read(self) -> DataFrame:

@@ -98,13 +98,13 @@ class FeedSpells(StreamJob):
         super().__init__(spark, destination)
         self.max_pause = max_pause
         self.ingest = Ingest(spark, destination)
-        self.spells = self.state_table(
-            "spells", "coin_name string, first_ts timestamp, last_ts timestamp, n_quotes bigint"
-        )
+        schema = "coin_name string, first_ts timestamp, last_ts timestamp, n_quotes bigint"
+        # Filed by their ends, the spells that a batch can extend or join are the table's newest rows.
+        self.spells = self.keyed_table("spells", schema, ["coin_name", "last_ts"], "last_ts")
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         with self.ingest.storing(batch, load_id) as arrival:
-            if not arrival.span:
+            if not arrival.span or self.spells.has_finished(load_id):
                 return
         # Quotes within one period of that length always share a spell, which bounds the rows per coin.
         fragments = checkpointed(
@@ -113,9 +113,12 @@ class FeedSpells(StreamJob):
             .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n_quotes"))
             .drop("period")
         )
-        coins = fragments.select("coin_name").distinct()
-        before = self.spells.read().join(coins, "coin_name", "semi")
-        self.spells.upsert(self._joined(before.unionByName(fragments)), coins, load_id)
+        span = Span.since(arrival.report.first_ts - micros(self.max_pause))
+        reach = fragments.groupBy("coin_name").agg(shifted(F.min("first_ts"), -self.max_pause).alias("reach"))
+        before = self.spells.read(span).join(reach, "coin_name").where("last_ts >= reach").drop("reach")
+        after = self._joined(before.unionByName(fragments))
+        changes = after.join(before.select(*self.spells.key), list(self.spells.key), "full")
+        self.spells.upsert(changes, load_id, span, remove=F.isnull("n_quotes"))
 
     def read(self) -> DataFrame:
         return self.spells.read()

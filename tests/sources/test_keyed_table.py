@@ -1,12 +1,15 @@
 """The table that streams insert into and update."""
 
+from contextlib import suppress
 from itertools import count
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from quotewell.sources import files
+from quotewell.settings import KEPT_VERSIONS
+from quotewell.sources import files, keyed_table
 from quotewell.sources.keyed_table import KeyedTable
 from quotewell.sources.spans import Span
 from tests.builders import at, frame
@@ -29,8 +32,8 @@ def added_up(stored, incoming):
     return F.struct((stored.total + incoming.total).alias("total"))
 
 
-def data_files(table):
-    return set(Path(table.path).glob("day=*/*/*.parquet"))
+def data_files(table, span=None):
+    return {Path(urlparse(file).path) for file in table.read(span).inputFiles()}
 
 
 def test_insert_keeps_stored_keys_even_null_ones(table, spark):
@@ -40,20 +43,19 @@ def test_insert_keeps_stored_keys_even_null_ones(table, spark):
     assert_same_rows(table.read_added("second"), [(at(), "b", 2)])
 
 
-def test_an_update_keeps_the_rows_of_its_folder_that_lie_outside_its_span(table):
+def test_an_update_keeps_the_rows_of_its_file_that_lie_outside_its_span(table):
     upsert(table, [(at(hours=1), "a", 1), (at(hours=20), "a", 1)], "first")
     upsert(table, [(at(hours=1), "a", 2)], "second")
     assert_same_rows(table.read(), [(at(hours=1), "a", 2), (at(hours=20), "a", 1)])
 
 
-def test_an_update_rewrites_only_the_folder_of_the_changed_key(table):
+def test_an_update_rewrites_only_the_file_of_the_changed_key(table):
     upsert(table, [(at(), "a", 1), (at(days=1), "a", 1)], "first")
+    [home] = [file for file in data_files(table) if "day=2025-03-03" in file.parts]
     upsert(table, [(at(), "b", 1)], "second")
     before = data_files(table)
     upsert(table, [(at(), "a", 2), (at(), "b", 1)], "third")
-    assert {file.parent.relative_to(table.path) for file in before ^ data_files(table)} == {
-        Path("day=2025-03-03/load_id=first")
-    }
+    assert before - data_files(table) == {home} and len(data_files(table)) == len(before)
 
 
 def test_a_removed_key_is_gone_and_can_come_back(table):
@@ -94,9 +96,9 @@ def test_a_load_counts_once_wherever_its_first_attempt_stopped(spark, tmp_path,
 def test_the_uncommitted_output_of_a_killed_writer_never_enters_the_table(table):
     upsert(table, [(at(), "a", 1)], "first")
     [file] = data_files(table)
-    left_behind = Path(table.path, "_temporary/0/task_202503030000_0001_m_000007", file.parent.relative_to(table.path))
-    left_behind.mkdir(parents=True)
-    (left_behind / "part-00007.parquet").write_bytes(file.read_bytes())
+    left_behind = file.parents[3] / "write=killed" / file.relative_to(file.parents[2])
+    left_behind.parent.mkdir(parents=True)
+    left_behind.write_bytes(file.read_bytes())
     upsert(table, [(at(), "b", 1)], "second")
     assert_same_rows(table.read(), [(at(), "a", 1), (at(), "b", 1)])
 
@@ -106,3 +108,48 @@ def test_a_folder_of_other_data_is_not_taken_over(spark, tmp_path):
     with pytest.raises(FileExistsError):
         upsert(KeyedTable(spark, str(tmp_path), SCHEMA, ["ts", "name"]), [(at(), "a", 1)], "first")
     assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_files_do_not_pile_up_and_a_load_opens_only_its_own_time(table, configure, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_MERGED_AT_ONCE", 3)
+    configure(KEPT_VERSIONS.key, 2)
+    rows = [(at(minutes=10 * n), "a", n) for n in range(26)]
+    for row in rows:
+        table.insert(frame(table.spark, [row], SCHEMA), f"load-{row[2]}", Span(), n_rows=1)
+        assert len(data_files(table)) <= 6
+    assert_same_rows(table.read(), rows)
+    assert_same_rows(table.read_added("load-3"), rows[3:4])
+    assert len(data_files(table, Span.of(frame(table.spark, rows[-1:], SCHEMA)))) == 1
+    assert len(list(Path(table.path).glob("*/*"))) <= 12
+
+
+def test_a_reader_keeps_its_version_through_updates_and_compaction(table):
+    upsert(table, [(at(), "a", 1)], "first")
+    upsert(table, [(at(), "b", 1)], "second")
+    earlier = table.read()
+    upsert(table, [(at(), "a", 2)], "third")
+    table.compact()
+    assert len(data_files(table)) == 1
+    assert_same_rows(earlier, [(at(), "a", 1), (at(), "b", 1)])
+    assert_same_rows(table.read(), [(at(), "a", 2), (at(), "b", 1)])
+
+
+def test_a_stop_during_compaction_loses_and_doubles_nothing(table, monkeypatch):
+    rows, make_folder = [(at(), "a", 1), (at(), "b", 1)], files.make_folder
+    for row in rows:
+        upsert(table, [row], row[1])
+    for fatal_step in count():
+        restarted, steps = KeyedTable(table.spark, table.path, SCHEMA, table.key), count()
+
+        def stop_in_time(*arguments, steps=steps, fatal_step=fatal_step):
+            if next(steps) == fatal_step:
+                raise InterruptedError
+            make_folder(*arguments)
+
+        with monkeypatch.context() as patched, suppress(InterruptedError):
+            patched.setattr(files, "make_folder", stop_in_time)
+            restarted.compact()
+        assert_same_rows(table.read(), rows)
+        if len(data_files(table)) == 1:
+            assert fatal_step > 2
+            break

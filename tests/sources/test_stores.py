@@ -5,12 +5,11 @@ import math
 import pytest
 
 from quotewell.plans.messages import encode
-from quotewell.schemas import MESSAGES, SNAPSHOTS
+from quotewell.schemas import MESSAGES, SNAPSHOTS, column_names
 from quotewell.sources import kafka
 from quotewell.sources.batch_store import BatchStore
 from quotewell.sources.day_table import DayTable, KeyViolation
 from quotewell.sources.json_lines import read_records, write_records
-from quotewell.sources.tables import column_names
 from tests.builders import at, frame, quote
 from tests.compare import assert_same_rows
 
@@ -59,3 +58,10 @@ def test_broker_records_map_to_messages_and_back(spark):
     outgoing = kafka.to_records(encode(frame(spark, [(at(), "a", 1.5)]), "topic"))
     assert outgoing.columns == ["key", "value", "topic", "timestamp"]
     assert_same_rows(outgoing, [(b"a", b'{"usd":1.5}', "topic", at())])
+
+
+def test_an_empty_retry_clears_its_batch_and_no_other(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path))
+    for batch_id, rows in [(1, [(at(), "a", 1.0)]), (2, [(at(), "stray", 1.0)]), (2, [])]:
+        store.write_batch(frame(spark, rows), batch_id)
+    assert_same_rows(store.read(), [(1, at(), "a", 1.0)])

@@ -96,3 +96,29 @@ def test_the_index_yields_every_row_that_arrivals_change_and_little_else(spark,
     assert after - before <= set(rows_of(redone)) <= after
     assert redone.count() < len(rows) / 3
     assert_same_rows(redone, redone.distinct())
+
+
+def test_only_late_rows_make_a_batch_read_the_whole_index(spark, destination, monkeypatch):
+    rows = [(at(hours=hour), "a", 100.0 + 6 * (hour % 5 == 0)) for hour in range(24 * 12)]
+    late = rows.pop(20)
+    job, spans = MoveAlerts(spark, destination), []
+    job.apply(frame(spark, rows[:-3]), "history")
+    read = job.index.hours.read
+    monkeypatch.setattr(job.index.hours, "read", lambda span=None: spans.append(span) or read(span))
+    job.apply(frame(spark, rows[-3:]), "in-order")
+    assert all(span and len(span.days) == 1 for span in spans) and job.index.recent.read().count() < 60
+    job.apply(frame(spark, [late]), "late")
+    assert None in spans
+
+    at_once = MoveAlerts(spark, f"{destination}-at-once")
+    at_once.apply(frame(spark, [*rows, late]), "all")
+    assert_same_rows(job.read(), at_once.read())
+
+
+def test_closed_spells_are_not_written_again(spark, destination):
+    job = FeedSpells(spark, destination)
+    job.apply(frame(spark, [quote("a", 1.0, day, at(days=day)) for day in range(4)], MESSAGES), "history")
+    before = set(job.read().inputFiles())
+    job.apply(frame(spark, [quote("a", 1.0, 9, at(days=3, minutes=5))], MESSAGES), "in-order")
+    assert len(before & set(job.read().inputFiles())) == 3
+    assert rows_of(job.read())[-1] == ("a", at(days=3), at(days=3, minutes=5), 2)
