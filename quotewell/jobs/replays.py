@@ -5,40 +5,51 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from quotewell.functions.times import POLL_INTERVAL
-from quotewell.plans import serving
-from quotewell.sources.tables import read_prices, read_table
+from quotewell.plans import load, serving
+from quotewell.sources.tables import read_dated_prices, read_table
 
 
 def serve_analysis_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each analysis call from the prices known when it was made."""
-    return serving.analysis_answers(read_table(spark, data_dir, "api_requests"), read_prices(spark, data_dir))
+    return serving.analysis_answers(read_table(spark, data_dir, "api_requests"), _prices(spark, data_dir))
 
 
 def serve_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each history call with as many points as it asked for, or reject its limit."""
-    return serving.history_answers(read_table(spark, data_dir, "api_requests"), read_prices(spark, data_dir))
+    return serving.history_answers(read_table(spark, data_dir, "api_requests"), _prices(spark, data_dir))
 
 
 def serve_latest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each latest-prices call with the ten rows that were newest when it was made."""
-    return serving.latest_answers(read_table(spark, data_dir, "api_requests"), read_prices(spark, data_dir))
+    return serving.latest_answers(read_table(spark, data_dir, "api_requests"), _prices(spark, data_dir))
 
 
 def serve_coins_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each coin-list call with the length and the two ends of the menu as it then stood."""
-    return serving.coin_list_answers(read_table(spark, data_dir, "api_requests"), read_prices(spark, data_dir))
+    """Answer each coin-list call with the menu as it then stood, spelling out each version once."""
+    return serving.coin_list_answers(read_table(spark, data_dir, "api_requests"), _prices(spark, data_dir))
 
 
 def session_push_replay(spark: SparkSession, data_dir: str, every: timedelta = POLL_INTERVAL) -> DataFrame:
     """Every analysis pushed to every dashboard session while it was open."""
-    return serving.session_pushes(read_table(spark, data_dir, "live_sessions"), read_prices(spark, data_dir), every)
+    return serving.session_pushes(read_table(spark, data_dir, "live_sessions"), _prices(spark, data_dir), every)
 
 
 def session_staleness(spark: SparkSession, data_dir: str, every: timedelta = POLL_INTERVAL) -> DataFrame:
     """How old the prices on each live dashboard really were, and how few of its pushes brought a new one."""
-    return serving.session_staleness(read_table(spark, data_dir, "live_sessions"), read_prices(spark, data_dir), every)
+    return serving.session_staleness(read_table(spark, data_dir, "live_sessions"), _prices(spark, data_dir), every)
 
 
 def session_final_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart that each viewer last saw, labelled in their own time zone."""
-    return serving.session_charts(read_table(spark, data_dir, "live_sessions"), read_prices(spark, data_dir))
+    return serving.session_charts(read_table(spark, data_dir, "live_sessions"), _prices(spark, data_dir))
+
+
+def service_load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls, pushes and open dashboards per hour, and how few analyses would do if viewers shared them."""
+    requests, sessions = (read_table(spark, data_dir, name) for name in ("api_requests", "live_sessions"))
+    return load.hourly_load(requests, sessions, _prices(spark, data_dir))
+
+
+def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices with their dates, so that days which no call reaches are not opened."""
+    return read_dated_prices(spark, data_dir)

@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotewell.functions.times import HOUR
 from quotewell.plans import analysis, charts, dashboard, listings
 from quotewell.plans.analysis import HORIZONS, Horizons
 from quotewell.plans.batches import final_attempts, first_writes
 from quotewell.plans.charts import CHART_POINTS
-from quotewell.sources.tables import read_prices, read_table
+from quotewell.sources.tables import read_newest_prices, read_prices, read_table
 from quotewell.workspace import output_folder
 
 # The most quoted coin, for jobs that need one and are given none.
@@ -63,7 +64,7 @@ def analysis_hourly_ticks(spark: SparkSession, data_dir: str, step: timedelta =
 
 def latest_prices(spark: SparkSession, data_dir: str, count: int = listings.LATEST_ROWS) -> DataFrame:
     """The newest rows of the whole table, a quick sign that prices are flowing."""
-    return listings.latest_rows(read_prices(spark, data_dir), count)
+    return listings.latest_rows(read_newest_prices(spark, data_dir, count), count)
 
 
 def latest_per_coin(spark: SparkSession, data_dir: str, stale_after: timedelta = HOUR) -> DataFrame:
@@ -88,7 +89,7 @@ def history_last_100(spark: SparkSession, data_dir: str, limit: int = CHART_POIN
 
 def history_one_coin(spark: SparkSession, data_dir: str, coin: str = MAIN_COIN, limit: int = CHART_POINTS) -> DataFrame:
     """The newest points of one coin, which a dashboard loads when a viewer picks it."""
-    return charts.coin_series(read_prices(spark, data_dir), coin, limit)
+    return charts.coin_series(read_newest_prices(spark, data_dir, limit, F.col("coin_name") == coin), coin, limit)
 
 
 def chart_bounds(spark: SparkSession, data_dir: str, limit: int = CHART_POINTS) -> DataFrame:

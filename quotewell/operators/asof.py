@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quotewell.functions.times import MICROSECOND, micros
 from quotewell.operators.joins import join_summary
 from quotewell.operators.slices import COIN, SLICE, Series, Slicing
+from quotewell.workspace import checkpointed
 
 
 @dataclass(frozen=True)
@@ -66,24 +67,51 @@ def asof_join(
 
     The time must not be null. If calls pile up on single moments, each moment is looked up only once.
     """
+    line = _line(calls, prices, at, keys)
+    return _joined(calls, prices, lookups, at, line, Slicing.measure(line, keys, "_ts"))
+
+
+def chained_asof_join(calls: DataFrame, prices: DataFrame, first: Lookup, then: Sequence[Lookup], at: str) -> DataFrame:
+    """Answer `first` from each call's time, and the lookups of `then` from the time of that match."""
+    line = _line(calls, prices, at, COIN)
+    slicing = Slicing.measure(line, COIN, "_ts")
+    if not slicing.all_short:
+        return lookups_from_match(_joined(calls, prices, [first], at, line, slicing), prices, first, then, at)
+    # Unsliced, a call can move along its series without another shuffle.
+    moved = _with_matches(line, [first], COIN).withColumn("_ts", F.expr(f"if(_asks, coalesce({first.ts}, _ts), _ts)"))
+    return _answer(moved, then, slicing).drop("_ts", "_price", SLICE)
+
+
+def lookups_from_match(
+    calls: DataFrame, prices: DataFrame, first: Lookup, then: Sequence[Lookup], at: str
+) -> DataFrame:
+    """The second half of `chained_asof_join`. A call without a match looks from its own time instead."""
+    starts = checkpointed(calls).withColumn("_from", F.coalesce(first.ts, at))
+    return asof_join(starts, prices, then, "_from").drop("_from")
+
+
+def _line(calls: DataFrame, prices: DataFrame, at: str, keys: Sequence[str]) -> DataFrame:
     quotes = prices.selectExpr(*keys, "ts AS _ts", "price_usd AS _price", "false AS _asks", "true AS _quotes")
+    asking = calls.selectExpr("*", f"{at} AS _ts", "true AS _asks", "false AS _quotes")
+    return asking.unionByName(quotes, allowMissingColumns=True)
 
-    def line_of(rows: DataFrame) -> DataFrame:
-        asking = rows.selectExpr("*", f"{at} AS _ts", "true AS _asks", "false AS _quotes")
-        return asking.unionByName(quotes, allowMissingColumns=True)
 
-    line = line_of(calls)
-    slicing = Slicing.measure(line, keys, "_ts")
-    if slicing.fits:
+def _joined(
+    calls: DataFrame, prices: DataFrame, lookups: Sequence[Lookup], at: str, line: DataFrame, slicing: Slicing
+) -> DataFrame:
+    if slicing.fits or slicing.all_short:
         return _answer(line, lookups, slicing).drop("_ts", "_price", SLICE)
-    per_moment = _answer(line_of(calls.select(*keys, at).distinct()), lookups, slicing)
+    moment = [*slicing.keys, at]
+    per_moment = _answer(_line(calls.select(*moment).distinct(), prices, at, slicing.keys), lookups, slicing)
     matches = [name for lookup in lookups for name in (lookup.ts, lookup.price)]
-    joined = join_summary(calls, per_moment.select(*keys, at, *matches), [*keys, at], "left")
-    return joined.select(*calls.columns, *matches)
+    return join_summary(calls, per_moment.select(*moment, *matches), moment, "left").select(*calls.columns, *matches)
 
 
 def _answer(line: DataFrame, lookups: Sequence[Lookup], slicing: Slicing) -> DataFrame:
     """The rows of `line` that ask, with their matches among the rows that quote a `_price`."""
+    if slicing.all_short:
+        unsliced = _with_matches(line, lookups, slicing.keys).withColumn(SLICE, F.lit(0).cast("long"))
+        return unsliced.where("_asks").drop("_asks", "_quotes")
     sized = line.withColumn("_bits", slicing.bits_of_row())
     offsets = sorted({0, *(micros(lookup.offset) for lookup in lookups)})
     own, reached = _slice_at(0), [_slice_at(-offset) for offset in offsets]

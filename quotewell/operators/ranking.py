@@ -59,7 +59,7 @@ def newest_points_as_of(
     first, last = F.col("_last") - F.col("n_points") + 1, F.col("_last")
     page_numbers = F.sequence(floor_div(first, _PAGE_ROWS), floor_div(last, _PAGE_ROWS))
     wanted = (
-        calls.join(seen.withColumnRenamed("ts", at), [*keys, at], "left")
+        salted_join(calls, seen.withColumnRenamed("ts", at), [*keys, at], "left")
         .withColumn("n_points", n_points)
         .withColumn("_page", F.explode_outer(page_numbers))
     )

@@ -33,35 +33,45 @@ _BUSY_SERIES = 16
 # A slice of this many rows holds up no job, however small the table is.
 _HARMLESS_ROWS = 2_000
 
+# One task orders a series of this many rows in less time than the steps between slices would take.
+_SHORT_SERIES_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class Slicing:
     """How wide the time slices of each series are: narrow for busy series and wide for quiet ones.
 
     `busy` maps the hashes of the busiest keys to their bits, and `bits` holds for all others. `fits` is
-    false only if a single second of one series has more rows than a task should take.
+    false only if a single second of one series has more rows than a task should take. `all_short` is true
+    if no series is long enough to be worth slicing.
     """
 
     keys: Sequence[str]
     bits: int = _FIRST_BITS
     busy: Mapping[int, int] = field(default_factory=dict)
     fits: bool = True
+    all_short: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str] = COIN, time: str = "ts") -> "Slicing":
         """Count the rows per slice and scale the widths, again and again while a slice is overfull."""
-        spark, slicing = rows.sparkSession, cls(keys)
+        spark, slicing, all_short = rows.sparkSession, cls(keys), None
         while True:
             counts = slicing._densest(rows, time)
             if not counts:
                 return slicing
             overall, *densest = counts
+            if all_short is None:
+                # In the first pass all slices are equally wide, so the density of a series limits its length.
+                unlisted = densest[-1].fullest * overall.n_slices if len(densest) > _BUSY_SERIES else 0
+                longest = min(max(unlisted, *(row.n_rows for row in densest)), overall.n_rows)
+                all_short = longest <= min(TASK_ROWS.of(spark), _SHORT_SERIES_ROWS)
             share = _fair_share(spark, overall.n_rows)
             limit = min(TASK_ROWS.of(spark), 2 * share)
             wanted = {row.series: _rescaled(row.bits, row.fullest, share, limit) for row in densest}
             others = wanted[densest[-1].series]
             busy = {series: bits for series, bits in wanted.items() if bits < others}
-            slicing = cls(keys, others, busy, fits=overall.fullest <= limit)
+            slicing = cls(keys, others, busy, overall.fullest <= limit, all_short)
             if overall.divisible <= limit:
                 return slicing
 
@@ -102,11 +112,14 @@ class Slicing:
     def _densest(self, rows: DataFrame, time: str) -> list[Row]:
         """A row of figures over all series, then one for each of the densest; nothing without rows."""
         return (
-            rows.groupBy(F.expr(self._series).alias("series"), self.bits_of_row().alias("bits"), self.number(time))
+            rows.select(F.expr(self._series), self.bits_of_row(), self.number(time))
+            .toDF("series", "bits", "number")
+            .groupBy("series", "bits", "number")
             .count()
             .rollup("series")
             .agg(
                 F.expr("sum(count) AS n_rows"),
+                F.expr("max(number) - min(number) + 1 AS n_slices"),
                 F.expr("max(count) AS fullest"),
                 F.expr(f"max(if(bits > {_FEWEST_BITS}, count, 0)) AS divisible"),
                 F.expr("max(count / power(2, bits)) AS density"),

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from quotewell.functions.prices import finite_or_null, percent_change
 from quotewell.functions.times import DAY, HOUR, MICROSECOND, micros, period_no, period_start, seconds_between, shifted
-from quotewell.operators.asof import Lookup, asof_join, with_lookups
+from quotewell.operators.asof import Lookup, asof_join, chained_asof_join, lookups_from_match, with_lookups
 from quotewell.operators.grids import with_ticks
 from quotewell.operators.joins import join_summary
+from quotewell.operators.reach import reached_prices
 from quotewell.workspace import checkpointed
 
 Horizons = Mapping[str, timedelta]
@@ -102,7 +103,9 @@ def trailing_changes(prices: DataFrame, horizons: Horizons = HORIZONS) -> DataFr
 
 def analysis_as_of(calls: DataFrame, prices: DataFrame, at: str, horizons: Horizons = HORIZONS) -> DataFrame:
     """Add to each call the analysis of its `coin_name` from the rows at or before its time `at`."""
-    return _with_figures(asof_join(calls, prices, [LATEST], at), prices, at, horizons)
+    reached = reached_prices(prices, calls.selectExpr("coin_name", f"{at} AS ts", "1 AS n_wanted"), horizons.values())
+    answers = chained_asof_join(calls, reached, LATEST, anchor_lookups(horizons), at)
+    return _with_figures(answers, calls.columns, horizons)
 
 
 def analysis_ticks(prices: DataFrame, step: timedelta = HOUR, horizons: Horizons = HORIZONS) -> DataFrame:
@@ -116,15 +119,13 @@ def analysis_ticks(prices: DataFrame, step: timedelta = HOUR, horizons: Horizons
     lives = closes.groupBy("coin_name").agg(F.min("first_ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     ticks = with_ticks(lives, "tick_ts", period_start("first_ts", step), F.col("last_ts"), step)
     seen = asof_join(checkpointed(ticks.select("coin_name", "tick_ts")), closes, [LATEST], "tick_ts")
-    return _with_figures(seen, prices, "tick_ts", horizons).withColumnRenamed(LATEST.ts, "price_ts")
+    answers = lookups_from_match(seen, prices, LATEST, anchor_lookups(horizons), "tick_ts")
+    return _with_figures(answers, ["coin_name", "tick_ts"], horizons).withColumnRenamed(LATEST.ts, "price_ts")
 
 
-def _with_figures(seen: DataFrame, prices: DataFrame, at: str, horizons: Horizons) -> DataFrame:
-    """Complete the analysis for calls that have already looked up their `LATEST` row."""
-    # A call that sees no row has no anchors either, so it may as well look for them from its own time.
-    newest = checkpointed(seen).selectExpr("*", f"coalesce(latest_ts, {at}) AS _from", "latest_price AS price_usd")
-    answers = asof_join(newest, prices, anchor_lookups(horizons), "_from")
-    return answers.select(*seen.columns, *figures(horizons)).drop(LATEST.price)
+def _with_figures(answers: DataFrame, columns: Sequence[str], horizons: Horizons) -> DataFrame:
+    """The analysis for calls that have looked up their `LATEST` row and its anchors."""
+    return answers.withColumnRenamed(LATEST.price, "price_usd").select(*columns, LATEST.ts, *figures(horizons))
 
 
 def anchor_lookups(horizons: Horizons) -> list[Lookup]:
@@ -150,7 +151,9 @@ def anchored(
     """Each coin's `latest_ts` and `price_usd` with its anchors. No price row is shuffled, only aggregates.
 
     One scan finds the newest times, unless `latest` already holds them, and a second one the anchors.
+    Further columns of `latest` are passed on.
     """
+    latest = newest_rows(prices).drop("price_usd") if latest is None else latest
     picks = []
     for lookup in anchor_lookups(horizons):
         age = f"unix_micros(latest_ts) + {micros(lookup.offset)} - unix_micros(ts)"
@@ -160,7 +163,7 @@ def anchored(
             F.expr(f"max_by(price_usd, ts) FILTER (WHERE {eligible}) AS {lookup.price}"),
         ]
     return (
-        join_summary(prices, newest_rows(prices).drop("price_usd") if latest is None else latest)
-        .groupBy("coin_name", "latest_ts")
+        join_summary(prices, latest)
+        .groupBy(*latest.columns)
         .agg(F.max_by("price_usd", "ts").alias("price_usd"), *picks)
     )

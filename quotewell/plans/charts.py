@@ -1,12 +1,13 @@
 """The series that price charts plot."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotewell.functions.prices import finite_or_null, usable_rows
-from quotewell.functions.times import floor_div, micros_between
+from quotewell.functions.times import micros_between
 from quotewell.operators.joins import join_summary
 from quotewell.operators.ranking import newest_points
+from quotewell.settings import TASK_ROWS
 from quotewell.workspace import checkpointed
 
 # How many points a chart shows, and a history call gets unless it names a limit.
@@ -21,7 +22,12 @@ def chart_series(prices: DataFrame, limit: int = CHART_POINTS) -> DataFrame:
 
 def coin_series(prices: DataFrame, coin: str, limit: int = CHART_POINTS) -> DataFrame:
     """The same for one coin, whose name reaches the file scan. An unknown coin has no points."""
-    return chart_series(prices.where(F.col("coin_name") == coin), limit).drop("coin_name").orderBy("point_no")
+    rows = prices.where(F.col("coin_name") == coin)
+    # A top-k sends the best rows of every input partition to one task, so it only suits a short chart.
+    if limit < 0 or limit**2 > TASK_ROWS.of(prices.sparkSession):
+        return chart_series(rows, limit).drop("coin_name").orderBy("point_no")
+    point_no = F.row_number().over(Window.orderBy("ts")).alias("point_no")
+    return rows.orderBy(F.desc("ts")).limit(limit).select(point_no, "ts", "price_usd")
 
 
 def axis_bounds(series: DataFrame) -> DataFrame:
@@ -54,7 +60,9 @@ def downsample(prices: DataFrame, n_buckets: int = CHART_POINTS // 2) -> DataFra
         raise ValueError(f"at least one bucket is needed, not {n_buckets}")
     usable = usable_rows(prices)
     lives = usable.groupBy("coin_name").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    bucket_no = floor_div(micros_between("first_ts", "ts") * n_buckets, micros_between("first_ts", "last_ts") + 1)
+    # Over a life of centuries, the product would not fit into 64 bits.
+    scaled = micros_between("first_ts", "ts").cast("decimal(20, 0)") * n_buckets
+    bucket_no = F.call_function("div", scaled, micros_between("first_ts", "last_ts") + 1)
     keys = ["coin_name", "bucket_no"]
     placed = join_summary(usable, lives).select(*usable.columns, bucket_no.cast("int").alias("bucket_no"))
     # Finding the extremes and then their times is faster than one aggregate over pairs, which Spark would sort for.

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from quotewell.functions.prices import finite_or_null
 from quotewell.functions.text import clock_text, zone_or_utc
-from quotewell.functions.times import POLL_INTERVAL, floor_div, micros, micros_between, seconds_between
+from quotewell.functions.times import MINUTE, POLL_INTERVAL, floor_div, micros, micros_between, seconds_between
 from quotewell.operators.asof import asof_join
 from quotewell.operators.grids import with_ticks
+from quotewell.operators.joins import salted_join
 from quotewell.operators.ranking import newest_points_as_of
+from quotewell.operators.reach import reached_prices
 from quotewell.operators.sequences import with_running
 from quotewell.operators.slices import Series
 from quotewell.plans.analysis import LATEST, analysis_as_of, answer_columns
@@ -36,7 +38,8 @@ def history_answers(requests: DataFrame, prices: DataFrame) -> DataFrame:
     limit = F.when(text.isNull(), CHART_POINTS).when(text.rlike(r"\A[0-9]{1,9}\z"), text.try_cast("int"))
     calls = calls_to(requests, "history").select("request_id", "coin_name", "requested_at", limit.alias("n_wanted"))
     status = F.when(F.isnull("n_wanted"), "rejected").when(F.isnull("point_no"), "empty").otherwise("ok")
-    return newest_points_as_of(calls, prices, "requested_at", "n_wanted").select(
+    reached = reached_prices(prices, calls.withColumnRenamed("requested_at", "ts"))
+    return newest_points_as_of(calls, reached, "requested_at", "n_wanted").select(
         "request_id", F.coalesce("point_no", F.lit(0)).alias("point_no"), status.alias("status"), "ts", "price_usd"
     )
 
@@ -44,25 +47,49 @@ def history_answers(requests: DataFrame, prices: DataFrame) -> DataFrame:
 def latest_answers(requests: DataFrame, prices: DataFrame, count: int = LATEST_ROWS) -> DataFrame:
     """The newest rows over all coins for each `latest` call. Equal times go by name."""
     calls = calls_to(requests, "latest").select("request_id", "requested_at", F.lit(count).alias("n_wanted"))
-    points = newest_points_as_of(calls, prices, "requested_at", "n_wanted", keys=[], ties=[F.desc("coin_name")])
+    reached = reached_prices(prices, calls.withColumnRenamed("requested_at", "ts"), keys=[], period=MINUTE)
+    points = newest_points_as_of(calls, reached, "requested_at", "n_wanted", keys=[], ties=[F.desc("coin_name")])
     return points.where("point_no IS NOT NULL").select(
         "request_id", (F.col("n_points") - F.col("point_no") + 1).alias("row_no"), "ts", "coin_name", "price_usd"
     )
 
 
 def coin_list_answers(requests: DataFrame, prices: DataFrame) -> DataFrame:
-    """For each `coins` call, the size and the two ends of the sorted list that it was given."""
+    """The sorted list of coins that each `coins` call was given, spelled out once per version of the list.
+
+    The first call that got a version has a row per name, with `list_no` from 1. Any later one has a single
+    row with `list_no` 0, as has an empty list, and `same_as` names the call under which the names stand.
+    """
     calls = calls_to(requests, "coins").select("request_id", "requested_at")
     debuts = prices.groupBy("coin_name").agg(F.min("ts").alias("requested_at"))
-    line = debuts.unionByName(calls.select("requested_at").distinct(), allowMissingColumns=True)
-    name = F.col("coin_name")
-    lists = with_running(
-        Series.by_range(line.withColumn("is_call", name.isNull()), [], ["requested_at", "is_call", "coin_name"]),
-        n_coins=(F.sum, name.isNotNull().cast("long")),
-        first_coin=(F.min, name),
-        last_coin=(F.max, name),
+    # A coin's debut has no request_id, so it sorts before the calls of its moment.
+    order = ["requested_at", "request_id", "coin_name"]
+    line = Series.by_range(debuts.unionByName(calls, allowMissingColumns=True), [], order)
+    # The list only ever grows, so its length tells its version.
+    line = checkpointed(with_running(line, n_coins=(F.sum, F.isnotnull("coin_name").cast("long"))))
+    answered = line.where("request_id IS NOT NULL").select("request_id", "requested_at", "n_coins")
+    first_call = F.min_by("request_id", F.struct("requested_at", "request_id")).alias("same_as")
+    versions = checkpointed(answered.groupBy("n_coins").agg(first_call, F.count("*").alias("n_calls")))
+    repeats = (
+        salted_join(answered, versions, ["n_coins"], "inner", n_rows="n_calls")
+        .where("request_id != same_as OR n_coins = 0")
+        .selectExpr("request_id", "0L AS list_no", "same_as", "n_coins", "string(NULL) AS coin_name")
     )
-    return calls.join(lists.where("is_call"), "requested_at").select("request_id", "n_coins", "first_coin", "last_coin")
+    names = _names_by_version(line.where("request_id IS NULL").select("n_coins", "coin_name"), versions)
+    return repeats.union(names.select("same_as", "list_no", "same_as", "n_coins", "coin_name"))
+
+
+def _names_by_version(debuts: DataFrame, versions: DataFrame) -> DataFrame:
+    """Copy each coin to the served versions from its debut on, and number it by name within each."""
+    line = Series.by_range(debuts.unionByName(versions, allowMissingColumns=True), [], ["n_coins", "same_as"])
+    line = checkpointed(with_running(line, n_served=(F.sum, F.isnotnull("same_as").cast("long"))))
+    n_versions = versions.count()
+    copies = line.where(F.isnull("same_as") & (F.col("n_served") < n_versions)).select(
+        "coin_name", F.explode(F.sequence(F.col("n_served") + 1, F.lit(n_versions))).alias("n_served")
+    )
+    listed = with_running(Series.by_range(copies, ["n_served"], ["coin_name"]), list_no=(F.sum, F.lit(1)))
+    served = line.where("same_as IS NOT NULL").select("n_served", "same_as", "n_coins")
+    return salted_join(listed, served, ["n_served"], "inner", n_rows="n_coins")
 
 
 def session_pushes(sessions: DataFrame, prices: DataFrame, every: timedelta = POLL_INTERVAL) -> DataFrame:
@@ -73,9 +100,10 @@ def session_pushes(sessions: DataFrame, prices: DataFrame, every: timedelta = PO
 
 def session_staleness(sessions: DataFrame, prices: DataFrame, every: timedelta = POLL_INTERVAL) -> DataFrame:
     """Per session with pushes, how many different price rows they showed and how old those were when sent."""
-    age = seconds_between(LATEST.ts, "pushed_at")
+    age, pushes = seconds_between(LATEST.ts, "pushed_at"), _push_times(sessions, prices, every)
+    reached = reached_prices(prices, pushes.selectExpr("coin_name", "pushed_at AS ts", "1 AS n_wanted"))
     return (
-        asof_join(_push_times(sessions, prices, every), prices, [LATEST], "pushed_at")
+        asof_join(pushes, reached, [LATEST], "pushed_at")
         .groupBy("session_id", "coin_name")
         .agg(
             F.count("*").alias("n_pushes"),
@@ -95,7 +123,7 @@ def session_charts(
     """
     n_sent = F.greatest(floor_div(micros_between("opened_at", "ended_at"), micros(every)) + 1, F.lit(0))
     charts = checkpointed(
-        _with_end(sessions, prices).select(
+        with_end(sessions, prices).select(
             "session_id",
             "coin_name",
             "opened_at",
@@ -104,19 +132,22 @@ def session_charts(
             F.least(n_sent, F.lit(limit)).cast("int").alias("n_pushed"),
         )
     )
-    loaded = (
-        newest_points_as_of(charts.withColumn("room", limit - F.col("n_pushed")), prices, "opened_at", "room")
-        .where("point_no IS NOT NULL")
-        .select("session_id", "zone", F.lit("history").alias("origin"), "ts", "price_usd")
-    )
     push_time = F.unix_micros("opened_at") + (F.col("n_trimmed") + F.col("push_no")) * micros(every)
     pushes = (
         charts.where("n_pushed > 0")
         .withColumn("push_no", F.explode(F.sequence(F.lit(0), F.col("n_pushed") - 1)))
         .select("session_id", "zone", "coin_name", F.timestamp_micros(push_time).alias("ts"))
     )
+    openings = charts.withColumn("n_wanted", limit - F.col("n_pushed"))
+    wants = openings.selectExpr("coin_name", "opened_at AS ts", "n_wanted")
+    reached = reached_prices(prices, wants.union(pushes.selectExpr("coin_name", "ts", "1")))
+    loaded = (
+        newest_points_as_of(openings, reached, "opened_at", "n_wanted")
+        .where("point_no IS NOT NULL")
+        .select("session_id", "zone", F.lit("history").alias("origin"), "ts", "price_usd")
+    )
     pushed_price = F.when(F.isnull(LATEST.ts), 0.0).otherwise(F.col(LATEST.price))
-    pushed = asof_join(pushes, prices, [LATEST]).select(
+    pushed = asof_join(pushes, reached, [LATEST]).select(
         "session_id", "zone", F.lit("push").alias("origin"), "ts", pushed_price.alias("price_usd")
     )
     return loaded.unionByName(pushed).select(
@@ -130,11 +161,11 @@ def session_charts(
 
 
 def _push_times(sessions: DataFrame, prices: DataFrame, every: timedelta) -> DataFrame:
-    spans = _with_end(sessions, prices).select("session_id", "coin_name", "opened_at", "ended_at")
+    spans = with_end(sessions, prices).select("session_id", "coin_name", "opened_at", "ended_at")
     pushes = with_ticks(spans, "pushed_at", F.col("opened_at"), F.col("ended_at"), every)
     return checkpointed(pushes.drop("opened_at", "ended_at"))
 
 
-def _with_end(sessions: DataFrame, prices: DataFrame) -> DataFrame:
+def with_end(sessions: DataFrame, prices: DataFrame) -> DataFrame:
     """A session that is still open is followed up to the newest stored price."""
     return sessions.withColumn("ended_at", F.coalesce("closed_at", prices.agg(F.max("ts")).scalar()))
