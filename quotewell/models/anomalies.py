@@ -26,18 +26,27 @@ _PEGGED_WITHIN, _OFF_PEG = 0.002, 0.01
 # For learning beta, returns are clipped at this many times their typical size.
 _CLIP = 5
 
-_MIN_RETURNS = 12
-_MIN_MARKET = 3
+# A coin's own noise is learned from this many returns on, and a market takes this many coins.
+MIN_RETURNS, MIN_MARKET = 12, 3
 
+# A young coin is taken to be as noisy as this quantile of the established ones.
+_YOUNG_QUANTILE = 0.9
 
-def score_hours(prices: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
+
+def score_hours(
+    prices: DataFrame, threshold: float = ANOMALY_SCORE, min_returns: int = MIN_RETURNS, min_market: int = MIN_MARKET
+) -> DataFrame:
     """One row per coin and hour with prices: a `score`, and a `finding` where it reaches `threshold`.
 
     `feed_fault` is an hour that is mostly unusable, stands still although the coin normally moves, or has
     an excursion that is taken back at once. `broken_peg` is a pegged coin away from its peg, and
-    `abnormal_move` any other move that the market does not explain. All else is `normal`.
+    `abnormal_move` any other move that the market does not explain.
+
+    A coin with fewer than `min_returns` returns is measured against the pooled noise of the others. In an
+    hour with fewer than `min_market` coins, no part of a move is put down to the market. An hour without a
+    finding is `normal` only if it was measured, and `unscored` if there was no noise or no move to go by.
     """
-    hours = _with_normal_behaviour(_with_market(_hourly_returns(prices)))
+    hours = _with_pooled_noise(_with_normal_behaviour(_with_market(_hourly_returns(prices), min_market), min_returns))
     along = Window.partitionBy("coin_name").orderBy("hour_start")
     noise, leftover = F.col("noise"), F.col("leftover")
 
@@ -56,6 +65,7 @@ def score_hours(prices: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFram
         F.when(F.col("fault") >= threshold, "feed_fault")
         .when(F.col("peg") >= threshold, "broken_peg")
         .when(F.col("move") >= threshold, "abnormal_move")
+        .when(noise.isNull() | (F.isnull("move") & (F.col("n_usable") < 2)), "unscored")
         .otherwise("normal")
     )
     return scored.select(
@@ -93,18 +103,18 @@ def _hourly_returns(prices: DataFrame) -> DataFrame:
     )
 
 
-def _with_market(hours: DataFrame) -> DataFrame:
+def _with_market(hours: DataFrame, min_market: int) -> DataFrame:
     """Add the market's return, for returns that span exactly one hour."""
     hours = checkpointed(hours)
     market = (
         hours.where("n_hours = 1 AND log_return IS NOT NULL")
         .groupBy("hour_start")
-        .agg(F.when(F.count("*") >= _MIN_MARKET, F.percentile_approx("log_return", 0.5)).alias("market"))
+        .agg(F.when(F.count("*") >= min_market, F.percentile_approx("log_return", 0.5)).alias("market"))
     )
     return hours.join(market, "hour_start", "left").withColumn("market", F.when(F.col("n_hours") == 1, F.col("market")))
 
 
-def _with_normal_behaviour(hours: DataFrame) -> DataFrame:
+def _with_normal_behaviour(hours: DataFrame, min_returns: int) -> DataFrame:
     """Add what is learned per coin. The windows see one row per hour of the calendar."""
     coin = Window.partitionBy("coin_name")
     moving = ~F.coalesce("is_still", F.lit(False))
@@ -118,7 +128,9 @@ def _with_normal_behaviour(hours: DataFrame) -> DataFrame:
 
     own, market = F.col("own_clipped"), F.col("market_clipped")
     evidence = F.sum(market**2).over(coin)
-    beta = F.try_divide(F.sum(own * market).over(coin), evidence)
+    # A beta learned from a handful of returns would explain any one of them away.
+    is_established = F.count("log_return").over(coin) >= min_returns
+    beta = F.when(is_established, F.try_divide(F.sum(own * market).over(coin), evidence)).otherwise(1.0)
     # Leftovers are naturally larger across an outage, and where the market moves further than beta was learned on.
     latitude = F.sqrt(F.col("n_hours") + F.coalesce(F.try_divide(F.col("market") ** 2, evidence), F.lit(0.0)))
     noise = F.greatest(_MEDIAN_TO_DEVIATION * typical(F.col("leftover")), F.lit(_LEAST_NOISE))
@@ -129,9 +141,15 @@ def _with_normal_behaviour(hours: DataFrame) -> DataFrame:
         .withColumn("off_median", F.abs(F.log(F.col("close_price") / F.median("close_price").over(coin))))
         .withColumns(
             {
-                "noise": F.when(F.count("log_return").over(coin) >= _MIN_RETURNS, noise),
-                "is_pegged": F.median("off_median").over(coin) <= _PEGGED_WITHIN,
+                "noise": F.when(is_established, noise),
+                "is_pegged": is_established & (F.median("off_median").over(coin) <= _PEGGED_WITHIN),
                 "still_share": F.avg(F.col("is_still").cast("int")).over(coin),
             }
         )
     )
+
+
+def _with_pooled_noise(hours: DataFrame) -> DataFrame:
+    hours = checkpointed(hours)
+    [pooled] = hours.select("coin_name", "noise").distinct().agg(F.percentile_approx("noise", _YOUNG_QUANTILE)).first()
+    return hours.withColumn("noise", F.coalesce("noise", F.lit(pooled)))

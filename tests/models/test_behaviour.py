@@ -64,3 +64,16 @@ def test_clusters_are_tight_and_built_on_the_exact_traits(spark, larger_data_dir
 def test_there_are_fewer_clusters_only_with_fewer_distinct_coins(spark, n_distinct):
     traits = frame(spark, [(str(n), float(min(n, n_distinct - 1)), 0.5, 0.0) for n in range(40)], TRAITS)
     assert {row.cluster_no for row in cluster_coins(traits).collect()} == set(range(min(n_distinct, 4)))
+
+
+def test_a_young_coins_jump_is_never_normal(spark):
+    young = [(at(hours=hour), "young", price) for hour, price in enumerate([1.0, 1.01, 101.0, 101.5])]
+
+    def findings(rows):
+        return [
+            row.finding
+            for row in score_hours(frame(spark, rows)).where("coin_name = 'young'").orderBy("hour_start").collect()
+        ]
+
+    assert findings(planted_market() + young) == ["unscored", "normal", "abnormal_move", "normal"]
+    assert findings(young) == ["unscored"] * 4
