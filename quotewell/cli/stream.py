@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from quotewell.cli import databases, values
 from quotewell.functions.times import POLL_INTERVAL
 from quotewell.plans.messages import TOPIC
-from quotewell.schemas import MESSAGES, PRICES, REQUESTS, SNAPSHOTS
+from quotewell.schemas import MESSAGES, PRICES, REQUESTS, SNAPSHOTS, column_names
 from quotewell.session import build_session
 from quotewell.sources import kafka
 from quotewell.sources.json_lines import stream_records
-from quotewell.sources.tables import read_folder, stream_folder
+from quotewell.sources.tables import read_folder, read_price_folder, stream_folder
 from quotewell.streaming.alerts import MoveAlerts
 from quotewell.streaming.collector import Collector
 from quotewell.streaming.ingest import Ingest, starting_at
 from quotewell.streaming.job import AVAILABLE_NOW, StreamJob, Trigger
 from quotewell.streaming.live import LiveAnalysis, LiveChart
+from quotewell.streaming.oversight import BatchPreviews, DailyReports
 from quotewell.streaming.requests import NextQuotes, calls_and_prices
 from quotewell.streaming.scoring import DirectionScores
 from quotewell.streaming.windows import Candles, FeedSpells, IngestHealth, SlidingAverage
@@ -50,6 +51,10 @@ def add_arguments(parser: argparse.ArgumentParser) -> None:
 
     ingest = on_messages("ingest", Ingest)
     databases.add_arguments(ingest, "also append new prices to this database")
+    daily = on_messages("daily-reports", DailyReports)
+    for one in (ingest, daily):
+        one.add_argument("--table", metavar="FOLDER", help="keep the prices here, where batch jobs can read them")
+    on_messages("previews", BatchPreviews)
 
     live = [on_messages("analysis", LiveAnalysis), on_messages("chart", LiveChart)]
     on_messages("candles", Candles)
@@ -63,7 +68,7 @@ def add_arguments(parser: argparse.ArgumentParser) -> None:
     scores = add("scores", DirectionScores, _prices, "a folder of prices")
     scores.add_argument("--model", dest="model_path", required=True, metavar="FOLDER")
 
-    for one in (ingest, *live, scores):
+    for one in (ingest, daily, *live, scores):
         one.add_argument("--history", metavar="FOLDER", help="stored prices to start from")
 
 
@@ -76,9 +81,11 @@ def _stream(options: argparse.Namespace) -> None:
 
 def _job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, object]:
     given = vars(options)
-    arguments = {name: given[name] for name in ("topic", "model_path") if name in given}
+    arguments = {name: given[name] for name in ("topic", "table", "model_path") if name in given}
     if path := given.get("history"):
-        arguments["history"] = read_folder(spark, path, PRICES)
+        arguments["history"] = read_price_folder(spark, path)
+        if options.job_class is not LiveAnalysis:
+            arguments["history"] = arguments["history"].select(*column_names(PRICES))
     if servers := given.get("to_kafka"):
         arguments["forward"] = partial(kafka.send, servers=servers)
     if given.get("database"):

@@ -5,12 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewell.functions.times import DAY, shifted
+from quotewell.functions.times import DAY, EPOCH, HOUR, shifted
 from quotewell.operators.extent import time_extent
 from quotewell.plans import log_audit, messages
 from quotewell.schemas import LOG_POSITION, MESSAGES
 from quotewell.sources.tables import read_prices, read_table, stream_table
 from quotewell.streaming.ingest import QUARANTINE, Ingest, starting_at
+from quotewell.streaming.oversight import BatchPreviews, DailyReports
+from quotewell.streaming.replay import replay
 from quotewell.workspace import output_folder
 
 
@@ -37,6 +39,29 @@ def ingest_from_latest(
     return Ingest(spark, folder).catch_up(source, progress)
 
 
+def ingest_batch_preview(
+    spark: SparkSession, data_dir: str, period: timedelta = 6 * HOUR, output: str | None = None
+) -> DataFrame:
+    """Ingest the log in the batches in which it arrived, and show each one's first prices, counts and times."""
+    job = BatchPreviews(spark, output_folder(spark, "ingest", output), period)
+    for _ in replay(_read_log(spark, data_dir), job, period):
+        pass
+    return job.read()
+
+
+def ingest_while_reporting(
+    spark: SparkSession, data_dir: str, period: timedelta = 8 * HOUR, output: str | None = None
+) -> DataFrame:
+    """Ingest the log day by day into a copy of the stored prices, and report on that table after every day."""
+    if DAY % period:
+        raise ValueError(f"the period {period} must divide a day")
+    job = DailyReports(spark, output_folder(spark, "ingest", output), read_prices(spark, data_dir))
+    for start, next_start in replay(_read_log(spark, data_dir), job, period):
+        if next_start is None or next_start.date() != start.date():
+            job.close_day(start - (start - EPOCH) % DAY)
+    return job.read()
+
+
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode a stored log in batch by the very rules of the stream, one price row per valid record."""
     return messages.decode(_read_log(spark, data_dir))

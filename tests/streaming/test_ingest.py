@@ -9,11 +9,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quotewell.functions.times import SECOND
+from quotewell.jobs import reports
 from quotewell.jobs.catalog import sql_of
 from quotewell.schemas import MESSAGES, SNAPSHOTS
 from quotewell.sources.tables import read_folder, read_prices
 from quotewell.streaming.collector import Collector
 from quotewell.streaming.ingest import Ingest, starting_at
+from quotewell.streaming.oversight import DailyReports
 from tests.builders import at, message, quote
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.odd_tables import ROWS
@@ -58,8 +60,10 @@ def test_each_batch_is_reported_and_an_empty_one_writes_nothing(spark, messages,
     job, good, bad = Ingest(spark, destination), quote("a", 1.0, 0, at()), message("a", "garbled", 1, at())
     assert job.catch_up(messages.land([])).isEmpty()
     assert not list(Path(destination).rglob("*.parquet"))
-    messages.deliver([[good, good, bad], [good, quote("b", 1.0, 2, at())]], lambda: job)
-    assert job.read_reports().orderBy("load_id").drop("load_id").collect() == [(3, 1, 1), (2, 1, 0)]
+    messages.deliver([[good, good, bad], [good, quote("b", 1.0, 2, at(hours=1))]], lambda: job)
+    assert [report[1:-1] for report in rows_of(job.read_reports())] == [
+        (3, 1, 1, at(), at()), (2, 1, 0, at(), at(hours=1))
+    ]
     assert rows_of(job.quarantine.read()) == [(0, 1, at(), b"a", b"garbled", "malformed")]
 
 
@@ -110,3 +114,16 @@ def test_a_running_job_takes_in_files_as_they_land(spark, messages, destination)
     finally:
         query.stop()
     assert job.read().count() == 2
+
+
+def test_reports_read_the_table_that_ingest_writes_and_a_later_batch_closes_the_day(
+    spark, messages, destination, tmp_path
+):
+    def new_job():
+        return DailyReports(spark, destination, table=str(tmp_path / "price_history.parquet"))
+
+    quotes = [quote("a", price, hour, at(hours=hour)) for hour, price in [(1, 100.0), (2, 150.0), (25, 300.0)]]
+    stored = messages.deliver([[one] for one in quotes], new_job)
+    assert_same_rows(stored, [(at().date(), "a", 2, at(hours=2), 150.0, 50.0, None, None)])
+    assert_same_rows(reports.analysis_all_coins(spark, str(tmp_path)), [("a", at(hours=25), 300.0, 100.0, 200.0, None)])
+    assert len(read_prices(spark, str(tmp_path)).inputFiles()) == 2
