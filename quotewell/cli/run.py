@@ -31,8 +31,12 @@ def list_jobs(_: argparse.Namespace) -> None:
 
 
 def add_arguments(parser: argparse.ArgumentParser) -> None:
+    add_jobs(parser, all_jobs())
+
+
+def add_jobs(parser: argparse.ArgumentParser, by_name: Mapping[str, Job]) -> None:
     jobs = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in by_name.items():
         one = jobs.add_parser(name, description=inspect.getdoc(job))
         one.set_defaults(command=_run, job=job)
         one.add_argument("--data", required=True, metavar="FOLDER", help="where the input tables lie")
