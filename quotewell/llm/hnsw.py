@@ -13,7 +13,6 @@ LANES = 256
 # The graph steers by vectors rounded to multiples of 1 / this. Their dot products are then exact in single
 # precision, so a node's distance is the same whenever and wherever it is computed.
 _GRID = 2**11
-COSINE_ERROR = 0.002
 
 # A beam entry is one number that sorts by distance: distance, then node, then 1 until it has been expanded.
 _NOTHING = np.iinfo(np.int64).max - 1
@@ -24,9 +23,10 @@ class Graph:
 
     def __init__(self, units: np.ndarray, layers: list[np.ndarray]) -> None:
         self._points, self.layers = _on_grid(units), layers
+        self.cosine_error = (1 + np.sqrt(units.shape[1]) / (2 * _GRID)) ** 2 - 1
 
     def search(self, units: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest nodes found for each query, nearest first, and their cosines to within `COSINE_ERROR`.
+        """The nearest nodes found for each query, nearest first, and their cosines to within `cosine_error`.
 
         Places that stay empty have a cosine below -1. A beam as wide as the graph looks at every node.
         """

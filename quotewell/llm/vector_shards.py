@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from quotewell.llm.arrays import bounds_of, list_array, ranges
-from quotewell.llm.hnsw import COSINE_ERROR, LANES, Graph, GraphBuilder
+from quotewell.llm.hnsw import LANES, Graph, GraphBuilder
 
 # Keeps decisions that skip a comparison clear of rounding errors.
 _MARGIN = 1e-6
@@ -62,7 +62,7 @@ class Shard:
         to_leader = _angles(np.einsum("ij,ij->i", self.units, self.units[self.firsts[self.nodes]]))
         widest = np.arccos(threshold) + np.maximum.reduceat(to_leader, self.firsts)
         # By the triangle inequality, no vector of a node is linked with a query that is further from its leader.
-        self._reach = np.cos(np.minimum(widest, np.pi)) - COSINE_ERROR
+        self._reach = np.cos(np.minimum(widest, np.pi)) - self._graph.cosine_error
 
     def members(self, nodes: np.ndarray) -> np.ndarray:
         return ranges(self.firsts[nodes], self.sizes[nodes])
@@ -74,7 +74,7 @@ class Shard:
             pending, width = np.arange(start, min(start + LANES, len(queries))), beam
             while pending.size:
                 nodes, cosines = self._graph.search(queries[pending], width)
-                full = (cosines[:, -1] >= self.threshold - COSINE_ERROR) & (width < len(self.sizes))
+                full = (cosines[:, -1] >= self.threshold - self._graph.cosine_error) & (width < len(self.sizes))
                 lane, place = np.nonzero((cosines >= self._reach[nodes]) & ~full[:, None])
                 pairs.append(np.stack([pending[lane], nodes[lane, place]]))
                 pending, width = pending[full], 2 * width
