@@ -41,9 +41,13 @@ class OrderMinHash:
             raise ValueError("the number of slots must be a power of two up to 1024")
 
     def likeness(self, one: Column, other: Column) -> Column:
-        """The share of slots, from 0 to 1, in which two fingerprints agree."""
+        """From 0 to 1, about the share of their k-mers that two texts have in common and in the same order.
+
+        A slot agrees only if its whole tuple does, so this is a root of the share of agreeing slots.
+        """
         starts = F.sequence(F.lit(1), F.lit(4 * self.n_slots), F.lit(4))
-        return F.size(F.filter(starts, lambda at: F.substring(one, at, 4) == F.substring(other, at, 4))) / self.n_slots
+        n_agreeing = F.size(F.filter(starts, lambda at: F.substring(one, at, 4) == F.substring(other, at, 4)))
+        return (n_agreeing / self.n_slots) ** (1 / self.tuple_length)
 
     def signatures(self, texts: pa.Array) -> np.ndarray:
         """A row of slots for each text."""
