@@ -3,11 +3,14 @@
 Each applies one operator to a whole table and reports on every row, with digests in place of texts.
 """
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewell.llm import credentials, languages, mixing, packing
 from quotewell.llm.embeddings import near_vector_groups
+from quotewell.llm.fingerprints import add_fingerprints
 from quotewell.llm.lattice import Vocabulary
 from quotewell.llm.likelihood import score_documents
 from quotewell.llm.markov import fit_randomness, starter_samples
@@ -73,6 +76,11 @@ def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing.pack_pieces(checked, SEQUENCE_TOKENS, packing.pools_for(docs))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's Order MinHash fingerprint, to store beside it and compare with those of later versions."""
+    return add_fingerprints(read_documents(spark, data_dir)).select("doc_id", "fingerprint")
+
+
 def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """How many words the mix takes from each document, and its source's size and target."""
     docs = read_documents(spark, data_dir)
@@ -106,6 +114,28 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return languages.identify_languages(docs, models).drop("text", "lang")
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        substring_dedup,
+        embedding_dedup,
+        lattice_scores,
+        balanced_shards,
+        near_copy_dedup,
+        sequence_packing,
+        document_fingerprints,
+        source_mix,
+        secret_scan,
+        language_id,
+    )
+}
+
+
+def sql_of(name: str) -> str:
+    """A DuckDB statement of what a job returns, for the two whose whole result SQL can state."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _held_out(one_in: int) -> Column:
     """A split by id that any other tool can reproduce. A null id is not held out."""
     return (F.crc32(F.col("doc_id").cast("string")) % one_in).eqNullSafe(2)

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotewell.settings import unless_set
 from quotewell.sources.files import NewFolder
 from quotewell.workspace import shared_folder, written
 
@@ -23,23 +24,11 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
     folder, numbers = NewFolder(spark, shared_folder(spark), "steps-"), itertools.count()
 
     def stage(rows: DataFrame) -> DataFrame:
-        with _shuffles_released(spark):
+        # Nothing reads the shuffles behind a written table again, so they need not wait for garbage collection.
+        with unless_set(spark, _RELEASE_SHUFFLES, "true"):
             return written(rows, f"{folder.path}/{next(numbers)}")
 
     try:
         yield stage
     finally:
         folder.remove()
-
-
-@contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Nothing reads the shuffles behind a written table again, so they need not wait for garbage collection."""
-    if spark.conf.get(_RELEASE_SHUFFLES, None) is not None:
-        yield
-        return
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_RELEASE_SHUFFLES)

@@ -4,14 +4,16 @@ import hashlib
 import zlib
 from collections import Counter
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from quotewell.llm import jobs
+from quotewell.llm.__main__ import main
 from quotewell.workspace import written
 from tests.builders import frame
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_table
 from tests.llm import plain
 
 JOBS = {
@@ -21,6 +23,7 @@ JOBS = {
     jobs.balanced_shards: "doc_id size text_crc32 law shard slot grown_shard",
     jobs.near_copy_dedup: "doc_id n_shingles component_id kept",
     jobs.sequence_packing: "doc_id piece start length ids_crc32 sequence_id offset",
+    jobs.document_fingerprints: "doc_id fingerprint",
     jobs.source_mix: "doc_id size source_size target taken",
     jobs.secret_scan: "doc_id n_assign n_access n_hex base_sha256 spans",
     jobs.language_id: "doc_id held_out lang_pred score",
@@ -45,10 +48,12 @@ def test_an_empty_table_gives_the_usual_columns_and_no_rows(spark, data_dir, tmp
     assert " ".join(result.columns).startswith(JOBS[job]) and result.collect() == []
 
 
-def test_the_digests_are_those_of_the_kept_words(spark, data_dir, sample):
-    kept = plain.kept_words([doc["text"] for doc in sample], 35)
-    expected = [(doc["doc_id"], sha256(" ".join(words))) for doc, words in zip(sample, kept)]
-    assert_same_rows(jobs.substring_dedup(spark, data_dir).select("doc_id", "kept_sha256"), expected)
+@pytest.mark.parametrize("name", ["substring_dedup", "near_copy_dedup"])
+def test_a_job_run_from_the_command_line_returns_what_its_sql_states(spark, larger_data_dir, tmp_path, name):
+    main([name, "--data", larger_data_dir, "--save", str(tmp_path / name)])
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{larger_data_dir}/documents.parquet").create_view("documents")
+        assert_same_table(pq.read_table(tmp_path / name), connection.sql(jobs.sql_of(name)).to_arrow_table())
 
 
 def test_the_scan_reports_on_planted_secrets_and_on_no_other_document(spark, data_dir, sample):
