@@ -2,8 +2,8 @@
 
 No bucket is expanded into all its pairs. Equal sets are folded into one node first. Each bucket's members
 are then compared with its most central member, which joins a large group of near copies in linear work.
-What is left are members of one bucket in different groups. An exact bound rules most of those pairs out,
-and all the others are compared too, so the groups are those that comparing all pairs in buckets would give.
+What is left are members of one bucket in different groups. An exact prefix filter rules most of those pairs
+out and all others are compared too, so no link is lost that comparing all pairs in all buckets would find.
 """
 
 import itertools
@@ -14,7 +14,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotewell.llm.arrays import binary_rows, bounds_of, changes, list_array, mixed, owners, ranges
@@ -161,7 +161,8 @@ class _Linker:
         undecided = self._undecided(spokes.drop("parent"), roots)
         if undecided.isEmpty():
             return roots
-        return connected_components(roots.unionByName(self._links(self._possible_pairs(undecided))))
+        pairs = self._possible_pairs(self._prefixes(undecided))
+        return connected_components(roots.unionByName(self._links(pairs)))
 
     def _links(self, pairs: DataFrame) -> DataFrame:
         """Those pairs of `node` and `parent` that pass the likelihood test and then the exact comparison."""
@@ -175,36 +176,56 @@ class _Linker:
         return self.stage(links.select("node", "parent"))
 
     def _undecided(self, members: DataFrame, roots: DataFrame) -> DataFrame:
-        """The members, with their `root`, of the buckets that still hold several groups."""
-        rooted = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("parent", "node").alias("root"))
-        return self.stage(_in_several_groups(rooted, "bucket"))
+        """Each `node`, with its `root`, that still shares a bucket with another group."""
+        rooted = members.join(roots, "node", "left").selectExpr("bucket", "node", "coalesce(parent, node) AS root")
+        return self.stage(_in_several_groups(rooted, "bucket").select("node", "root").distinct())
 
-    def _possible_pairs(self, members: DataFrame) -> DataFrame:
-        """Pairs from one bucket and two groups that may be linked, by their sizes.
+    def _prefixes(self, undecided: DataFrame) -> DataFrame:
+        """The shingles of each set that can be the rarest one it has in common with a linked set of another group.
 
-        Two such sets can only have shingles in common that occur in several groups. The number of those
-        in a set limits the size of any partner to its `reach`. Documents that merely share a passage, and
-        copies that stray too far from their original, reach nobody and are not paired at all.
+        The sets then have at most that shingle and the more frequent ones in common, which limits the size
+        of the partner to the `reach` (Xiao et al. 2008). Documents that merely share a passage, and copies
+        that stray too far from their original, reach nobody through their frequent shingles.
         """
         above, below = self.likeness.ratio
-        sets = self.sets.join(members.select("node", "root").distinct(), "node")
+        sets = self.sets.join(undecided, "node")
         uses = sets.select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-        reach = F.expr(f"count(*) * {above + below} DIV {above} - size").alias("reach")
-        reaches = _in_several_groups(uses, "shingle").groupBy("node", "size").agg(reach)
-        members = self.stage(members.join(reaches.where(f"reach * {below} >= bigint(size) * {above}"), "node"))
+        n_left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "shingle"))
+        prefixes = self.stage(
+            _in_several_groups(uses, "shingle")
+            .withColumn("n_left", n_left.cast("long"))
+            .selectExpr(*uses.columns, f"n_left * {above + below} DIV {above} - size AS reach")
+            .where(f"reach * {below} >= bigint(size) * {above}")
+        )
         extremes = F.min("size").alias("least_size"), F.max("reach").alias("most_reach"), F.count("*").alias("n")
-        hopeful = (
-            salted_join(members, members.groupBy("bucket").agg(*extremes), ["bucket"], "inner", n_rows="n")
-            .where("reach >= least_size AND size <= most_reach")
-            .select("bucket", "node", "root", "size", "reach", F.ceil(F.col("n") / _BLOCK_NODES).alias("n_blocks"))
+        compared = salted_join(prefixes, prefixes.groupBy("shingle").agg(*extremes), ["shingle"], "inner", n_rows="n")
+        return self.stage(compared.where("reach >= least_size AND size <= most_reach").select(*prefixes.columns))
+
+    def _possible_pairs(self, prefixes: DataFrame) -> DataFrame:
+        """Sets of different groups that reach each other through a shingle.
+
+        Within a shingle, the members of its largest group are never set against each other, and the rest
+        are compared in tiles of bounded size.
+        """
+        groups = prefixes.groupBy("shingle", "root").count()
+        shapes = groups.groupBy("shingle").agg(
+            F.max_by("root", F.struct("count", "root")).alias("largest"),
+            F.sum("count").alias("n"),
+            F.ceil((F.sum("count") - F.max("count")) / _BLOCK_NODES).alias("n_rows"),
+            F.ceil(F.sum("count") / _BLOCK_NODES).alias("n_columns"),
         )
-        hopeful = self.stage(hopeful)
-        own, every = F.pmod(F.xxhash64("node"), "n_blocks"), F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-        one = hopeful.withColumn("row", own).withColumn("column", every).alias("one")
-        other = hopeful.withColumn("row", every).withColumn("column", own).alias("other")
+        members = self.stage(salted_join(prefixes, shapes.where("n_rows > 0"), ["shingle"], "inner", n_rows="n"))
+
+        def tiled(rows: DataFrame, one_of: str, all_of: str) -> DataFrame:
+            every = F.explode(F.sequence(F.lit(0), F.col(f"n_{all_of}s") - 1))
+            return rows.withColumn(one_of, F.pmod(F.xxhash64("node"), f"n_{one_of}s")).withColumn(all_of, every)
+
+        one, other = tiled(members.where("root != largest"), "row", "column"), tiled(members, "column", "row")
         return (
-            one.join(other.hint("merge"), ["bucket", "row", "column"])
-            .where("one.root < other.root AND one.size <= other.reach AND other.size <= one.reach")
+            one.alias("one")
+            .join(other.alias("other").hint("merge"), ["shingle", "row", "column"])
+            .where("other.root = other.largest OR one.root < other.root")
+            .where("one.size <= other.reach AND other.size <= one.reach")
             .selectExpr("one.node AS node", "other.node AS parent")
         )
 
@@ -225,9 +246,9 @@ def _shingled(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` occurs with more than one `root`."""
+    """The rows whose `key` occurs with more than one `root`, with the number `n` of that key's rows."""
     spread = rows.groupBy(key).agg((F.min("root") < F.max("root")).alias("spread"), F.count("*").alias("n"))
-    return salted_join(rows, spread.where("spread"), [key], "inner", n_rows="n").select(*rows.columns)
+    return salted_join(rows, spread.where("spread"), [key], "inner", n_rows="n").drop("spread")
 
 
 def _with_both(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
