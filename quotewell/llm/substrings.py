@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotewell.functions.arrays import once
 from quotewell.llm.arrays import bounds_of, changes, owners, ranges
 from quotewell.llm.columns import KEY, closed, keyed, opened, picked
 from quotewell.llm.fm_index import FMIndex
@@ -38,14 +37,14 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_words: int = 2**19,
     spans = repeated_spans(docs, window, shard_words, max_wordings)
     rows = keyed(opened(docs, "doc_id", "text")).join(spans.hint("merge"), KEY, "left")
     removed = F.coalesce("spans", F.array().cast(SPANS))
-    kept = once(words_of("text"), lambda words: F.array_join(F.flatten(between(words, removed)), " "))
+    kept = F.array_join(F.flatten(between(F.col("words"), removed)), " ")
     results = {
-        "n_words": F.size(words_of("text")).cast("long"),
+        "n_words": F.size("words").cast("long"),
         "n_removed": F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start),
         "removed_spans": removed,
         "text": F.when(F.size(removed) > 0, kept).otherwise(F.col("text")),
     }
-    return closed(rows.withColumns(results), docs, *results)
+    return closed(rows.withColumn("words", words_of("text")).withColumns(results), docs, *results)
 
 
 def repeated_spans(docs: DataFrame, window: int, shard_words: int, max_wordings: int) -> DataFrame:
@@ -59,8 +58,7 @@ def repeated_spans(docs: DataFrame, window: int, shard_words: int, max_wordings:
     texts = keyed(picked(docs, "doc_id", "text")).select(*KEY, "text", F.lit(1).alias("copies"))
     with staging(docs.sparkSession) as stage:
         found = _Search(window, shard_words, max_wordings, stage).intervals(texts, anchor_words=(window + 2) // 3)
-        spans = merged(F.collect_set(F.struct("start", "end")))
-        return checkpointed(found.groupBy(*KEY).agg(spans.alias("spans")))
+        return checkpointed(_merged(found))
 
 
 class _Search:
@@ -72,11 +70,11 @@ class _Search:
         places = self._shared_places(texts, anchor_words)
         passages = self._distinct_passages(places, texts)
         crowded = F.col("n_wordings") > self.max_wordings
-        found = _matched(passages.where(~crowded), self.window, self.shard_words)
+        found = self.stage(_matched(passages.where(~crowded), self.window, self.shard_words))
         if not passages.where(crowded).isEmpty():
             as_texts = passages.where(crowded).select(*_renamed(_PASSAGE, KEY), "text", "copies")
             inner = self.intervals(as_texts, anchor_words=self.window)
-            found = found.unionByName(inner.select(*_renamed(KEY, _PASSAGE), "start", "end"))
+            found = found.unionByName(self.stage(_merged(inner).select(*_renamed(KEY, _PASSAGE), F.inline("spans"))))
         placed = salted_join(places.select(*_PASSAGE, *KEY, "offset"), found, _PASSAGE, "inner")
         return placed.selectExpr(*KEY, "offset + start AS start", "offset + end AS end")
 
@@ -106,6 +104,10 @@ class _Search:
         return self.stage(cut.select(*_PASSAGE, "n_words", "copies", "n_wordings", text.alias("text")))
 
 
+def _merged(intervals: DataFrame) -> DataFrame:
+    return intervals.groupBy(*KEY).agg(merged(F.collect_set(F.struct("start", "end"))).alias("spans"))
+
+
 def _renamed(names: list[str], new_names: list[str]) -> list[Column]:
     return [F.col(name).alias(new_name) for name, new_name in zip(names, new_names)]
 
