@@ -102,7 +102,8 @@ def fit_languages(
     """Learn from the columns `text` and `lang`. Rows with a null `lang` or without a letter teach nothing.
 
     Each language learns from a sample, drawn by hash, of about `documents_per_language` whole texts, or
-    from all if it has fewer. The languages share `max_ngrams` equally, and each keeps its most frequent.
+    from all if it has fewer. Copies of a text count once, so a large group of them cannot take a model over.
+    The languages share `max_ngrams` equally, and each keeps its most frequent.
 
     A language's rejection limit is measured on texts that were left out of the counts. It lies halfway
     between their median cross-entropy and that of the same texts read backwards, which stand for a foreign
@@ -117,14 +118,15 @@ def fit_languages(
         ngrams_each = max_ngrams // max(sizes.count(), 1)
         if ngrams_each < _MIN_NGRAMS_PER_LANGUAGE:
             raise ValueError("max_ngrams is too small for this many languages")
-        draw = F.xxhash64("text")
-        sample = (
-            join_summary(rows, sizes, ["lang"])
-            .where(F.pmod(F.shiftright(draw, 8), "count") < documents_per_language)
-            .select("lang", "text", (draw % _CALIBRATION_EVERY == 0).alias("spared"))
+        drawn = join_summary(rows, sizes, ["lang"]).withColumn("draw", F.xxhash64("text"))
+        sample = stage(
+            drawn.where(F.pmod(F.shiftright("draw", 8), "count") < documents_per_language)
+            .dropDuplicates(["draw", "lang"])
+            .select("lang", "text", (F.col("draw") % _CALIBRATION_EVERY == 0).alias("spared"))
         )
         counts = most_frequent(stage(_count_ngrams(sample, order)), "n_all", ngrams_each, ["lang"]).toArrow()
-    limits = _limits(sample.where("spared"), LanguageModels(order, _models(counts, "n_fit", order)), false_rejections)
+        uncalibrated = LanguageModels(order, _models(counts, "n_fit", order))
+        limits = _limits(sample.where("spared"), uncalibrated, false_rejections)
     return LanguageModels(order, _models(counts, "n_all", order), limits)
 
 
@@ -157,8 +159,7 @@ def _models(counts: pa.Table, count: str, order: int) -> dict[str, KneserNey]:
 
 def _limits(spared: DataFrame, models: LanguageModels, false_rejections: float) -> dict[str, float]:
     both_ways = spared.selectExpr("lang", "stack(2, false, text, true, reverse(text)) AS (backwards, text)")
-    # Copies of a text have one cross-entropy, and count once.
-    judged = identify_languages(both_ways, models).select("lang", "backwards", "cross_entropy").dropna().distinct()
+    judged = identify_languages(both_ways, models).select("lang", "backwards", "cross_entropy").dropna()
     own, foreign = (F.when(F.col("backwards") == way, F.col("cross_entropy")) for way in (False, True))
     halfway = (F.percentile_approx(own, 0.5) + F.percentile_approx(foreign, 0.5)) / 2
     limits = judged.groupBy("lang").agg(F.greatest(halfway, F.percentile_approx(own, 1 - false_rejections)))
