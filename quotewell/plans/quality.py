@@ -2,14 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from quotewell.functions.bits import bit_of, word_of
 from quotewell.functions.prices import finite_rows, is_finite, is_usable, usable_rows
 from quotewell.functions.times import DAY, HOUR, POLL_INTERVAL, floor_div, period_no, seconds_between, utc_date
-from quotewell.operators.sequences import equal_runs, with_neighbours
-from quotewell.operators.slices import Series
+from quotewell.operators.sequences import equal_runs, with_neighbours, with_previous
+from quotewell.operators.slices import COIN, SLICE, Series
+from quotewell.settings import TASK_ROWS
 
 
 def daily_quality(prices: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def gaps(prices: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
     """
     periods = (
         usable_rows(prices)
-        .groupBy("coin_name", period_no("ts", longer_than))
+        .groupBy("coin_name", period_no("ts", longer_than).alias("period"))
         .agg(
             F.min("ts").alias("gap_end"),
             F.min_by("price_usd", "ts").alias("price_after"),
@@ -50,10 +51,11 @@ def gaps(prices: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
             F.max_by("price_usd", "ts").alias("last_price"),
         )
     )
-    along = Window.partitionBy("coin_name").orderBy("gap_end")
+    # Short periods can be as many as the rows, so a coin's periods are sliced too.
+    sliced = periods.withColumn(SLICE, floor_div(F.col("period"), TASK_ROWS.of(prices.sparkSession)))
     return (
-        periods.withColumn("gap_start", F.lag("last_ts").over(along))
-        .withColumn("price_before", F.lag("last_price").over(along))
+        with_previous(Series(sliced, COIN, ["gap_end"]), "last_ts", "last_price")
+        .withColumnsRenamed({"previous_last_ts": "gap_start", "previous_last_price": "price_before"})
         .withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
         .where(F.col("gap_seconds") > longer_than.total_seconds())
         .select("coin_name", "gap_start", "gap_end", "gap_seconds", "price_before", "price_after")
