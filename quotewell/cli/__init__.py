@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from quotewell.cli import load, run, stream
+from quotewell.cli import leftovers, load, run, stream
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -14,6 +14,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run.add_arguments(commands.add_parser("run", help="run one job over a folder of input tables"))
     stream.add_arguments(commands.add_parser("stream", help="start or resume a streaming job"))
     load.add_arguments(commands.add_parser("load", help="add streamed or database prices to the price table"))
+    leftovers.add_arguments(commands.add_parser("leftovers", help="list the folders that a stream no longer needs"))
     options = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")

@@ -4,6 +4,7 @@ Nearly every batch brings news of nearly every coin, so rewriting the table cost
 it would. A version counts only once it is complete, so readers and restarts never see half of one.
 """
 
+import re
 from collections import deque
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,3 +64,10 @@ class StateTable:
 
     def _flagged(self, rows: DataFrame, is_changed: bool) -> DataFrame:
         return rows.select(*column_names(self.schema), F.lit(is_changed).alias("is_changed"))
+
+
+def superseded_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a state table other than its current version; none if `path` holds no such table."""
+    names = [name for name in files.children(spark, path) if re.fullmatch(r"\d{12}\.[^.]+\.[0-9a-f]{32}", name)]
+    current = names and files.last_complete(spark, path)
+    return [f"{path}/{name}" for name in names if name != current]

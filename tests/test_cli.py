@@ -2,14 +2,18 @@
 
 import json
 import uuid
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from quotewell.cli import main
 from quotewell.jobs.catalog import all_jobs
+from quotewell.schemas import MESSAGES
 from quotewell.sources.database import PriceDatabase
 from quotewell.sources.tables import read_prices
-from tests.builders import at, frame
+from quotewell.streaming.live import LiveAnalysis
+from tests.builders import at, frame, quote
 from tests.compare import assert_same_rows
 
 
@@ -57,3 +61,14 @@ def test_a_landed_snapshot_reaches_the_database_and_the_table_that_jobs_read(spa
     database.append(frame(spark, [(at(), "b", 3.0), (at(microseconds=-1), "too early", 1.0)]))
     main(["load", "--data", data, "--database", url, "--since", "2025-03-03"])
     assert_same_rows(read_prices(spark, data), [(at(), "a", 2.0), (at(), "b", 3.0)])
+
+
+def test_leftovers_are_the_folders_that_no_current_table_reads(spark, tmp_path, capsys):
+    for offset in (9, 5):
+        job = LiveAnalysis(spark, str(tmp_path))
+        job.apply(frame(spark, [quote("a", offset, offset, at())], MESSAGES), f"load-{offset}")
+    main(["leftovers", str(tmp_path)])
+    listed = {file for folder in capsys.readouterr().out.split() for file in Path(folder).rglob("*.parquet")}
+    tables = job.read(), job.ingest.read(), job.ingest.read_reports()
+    in_use = {Path(urlparse(file).path) for table in tables for file in table.inputFiles()}
+    assert listed and listed == set(tmp_path.rglob("*.parquet")) - in_use
