@@ -47,8 +47,9 @@ def documents(spark: SparkSession, texts: list) -> DataFrame:
 
 
 def with_clashes(table: DataFrame) -> DataFrame:
-    """The table with an extra column for each clashing name, holding that name."""
-    return table.select("*", *(F.lit(name).alias(name) for name in CLASHING))
+    """The table with an extra column for each clashing name, holding that name, and one that Spark cannot hash."""
+    notes = F.create_map(F.lit("key"), F.lit("value")).alias("notes")
+    return table.select("*", *(F.lit(name).alias(name) for name in CLASHING), notes)
 
 
 def assert_extras_survive(result: DataFrame, replaced: tuple[str, ...] = ()) -> None:
