@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotewell.functions.arrays import once
 from quotewell.llm.arrays import GOLDEN, binary_rows, bounds_of, changes, mixed, ranges
 from quotewell.llm.columns import closed, opened
 from quotewell.llm.texts import bytes_of, eight_bytes, portions, use_small_batches
@@ -45,9 +46,13 @@ class OrderMinHash:
 
         A slot agrees only if its whole tuple does, so this is a root of the share of agreeing slots.
         """
-        starts = F.sequence(F.lit(1), F.lit(4 * self.n_slots), F.lit(4))
-        n_agreeing = F.size(F.filter(starts, lambda at: F.substring(one, at, 4) == F.substring(other, at, 4)))
-        return (n_agreeing / self.n_slots) ** (1 / self.tuple_length)
+
+        def n_agreeing(both: Column) -> Column:
+            starts = F.sequence(F.lit(1), F.lit(4 * self.n_slots), F.lit(4))
+            return F.size(F.filter(starts, lambda at: F.substring(both[0], at, 4) == F.substring(both[1], at, 4)))
+
+        # Named inside a lambda, a column would lose to an alias of the same name in the caller's select.
+        return (once(F.array(one, other), n_agreeing) / self.n_slots) ** (1 / self.tuple_length)
 
     def signatures(self, texts: pa.Array) -> np.ndarray:
         """A row of slots for each text."""
