@@ -77,9 +77,10 @@ class CorrelationSearch:
             .selectExpr("coin_name", "points.period AS periods", "points.value AS values")
             .where((F.size("periods") >= self.min_periods) & (F.array_min("values") < F.array_max("values")))
         )
-        n_periods = series.select(F.explode("periods")).distinct().count()
+        points = series.select(F.posexplode("periods").alias("place", "period"))
+        n_series, n_periods = points.agg(F.count_if(F.col("place") == 0), F.size(F.collect_set("period"))).first()
         per_block = min(self.block_series, math.ceil(_BLOCK_CELLS / max(n_periods, 1)))
-        n_blocks = math.ceil(series.count() / per_block)
+        n_blocks = math.ceil(n_series / per_block)
         if n_blocks > 1:
             copies = self._copied_to_partners(series, per_block)
         else:

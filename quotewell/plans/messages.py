@@ -1,5 +1,7 @@
 """Keyed JSON messages and the price rows that they carry. Batch jobs and streams share these functions."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,13 @@ _SENDER_TIME = 0
 
 def inspect(messages: DataFrame, currency: str = "usd") -> DataFrame:
     """Add each record's `coin_name` and `price`, and the `reason` for rejecting it, null if it is valid."""
+    coin, price, reason = _inspection(currency)
+    return messages.select("*", coin.alias("coin_name"), price.alias("price")).withColumn("reason", reason)
+
+
+@cache
+def _inspection(currency: str) -> tuple[Column, Column, Column]:
+    """These expressions take a noticeable time to build, and a stream needs them for every batch."""
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     coin, price = F.try_validate_utf8(F.col("msg_key").cast("string")), evaluated(number_member(text, currency))
     reason = (
@@ -28,7 +37,7 @@ def inspect(messages: DataFrame, currency: str = "usd") -> DataFrame:
         .when(members(text).isNull(), "malformed")
         .otherwise("no_price")
     )
-    return messages.select("*", coin.alias("coin_name"), price.alias("price")).withColumn("reason", reason)
+    return coin, price, reason
 
 
 def accepted(inspected: DataFrame) -> DataFrame:

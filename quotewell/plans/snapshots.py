@@ -3,6 +3,8 @@
 A poll is good if its status is below 400 and its body is a JSON object. Rows that landed twice count once.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,8 @@ _RATE_LIMITED = 429
 
 def read_polls(snapshots: DataFrame) -> DataFrame:
     """One row per poll. `coins` holds the members of its body, and is null unless the poll is good."""
-    coins = F.when(F.col("http_status") < _FIRST_ERROR_STATUS, document_members(F.col("body")))
     polls = snapshots.select("snapshot_id", "collector_id", "polled_at", "http_status", "body").distinct()
-    return polls.withColumn("coins", evaluated(coins)).drop("body")
+    return polls.withColumn("coins", evaluated(_coins_if_good())).drop("body")
 
 
 def coin_answers(polls: DataFrame) -> DataFrame:
@@ -140,6 +141,11 @@ def implied_rates(snapshots: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _coins_if_good() -> Column:
+    return F.when(F.col("http_status") < _FIRST_ERROR_STATUS, document_members(F.col("body")))
+
+
 def _n_received() -> Column:
     return F.coalesce(F.array_size("coins"), F.lit(0)).cast("long")
 

@@ -54,7 +54,9 @@ class LiveAnalysis(StreamJob):
         span = arrival.span | Span.of(before.select(F.inline("passed")), "first", through="last")
         own_rows = F.struct(F.col("earliest_ts").alias("first"), F.col("arrived_ts").alias("last"))
         needs = Summary(before.select("coin_name", F.array_append("passed", own_rows).alias("stretches")))
-        is_reread = span.holds("ts") & F.exists("stretches", lambda one: F.col("ts").between(one["first"], one["last"]))
+        stretches = [f"get(stretches, {number})" for number in range(len(self.horizons) + 1)]
+        in_a_stretch = F.expr(" OR ".join(f"ts BETWEEN {one}.first AND {one}.last" for one in stretches))
+        is_reread = span.holds("ts") & in_a_stretch.eqNullSafe(True)
 
         def reread(prices: DataFrame, wanted: bool = True) -> DataFrame:
             return needs.join(prices).where(is_reread == wanted).drop("stretches")
