@@ -60,6 +60,9 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
                         "ids": binary_array(np.insert(ids, bounds[1:], end_id), bounds_of(end - start)),
                     }
                 )
+        # The worker lives on, and Arrow would keep the encoder's hash tables for it.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     use_small_batches(docs.sparkSession)
     return picked(docs, "doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
