@@ -1,6 +1,6 @@
 """Running many jobs side by side. On small tables a single job leaves most cores idle."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -24,8 +24,6 @@ def running(
     request: pytest.FixtureRequest, spark: SparkSession, data_dir: str, settings: Mapping[str, int] | None = None
 ) -> Iterator[dict[str, Future[Run]]]:
     """Start the job `name` of every selected test in the requesting class, each in a session of its own."""
-    # Streams would each do this when they start, which is not safe from several threads at once.
-    ensure_callback_server_started(spark.sparkContext._gateway)
 
     def run(name: str) -> Run:
         session = spark.newSession()
@@ -35,8 +33,17 @@ def running(
         return Run(result.toArrow(), plan_of(result))
 
     names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    with side_by_side(spark, run, names) as runs:
+        yield runs
+
+
+@contextmanager
+def side_by_side(spark: SparkSession, work: Callable, cases: Iterable[Hashable]) -> Iterator[dict[Hashable, Future]]:
+    """Start `work` on every case, four at a time."""
+    # Streams would each do this when they start, which is not safe from several threads at once.
+    ensure_callback_server_started(spark.sparkContext._gateway)
     pool = ThreadPoolExecutor(4)
     try:
-        yield {name: pool.submit(run, name) for name in names}
+        yield {case: pool.submit(work, case) for case in cases}
     finally:
         pool.shutdown(cancel_futures=True)

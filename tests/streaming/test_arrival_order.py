@@ -3,39 +3,46 @@
 import pytest
 
 from quotewell.jobs.catalog import sql_of
-from quotewell.schemas import REQUESTS
+from quotewell.schemas import REQUESTS, TABLES
 from quotewell.sources.tables import read_prices
 from quotewell.streaming.alerts import MoveAlerts
 from quotewell.streaming.live import LiveAnalysis, LiveChart
 from quotewell.streaming.requests import NextQuotes, calls_and_prices
 from quotewell.streaming.windows import Candles, FeedSpells, IngestHealth, SlidingAverage
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.jobs.runs import side_by_side
 from tests.odd_tables import ROWS
 from tests.streaming.feeds import Feed, with_stragglers
 
+STATEMENTS = {
+    MoveAlerts: "stream_move_alerts",
+    LiveAnalysis: "live_analysis_stream",
+    Candles: "stream_minute_candles",
+    FeedSpells: "stream_feed_sessions",
+    IngestHealth: "stream_ingest_health",
+    LiveChart: "live_chart_stream",
+    SlidingAverage: "stream_sliding_average",
+}
 
-@pytest.mark.parametrize(
-    "job, statement",
-    [(Candles, "stream_minute_candles"), (FeedSpells, "stream_feed_sessions"), (IngestHealth, "stream_ingest_health")],
-)
-def test_jobs_on_messages(spark, odd_dir, messages, destination, job, statement):
-    result = messages.deliver(with_stragglers(ROWS["price_messages"]), lambda: job(spark, destination))
-    assert_same_rows(result, run_sql(odd_dir, sql_of(statement)))
 
+@pytest.fixture(scope="module")
+def results(spark, odd_dir, tmp_path_factory):
+    scratch = tmp_path_factory.mktemp("streams")
 
-@pytest.mark.parametrize("job, statement", [(LiveAnalysis, "live_analysis_stream"), (LiveChart, "live_chart_stream")])
-def test_jobs_on_messages_and_history(spark, odd_dir, messages, destination, job, statement):
-    history = read_prices(spark, odd_dir)
-    result = messages.deliver(with_stragglers(ROWS["price_messages"]), lambda: job(spark, destination, history))
-    assert_same_rows(result, run_sql(odd_dir, sql_of(statement)))
+    def final_rows(job):
+        session = spark.newSession()
+        table = "price_history" if job in (MoveAlerts, SlidingAverage) else "price_messages"
+        history = [read_prices(session, odd_dir)] if job in (LiveAnalysis, LiveChart) else []
+        feed, destination = Feed(session, scratch / job.__name__, TABLES[table]), str(scratch / STATEMENTS[job])
+        return rows_of(feed.deliver(with_stragglers(ROWS[table]), lambda: job(session, destination, *history)))
 
+    with side_by_side(spark, final_rows, STATEMENTS) as results:
+        yield results
 
-@pytest.mark.parametrize(
-    "job, statement", [(SlidingAverage, "stream_sliding_average"), (MoveAlerts, "stream_move_alerts")]
-)
-def test_jobs_on_prices(spark, odd_dir, prices, destination, job, statement):
-    result = prices.deliver(with_stragglers(ROWS["price_history"]), lambda: job(spark, destination))
-    assert_same_rows(result, run_sql(odd_dir, sql_of(statement)))
+
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_a_stream_ends_at_what_its_sql_states(results, odd_dir, job):
+    assert_same_rows(results[job].result(), run_sql(odd_dir, sql_of(STATEMENTS[job])))
 
 
 def test_calls_meet_prices_that_come_before_or_after_them(spark, odd_dir, prices, destination, tmp_path):
