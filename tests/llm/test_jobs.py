@@ -14,6 +14,7 @@ from quotewell.llm.__main__ import main
 from quotewell.workspace import written
 from tests.builders import frame
 from tests.compare import assert_same_table
+from tests.jobs.runs import side_by_side
 from tests.llm import plain
 
 JOBS = {
@@ -40,12 +41,19 @@ def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_an_empty_table_gives_the_usual_columns_and_no_rows(spark, data_dir, tmp_path, job):
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, data_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
     for name in ("documents.parquet", "embeddings.parquet"):
-        pq.write_table(pq.read_schema(f"{data_dir}/{name}").empty_table(), tmp_path / name)
-    result = job(spark, str(tmp_path))
-    assert " ".join(result.columns).startswith(JOBS[job]) and result.collect() == []
+        pq.write_table(pq.read_schema(f"{data_dir}/{name}").empty_table(), folder / name)
+    with side_by_side(spark, lambda job: job(spark.newSession(), str(folder)).toArrow(), reversed(JOBS)) as results:
+        yield results
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_an_empty_table_gives_the_usual_columns_and_no_rows(on_empty_tables, job):
+    result = on_empty_tables[job].result()
+    assert " ".join(result.column_names).startswith(JOBS[job]) and result.num_rows == 0
 
 
 @pytest.mark.parametrize("name", ["substring_dedup", "near_copy_dedup"])
