@@ -12,7 +12,7 @@ from quotewell.sources import files
 from quotewell.sources.spans import Span
 from quotewell.sources.tables import read_folder, stream_folder
 from quotewell.streaming.job import StreamJob
-from quotewell.workspace import cached
+from quotewell.workspace import checkpointed
 
 _POLL = ["snapshot_id"]
 
@@ -41,10 +41,10 @@ class Collector(StreamJob):
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         """The topic is only ever added to, a whole batch at a time. A small table tells which polls are new."""
-        with cached(batch.select("snapshot_id", "polled_at").distinct()) as polls:
-            span = Span.of(polls, "polled_at")
-            if not span or not self.polls.insert(polls, load_id, span):
-                return
+        polls = checkpointed(batch.select("snapshot_id", "polled_at").distinct())
+        span = Span.of(polls, "polled_at")
+        if not span or not self.polls.insert(polls, load_id, span):
+            return
         published = f"{self.path}/day={span.days[-1]}/load_id={load_id}"
         if not files.exists(self.spark, published):
             new = join_summary(batch, self.polls.read_added(load_id, span).select(*_POLL), _POLL, "semi")
