@@ -2,32 +2,37 @@
 
 A word is spelled with the space before it, as SentencePiece does, and the end of a text is a line feed.
 No piece holds white space anywhere else, so the lattice of a text is the chain of the lattices of its words.
+For the same reason a word comes apart between any two bytes that no piece holds side by side, which keeps
+the lattices small for encoded blobs and for scripts that are written without spaces.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from quotewell.llm.arrays import RankedBits, changes, owners
-from quotewell.llm.texts import bytes_of
+from quotewell.llm.arrays import RankedBits, binary_array, changes, owners
+from quotewell.llm.texts import bytes_of, portions
 
 WORD_START = b" "
 END = b"\n"
 
+_LATTICE_BYTES = 2**16
+
 
 @dataclass(frozen=True)
 class Vocabulary:
     """Pieces in a byte trie, with the natural logarithm of each one's probability.
 
     Nodes are numbered level by level. Bit `256 * node + byte` is set if the node has that child, whose
-    number is then the count of set bits up to there.
+    number is then the count of set bits up to there. `bonds[a, b]` is true if some piece has byte a before byte b.
     """
 
     branches: RankedBits
     piece_at: np.ndarray
+    bonds: np.ndarray
     scores: np.ndarray
 
     @staticmethod
@@ -42,8 +47,12 @@ class Vocabulary:
         branches, piece_at = np.zeros(256 * len(nodes), bool), np.full(len(nodes), -1, np.int32)
         branches[[256 * nodes[prefix[:-1]] + prefix[-1] for prefix in nodes if prefix]] = True
         piece_at[[nodes[piece] for piece in scores]] = np.arange(len(scores))
+        bonds = np.zeros((256, 256), bool)
+        for prefix in prefixes:
+            if len(prefix) > 1:
+                bonds[prefix[-2], prefix[-1]] = True
         values = np.array(list(scores.values()))
-        return Vocabulary(RankedBits(branches), piece_at, values - np.logaddexp.reduce(values))
+        return Vocabulary(RankedBits(branches), piece_at, bonds, values - np.logaddexp.reduce(values))
 
     @staticmethod
     def read(path: str) -> "Vocabulary":
@@ -101,6 +110,21 @@ class Lattice:
         return reach
 
 
+def lattices(tokens: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[Lattice, np.ndarray]]:
+    """Lattices over the stretches of some tokens, with the number of the token that each stretch is from.
+
+    Every segmentation has a border between two stretches, so a token's probability is the product of theirs.
+    """
+    data, bounds = bytes_of(tokens)
+    cuts = np.ones(len(data) + 1, bool)
+    cuts[1:-1] = ~vocabulary.bonds[data[:-1], data[1:]]
+    cuts[bounds] = True
+    borders = np.flatnonzero(cuts)
+    stretches = binary_array(data, borders)
+    for part in portions(stretches, _LATTICE_BYTES, max_rows=_LATTICE_BYTES):
+        yield Lattice(stretches[part], vocabulary), np.searchsorted(bounds, borders[part], "right") - 1
+
+
 def _is_usable(piece: bytes) -> bool:
     return len(piece) > 0 and WORD_START not in piece[1:] and END not in piece[1:]
 

@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 
 from quotewell.llm.arrays import bounds_of, list_array
 from quotewell.llm.columns import picked
-from quotewell.llm.lattice import END, WORD_START, Lattice, Vocabulary
+from quotewell.llm.lattice import END, WORD_START, Vocabulary, lattices
 from quotewell.llm.ordering import most_frequent
 from quotewell.llm.staging import staging
-from quotewell.llm.texts import Words, map_texts, portions
+from quotewell.llm.texts import Words, map_texts
 from quotewell.workspace import checkpointed
 
-_LATTICE_BYTES = 2**16
 _COUNTED_BYTES = 8 * 2**20
 
 # What a document sums over its tokens.
@@ -109,8 +108,9 @@ def _expected_uses(vocabulary: Vocabulary, training: DataFrame) -> np.ndarray:
     def expect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(vocabulary.scores))
         for batch in batches:
-            for part in portions(batch["token"], _LATTICE_BYTES):
-                uses += Lattice(batch["token"][part], vocabulary).expected_uses(batch["n_train"][part].to_numpy())
+            counts = batch["n_train"].to_numpy()
+            for lattice, tokens in lattices(batch["token"], vocabulary):
+                uses += lattice.expected_uses(counts[tokens])
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses != 0]})
 
     expected = training.select("token", "n_train").mapInArrow(expect, "piece long, uses double")
@@ -121,8 +121,10 @@ def _expected_uses(vocabulary: Vocabulary, training: DataFrame) -> np.ndarray:
 def _score_tokens(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     @F.arrow_udf("double")
     def log_marginal(tokens: pa.Array) -> pa.Array:
-        parts = [Lattice(tokens[part], vocabulary).log_marginals() for part in portions(tokens, _LATTICE_BYTES)]
-        return pa.array(np.concatenate(parts))
+        sums = np.zeros(len(tokens))
+        for lattice, rows in lattices(tokens, vocabulary):
+            np.add.at(sums, rows, lattice.log_marginals())
+        return pa.array(sums)
 
     return counts.select(
         "token",

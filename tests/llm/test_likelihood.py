@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quotewell.llm.lattice import Lattice, Vocabulary
+from quotewell.llm.lattice import Lattice, Vocabulary, lattices
 from quotewell.llm.likelihood import score_documents
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -46,6 +46,26 @@ def test_marginals_and_expected_uses_sum_over_all_segmentations():
     assert lattice.expected_uses(counts)[: len(PIECES)] == pytest.approx([uses[piece] for piece in PIECES])
 
 
+def test_the_stretches_of_a_word_give_what_its_whole_lattice_does():
+    chance, vocabulary = random.Random(4), Vocabulary.read(tokenizer("piece_bpe_32k.model"))
+    words = ["internationalization", "=" * 500, "日本語の文章。" * 100, chance.randbytes(900).hex(), "x"]
+    tokens, counts = pa.array([*(f" {word}".encode() for word in words), b"\n"]), np.arange(1, 7)
+    marginals, uses = np.zeros(len(tokens)), 0
+    for lattice, rows in lattices(tokens, vocabulary):
+        np.add.at(marginals, rows, lattice.log_marginals())
+        uses += lattice.expected_uses(counts[rows])
+    whole = Lattice(tokens, vocabulary)
+    assert marginals == pytest.approx(whole.log_marginals())
+    assert uses == pytest.approx(whole.expected_uses(counts))
+
+
+def test_a_text_without_spaces_is_scored_in_several_small_lattices():
+    unit = b"abba"
+    parts = [lattice.log_marginals().sum() for lattice, _ in lattices(pa.array([unit * 250_000]), VOCABULARY)]
+    assert len(parts) > 10
+    assert sum(parts) == pytest.approx(250_000 * math.log(sum(map(chance_of, segmentations(unit)))))
+
+
 def test_a_document_scores_the_marginal_of_its_whole_text(spark):
     texts = {"abab  AB\tb": b" abab ab b\n", "": b"\n", None: b"\n"}
     scored = score_documents(documents(spark, list(texts)), VOCABULARY, F.lit(False), refits=0, frequent_words=2)
