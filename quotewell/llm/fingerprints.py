@@ -5,6 +5,7 @@ occurrence. Every slot of a fingerprint ranks the numbered k-mers in its own ran
 few, puts them back into text order and hashes that tuple.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotewell.functions.arrays import once
-from quotewell.llm.arrays import GOLDEN, binary_rows, bounds_of, changes, mixed, ranges
+from quotewell.llm.arrays import GOLDEN, binary_rows, changes, mixed, owners, ranges
 from quotewell.llm.columns import closed, opened
 from quotewell.llm.texts import bytes_of, eight_bytes, portions, use_small_batches
 
@@ -21,6 +22,9 @@ from quotewell.llm.texts import bytes_of, eight_bytes, portions, use_small_batch
 _PORTION_BYTES = 2**16
 _PORTION_ROWS = 128
 
+# A longer text's k-mers are hashed and numbered this many at a time.
+_BLOCK_KMERS = 2**17
+
 # A slot is shown this many more k-mers than it selects, on average, before more are tried.
 _SPARE_ARRIVALS = 10
 
@@ -56,45 +60,26 @@ class OrderMinHash:
 
     def signatures(self, texts: pa.Array) -> np.ndarray:
         """A row of slots for each text."""
-        kmers, counts = self._kmers(texts)
-        positions, rows, elements = _numbered(kmers, counts)
-        chosen = np.sort(positions[self._select(elements, rows, counts)], axis=0)
-        slots = np.zeros(chosen.shape[1], np.uint64)
-        for position in chosen:
-            slots = mixed(slots * GOLDEN + kmers[position])
+        kmers = _Kmers(texts, self.kmer_bytes, at_least=self.tuple_length)
+        slots = np.zeros(len(texts) * self.n_slots, np.uint64)
+        for positions in np.sort(self._select(kmers), axis=0):
+            slots = mixed(slots * GOLDEN + kmers.hashes(positions))
         return slots.astype("<u4").reshape(len(texts), self.n_slots)
 
-    def _kmers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A hash of the k-mer at each byte, and how many each text has.
+    def _select(self, kmers: "_Kmers") -> np.ndarray:
+        """For every text and slot, the positions of the first numbered k-mers in that slot's order.
 
-        Texts are padded with a byte that UTF-8 never uses, so that even an empty one fills a tuple.
-        """
-        overhang = self.kmer_bytes + 7
-        data, bounds = bytes_of(texts, b"\xff" * (self.tuple_length + overhang))
-        loads, n_starts = eight_bytes(data), len(data) - overhang
-        kmers = np.uint64(0)
-        for skip in range(0, self.kmer_bytes, 8):
-            unused_bits = 8 * max(skip + 8 - self.kmer_bytes, 0)
-            kmers = mixed(kmers + (loads[skip : skip + n_starts] << unused_bits))
-        starts_kmer = np.ones(len(data), bool)
-        starts_kmer[bounds[1:, None] - 1 - np.arange(overhang)] = False
-        return kmers[starts_kmer[:n_starts]], np.diff(bounds) - overhang
-
-    def _select(self, elements: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """For every text and slot, the places in `elements` of the first ones in that slot's order.
-
-        Ranking all elements once per slot would cost slots times text. Instead each element visits the
-        slots in an order of its own, one per turn, at a random moment within the turn, and a slot ranks
-        elements by arrival. Only arrivals before a horizon are made, which moves out until all slots are full.
+        Ranking all of them once per slot would cost slots times text. Instead each one visits the slots in
+        an order of its own, one per turn, at a random moment within the turn, and a slot ranks them by
+        arrival. Only arrivals before a horizon are made, which moves out until all slots are full.
         """
-        horizons = self.n_slots * (self.tuple_length + _SPARE_ARRIVALS) / counts
-        moments = (elements >> 11).view(np.int64) * 2.0**-53
-        n_cells = len(counts) * self.n_slots
+        horizons = self.n_slots * (self.tuple_length + _SPARE_ARRIVALS) / kmers.counts
+        n_cells = len(horizons) * self.n_slots
         while True:
-            early = np.flatnonzero(moments < horizons[rows])
-            n_turns = np.minimum(np.ceil(horizons[rows[early]] - moments[early]), self.n_slots).astype(np.int64)
-            visitors, turns = np.repeat(early, n_turns), ranges(0, n_turns)
-            routes = np.repeat(mixed(elements[early] + GOLDEN).view(np.int64), n_turns)
+            positions, rows, elements, time_left = _setting_out(kmers, horizons)
+            n_turns = np.minimum(np.ceil(time_left), self.n_slots).astype(np.int64)
+            visitors, turns = owners(n_turns), ranges(0, n_turns)
+            routes = np.repeat(mixed(elements + GOLDEN).view(np.int64), n_turns)
             cells = rows[visitors] * self.n_slots + ((routes + turns * (routes >> 32 | 1)) & (self.n_slots - 1))
             arrivals = turns.view(np.uint64) << 53 | elements[visitors] >> 11
             chosen = np.empty((self.tuple_length, n_cells), np.int64)
@@ -102,9 +87,9 @@ class OrderMinHash:
                 first = np.full(n_cells, _LAST)
                 np.minimum.at(first, cells, arrivals)
                 winners = np.flatnonzero(arrivals == first[cells])
-                place[cells[winners]] = visitors[winners]
+                place[cells[winners]] = positions[visitors[winners]]
                 arrivals[winners] = _LAST
-            unfilled = (first == _LAST).reshape(len(counts), self.n_slots).any(axis=1)
+            unfilled = (first == _LAST).reshape(-1, self.n_slots).any(axis=1)
             if not unfilled.any():
                 return chosen
             horizons[unfilled] *= 2
@@ -128,13 +113,50 @@ def add_fingerprints(
     return closed(opened(docs, text).withColumn(result, fingerprint(text)), docs, result)
 
 
-def _numbered(kmers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all k-mers, in some order: the position, the text, and a hash of k-mer and occurrence number."""
-    places = np.arange(bounds_of(counts)[-1])
-    keys = kmers.view(np.int64) >> 32 << 32 | places
-    keys.sort()
-    positions = keys & 0xFFFFFFFF
-    keys ^= positions
-    rows = np.repeat(np.arange(len(counts), dtype=np.int32), counts)[positions]
-    occurrences = places - np.maximum.accumulate(places * changes(keys, rows))
-    return positions, rows, mixed((keys | occurrences).view(np.uint64))
+class _Kmers:
+    """The k-mers of some texts, as one sorted array of half their hash and their position.
+
+    Texts are padded with a byte that UTF-8 never uses, so that even an empty one has `at_least` k-mers.
+    """
+
+    def __init__(self, texts: pa.Array, length: int, at_least: int) -> None:
+        overhang = length + 7
+        data, self._bounds = bytes_of(texts, b"\xff" * (at_least + overhang))
+        self._loads, self._length, self.counts = eight_bytes(data), length, np.diff(self._bounds) - overhang
+        self._keys = ranges(self._bounds[:-1], self.counts)
+        for _, block in self._blocks():
+            block |= self.hashes(block).view(np.int64) >> 32 << 32
+        self._keys.sort()
+        self._row_at = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(self._bounds))
+
+    def hashes(self, positions: np.ndarray) -> np.ndarray:
+        hashes = np.uint64(0)
+        for skip in range(0, self._length, 8):
+            unused_bits = 8 * max(skip + 8 - self._length, 0)
+            hashes = mixed(hashes + (self._loads[skip:][positions] << unused_bits))
+        return hashes
+
+    def numbered(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Block by block: each k-mer's position, its text, and a hash of it and its occurrence number."""
+        for start, block in self._blocks():
+            positions, places = block & 0xFFFFFFFF, np.arange(start, start + len(block))
+            kmers, rows = block ^ positions, self._row_at[positions]
+            firsts = places * changes(kmers, rows)
+            # The block may begin among the occurrences of one k-mer.
+            firsts[0] = np.searchsorted(self._keys, kmers[0] | self._bounds[rows[0]])
+            occurrences = places - np.maximum.accumulate(firsts)
+            yield positions, rows, mixed((kmers | occurrences).view(np.uint64))
+
+    def _blocks(self) -> Iterator[tuple[int, np.ndarray]]:
+        for start in range(0, len(self._keys), _BLOCK_KMERS):
+            yield start, self._keys[start : start + _BLOCK_KMERS]
+
+
+def _setting_out(kmers: _Kmers, horizons: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The numbered k-mers whose first arrival comes before their text's horizon, and by how many turns."""
+    found = []
+    for positions, rows, elements in kmers.numbered():
+        time_left = horizons[rows] - (elements >> 11).view(np.int64) * 2.0**-53
+        early = np.flatnonzero(time_left > 0)
+        found.append((positions[early], rows[early], elements[early], time_left[early]))
+    return tuple(np.concatenate(column) for column in zip(*found))

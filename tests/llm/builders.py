@@ -2,6 +2,8 @@
 
 import os
 import random
+import tracemalloc
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,5 +60,15 @@ def assert_extras_survive(result: DataFrame, replaced: tuple[str, ...] = ()) ->
     assert survivors == [name for name in CLASHING if name.lower() not in replaced]
 
 
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy hold for `work` at any time."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def tokenizer(name: str) -> str:
     return f"{os.environ['TOKENIZER_DIR']}/{name}"

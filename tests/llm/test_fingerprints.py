@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotewell.llm import fingerprints
 from quotewell.llm.fingerprints import OrderMinHash, add_fingerprints
 from tests.builders import frame
-from tests.llm.builders import DOCS, ODD_TEXTS, assert_extras_survive, edited, prose, with_clashes
+from tests.llm.builders import DOCS, ODD_TEXTS, assert_extras_survive, edited, peak_bytes, prose, with_clashes
 
 
 def likeness(one, other, sketch=OrderMinHash(n_slots=1024)):
@@ -51,6 +51,14 @@ def test_the_horizon_changes_nothing_that_all_arrivals_would_select(monkeypatch)
     assert all((OrderMinHash().signatures(texts[n : n + 1]) == together[n]).all() for n in range(len(texts)))
 
 
+@pytest.mark.parametrize("block_kmers", [37, 1000])
+def test_occurrences_are_numbered_alike_however_the_blocks_fall(monkeypatch, block_kmers):
+    texts = pa.array([*ODD_TEXTS, *ODD_TEXTS, " ".join(prose(random.Random(1), 500))])
+    at_once = OrderMinHash().signatures(texts)
+    monkeypatch.setattr(fingerprints, "_BLOCK_KMERS", block_kmers)
+    assert (OrderMinHash().signatures(texts) == at_once).all()
+
+
 @pytest.mark.parametrize("kmer_bytes", [5, 8, 19])
 def test_likeness_falls_with_edits_and_sees_order_and_repetition(kmer_bytes):
     chance, sketch = random.Random(7), OrderMinHash(kmer_bytes, n_slots=1024)
@@ -61,6 +69,11 @@ def test_likeness_falls_with_edits_and_sees_order_and_repetition(kmer_bytes):
     assert likeness(" ".join(words), " ".join(words * 2), sketch) == pytest.approx(0.25, abs=0.1)
 
 
+def test_a_long_text_needs_a_small_multiple_of_its_size():
+    texts = pa.array([random.Random(2).randbytes(2**21).hex()])
+    assert peak_bytes(lambda: OrderMinHash().signatures(texts)) < 25 * texts.nbytes
+
+
 def test_a_fingerprint_depends_on_the_text_alone(spark):
     sketch, rows = OrderMinHash(), [(doc_id, text) for text in ODD_TEXTS for doc_id in (1, 1, None)]
     result = add_fingerprints(with_clashes(frame(spark, rows, DOCS)), sketch)
