@@ -5,6 +5,7 @@ character and keeps sorted keys sorted, and a mask leaves the context.
 """
 
 import unicodedata
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,32 +15,42 @@ from quotewell.llm.arrays import bounds_of
 
 _GAP = 0
 
+_BLOCK_CHARACTERS = 2**21
+
 
 def character_bits(order: int) -> int:
     return min(63 // order, 21)
 
 
-def ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The key of the n-gram that ends at each character of all texts, and how many each text has.
+def ngram_blocks(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The key of the n-gram that ends at each character of all texts, and how many each text has in the block.
 
     Letters and marks count in lower case. Any run of other characters is one gap, and gaps surround the
-    text. A null text and one without a letter have no n-grams.
+    text. A null text and one without a letter have no n-grams. A block takes over the last characters of
+    the one before, so a long text has the same n-grams wherever it is divided.
     """
-    lead, bits = " " * (order - 1), character_bits(order)
-    plain = [(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
-    padded = [f"{lead}{text if any(map(str.isalpha, text)) else ''} " for text in plain]
-    characters = _folded(np.frombuffer("".join(padded).encode("utf-32-le"), "<i4"), bits)
-    bounds = bounds_of(np.fromiter(map(len, padded), np.int64, len(padded)))
-    kept = characters != _GAP
-    kept[1:] |= characters[:-1] != _GAP
-    counts = np.add.reduceat(kept, bounds[:-1], dtype=np.int64)
-    predicted = kept.copy()
-    kept[bounds[:-1, None] + np.arange(order - 1)] = True
-    characters = characters[kept].astype(np.int64)
-    keys = characters << bits * (order - 1)
-    for age in range(1, order):
-        keys[age:] |= characters[:-age] << bits * (order - 1 - age)
-    return keys[predicted[kept]], counts
+    bits = character_bits(order)
+    joined, bounds = _padded(texts, order - 1)
+    leads, context = (bounds[:-1, None] + np.arange(order - 1)).ravel(), np.full(order, _GAP, np.int64)
+    for start in range(0, len(joined), _BLOCK_CHARACTERS):
+        end = start + _BLOCK_CHARACTERS
+        characters = _folded(np.frombuffer(joined[start:end].encode("utf-32-le"), "<i4"), bits)
+        predicted = characters != _GAP
+        predicted |= np.append(context[-1] != _GAP, predicted[:-1])
+        kept = predicted.copy()
+        kept[leads[(start <= leads) & (leads < end)] - start] = True
+        characters = np.concatenate([context, characters[kept]])
+        keys, context = characters << bits * (order - 1), characters[-order:]
+        for age in range(1, order):
+            keys[age:] |= characters[:-age] << bits * (order - 1 - age)
+        yield keys[order:][predicted[kept]], np.diff(np.searchsorted(np.flatnonzero(predicted), bounds - start))
+
+
+def _padded(texts: pa.Array, n_before: int) -> tuple[str, np.ndarray]:
+    """All texts end to end, each with `n_before` spaces before it and one after, and their bounds."""
+    plain = ((text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist())
+    padded = [f"{' ' * n_before}{text if any(map(str.isalpha, text)) else ''} " for text in plain]
+    return "".join(padded), bounds_of(np.fromiter(map(len, padded), np.int64, len(padded)))
 
 
 def _folded(code_points: np.ndarray, bits: int) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotewell.llm.arrays import bounds_of
 from quotewell.llm.columns import closed, opened, picked
-from quotewell.llm.kneser_ney import KneserNey, ngrams
+from quotewell.llm.kneser_ney import KneserNey, ngram_blocks
 from quotewell.llm.ordering import most_frequent
 from quotewell.llm.staging import staging
 from quotewell.llm.texts import map_texts, portions, use_small_batches
@@ -40,12 +40,13 @@ class LanguageModels:
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
         """The results of `identify_languages` for some texts."""
-        keys, counts = ngrams(texts, self.order)
+        languages = np.array(sorted(self.models), object)
+        bits, counts = self._surprisals(texts, languages)
         labels, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         entropies, rejected = np.full(len(texts), np.nan), counts == 0
-        if self.models and keys.size:
-            rows, languages = np.flatnonzero(counts), np.array(sorted(self.models), object)
-            by_language = self._cross_entropies(keys, counts[rows], languages)
+        if self.models and counts.any():
+            rows = np.flatnonzero(counts)
+            by_language = bits[:, rows] / counts[rows]
             best, lowest = by_language.argmin(axis=0), by_language.min(axis=0)
             limits = np.array([self.limits.get(language, np.inf) for language in languages])
             labels[rows], entropies[rows] = languages[best], lowest
@@ -54,15 +55,18 @@ class LanguageModels:
         results = [pa.array(labels, pa.string()), scores, pa.array(entropies, from_pandas=True), rejected]
         return pa.StructArray.from_arrays(results, list(_VERDICT))
 
-    def _cross_entropies(self, keys: np.ndarray, counts: np.ndarray, languages: np.ndarray) -> np.ndarray:
-        """Bits per character, with a row per language. Each distinct n-gram is looked up once."""
-        encoded = pa.array(keys).dictionary_encode()
-        distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        by_key, bits, sums = np.argsort(distinct), np.empty(len(distinct)), []
-        for language in languages:
-            bits[by_key] = -np.log2(self.models[language].probabilities(distinct[by_key]))
-            sums.append(np.add.reduceat(bits[codes], bounds_of(counts)[:-1]))
-        return np.array(sums) / counts
+    def _surprisals(self, texts: pa.Array, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's bits, with a row per language, and its characters. A block looks up each n-gram once."""
+        sums, counts = np.zeros((len(languages), len(texts))), np.zeros(len(texts), np.int64)
+        for keys, lengths in ngram_blocks(texts, self.order):
+            encoded, rows = pa.array(keys).dictionary_encode(), np.flatnonzero(lengths)
+            distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+            by_key, bits = np.argsort(distinct), np.empty(len(distinct))
+            for language, so_far in zip(languages, sums):
+                bits[by_key] = -np.log2(self.models[language].probabilities(distinct[by_key]))
+                so_far[rows] += np.add.reduceat(bits[codes], bounds_of(lengths)[rows])
+            counts += lengths
+        return sums, counts
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -134,15 +138,18 @@ def _count_ngrams(sample: DataFrame, order: int) -> DataFrame:
     """How often each language has each n-gram: in all texts (`n_all`), and in those not spared (`n_fit`)."""
 
     def count(batch: pa.RecordBatch) -> dict:
-        keys, lengths = ngrams(batch["text"], order)
         languages = batch["lang"].dictionary_encode()
         classes = 2 * languages.indices.to_numpy() + batch["spared"].to_numpy(zero_copy_only=False)
-        present, class_of = np.unique(classes), np.repeat(classes, lengths)
-        grams, counts = zip(*(np.unique(keys[class_of == each], return_counts=True) for each in present))
-        classes, counts = np.repeat(present, [len(some) for some in grams]), np.concatenate(counts)
+        found = []
+        for keys, lengths in ngram_blocks(batch["text"], order):
+            class_of = np.repeat(classes, lengths)
+            for each in np.unique(classes):
+                grams, counts = np.unique(keys[class_of == each], return_counts=True)
+                found.append((np.full(len(grams), each), grams, counts))
+        classes, grams, counts = (np.concatenate(column) for column in zip(*found))
         return {
             "lang": languages.dictionary.take(classes // 2),
-            "ngram": np.concatenate(grams),
+            "ngram": grams,
             "n_all": counts,
             "n_fit": counts * (classes % 2 == 0),
         }

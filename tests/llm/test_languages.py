@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quotewell.llm.kneser_ney import KneserNey, _discount, character_bits, ngrams
+from quotewell.llm import kneser_ney
+from quotewell.llm.kneser_ney import KneserNey, _discount, character_bits, ngram_blocks
 from quotewell.llm.languages import drop_rejected, fit_languages, identify_languages
 from tests.builders import frame
 from tests.llm.builders import DOCS, ODD_TEXTS, assert_extras_survive, documents, with_clashes
@@ -22,6 +23,11 @@ def speak(chance, syllables, n_words):
     return " ".join("".join(chance.choices(syllables.split(), k=chance.randint(1, 4))) for _ in range(n_words))
 
 
+def ngrams(texts, order):
+    keys, counts = zip(*ngram_blocks(pa.array(texts), order))
+    return np.concatenate(keys), sum(counts)
+
+
 @pytest.fixture(scope="module")
 def models(spark):
     chance = random.Random(10)
@@ -43,18 +49,28 @@ def test_probabilities_follow_the_interpolated_formula_and_sum_to_one():
         table = tables[len(gram)]
         siblings = [count for other, count in table.items() if other[:-1] == gram[:-1]]
         discount, lower = _discount(np.array(list(table.values()))), probability(gram[1:])
-        return (max(table[gram] - discount, 0) + discount * len(siblings) * lower) / sum(
-            siblings
-        ) if siblings else lower
+        if not siblings:
+            return lower
+        return (max(table[gram] - discount, 0) + discount * len(siblings) * lower) / sum(siblings)
 
-    model = KneserNey(*np.unique(ngrams(pa.array([text]), order)[0], return_counts=True), order)
-    keys, tested = ngrams(pa.array(["...Abrax, 12 CAB"]), order)[0], "  abrax cab "
+    model = KneserNey(*np.unique(ngrams([text], order)[0], return_counts=True), order)
+    keys, tested = ngrams(["...Abrax, 12 CAB"], order)[0], "  abrax cab "
     assert model.probabilities(keys) == pytest.approx([probability(tested[n : n + 3]) for n in range(10)], rel=1e-5)
     context_bits = 2 * character_bits(order)
     every_next = np.arange(2 ** character_bits(order)) << context_bits | keys[2] % 2**context_bits
     assert model.probabilities(every_next).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("order", [1, 4])
+@pytest.mark.parametrize("block_characters", [1, 7])
+def test_ngrams_and_verdicts_are_the_same_however_the_blocks_fall(models, monkeypatch, order, block_characters):
+    texts = [*ODD_TEXTS[:-2], "kata" + " 12, 34" * 9 + " mina", "einber strung"]
+    at_once, verdicts = ngrams(texts, order), models.judge(pa.array(texts)).to_pylist()
+    monkeypatch.setattr(kneser_ney, "_BLOCK_CHARACTERS", block_characters)
+    assert all(map(np.array_equal, ngrams(texts, order), at_once))
+    assert models.judge(pa.array(texts)).to_pylist() == [pytest.approx(verdict) for verdict in verdicts]
+
+
 def test_held_out_texts_get_their_language_and_stay(spark, models):
     chance = random.Random(11)
     rows = [(n, speak(chance, SYLLABLES[lang], n % 50 + 2), lang) for n in range(200) for lang in SYLLABLES]
