@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quotewell.functions.arrays import once
 from quotewell.llm.columns import closed, opened
 from quotewell.llm.markov import TOKEN_CHARACTER, RandomnessModel
-from quotewell.llm.spans import between, merged, running_sums, span
+from quotewell.llm.spans import fold_characters, merged, running_sums, span, text_between
 
 # The kinds of findings, in the order that breaks ties. The last one comes from the models.
 KINDS = ("assign", "access", "hex", "random")
@@ -57,8 +57,8 @@ class Scanner:
 
     def looks_random(self, token: Column) -> Column:
         needed = F.greatest(F.lit(self.min_bits), F.length(token) * self.min_bits_per_character)
-        is_varied = F.size(F.array_distinct(F.split(token, ""))) >= self.min_distinct
-        return is_varied & (self.model.evidence(token) >= needed)
+        distinct = fold_characters(token, F.array().cast("array<string>"), F.array_union)
+        return (F.size(distinct) >= self.min_distinct) & (self.model.evidence(token) >= needed)
 
 
 def scan_secrets(docs: DataFrame, scanner: Scanner) -> DataFrame:
@@ -78,8 +78,7 @@ def redact_secrets(docs: DataFrame, scanner: Scanner, mask: str = "[REDACTED]")
     Secrets that overlap or touch share one mask. A text without secrets, null included, stays as it is.
     """
     secrets = merged(F.transform("secrets", lambda finding: span(finding.secret_start, finding.end)))
-    kept = once(F.split("text", ""), lambda characters: once(secrets, lambda spans: between(characters, spans)))
-    masked = F.array_join(F.transform(kept, lambda characters: F.array_join(characters, "")), mask)
+    masked = F.array_join(once(secrets, lambda spans: text_between(F.col("text"), spans)), mask)
     text = F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))
     return closed(_scanned(docs, scanner).withColumn("text", text), docs, "text")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quotewell.functions.arrays import once
 from quotewell.llm.columns import picked
+from quotewell.llm.spans import fold_characters
 
 # The characters that keys and identifiers are made of, by kind. State 0 stands for all others and for the
 # two ends of a token.
@@ -51,7 +52,15 @@ class RandomnessModel:
     def evidence(self, token: Column) -> Column:
         """The log-likelihood ratio of a token in bits. Above 0 it is more like a random string."""
         table = F.split(F.lit(",".join(f"{ratio:.2f}" for ratio in self.log_ratios)), ",").cast("array<double>")
-        return F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + table[step])
+
+        def step(walk: Column, state: Column) -> Column:
+            return F.struct((walk.bits + table[walk.state * _N_STATES + state]).alias("bits"), state.alias("state"))
+
+        def walk_on(walk: Column, characters: Column) -> Column:
+            return F.aggregate(_states(characters), walk, step)
+
+        # The space leads back to state 0.
+        return fold_characters(F.concat(token, F.lit(" ")), F.expr("struct(0D AS bits, 0 AS state)"), walk_on).bits
 
 
 def fit_randomness(samples: DataFrame) -> RandomnessModel:
@@ -121,7 +130,11 @@ def _steps(token: Column) -> Column:
     def pairs(states: Column) -> Column:
         return F.zip_with(F.array_prepend(states, 0), F.array_append(states, 0), lambda a, b: a * _N_STATES + b)
 
-    return once(F.transform(F.split(token, ""), lambda character: F.instr(F.lit(_ALPHABET), character)), pairs)
+    return once(_states(F.split(token, "")), pairs)
+
+
+def _states(characters: Column) -> Column:
+    return F.transform(characters, lambda character: F.instr(F.lit(_ALPHABET), character))
 
 
 def _step_probabilities(counts: Counter) -> list[float]:

@@ -1,5 +1,7 @@
 """Expressions over arrays of spans: structs with a `start` from 0 and an exclusive `end`."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from quotewell.functions.arrays import once
 
 SPANS = "array<struct<start:int,end:int>>"
 
+# An array with an element per character takes some sixty times the memory of its text.
+_CHUNK_CHARACTERS = 256
+
 
 def span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
@@ -29,8 +34,26 @@ def merged(spans: Column) -> Column:
 
 def between(items: Column, spans: Column) -> Column:
     """The parts of an array before, between and after ordered, disjoint spans."""
-    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(items))
-    return F.zip_with(starts, ends, lambda start, end: F.slice(items, start + 1, end - start))
+    return _gaps(spans, F.size(items), lambda start, end: F.slice(items, start + 1, end - start))
+
+
+def text_between(text: Column, spans: Column) -> Column:
+    """The parts of a text before, between and after ordered, disjoint spans of its code points.
+
+    Spark finds a code point by walking to it, so each part is cut from only the chunks that it touches.
+    """
+
+    def part(chunks: Column, start: Column, end: Column) -> Column:
+        first, last = ((place / _CHUNK_CHARACTERS).cast("int") for place in (start, end))
+        touched = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+        return F.substring(touched, start % _CHUNK_CHARACTERS + 1, end - start)
+
+    return once(_chunks(text), lambda chunks: _gaps(spans, F.length(text), lambda start, end: part(chunks, start, end)))
+
+
+def fold_characters(text: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Apply `step(so_far, characters)` to short arrays of the characters of a text, from first to last."""
+    return F.aggregate(_chunks(text), start, lambda so_far, chunk: step(so_far, F.split(chunk, "")))
 
 
 def running_sums(numbers: Column) -> Column:
@@ -53,5 +76,13 @@ def running_sums(numbers: Column) -> Column:
     return once(numbers, in_blocks)
 
 
+def _gaps(spans: Column, length: Column, cut: Callable[[Column, Column], Column]) -> Column:
+    return F.zip_with(F.array_prepend(spans["end"], 0), F.array_append(spans["start"], length), cut)
+
+
+def _chunks(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARACTERS}}}+"), 0)
+
+
 def _only(number: Column) -> Column:
     return F.array(number).cast("array<int>")
