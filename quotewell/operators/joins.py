@@ -56,7 +56,11 @@ def salted_join(
     )
     left, right = (side.select("*", key_hash).join(F.broadcast(hot), "_key", "left") for side in (rows, summary))
     n_salts = F.coalesce("_n_salts", F.lit(1))
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    spread = left.select(*rows.columns, F.pmod(F.xxhash64(*hashable), n_salts).alias("_salt"))
+    spread = left.select(*rows.columns, F.pmod(row_hash(rows), n_salts).alias("_salt"))
     copies = right.select(*summary.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt"))
     return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns but those with maps or variants, which Spark refuses to hash."""
+    return F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind))
