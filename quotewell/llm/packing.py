@@ -15,6 +15,7 @@ from quotewell.llm.arrays import binary_array, bounds_of, owners, ranges
 from quotewell.llm.columns import closed, opened, picked
 from quotewell.llm.texts import portions, use_small_batches
 from quotewell.llm.tokens import Encoder
+from quotewell.operators.joins import row_hash
 
 # Pieces of about this many documents are packed together. Each pool wastes part of one last sequence.
 POOL_DOCUMENTS = 2**14
@@ -90,7 +91,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, n_pools: int) -> DataFrame:
             yield _placed(batch, sequences[: len(batch)] + n_sequences, offsets[: len(batch)])
             sequences, offsets = sequences[len(batch) :], offsets[len(batch) :]
 
-    pools = rows.repartition(n_pools).sortWithinPartitions(F.desc("length"), F.xxhash64(*rows.columns))
+    pools = rows.repartition(n_pools).sortWithinPartitions(F.desc("length"), row_hash(rows))
     placed = pools.mapInArrow(pack, StructType(list(rows.schema)).add("sequence", "long").add("offset", "long"))
     sequence_id = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("sequence")
     return closed(placed.withColumn("sequence_id", sequence_id), pieces, "sequence_id", "offset")

@@ -17,7 +17,7 @@ from quotewell.llm.packing import assemble_sequences, cut_pieces, fill_sequences
 from quotewell.llm.tokens import Encoder
 from tests.builders import frame
 from tests.llm import plain
-from tests.llm.builders import DOCS, ODD_TEXTS, documents, prose, tokenizer, with_clashes
+from tests.llm.builders import DOCS, ODD_TEXTS, assert_extras_survive, documents, prose, tokenizer, with_clashes
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 FRAGMENTS = [" ", " ", "  ", "\n", "\t", " ", " ", "　", "\x1c", "a", "The", "'s", "'", "7", ".", "é", "語"]
@@ -80,6 +80,12 @@ def test_documents_come_back_whole_from_their_sequences(spark):
     assert len(sequences) <= 1.02 * math.ceil(n_tokens / 64)
 
 
+def test_pieces_keep_their_other_columns_whatever_their_names_and_types(spark):
+    packed = pack_pieces(with_clashes(frame(spark, [(5,), (3,), (8,)], "length bigint")), 8, n_pools=1)
+    assert [(row[0], row.sequence_id, row.offset) for row in packed.collect()] == [(8, 0, 0), (5, 1, 0), (3, 1, 5)]
+    assert_extras_survive(packed)
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = with_clashes(frame(spark, [(1, "a"), (1, "a"), (None, None)], DOCS))
     rows = pack_documents(docs, tokenizer(BYTE_LEVEL), 8, 2).orderBy("offset").collect()
