@@ -24,12 +24,22 @@ Resolve = Callable[[Column, Column], Column]
 _FULL_ROWS = 2**20
 _MERGED_AT_ONCE = 8
 
+# A load is written by as many cores as it has this many rows for.
+_ROWS_PER_CORE = 2**16
+
 
 class KeyedTable:
-    """Rows of `schema`, unique by `key`. `time` names a timestamp that is fixed per key and never null."""
+    """Rows of `schema`, unique by `key`. `time` names a timestamp that is fixed per key and never null.
+
+    Without `null_keys`, no load may look for a key with a null in it. Rows that come grouped by the key are
+    then matched with the stored ones without another shuffle.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], time: str = "ts") -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], time: str = "ts", null_keys: bool = True
+    ) -> None:
         self.spark, self.path, self.schema, self.key, self.time = spark, path, schema, key, time
+        self._equals = "<=>" if null_keys else "="
         self._columns, self._writer = column_names(schema), VersionWriter(spark, path)
 
     def read(self, span: Span | None = None) -> DataFrame:
@@ -84,7 +94,7 @@ class KeyedTable:
         stored = self._within(version, span, nearby)
         changes = checkpointed(self._changes(rows.withColumn("_gone", F.lit(remove)), stored, load_id, resolve))
         n_changed = dict(changes.groupBy("file").count().collect())
-        touched = [file for file in nearby if file.name in n_changed]
+        touched = [file for file in nearby if file.tag in n_changed]
         kept = self._within(version, None, touched).alias("old").join(changes.alias("new"), self._same_key(), "anti")
         # Rows that have just changed often change again, so they get files of their own.
         fresh = changes.where("NOT _gone").withColumn("fresh", F.lit(True))
@@ -113,7 +123,11 @@ class KeyedTable:
     def _load(
         self, old: Version, rows: DataFrame, n_rows: int | None, replaced: list[DataFile], load_id: str
     ) -> Version:
-        written, n_added = self._write(rows, n_rows, load_id) if n_rows != 0 else ([], 0)
+        n_tasks = None
+        if n_rows is not None:
+            n_cores = min(self.spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_CORE)
+            n_tasks = max(_n_full_files(n_rows), n_cores)
+        written, n_added = self._write(rows, n_tasks, load_id) if n_rows != 0 else ([], 0)
         version = self._writer.commit(old, written, replaced, {load_id: n_added})
         self._merge(version, [file for day in {each.day for each in written} for file in _piled(version.files_of(day))])
         return version
@@ -121,20 +135,21 @@ class KeyedTable:
     def _merge(self, version: Version, small: list[DataFile]) -> None:
         if small:
             rows = self._within(version, None, small).withColumn("fresh", F.lit(False))
-            self._writer.commit(version, self._write(rows, sum(file.n_rows for file in small))[0], small, {})
+            merged, _ = self._write(rows, _n_full_files(sum(file.n_rows for file in small)))
+            self._writer.commit(version, merged, small, {})
 
-    def _write(self, rows: DataFrame, n_rows: int | None, load_id: str = "") -> tuple[list[DataFile], int]:
+    def _write(self, rows: DataFrame, n_tasks: int | None, load_id: str = "") -> tuple[list[DataFile], int]:
         """Write rows in even ranges of time. Returns the files, and how many of their keys the load brought."""
         partitions = ["day", "fresh"]
-        n_tasks = [] if n_rows is None else [max(n_rows // (2 * _FULL_ROWS), 1)]
+        n_ranges = [] if n_tasks is None else [n_tasks]
         laid_out = (
             rows.select(*self._columns, "added_by", utc_date(self.time).alias("day"), "fresh")
-            .repartitionByRange(*n_tasks, *partitions, self.time, F.hash(*self.key))
+            .repartitionByRange(*n_ranges, *partitions, self.time, F.hash(*self.key))
             .sortWithinPartitions(*partitions, self.time)
         )
         time = F.unix_micros(self.time)
         figures = F.min(time), F.max(time), F.count("*"), F.count_if(F.col("added_by") == load_id)
-        written = self._writer.write(laid_out, partitions).groupBy("file").agg(*figures).collect()
+        written = self._writer.write(laid_out, partitions, *figures).collect()
         return [DataFile(*file[:-1]) for file in written], sum(file[-1] for file in written)
 
     def _within(self, version: Version, span: Span | None, chosen: list[DataFile] | None = None) -> DataFrame:
@@ -145,7 +160,11 @@ class KeyedTable:
         return Version.newest(self.spark, self.path)
 
     def _same_key(self) -> Column:
-        return F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in self.key))
+        return F.expr(" AND ".join(f"new.{name} {self._equals} old.{name}" for name in self.key))
+
+
+def _n_full_files(n_rows: int) -> int:
+    return max(n_rows // (2 * _FULL_ROWS), 1)
 
 
 def _small(listed: list[DataFile]) -> list[DataFile]:

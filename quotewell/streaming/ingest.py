@@ -69,22 +69,28 @@ class Ingest(StreamJob):
     ) -> None:
         super().__init__(spark, destination)
         self.history, self.forward = history, forward
-        self.prices = KeyedTable(spark, table or f"{destination}/prices", LOGGED_PRICES, PRICE_KEY)
+        self.prices = KeyedTable(spark, table or f"{destination}/prices", LOGGED_PRICES, PRICE_KEY, null_keys=False)
         self.quarantine = self.keyed_table("quarantine", QUARANTINE, [*LOG_POSITION, "msg_key"])
         self.reports = self.keyed_table("reports", REPORTS, ["load_id"], "arrived_at")
 
     def prepare(self) -> None:
-        if self.history is not None:
+        if self.history is not None and not self.prices.has_finished(SEED):
             unlogged = {"msg_partition": F.lit(None).cast("int"), "msg_offset": F.lit(None).cast("long")}
-            self.prices.insert(self.history.withColumns(unlogged), SEED)
+            # Their number lets a large history be written in full files, which no compaction has to write again.
+            self.prices.insert(self.history.withColumns(unlogged), SEED, n_rows=self.history.count())
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         with self.storing(batch, load_id):
             pass
 
     @contextmanager
-    def storing(self, batch: DataFrame, load_id: str) -> Iterator[StoredBatch]:
-        """Store a batch, then keep its decoded prices at hand for a job that builds on the table."""
+    def storing(
+        self, batch: DataFrame, load_id: str, before_writing: Callable[[int], None] | None = None
+    ) -> Iterator[StoredBatch]:
+        """Store a batch, then keep its decoded prices at hand for a job that builds on the table.
+
+        `before_writing` is given the batch's greatest time in epoch microseconds, unless the batch is empty.
+        """
         invalid, time = F.isnotnull("reason"), F.unix_micros("ts")
         raw_if_invalid = {name: F.when(invalid, F.col(name)) for name in ("msg_key", "msg_value")}
         with cached(inspect(batch).withColumns(raw_if_invalid)) as records:
@@ -93,6 +99,9 @@ class Ingest(StreamJob):
                 .agg(F.count("*").alias("n"), F.min(time).alias("first"), F.max(time).alias("last"))
                 .collect()
             )
+            arrived_at = max((step.last for step in steps), default=None)
+            if before_writing and steps:
+                before_writing(arrived_at)
             good, bad = ([step for step in steps if step.invalid == which] for which in (False, True))
             prices, span, n_stored = accepted(records), Span.of_steps(step.number for step in good), 0
             if n_rejected := sum(step.n for step in bad):
@@ -110,7 +119,7 @@ class Ingest(StreamJob):
                 n_rejected,
                 min((step.first for step in good), default=None),
                 max((step.last for step in good), default=None),
-                max((step.last for step in steps), default=None),
+                arrived_at,
             )
             if steps:
                 log.info("ingested %s", report)

@@ -11,7 +11,7 @@ from quotewell.schemas import LOG_POSITION, column_names
 from quotewell.sources.spans import Span
 from quotewell.streaming.ingest import LOGGED_PRICES, BatchReport, Ingest
 from quotewell.streaming.job import StreamJob
-from quotewell.workspace import cached, checkpointed
+from quotewell.workspace import checkpointed
 
 _BATCH_FIGURES = "n_records bigint, n_rejected bigint, first_ts timestamp, last_ts timestamp"
 
@@ -75,12 +75,14 @@ class DailyReports(StreamJob):
         self.ingest.prepare()
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
-        with cached(batch):
-            newest, open_day = batch.agg(F.unix_micros(F.max("ts"))).first()[0], self.ingest.reports.last_day()
-            if None not in (newest, open_day) and newest // micros(DAY) > open_day:
+        def close_earlier_day(newest: int) -> None:
+            open_day = self.ingest.reports.last_day()
+            if open_day is not None and newest // micros(DAY) > open_day:
                 if not self.ingest.prices.has_finished(load_id):
                     self.close_day(EPOCH + open_day * DAY)
-            self.ingest.apply(batch, load_id)
+
+        with self.ingest.storing(batch, load_id, close_earlier_day):
+            pass
 
     def close_day(self, day_start: datetime) -> None:
         """Store the report on the table as it now is under the given UTC day, unless that is already done."""

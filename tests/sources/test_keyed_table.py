@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotewell.settings import KEPT_VERSIONS
-from quotewell.sources import files, keyed_table
+from quotewell.sources import files, keyed_table, versions
 from quotewell.sources.keyed_table import KeyedTable
 from quotewell.sources.spans import Span
 from tests.builders import at, frame
@@ -153,3 +153,24 @@ def test_a_stop_during_compaction_loses_and_doubles_nothing(table, monkeypatch):
         if len(data_files(table)) == 1:
             assert fatal_step > 2
             break
+
+
+def test_a_large_load_is_written_by_several_cores_and_its_files_can_be_updated(table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_ROWS_PER_CORE", 10, raising=False)
+    rows = [(at(minutes=n), "a", n) for n in range(31)]
+    upsert(table, rows[:1], "first")
+    upsert(table, rows, "second")
+    before = data_files(table)
+    assert len(before) == 4
+    upsert(table, [(at(minutes=30), "a", -1)], "third")
+    assert len(before - data_files(table)) == 1
+    assert_same_rows(table.read(), [*rows[:30], (at(minutes=30), "a", -1)])
+
+
+def test_files_that_share_a_tag_lose_and_double_nothing(table, monkeypatch):
+    monkeypatch.setattr(versions, "_TAGGED_BYTES", len(".parquet"))
+    upsert(table, [(at(), "a", 1)], "first")
+    upsert(table, [(at(), "b", 1)], "second")
+    upsert(table, [(at(), "a", 2), (at(), "c", 2)], "third")
+    assert_same_rows(table.read(), [(at(), "a", 2), (at(), "b", 1), (at(), "c", 2)])
+    assert_same_rows(table.read_added("third"), [(at(), "c", 2)])

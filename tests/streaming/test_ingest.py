@@ -12,11 +12,12 @@ from quotewell.functions.times import SECOND
 from quotewell.jobs import reports
 from quotewell.jobs.catalog import sql_of
 from quotewell.schemas import MESSAGES, SNAPSHOTS
+from quotewell.sources import keyed_table
 from quotewell.sources.tables import read_folder, read_prices
 from quotewell.streaming.collector import Collector
 from quotewell.streaming.ingest import Ingest, starting_at
 from quotewell.streaming.oversight import DailyReports
-from tests.builders import at, message, quote
+from tests.builders import at, frame, message, quote
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.odd_tables import ROWS
 from tests.streaming.feeds import Feed, with_stragglers
@@ -127,3 +128,14 @@ def test_reports_read_the_table_that_ingest_writes_and_a_later_batch_closes_the_
     assert_same_rows(stored, [(at().date(), "a", 2, at(hours=2), 150.0, 50.0, None, None)])
     assert_same_rows(reports.analysis_all_coins(spark, str(tmp_path)), [("a", at(hours=25), 300.0, 100.0, 200.0, None)])
     assert len(read_prices(spark, str(tmp_path)).inputFiles()) == 2
+
+
+def test_a_large_history_is_not_written_again_when_a_day_closes(spark, destination, configure, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_FULL_ROWS", 30)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    job = DailyReports(spark, destination, frame(spark, [(at(minutes=n), "a", 1.0) for n in range(100)]))
+    job.prepare()
+    seeded = set(job.ingest.read().inputFiles())
+    job.close_day(at())
+    assert set(job.ingest.read().inputFiles()) == seeded
+    assert_same_rows(job.read(), [(at().date(), "a", 100, at(minutes=99), 1.0, 0.0, None, None)])
