@@ -27,6 +27,9 @@ _MERGED_AT_ONCE = 8
 # A load is written by as many cores as it has this many rows for.
 _ROWS_PER_CORE = 2**16
 
+# Late rows scatter a load over many ranges of time. Stored rows are tested against this many wider ones.
+_TESTED_RANGES = 4
+
 
 class KeyedTable:
     """Rows of `schema`, unique by `key`. `time` names a timestamp that is fixed per key and never null.
@@ -91,7 +94,7 @@ class KeyedTable:
         nearby = version.files_within(span)
         if not nearby:
             return self.insert(checkpointed(rows.where(~F.lit(remove)).select(*self._columns)), load_id, span)
-        stored = self._within(version, span, nearby)
+        stored = self._within(version, span and Span.covering(span.ranges, _TESTED_RANGES), nearby)
         changes = checkpointed(self._changes(rows.withColumn("_gone", F.lit(remove)), stored, load_id, resolve))
         n_changed = dict(changes.groupBy("file").count().collect())
         touched = [file for file in nearby if file.tag in n_changed]

@@ -11,7 +11,6 @@ from quotewell.schemas import LOG_POSITION, column_names
 from quotewell.sources.spans import Span
 from quotewell.streaming.ingest import LOGGED_PRICES, BatchReport, Ingest
 from quotewell.streaming.job import StreamJob
-from quotewell.workspace import checkpointed
 
 _BATCH_FIGURES = "n_records bigint, n_rejected bigint, first_ts timestamp, last_ts timestamp"
 
@@ -30,7 +29,9 @@ class BatchPreviews(StreamJob):
         self.previews = self.keyed_table("previews", schema, ["batch_start", "row_no"], "batch_start")
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
-        with self.ingest.storing(checkpointed(batch.distinct()), load_id) as arrival:
+        # Ingest caches the batch, which would otherwise keep every shuffle partition however small it is.
+        n_tasks = max(batch.rdd.getNumPartitions(), self.spark.sparkContext.defaultParallelism)
+        with self.ingest.storing(batch.distinct().coalesce(n_tasks), load_id) as arrival:
             if arrival.report.n_read:
                 start = arrival.report.arrived_at - arrival.report.arrived_at % micros(self.period)
                 span = Span(((start, start + 1),))

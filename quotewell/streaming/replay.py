@@ -13,6 +13,9 @@ from quotewell.schemas import LOG_POSITION, MESSAGES
 from quotewell.sources import files
 from quotewell.streaming.job import AVAILABLE_NOW, StreamJob
 
+# Messages are small on disk and slow to decode. In files of this many, a batch is shared among the cores.
+_FILE_ROWS = 2**16
+
 
 def replay(log: DataFrame, job: StreamJob, period: timedelta) -> Iterator[tuple[datetime, datetime | None]]:
     """Stream `log` into `job`, one batch per epoch-aligned period of arrival, each record once.
@@ -27,12 +30,14 @@ def replay(log: DataFrame, job: StreamJob, period: timedelta) -> Iterator[tuple[
     files.make_folder(spark, released)
     waiting = files.NewFolder(spark, folder, "waiting-")
     try:
-        already = spark.read.schema(MESSAGES).option("recursiveFileLookup", True).parquet(released)
-        new = _with_arrival(log, period).join(already, list(LOG_POSITION), "anti")
-        files.write_parquet(new.hint("rebalance", "arrival"), waiting.path, ["arrival"])
+        # The records come in stretches of offsets that each span few periods, so they are written as they lie.
+        new, earlier = _with_arrival(log, period), files.children(spark, released)
+        if earlier:
+            already = spark.read.schema(MESSAGES).option("recursiveFileLookup", True).parquet(released)
+            new = new.join(already, list(LOG_POSITION), "anti").hint("rebalance", "arrival")
+        files.write_parquet(new, waiting.path, ["arrival"], file_rows=_FILE_ROWS)
         arrivals = sorted(int(name.split("=")[1]) for name in files.children(spark, waiting.path) if "=" in name)
         starts = [*(EPOCH + arrival * period for arrival in arrivals), None]
-        earlier = files.children(spark, released)
         stream = spark.readStream.schema(MESSAGES).option("recursiveFileLookup", True).parquet(released)
         if earlier:
             job.start(stream, trigger=AVAILABLE_NOW).awaitTermination()

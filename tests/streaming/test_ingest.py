@@ -14,9 +14,10 @@ from quotewell.jobs.catalog import sql_of
 from quotewell.schemas import MESSAGES, SNAPSHOTS
 from quotewell.sources import keyed_table
 from quotewell.sources.tables import read_folder, read_prices
+from quotewell.streaming import replay
 from quotewell.streaming.collector import Collector
 from quotewell.streaming.ingest import Ingest, starting_at
-from quotewell.streaming.oversight import DailyReports
+from quotewell.streaming.oversight import BatchPreviews, DailyReports
 from tests.builders import at, frame, message, quote
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.odd_tables import ROWS
@@ -139,3 +140,19 @@ def test_a_large_history_is_not_written_again_when_a_day_closes(spark, destinati
     job.close_day(at())
     assert set(job.ingest.read().inputFiles()) == seeded
     assert_same_rows(job.read(), [(at().date(), "a", 100, at(minutes=99), 1.0, 0.0, None, None)])
+
+
+def test_a_replayed_batch_comes_in_several_files_and_is_previewed_whole(spark, destination, monkeypatch):
+    monkeypatch.setattr(replay, "_FILE_ROWS", 10, raising=False)
+    log = [quote("a", 1.0 + n, n, at(minutes=n)) for n in range(30)]
+    job = BatchPreviews(spark, destination, n_rows=1)
+    assert list(replay.replay(frame(spark, log + log[:5], MESSAGES), job, job.period)) == [(at(), None)]
+    assert len(list(Path(destination, "replay").rglob("*.parquet"))) == 3
+    assert_same_rows(job.read(), [(at(), 1, at(), "a", 1.0, 30, 0, at(), at(minutes=29))])
+    assert job.ingest.read().count() == 30
+
+
+def test_a_preview_counts_a_repeated_record_once(spark, messages, destination):
+    good, bad = quote("a", 1.0, 0, at()), message("a", "garbled", 1, at())
+    previews = BatchPreviews(spark, destination).catch_up(messages.land([good, bad, good, bad]))
+    assert_same_rows(previews, [(at(), 1, at(), "a", 1.0, 2, 1, at(), at())])
