@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 import pytest
 
 from quotewell.functions.times import DAY, HOUR, MICROSECOND, MINUTE
-from quotewell.operators.asof import PREVIOUS, Lookup, asof_join, with_lookups
+from quotewell.operators.asof import PREVIOUS, Lookup, asof_join, chained_asof_join, with_lookups
 from quotewell.settings import BROADCAST_BYTES, TASK_ROWS
 from tests.builders import at, by_coin, frame, odd_prices
 from tests.compare import assert_same_rows
@@ -85,3 +85,15 @@ def test_calls_are_kept_when_there_are_no_prices(spark):
 def test_a_lookup_needs_a_plain_name():
     with pytest.raises(ValueError, match="column name"):
         Lookup("1 hour")
+
+
+@pytest.mark.parametrize("task_rows, n_further_coins", [(300, 0), (10, 20), (10_000, 0)])
+def test_chained_lookups_agree_whichever_series_are_sliced(spark, configure, task_rows, n_further_coins):
+    configure(TASK_ROWS.key, task_rows)
+    rows = odd_prices() + [(at(hours=n), f"coin{no}", 1.0) for no in range(n_further_coins) for n in range(12)]
+    series, calls, expected = by_coin(rows), random_calls(300), []
+    for no, coin, moment in calls:
+        seen = matches(series[coin], moment)[:2]
+        expected.append((no, coin, moment, *seen, *matches(series[coin], seen[0] or moment)[2:8]))
+    answered = chained_asof_join(frame(spark, calls, CALLS), frame(spark, rows), LOOKUPS[0], LOOKUPS[1:4], "asked_at")
+    assert_same_rows(answered, expected)
